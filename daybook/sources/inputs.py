@@ -1,0 +1,52 @@
+"""A folder of exported input tables, one ``<name>.parquet`` each."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from daybook.datasets import ITEMS, ORDERS, Dataset
+
+_PREFIXES = {ORDERS.name: "order", ITEMS.name: "item"}
+
+
+class Inputs:
+    """Typed access to the input tables. Declared schemas spare a job that reads file footers."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def feed(self, dataset: Dataset) -> DataFrame:
+        """Every delivered row of a dataset, typed but not cleaned."""
+        return self._read(f"{_PREFIXES[dataset.name]}_feed", dataset.schema)
+
+    def drops(self, dataset: Dataset) -> DataFrame:
+        """The lines of a dataset's landing folders that wait to be loaded."""
+        schema = "line_id bigint, folder_date string, file_name string, line_text string"
+        return self._read(f"{_PREFIXES[dataset.name]}_drops", schema)
+
+    def orders(self) -> DataFrame:
+        """Every delivered order version."""
+        return self.feed(ORDERS)
+
+    def items(self) -> DataFrame:
+        """Every delivered order item."""
+        return self.feed(ITEMS)
+
+    def customers(self) -> DataFrame:
+        """One row per listed customer."""
+        return self._read("customer_pool", "customer_id string, country string")
+
+    def catalog(self) -> DataFrame:
+        """One row per listed product, with its list price."""
+        schema = "product_id string, product_name string, category string, unit_price double"
+        return self._read("product_catalog", schema)
+
+    def table(self, name: str) -> DataFrame:
+        """Any other table, with the schema of its files."""
+        return self.spark.read.parquet(self._path(name))
+
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
