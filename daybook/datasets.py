@@ -39,6 +39,8 @@ class Dataset:
             raise ValueError("a dataset needs a name, a key column and an ordering column")
         if needed := sorted(set(self.dropped) & {*self.keys, *self.ordering, "ingest_date"}):
             raise ValueError(f"{self.name}: cannot drop key, ordering or day columns {needed}")
+        if self.schema is not None and "ingest_date" not in self.schema.names:
+            raise ValueError(f"{self.name}: the schema needs an ingest_date column")
         if self.evolving and self.schema is not None:
             raise ValueError(f"{self.name}: only a dataset without a declared schema can evolve")
 

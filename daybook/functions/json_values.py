@@ -1,48 +1,89 @@
-"""Strict reading of values from parsed JSON objects, held in Spark's variant type."""
+"""Strict reading of JSON objects and their values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructType,
+    TimestampType,
+    VariantType,
+)
 
 from daybook.functions.times import parse_instant
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
-def field(record: Column, name: str, target: str = "variant") -> Column:
-    """The top-level field of exactly that name, cast to the DDL type ``target``, or null."""
-    quote = "'" if '"' in name else '"'
-    return F.try_variant_get(record, f"$[{quote}{name}{quote}]", target)
+# JSON's kinds of value, by the first letters of the SQL type that Spark gives them.
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "OBJ": "object",
+    "ARR": "array",
+}
 
 
-def has_value(record: Column, name: str) -> Column:
-    """Whether the field is present and not JSON ``null``."""
-    return field(record, name, "string").isNotNull()
+def parse_enveloped(text: Column, record_type: DataType) -> Column:
+    """Parse text inside an envelope, for ``sole_object`` to open.
+
+    Spark's parser ignores whatever follows the first value. Within an array that has a field after
+    it, leftovers show as a second element, a syntax error or the loss of that field.
+    """
+    envelope = (
+        StructType()
+        .add("values", ArrayType(ArrayType(record_type)))
+        .add("complete", BooleanType())
+        .add("error", StringType())
+    )
+    trimmed = F.btrim(text, F.lit(" \t"))
+    # Most broken lines fail this test, which is far cheaper than the parser's exception.
+    has_braces = trimmed.startswith("{") & trimmed.endswith("}")
+    wrapped = F.concat(F.lit('{"values":[['), text, F.lit(']],"complete":true}'))
+    return F.from_json(F.when(has_braces, wrapped), envelope, _STRICT_JSON)
+
+
+def sole_object(envelope: Column) -> Column:
+    """The parsed object if the text was exactly one complete JSON object, else null."""
+    values = envelope["values"]
+    is_intact = envelope["error"].isNull() & envelope["complete"] & (F.size(values) == 1)
+    return F.when(is_intact & (F.size(F.get(values, 0)) == 1), F.get(F.get(values, 0), 0))
 
 
 def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``object`` or ``array``; null for JSON ``null``."""
-    names = {
-        "STR": "string",
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "OBJ": "object",
-        "ARR": "array",
-    }
-    by_sql_type = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    """A variant's kind: ``string``, ``number``, ``boolean``, ``object``, ``array``, or null."""
+    by_sql_type = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     return F.try_element_at(by_sql_type, F.substring(F.schema_of_variant(value), 1, 3))
 
 
-def typed_field(record: Column, name: str, data_type: DataType) -> Column:
-    """A field as its declared type, or null if it is absent or unreadable.
+def raw_type(declared: DataType) -> DataType:
+    """The type in which to parse a declared field, so that no value can spoil its line.
+
+    That is text, or a variant where it matters how the value was written.
+    """
+    return StringType() if isinstance(declared, StringType | TimestampType) else VariantType()
+
+
+def typed_value(raw: Column, declared: DataType) -> Column:
+    """A value of ``raw_type`` as its declared type, or null if it is unreadable.
 
     Numbers must be written as numbers: ``"3"`` is not one, and ``2.5`` is not an integer.
     """
-    if isinstance(data_type, TimestampType):
-        return parse_instant(field(record, name, "string"))
-    value = field(record, name, data_type.simpleString())
-    if isinstance(data_type, IntegralType):
-        return F.when(F.schema_of_variant(field(record, name)) == "BIGINT", value)
-    if isinstance(data_type, FractionalType):
-        return F.when(json_type(field(record, name)) == "number", value)
+    if isinstance(declared, TimestampType):
+        return parse_instant(raw)
+    value = raw.try_cast(declared)
+    if isinstance(declared, IntegralType):
+        return F.when(F.schema_of_variant(raw) == "BIGINT", value)
+    if isinstance(declared, FractionalType):
+        return F.when(json_type(raw) == "number", value)
     return value

@@ -60,7 +60,7 @@ def week_start(date: ColumnOrName) -> Column:
 
 def month_label(date: ColumnOrName) -> Column:
     """A date's month as ``yyyy-MM``."""
-    return F.format_string("%04d-%02d", F.year(date), F.month(date))
+    return F.regexp_replace(as_column(date).cast("string"), r"-\d\d$", "")
 
 
 def add_seconds(instant: ColumnOrName, seconds: Column | int) -> Column:

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join each row to the one row of ``details`` that has its key.
+    """Join each row to the ``details`` that have its key.
 
     Adaptive execution splits a hot partition only if both sides of a join come straight from a
     shuffle and nothing downstream relies on the join's partitioning. Joining on the key's hash as
     well guarantees both, even next to an aggregate on the same key. There is no broadcast hint:
     Spark broadcasts ``details`` while it is below the session's threshold and shuffles beyond it.
     """
+    key_types = {side.schema[key].dataType.simpleString() for side in (rows, details)}
+    if len(key_types) > 1:
+        raise TypeError(f"{key} must have one type on both sides, not {sorted(key_types)}")
     key_hash = F.xxhash64(key)
     return (
         rows.withColumn("_key_hash", key_hash)
@@ -34,24 +37,32 @@ def join_null_safe(
     return joined.select("_keys.*", *joined.columns[1:])
 
 
-def band_join(
-    left: DataFrame, right: DataFrame, key: str, left_at: str, right_at: str, reach: int
-) -> DataFrame:
-    """Pair rows of equal key whose positions, whole numbers, are at most ``reach`` apart.
+def in_bands(rows: DataFrame, position: str, reach: int) -> DataFrame:
+    """Prepare a side of ``band_join``: one row per distinct content and ``band`` of positions.
 
-    Positions are cut into bands that are part of the join key, and a left row looks only into the
-    two bands it can reach. A long-lived key is thus spread over tasks, and rows that lie far apart
-    are never compared.
+    Positions are whole numbers, and a band is so narrow that all in it are within ``reach`` of each
+    other. Only the ``first`` and ``last`` position of a content in a band can matter to another
+    band, so a row that is resent without end shrinks to one row per band.
     """
-    width = max(2 * reach, 1)
-    position = F.col(left_at)
-    bands = F.sequence(F.floor((position - reach) / width), F.floor((position + reach) / width))
-    probes = left.withColumn("_band", F.explode(bands))
-    targets = right.withColumn("_band", F.floor(F.col(right_at) / width))
-    band_hash = F.xxhash64(key, "_band")
-    return (
-        probes.withColumn("_band_hash", band_hash)
-        .join(targets.withColumn("_band_hash", band_hash), ["_band_hash", key, "_band"])
-        .where(F.abs(position - F.col(right_at)) <= reach)
-        .drop("_band_hash", "_band")
+    band = F.call_function("div", F.col(position) - F.pmod(position, reach + 1), F.lit(reach + 1))
+    return rows.groupBy(*rows.drop(position).columns, band.alias("band")).agg(
+        F.min(position).alias("first"), F.max(position).alias("last")
     )
+
+
+def band_join(left: DataFrame, right: DataFrame, key: str, reach: int) -> DataFrame:
+    """Pair the contents of equal key that occur at most ``reach`` apart. Pairs may repeat.
+
+    Both sides come from ``in_bands``. A left row looks into its own band and the two beside it, so
+    a long-lived key is spread over tasks and rows that lie far apart are never compared.
+    """
+
+    def placed(side: DataFrame, name: str) -> DataFrame:
+        where = {"_place": F.struct(key, "band"), name: F.struct("first", "last")}
+        return side.withColumns(where).drop(key, "band", "first", "last")
+
+    nearby = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1))
+    probes, targets = placed(left.withColumn("band", nearby), "_left"), placed(right, "_right")
+    gap = F.greatest("_left.first", "_right.first") - F.least("_left.last", "_right.last")
+    pairs = lookup(probes, targets, "_place").where(gap <= reach)
+    return pairs.select(F.col("_place")[key].alias(key), "*").drop("_place", "_left", "_right")

@@ -1,14 +1,14 @@
 """From the text lines of a drop to typed rows.
 
 Lines come with their ``folder_date`` and ``line_text``. A line is *kept* if it is one complete JSON
-object whose ``ingest_date`` is the day of its folder.
+object whose ``ingest_date`` is the day of its folder. Field names are case-sensitive.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
-from daybook.functions.json_values import field, typed_field
+from daybook.functions.json_values import parse_enveloped, raw_type, sole_object, typed_value
 from daybook.operators.schemas import with_json_names
 
 KEPT = "kept"
@@ -17,33 +17,29 @@ MALFORMED = "malformed"
 NO_DATE = "no_date"
 WRONG_DATE = "wrong_date"
 
-_END_MARK = "<end of line>"
 
+def parse_fields(lines: DataFrame, *names: str) -> DataFrame:
+    """Add each line's ``stated_date`` and its ``record``, a struct of the named fields as text.
+
+    The record is null unless the line is one complete JSON object.
+    """
+    fields = [StructField(name, StringType()) for name in dict.fromkeys([*names, "ingest_date"])]
+    return _parse_struct(lines, StructType(fields))
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``record``: the line's JSON object as a variant, or null if it is anything else."""
-    # Spark's parser ignores whatever follows the first value. Inside an array, the end mark is the
-    # second element only if the line was exactly one value.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "line_text", F.lit(f',"{_END_MARK}"]')))
-    is_one_object = F.col("line_text").rlike(r"^\s*\{") & (
-        F.try_variant_get("_wrapped", "$[1]", "string") == _END_MARK
-    )
-    # Filters are not pushed below a generator, so each line is parsed once however it is used.
-    return (
-        lines.withColumn("_wrapped", F.explode(F.array(wrapped)))
-        .withColumn("record", F.when(is_one_object, F.variant_get("_wrapped", "$[0]", "variant")))
-        .drop("_wrapped")
-    )
 
+def parse_objects(lines: DataFrame) -> DataFrame:
+    """The lines that are JSON objects, with their ``stated_date`` and whole ``record`` as a variant.
 
-def json_objects(lines: DataFrame) -> DataFrame:
-    """The parsed lines that are one complete JSON object, whatever their date."""
-    return parse_lines(lines).where(F.col("record").isNotNull())
+    This is for finding out which fields there are. A variant cannot hold an object that repeats a
+    name, so such lines are left out.
+    """
+    parsed = _parse(lines, VariantType()).where(F.isnotnull("record"))
+    return parsed.withColumn("stated_date", F.try_variant_get("record", "$.ingest_date", "string"))
 
 
 def is_kept() -> Column:
     """Whether a parsed line belongs to the day of its folder."""
-    return _stated_date().eqNullSafe(F.col("folder_date"))
+    return F.col("stated_date").eqNullSafe(F.col("folder_date"))
 
 
 def line_fate() -> Column:
@@ -51,28 +47,40 @@ def line_fate() -> Column:
     return (
         F.when(is_kept(), KEPT)
         .when(F.col("line_text").rlike(r"\A[ \t]*\z"), BLANK)
-        .when(F.col("record").isNull(), MALFORMED)
-        .when(_stated_date().isNull(), NO_DATE)
+        .when(F.isnull("record"), MALFORMED)
+        .when(F.isnull("stated_date"), NO_DATE)
         .otherwise(WRONG_DATE)
     )
 
 
-def typed_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns of each parsed line. Unreadable values are null; the row stays."""
-    record = F.col("record")
-    return parsed.select(*[typed_field(record, f.name, f.dataType).alias(f.name) for f in schema])
+def kept_rows(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The kept lines as rows of a declared schema. Unreadable values are null; the row stays."""
+    return _typed_rows(lines, schema, is_kept())
 
 
-def kept_rows(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The kept lines as rows of a declared schema."""
-    return typed_rows(parse_lines(lines).where(is_kept()), schema)
+def object_rows(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``kept_rows``, but every line that is a JSON object, whatever its date."""
+    return _typed_rows(lines, schema, F.isnotnull("record"))
 
 
 def kept_rows_inferred(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The kept lines as rows of a schema that was learned from drops."""
-    row = F.col("record").try_cast(with_json_names(schema)).cast(schema)
-    return parse_lines(lines).where(is_kept()).select(F.inline(F.array(row)))
+    """The kept lines as rows of a schema that was widened to fit these very lines."""
+    return _parse_struct(lines, schema).where(is_kept()).select("record.*")
+
+
+def _typed_rows(lines: DataFrame, schema: StructType, wanted: Column) -> DataFrame:
+    raw = StructType([StructField(field.name, raw_type(field.dataType)) for field in schema])
+    values = [typed_value(F.col("record")[f.name], f.dataType).alias(f.name) for f in schema]
+    return _parse_struct(lines, raw).where(wanted).select(*values)
 
 
-def _stated_date() -> Column:
-    return field(F.col("record"), "ingest_date", "string")
+def _parse_struct(lines: DataFrame, schema: StructType) -> DataFrame:
+    record = F.col("record").cast(schema)
+    parsed = _parse(lines, with_json_names(schema))
+    return parsed.withColumns({"record": record, "stated_date": record["ingest_date"]})
+
+
+def _parse(lines: DataFrame, record_type: DataType) -> DataFrame:
+    # Filters are not pushed below a generator, so each line is parsed once however it is used.
+    envelope = F.explode(F.array(parse_enveloped(F.col("line_text"), record_type)))
+    return lines.withColumn("record", envelope).withColumn("record", sole_object(F.col("record")))

@@ -11,7 +11,8 @@ from daybook.operators.joins import lookup
 from daybook.operators.ranking import number_rows
 from daybook.sources.scratch import stage
 
-_BUCKET_BITS = 12
+_TABLE_BUCKET_BITS = 16
+_GROUP_BUCKET_BITS = 12
 _COPIES_PER_BLOCK = 10_000
 
 
@@ -21,28 +22,35 @@ def sample_exact(
     """Draw ``floor(n * rate)`` of the ``n`` rows in each group ``per``, without replacement.
 
     The size is raised to ``at_least`` and never exceeds ``n``. The sample is the rows with the
-    lowest draws. A histogram of the draws tells each bucket how many rows it must give, so only the
-    buckets that give any are ranked, each on its own.
+    lowest draws. A histogram of the draws tells in which bucket each group's sample ends. Lower
+    buckets are taken whole, and only that one is ranked.
     """
     if rate < 0:
         raise ValueError(f"a sampling rate cannot be negative, got {rate}")
-    drawn = rows.withColumn("_draw", draws.bits("sample")).withColumn(
-        "_bucket", F.struct(*per, F.shiftright("_draw", 64 - _BUCKET_BITS).alias("_no"))
-    )
-    group = Window.partitionBy(*[F.col("_bucket")[name] for name in per])
-    wanted = F.greatest(F.floor(F.sum("count").over(group) * float(rate)), F.lit(at_least))
-    ahead = F.sum("count").over(group.orderBy("_bucket._no")) - F.col("count")
-    histogram = drawn.groupBy("_bucket").count()
-    quotas = histogram.select("_bucket", (wanted - ahead).alias("_quota")).where("_quota > 0")
-    place = F.row_number().over(
-        Window.partitionBy(F.xxhash64("_bucket"), "_bucket").orderBy(
-            "_draw", *map(as_column, draws.identity)
-        )
+    draw = draws.bits("sample")
+    bucket = F.shiftright(draw, 64 - (_GROUP_BUCKET_BITS if per else _TABLE_BUCKET_BITS))
+    batch = F.struct(F.lit(0).alias("_all"), *per)
+    drawn = rows.withColumns({"_group": batch, "_draw": draw, "_bucket": bucket})
+    group = Window.partitionBy("_group")
+    size = F.sum("count").over(group)
+    wanted = F.least(size, F.greatest(F.floor(size * float(rate)), F.lit(at_least)))
+    ahead = F.sum("count").over(group.orderBy("_bucket")) - F.col("count")
+    ends = (
+        drawn.groupBy("_group", "_bucket")
+        .count()
+        .withColumn("_quota", wanted - ahead)
+        .where(F.col("_quota").between(1, F.col("count")))
+        .select("_group", F.col("_bucket").alias("_last_bucket"), "_quota")
     )
+    # Each row of a lower bucket is ranked on its own, which spreads them evenly.
+    is_sure = F.col("_bucket") < F.col("_last_bucket")
+    rivals = Window.partitionBy(F.when(is_sure, F.col("_draw")), "_group")
+    place = F.row_number().over(rivals.orderBy("_draw", *map(as_column, draws.identity)))
     return (
-        drawn.join(stage(quotas), "_bucket")
+        drawn.join(stage(ends), "_group")
+        .where(F.col("_bucket") <= F.col("_last_bucket"))
         .withColumn("_place", place)
-        .where(F.col("_place") <= F.col("_quota"))
+        .where(is_sure | (F.col("_place") <= F.col("_quota")))
         .select(*map(as_column, rows.columns))
     )
 

@@ -107,7 +107,8 @@ def _storable(data_type: DataType) -> DataType:
 
 def _widen_fields(stored: StructType, offered: StructType) -> StructType:
     fields = {json_name(field): field for field in stored}
-    for field in offered:
+    # Where names differ only in case, the lower-case one should be the one that keeps its spelling.
+    for field in sorted(offered, key=lambda f: json_name(f) != json_name(f).lower()):
         name = json_name(field)
         if known := fields.get(name):
             data_type = widen(known.dataType, field.dataType)

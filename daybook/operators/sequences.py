@@ -1,8 +1,8 @@
-"""Walking a record's versions in time order without putting them all into one task.
+"""Walking a record's versions in time order. Times must be unique within a key.
 
-A window over the key would send every version of a hot record to one task. These operators cut a
-record's time line into minutes, work inside each minute, and pass only one or two rows per minute
-through the window that spans the record. Times must be unique within a key.
+A window over the key sends every version of a record to one task. With ``spread``, meant for hot
+records, these operators instead cut the time line into minutes, work inside each minute, and pass
+only one or two rows per minute through the window that spans the record. The result is the same.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,30 @@ from daybook.functions.columns import hash_first
 from daybook.functions.times import MINUTE, period_number
 
 
-def with_previous(rows: DataFrame, key: str, time: str, value: str, output: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, key: str, time: str, value: str, output: str, *, spread: bool
+) -> DataFrame:
     """Add ``output``: the ``value`` of the key's preceding row, null for its first."""
+    if spread:
+        return _previous_by_minute(rows, key, time, value, output)
+    timeline = Window.partitionBy(*hash_first([key])).orderBy(time)
+    return rows.withColumn(output, F.lag(value).over(timeline))
+
+
+def collapse_runs(
+    rows: DataFrame, key: str, time: str, state: Sequence[str], *, spread: bool
+) -> DataFrame:
+    """Merge a key's consecutive rows of equal ``state`` into intervals.
+
+    Returns the key, ``version_no`` counted from 1, the state columns, ``valid_from``, and
+    ``valid_to``, which is the start of the next interval and null for the last.
+    """
+    points = rows.select(key, F.col(time).alias("valid_from"), F.struct(*state).alias("_state"))
+    runs = _runs_by_minute(points, key) if spread else _runs_within(points, [key])
+    return runs.select(key, "version_no", "_state.*", "valid_from", "valid_to")
+
+
+def _previous_by_minute(rows: DataFrame, key: str, time: str, value: str, output: str) -> DataFrame:
     minute = period_number(time, MINUTE)
     within = Window.partitionBy(*hash_first([key, minute])).orderBy(time)
     local = rows.withColumns(
@@ -32,36 +54,25 @@ def with_previous(rows: DataFrame, key: str, time: str, value: str, output: str)
     return local.withColumn(output, previous).drop("_first", "_last")
 
 
-def collapse_runs(rows: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFrame:
-    """Merge a key's consecutive rows of equal ``state`` into intervals.
-
-    Returns the key, ``version_no`` counted from 1, the state columns, ``valid_from``, and
-    ``valid_to``, which is the start of the next interval and null for the last.
-    """
-    points = rows.select(
-        key,
-        period_number(time, MINUTE).alias("_minute"),
-        F.col(time).alias("valid_from"),
-        F.struct(*state).alias("_state"),
-    ).withColumn("_slice", F.xxhash64(key, "_minute"))
-    minute = ["_slice", key, "_minute"]
-    within = Window.partitionBy(*minute).orderBy("valid_from")
-    runs = (
-        points.withColumn("_repeats", F.col("_state").eqNullSafe(F.lag("_state").over(within)))
+def _runs_within(points: DataFrame, group: Sequence[str]) -> DataFrame:
+    within = Window.partitionBy("_group_hash", *group).orderBy("valid_from")
+    return (
+        points.withColumn("_group_hash", F.xxhash64(*group))
+        .withColumn("_repeats", F.col("_state").eqNullSafe(F.lag("_state").over(within)))
         .where(~F.col("_repeats"))
-        .withColumn("_run_no", F.row_number().over(within))
-        .withColumn("_run_end", F.lead("valid_from").over(within))
+        .withColumn("version_no", F.row_number().over(within))
+        .withColumn("valid_to", F.lead("valid_from").over(within))
     )
+
+
+def _runs_by_minute(points: DataFrame, key: str) -> DataFrame:
+    minute = ["_group_hash", key, "_minute"]
+    runs = _runs_within(points.withColumn("_minute", period_number("valid_from", MINUTE)), minute[1:])
     return (
         runs.join(_link_minutes(runs, key, minute), minute)
-        .where((F.col("_run_no") > 1) | ~F.col("_continues"))
-        .select(
-            key,
-            (F.col("_offset") + F.col("_run_no")).cast("int").alias("version_no"),
-            "_state.*",
-            "valid_from",
-            F.coalesce("_run_end", "_next_start").alias("valid_to"),
-        )
+        .where((F.col("version_no") > 1) | ~F.col("_continues"))
+        .withColumn("version_no", (F.col("_offset") + F.col("version_no")).cast("int"))
+        .withColumn("valid_to", F.coalesce("valid_to", "_next_start"))
     )
 
 
@@ -71,13 +82,13 @@ def _link_minutes(runs: DataFrame, key: str, minute: Sequence[str]) -> DataFrame
     ``_continues``: its first run only carries on the preceding interval. ``_offset``: what to add
     to its run numbers. ``_next_start``: when the first interval after this minute begins.
     """
-    is_first_run = F.col("_run_no") == 1
+    is_first_run = F.col("version_no") == 1
     minutes = runs.groupBy(*minute).agg(
         F.count("*").alias("_runs"),
         F.min("valid_from").alias("_first_start"),
-        F.min("_run_end").alias("_second_start"),
+        F.min("valid_to").alias("_second_start"),
         F.max(F.when(is_first_run, F.col("_state"))).alias("_first_state"),
-        F.max_by("_state", "_run_no").alias("_last_state"),
+        F.max_by("_state", "version_no").alias("_last_state"),
     )
     per_key = Window.partitionBy(*hash_first([key]))
     forwards = per_key.orderBy("_minute")

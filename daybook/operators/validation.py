@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.datasets import Dataset
-from daybook.functions.json_values import has_value
-from daybook.operators.lines import is_kept, json_objects, parse_lines
+from daybook.operators.lines import is_kept, parse_fields, parse_objects
 from daybook.operators.schemas import schema_from_variant
 
 LOADED = "loaded"
@@ -69,16 +68,16 @@ def has_complete_line(lines: DataFrame, dataset: Dataset) -> bool:
 
     The scan stops at the first such line, so a healthy drop of any size costs one short task.
     """
-    complete = parse_lines(lines).where(is_kept())
+    complete = parse_fields(lines, *dataset.required).where(is_kept())
     for name in dataset.required:
-        complete = complete.where(has_value(F.col("record"), name))
+        complete = complete.where(F.col("record")[name].isNotNull())
     return not complete.isEmpty()
 
 
 def inspect_drops(lines: DataFrame) -> dict[str, DropContent]:
     """Read drops in full, in one pass, and describe each that holds any JSON object."""
     per_day = (
-        json_objects(lines)
+        parse_objects(lines)
         .groupBy("folder_date")
         .agg(F.count_if(is_kept()), F.schema_of_variant_agg("record"))
     )

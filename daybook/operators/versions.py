@@ -7,7 +7,7 @@ rows are ordered or split.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
@@ -80,6 +80,23 @@ def timed_versions(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return latest_per_key(versions.drop(*dataset.dropped), keys, dataset.ordering[1:])
 
 
+def deliveries(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per key and delivery day, the version ``delivered`` and the one ``standing`` from before.
+
+    Both are ``version_rank`` structs. The window sees at most one row per key and day, however
+    often a record is resent.
+    """
+    daily = daily_versions(rows, dataset)
+    earlier_days = (
+        Window.partitionBy(*hash_first(dataset.keys))
+        .orderBy("ingest_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    version = version_rank(daily.schema, dataset.keys, dataset.ordering)
+    delivered = daily.select(*dataset.keys, "ingest_date", version.alias("delivered"))
+    return delivered.withColumn("standing", F.max("delivered").over(earlier_days))
+
+
 def _is_orderable(data_type: DataType) -> bool:
     if isinstance(data_type, StructType):
         return all(_is_orderable(field.dataType) for field in data_type)

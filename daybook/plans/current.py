@@ -1,6 +1,6 @@
 """Silver tables that hold the current version of every record."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,20 +21,21 @@ _HOME = "home_week"
 class Tally:
     """A column that sums up all of a record's deliveries instead of coming from the latest.
 
-    ``of_batch`` aggregates one batch, and ``combine`` joins that with what is stored.
+    ``of_batch`` aggregates one batch, and ``combine`` joins that with what is stored. A tally that
+    ``is_day`` names a delivery day and has to be worked out again when that day is replaced.
     """
 
     name: str
     of_batch: Column
     combine: Combiner
+    is_day: bool = False
 
 
 class CurrentTable:
     """One row per record, kept up to date by merging.
 
-    A record stays for good in the partition of the delivery week under which it was first stored.
-    Orders settle within days, so a merge rewrites a few recent weeks, not the table. And since no
-    row ever moves, a merge that was interrupted can simply be run again.
+    A record stays in the partition of the delivery week under which it was first stored. Orders
+    settle within days, so a merge rewrites a few recent weeks and reads only the keys of the rest.
     """
 
     def __init__(
@@ -48,27 +49,44 @@ class CurrentTable:
         """The stored records."""
         return self.table.read().drop(_HOME)
 
-    def create_for(self, versions: DataFrame) -> None:
-        """Create the table empty, unless it exists, to take rows like ``versions``."""
-        self.table.declare(self._reduce(versions).schema)
+    def is_new(self) -> bool:
+        """Whether no record has ever been stored."""
+        return not self.table.partitions()
+
+    def resting_on(self, days: Collection[str]) -> DataFrame:
+        """The stored records that owe a value to a delivery of one of these days."""
+        return self.read().where(self._rests_on(days))
 
     def rebuild(self, versions: DataFrame) -> None:
         """Replace the whole table from bronze or history rows."""
         self.table.overwrite(self._reduce(versions))
 
-    def merge(self, versions: DataFrame, action_log: str | None = None) -> None:
+    def merge(
+        self,
+        versions: DataFrame,
+        *,
+        replaced_days: Collection[str] = (),
+        action_log: str | None = None,
+    ) -> None:
         """Merge bronze or history rows in. A stale or repeated version changes nothing.
 
-        If ``action_log`` names a path, each incoming key is first written there with its action:
-        ``inserted``, ``updated`` or ``kept``.
+        Records that rest on one of ``replaced_days`` are forgotten first, so ``versions`` must hold
+        all that remains of them. If ``action_log`` names a path, each incoming key is appended there
+        with its action: ``inserted``, ``updated`` or ``kept``.
         """
+        if self.is_new() and action_log is None:
+            self.rebuild(versions)
+            return
         keys = self.dataset.keys
         combiners = {tally.name: tally.combine for tally in self.tallies}
         combiners[_HOME] = lambda stored, _: stored[_HOME]
         with cached(self._reduce(versions)) as incoming:
             self.table.declare(incoming.schema)
-            weeks = self.table.partitions_touched(incoming.select(*keys), incoming)
-            merged = merge_versions(self.table.read(weeks), incoming, self.dataset, combiners)
+            forgotten = self.table.read().where(self._rests_on(replaced_days))
+            changed = incoming.select(_HOME).union(forgotten.select(_HOME))
+            weeks = self.table.partitions_touched(incoming.select(*keys), changed)
+            stored = self.table.read(weeks).where(~self._rests_on(replaced_days))
+            merged = merge_versions(stored, incoming, self.dataset, combiners)
             if action_log is not None:
                 actions = merged.where(F.col("action") != UNTOUCHED).select(*keys, "action")
                 actions.write.mode("append").parquet(action_log)
@@ -79,6 +97,13 @@ class CurrentTable:
         latest = current_versions(versions, self.dataset, *tallies)
         return latest.withColumn(_HOME, week_start("ingest_date").cast("string"))
 
+    def _rests_on(self, days: Collection[str]) -> Column:
+        rests_on_days = F.col("ingest_date").isin(*days)
+        for tally in self.tallies:
+            if tally.is_day:
+                rests_on_days |= F.col(tally.name).isin(*days)
+        return rests_on_days if days else F.lit(False)
+
 
 def order_table(lake: Lake) -> CurrentTable:
     """The current orders, at ``<env>/silver/orders``."""
@@ -91,5 +116,6 @@ def item_table(lake: Lake) -> CurrentTable:
         "first_ingest_date",
         F.min("ingest_date"),
         lambda stored, incoming: F.least(stored.first_ingest_date, incoming.first_ingest_date),
+        is_day=True,
     )
     return CurrentTable(lake, ITEMS, [first_arrival])

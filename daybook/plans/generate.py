@@ -12,7 +12,7 @@ from daybook.lake import Lake
 from daybook.operators import synthetic
 from daybook.operators.faults import inject_duplicates, inject_late
 from daybook.operators.lineage import Run, stamp_lineage
-from daybook.operators.lines import json_objects, typed_rows
+from daybook.operators.lines import object_rows
 from daybook.operators.sampling import Pool, sample_exact
 from daybook.parallel import run_concurrently
 from daybook.sources.scratch import cached
@@ -98,7 +98,7 @@ def recent_orders(lake: Lake, process_date: Day, days_back: int = LOOKBACK_DAYS)
     Days without a folder are skipped, and no other folder is read.
     """
     lines = lake.raw(ORDERS).read_lines(lookback_days(process_date, days_back))
-    return typed_rows(json_objects(lines), ORDERS.schema)
+    return object_rows(lines, ORDERS.schema)
 
 
 def replay_feed(lake: Lake, dataset: Dataset, rows: DataFrame) -> Run:

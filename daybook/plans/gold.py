@@ -1,15 +1,20 @@
 """Gold tables: revenue per order day, and the item-level sales table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.functions.times import month_label, utc_date, week_start
 from daybook.lake import Lake
-from daybook.parallel import run_concurrently
-from daybook.plans.current import item_table, order_table
+from daybook.operators.joins import lookup
+from daybook.parallel import map_concurrently, run_concurrently
+from daybook.plans.current import CurrentTable, item_table, order_table
 from daybook.reports.sales import daily_revenue, sales_lines
 from daybook.sources.files import Location
-from daybook.sources.literals import text_rows
+from daybook.sources.literals import no_rows
+from daybook.sources.scratch import stage
 from daybook.sources.tables import PartitionedTable
 
 _MONTH = "order_month"
@@ -22,7 +27,7 @@ def build_daily_revenue(lake: Lake, orders: DataFrame, items: DataFrame) -> None
 
 
 def rebuild_from_versions(lake: Lake, order_versions: DataFrame, item_versions: DataFrame) -> None:
-    """Replace the current orders and items from bronze or history rows, and the revenue from them."""
+    """Replace the current orders and items from bronze or history rows, and then the revenue."""
     orders, items = order_table(lake), item_table(lake)
     run_concurrently(
         lake.spark, lambda: orders.rebuild(order_versions), lambda: items.rebuild(item_versions)
@@ -30,30 +35,67 @@ def rebuild_from_versions(lake: Lake, order_versions: DataFrame, item_versions:
     build_daily_revenue(lake, orders.read(), items.read())
 
 
-def refresh_daily_revenue(lake: Lake, new_orders: DataFrame, new_items: DataFrame) -> None:
+def refresh_daily_revenue(
+    lake: Lake, new_orders: DataFrame, new_items: DataFrame, replaced_days: Collection[str] = ()
+) -> None:
     """Merge new deliveries into the current tables and restate the order days they can affect.
 
     The days are noted down before the merges, which erase the old dates of rows that move. A
-    refresh that is interrupted and run again therefore still restates them all.
+    refresh that is interrupted and run again therefore still restates them all. For
+    ``replaced_days``, see ``CurrentTable.merge``.
     """
     orders, items = order_table(lake), item_table(lake)
-    orders.create_for(new_orders)
-    items.create_for(new_items)
 
+    def merge_both() -> None:
+        run_concurrently(
+            lake.spark,
+            lambda: orders.merge(new_orders, replaced_days=replaced_days),
+            lambda: items.merge(new_items, replaced_days=replaced_days),
+        )
+
+    if not _revenue_table(lake).partitions():
+        merge_both()
+        build_daily_revenue(lake, orders.read(), items.read())
+        return
+
+    affected = affected_order_dates(
+        orders.read(),
+        items.read(),
+        new_orders.unionByName(orders.resting_on(replaced_days), allowMissingColumns=True),
+        new_items.unionByName(items.resting_on(replaced_days), allowMissingColumns=True),
+    )
     note = Location(lake.spark, lake.path("gold", "_days_to_restate"))
-    affected = affected_order_dates(orders.read(), items.read(), new_orders, new_items)
     days = sorted({*note.read_text().split(), *affected})
     note.write_text("\n".join(days))
+    merge_both()
+    _restate(lake, days)
+    note.write_text("")
 
-    run_concurrently(lake.spark, lambda: orders.merge(new_orders), lambda: items.merge(new_items))
 
-    restated = text_rows(lake.spark, [(day,) for day in days], "day")
-    dated = orders.read().where(utc_date("order_ts").cast("string").isin(days))
-    _revenue_table(lake).replace_keys(
-        restated.select(F.to_date("day").alias("order_date")),
-        _by_month(daily_revenue(dated, items.read())),
-    )
-    note.write_text("")
+def follow_history(lake: Lake) -> list[str]:
+    """Bring the current tables and the revenue in line with history; return the days taken in.
+
+    The first run builds everything. Later runs find from storage which history days have been
+    written since, whichever job wrote them, and take in only those. A day that was delivered again
+    may have lost rows, so the records that rested on it are worked out again from the other days.
+    """
+    spark = lake.spark
+    note = Location(spark, lake.path("gold", "_history_followed"))
+    followed = set(note.read_text().splitlines())
+    present = {
+        f"{day} {dataset.name} {lake.history(dataset).signature(day)}"
+        for dataset in (ORDERS, ITEMS)
+        for day in lake.history(dataset).partitions()
+    }
+    days = sorted({line.split()[0] for line in present ^ followed})
+    if not followed:
+        rebuild_from_versions(lake, _history(lake, ORDERS), _history(lake, ITEMS))
+    elif days:
+        tables = (order_table(lake), item_table(lake))
+        orders, items = map_concurrently(spark, lambda t: _versions_to_merge(lake, t, days), tables)
+        refresh_daily_revenue(lake, orders, items, replaced_days=days)
+    note.write_text("\n".join(sorted(present)))
+    return days
 
 
 def affected_order_dates(
@@ -64,16 +106,12 @@ def affected_order_dates(
     These are the days that the new order rows state, and the stored days of every order that gets a
     new version, gains an item or may lose one.
     """
-    resent_items = items.join(new_items.select("order_item_id").distinct(), "order_item_id")
-    order_ids = (
-        new_orders.select("order_id")
-        .union(new_items.select("order_id"))
-        .union(resent_items.select("order_id"))
-        .distinct()
-    )
-    times = orders.join(order_ids, "order_id").select("order_ts")
-    times = times.union(new_orders.select("order_ts")).dropna()
-    return [row[0] for row in times.select(utc_date("order_ts").cast("string")).distinct().collect()]
+    resent = lookup(items, new_items.select("order_item_id").distinct(), "order_item_id")
+    order_ids = new_orders.select("order_id").union(new_items.select("order_id"))
+    touched = lookup(orders, order_ids.union(resent.select("order_id")).distinct(), "order_id")
+    times = touched.select("order_ts").union(new_orders.select("order_ts")).dropna()
+    dates = times.select(utc_date("order_ts").cast("string")).distinct()
+    return [row[0] for row in dates.collect()]
 
 
 def read_daily_revenue(lake: Lake) -> DataFrame:
@@ -94,6 +132,32 @@ def read_sales(lake: Lake) -> DataFrame:
     return _sales_table(lake).read().drop(_WEEK)
 
 
+def _restate(lake: Lake, days: Collection[str]) -> None:
+    """Work out these order days again. One that is left without sold items is removed."""
+    table = _revenue_table(lake)
+    months = {day.rpartition("-")[0] for day in days}
+    orders = order_table(lake).read().where(utc_date("order_ts").cast("string").isin(*days))
+    restated = _by_month(daily_revenue(orders, item_table(lake).read()))
+    unaffected = table.read(months).where(~F.col("order_date").cast("string").isin(*days))
+    table.replace(restated.unionByName(unaffected), months)
+
+
+def _versions_to_merge(lake: Lake, table: CurrentTable, days: Collection[str]) -> DataFrame:
+    """The history of ``days``. Other days are read only if some stored record rested on these."""
+    dataset = table.dataset
+    versions = _history(lake, dataset, days)
+    doubtful = stage(table.resting_on(days).select(*dataset.keys))
+    if doubtful.isEmpty():
+        return versions
+    other_days = _history(lake, dataset, set(lake.history(dataset).partitions()).difference(days))
+    return versions.unionByName(stage(other_days.join(doubtful, list(dataset.keys), "left_semi")))
+
+
+def _history(lake: Lake, dataset: Dataset, days: Collection[str] | None = None) -> DataFrame:
+    history = lake.history(dataset)
+    return history.read(days) if history.exists() else no_rows(lake.spark, dataset.schema)
+
+
 def _revenue_table(lake: Lake) -> PartitionedTable:
     return PartitionedTable(lake.spark, lake.path("gold", "daily_revenue"), _MONTH)
 

@@ -1,8 +1,13 @@
-"""Bronze to silver history: the latest version of each key within each delivery day."""
+"""Bronze to silver history: the latest version of each key within each delivery day.
+
+The jobs read the lake's bronze table unless they are given other ``bronze`` rows, such as a catalog
+table or an export. Either way they ask only for the days that they replace.
+"""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.datasets import Dataset
 from daybook.days import Day, day_range, iso_day
@@ -10,6 +15,7 @@ from daybook.lake import Lake
 from daybook.operators.lineage import stamp_load
 from daybook.operators.schemas import conform
 from daybook.operators.versions import daily_versions, latest_per_key
+from daybook.sources.files import Location
 from daybook.sources.tables import PartitionedTable
 
 
@@ -18,32 +24,39 @@ def history_rows(bronze_rows: DataFrame, dataset: Dataset) -> DataFrame:
     return stamp_load(daily_versions(bronze_rows, dataset))
 
 
-def build_history_day(lake: Lake, dataset: Dataset, process_date: Day) -> None:
+def build_history_day(
+    lake: Lake, dataset: Dataset, process_date: Day, bronze: DataFrame | None = None
+) -> None:
     """Replace one history day from the same bronze day."""
-    build_history_days(lake, dataset, [process_date])
+    build_history_days(lake, dataset, [process_date], bronze)
 
 
-def backfill_history(lake: Lake, dataset: Dataset, start_date: Day, end_date: Day) -> None:
+def backfill_history(
+    lake: Lake, dataset: Dataset, start_date: Day, end_date: Day, bronze: DataFrame | None = None
+) -> None:
     """Replace a range of history days, both ends included, exactly as daily runs would."""
-    build_history_days(lake, dataset, day_range(start_date, end_date))
+    build_history_days(lake, dataset, day_range(start_date, end_date), bronze)
 
 
-def build_history_days(lake: Lake, dataset: Dataset, days: Iterable[Day]) -> None:
-    """Replace the given history days in one pass. A day without bronze rows is cleared.
-
-    No other day of either table is read or changed.
-    """
+def build_history_days(
+    lake: Lake, dataset: Dataset, days: Iterable[Day], bronze: DataFrame | None = None
+) -> None:
+    """Replace the given history days in one pass. A day without bronze rows is cleared."""
     days = [iso_day(day) for day in days]
     history = lake.history(dataset)
-    rows = history_rows(lake.bronze(dataset).read(days), dataset)
+    if bronze is None:
+        rows = history_rows(lake.bronze(dataset).read(days), dataset)
+    else:
+        rows = history_rows(bronze.where(F.col("ingest_date").isin(days)), dataset)
     if dataset.schema is None:
         rows = conform(rows, history.widen_to_fit(rows.schema))
     history.replace(rows, days)
 
 
 def rebuild_history(
-    bronze: PartitionedTable,
-    history: PartitionedTable,
+    spark: SparkSession,
+    bronze_path: str,
+    history_path: str,
     dataset: Dataset,
     start_date: Day,
     end_date: Day,
@@ -53,7 +66,10 @@ def rebuild_history(
     Days outside the range are gone afterwards, and so are the daily job's load columns. To repair
     days of a table that stays in daily use, call ``backfill_history``.
     """
-    history.overwrite(daily_versions(bronze.read(day_range(start_date, end_date)), dataset))
+    if Location(spark, history_path).contains(Location(spark, bronze_path)):
+        raise ValueError(f"overwriting {history_path} would destroy its source {bronze_path}")
+    bronze = PartitionedTable(spark, bronze_path).read(day_range(start_date, end_date))
+    PartitionedTable(spark, history_path).overwrite(daily_versions(bronze, dataset))
 
 
 def thin_history(lake: Lake, dataset: Dataset, keep_from: Day) -> None:

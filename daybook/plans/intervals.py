@@ -8,7 +8,8 @@ from daybook.functions.times import utc_date, week_start
 from daybook.lake import Lake
 from daybook.operators.joins import lookup
 from daybook.operators.sequences import collapse_runs
-from daybook.operators.versions import timed_versions
+from daybook.operators.skew import route_hot_keys
+from daybook.operators.versions import identified, timed_versions
 from daybook.sources.scratch import stage
 from daybook.sources.tables import PartitionedTable
 
@@ -17,8 +18,12 @@ _WEEK = "valid_from_week"
 
 def validity_intervals(versions: DataFrame) -> DataFrame:
     """Each order's spans of unchanged status and customer. They neither overlap nor leave gaps."""
-    timeline = timed_versions(versions, ORDERS)
-    intervals = collapse_runs(timeline, "order_id", "updated_ts", ["customer_id", "status"])
+
+    def collapse(rows: DataFrame, is_hot: bool) -> DataFrame:
+        timeline, state = timed_versions(rows, ORDERS), ["customer_id", "status"]
+        return collapse_runs(timeline, "order_id", "updated_ts", state, spread=is_hot)
+
+    intervals = route_hot_keys(identified(versions, ORDERS), "order_id", collapse)
     return intervals.withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -35,7 +40,8 @@ def merge_intervals(lake: Lake, incoming: DataFrame, earlier: DataFrame) -> None
     their ``earlier`` deliveries, such as the bronze table, which may overlap with ``incoming``.
     """
     orders = stage(incoming.select("order_id").distinct())
-    versions = lookup(earlier, orders, "order_id", "left_semi").unionByName(incoming)
+    known = stage(lookup(earlier.drop(*ORDERS.dropped), orders, "order_id", "left_semi"))
+    versions = known.unionByName(incoming.drop(*ORDERS.dropped))
     _table(lake).replace_keys(orders, _by_week(validity_intervals(versions)))
 
 

@@ -3,18 +3,15 @@
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.days import Day
 from daybook.lake import Lake
 from daybook.operators.validation import DropRefused, Verdict
 from daybook.parallel import map_concurrently
 from daybook.plans.bronze import ingest_day, ingest_days
-from daybook.plans.gold import rebuild_from_versions
+from daybook.plans.gold import follow_history
 from daybook.plans.history import build_history_day, build_history_days
 from daybook.sources.files import Location
-from daybook.sources.literals import no_rows
 
 BRONZE_WRITTEN = "bronze written"
 HISTORY_WRITTEN = "history written"
@@ -48,18 +45,9 @@ def load_days(
 
 
 def load_to_gold(lake: Lake, days: Iterable[Day] | None = None) -> list[Verdict]:
-    """Run the nightly load, then rebuild the current orders and items and the daily revenue.
-
-    The current tables are rebuilt from history rather than merged into, because a day that is
-    delivered again may have lost rows, and a merge never removes any.
-    """
+    """Run the nightly load, then update the current orders and items and the daily revenue."""
     verdicts = load_days(lake, days)
-
-    def versions(dataset: Dataset) -> DataFrame:
-        history = lake.history(dataset)
-        return history.read() if history.exists() else no_rows(lake.spark, dataset.schema)
-
-    rebuild_from_versions(lake, versions(ORDERS), versions(ITEMS))
+    follow_history(lake)
     return verdicts
 
 
@@ -77,7 +65,7 @@ def catch_up_steps(lake: Lake, dataset: Dataset) -> Iterator[Step]:
     raw = lake.raw(dataset)
     for day in raw.partitions():
         receipt = Location(lake.spark, f"{lake.history(dataset).path}/_receipts/{day}")
-        delivery = str(Location(lake.spark, raw.folder(day)).last_change())
+        delivery = raw.signature(day)
         if receipt.read_text() == delivery:
             continue
         try:

@@ -43,12 +43,10 @@ def history_rebuild_overwrite(
     spark: SparkSession, sf_dir: str, start: str = "2026-02-04", end: str = "2026-03-28"
 ) -> DataFrame:
     """Replace an order history that holds other days with one rebuilt from a range of days."""
-    lake = fresh_lake(spark)
-    bronze, table = lake.bronze(ORDERS), lake.history(ORDERS)
-    bronze.overwrite(Inputs(spark, sf_dir).orders())
-    other_days = [day for day in bronze.partitions() if not start <= day <= end]
-    history.build_history_days(lake, ORDERS, other_days)
-    history.rebuild_history(bronze, table, ORDERS, start, end)
+    inputs, table = Inputs(spark, sf_dir), fresh_lake(spark).history(ORDERS)
+    other_days = inputs.orders().where(~F.col("ingest_date").between(start, end))
+    table.overwrite(history.history_rows(other_days, ORDERS))
+    history.rebuild_history(spark, inputs.feed_path(ORDERS), table.path, ORDERS, start, end)
     return table.read()
 
 
@@ -84,8 +82,8 @@ def silver_orders_upsert(
     table, action_log = order_table(lake), lake.path("silver", "order_actions")
     earlier, later = _split(Inputs(spark, sf_dir).orders(), stored_through)
     table.rebuild(earlier)
-    table.merge(later, action_log)
-    actions = spark.read.parquet(action_log)
+    table.merge(later, action_log=action_log)
+    actions = spark.read.schema("order_id string, action string").parquet(action_log)
     return table.read().join(actions, "order_id", "left").fillna(UNTOUCHED, ["action"])
 
 
@@ -113,14 +111,13 @@ def order_validity_intervals(
     return intervals.read_intervals(lake)
 
 
-def _whole_history(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Store ``rows`` as bronze, catch up all past days in one pass, and run the latest day."""
-    lake = fresh_lake(rows.sparkSession)
-    lake.bronze(dataset).overwrite(rows)
-    days = lake.bronze(dataset).partitions()
-    history.build_history_days(lake, dataset, days[:-1])
+def _whole_history(bronze: DataFrame, dataset: Dataset) -> DataFrame:
+    """Catch up all past days of a bronze table in one pass, then run its latest day."""
+    lake = fresh_lake(bronze.sparkSession)
+    days = sorted(lake.history(dataset).partitions_of(bronze))
+    history.build_history_days(lake, dataset, days[:-1], bronze)
     if days:
-        history.build_history_day(lake, dataset, days[-1])
+        history.build_history_day(lake, dataset, days[-1], bronze)
     return lake.history(dataset).read()
 
 

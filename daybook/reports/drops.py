@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.datasets import Dataset
-from daybook.functions.columns import total
-from daybook.functions.json_values import field, has_value, json_type
+from daybook.functions.columns import hash_first, total
+from daybook.functions.json_values import json_type
 from daybook.functions.times import parse_instant
 from daybook.operators.lines import (
     BLANK,
@@ -15,9 +15,9 @@ from daybook.operators.lines import (
     MALFORMED,
     NO_DATE,
     WRONG_DATE,
-    json_objects,
     line_fate,
-    parse_lines,
+    parse_fields,
+    parse_objects,
 )
 from daybook.sources.literals import text_rows
 
@@ -25,7 +25,7 @@ from daybook.sources.literals import text_rows
 def rejected_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """The lines that a load would drop silently, with the reason. Blank lines are not listed."""
     return (
-        parse_lines(lines)
+        parse_fields(lines)
         .select(
             F.lit(dataset.name).alias("dataset"),
             "folder_date",
@@ -49,10 +49,10 @@ def quality_checks(
     columns = ("folder_date", "line_text")
     blanks = text_rows(lines.sparkSession, [(day, "") for day in expected_days], *columns)
     record, fate = F.col("record"), F.col("fate")
-    key = F.struct(*[field(record, name, "string") for name in dataset.keys])
-    seen = {f"seen_{i}": has_value(record, name) for i, name in enumerate(dataset.required)}
+    key = F.struct(*[record[name] for name in dataset.keys])
+    seen = {f"seen_{i}": record[name].isNotNull() for i, name in enumerate(dataset.required)}
     per_key = (
-        parse_lines(lines.select(*columns).union(blanks))
+        parse_fields(lines.select(*columns).union(blanks), *dataset.keys, *dataset.required)
         .withColumn("fate", line_fate())
         .groupBy("folder_date", "fate", F.when(fate == KEPT, key))
         .agg(F.count("*").alias("lines"), *[F.bool_or(test).alias(c) for c, test in seen.items()])
@@ -74,28 +74,33 @@ def quality_checks(
 
 
 def schema_drift(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """How many lines of each drop have each top-level field and JSON type, and since when."""
-    entries = F.explode(F.col("record").cast("map<string,variant>")).alias("field_name", "value")
+    """How many lines of each drop have each top-level field and JSON type, and since when.
+
+    Lines are first counted by their shape, so only one line of each shape is taken apart.
+    """
+    entries = F.explode(F.col("example").cast("map<string,variant>")).alias("field_name", "value")
     first_seen = F.min("folder_date").over(Window.partitionBy("field_name", "json_type"))
     return (
-        json_objects(lines)
-        .select("folder_date", entries)
+        parse_objects(lines)
+        .withColumn("shape", F.schema_of_variant("record"))
+        .groupBy(*hash_first(["folder_date", "shape"]))
+        .agg(F.any_value("record").alias("example"), F.count("*").alias("lines"))
+        .select("folder_date", "lines", entries)
         .where(~F.is_variant_null("value"))
         .groupBy("folder_date", "field_name", json_type(F.col("value")).alias("json_type"))
-        .agg(F.count("*").alias("line_count"))
+        .agg(F.sum("lines").alias("line_count"))
         .select(F.lit(dataset.name).alias("dataset"), "*", first_seen.alias("first_seen"))
     )
 
 
 def order_times(lines: DataFrame) -> DataFrame:
     """Each order line's times as instants, and how many of them were present but unreadable."""
-    names = ("order_ts", "updated_ts")
-    texts = {f"{name}_text": field(F.col("record"), name, "string") for name in names}
-    lost = [(F.col(f"{name}_text").isNotNull() & F.isnull(name)).cast("int") for name in names]
+    names, record = ("order_ts", "updated_ts"), F.col("record")
+    lost = [(record[name].isNotNull() & F.isnull(name)).cast("int") for name in names]
     return (
-        json_objects(lines)
-        .withColumns(texts)
-        .withColumns({name: parse_instant(F.col(f"{name}_text")) for name in names})
+        parse_fields(lines, *names)
+        .where(record.isNotNull())
+        .withColumns({name: parse_instant(record[name]) for name in names})
         .select(
             "line_id",
             *names,

@@ -10,9 +10,10 @@ from daybook.functions.columns import hash_first, non_empty
 from daybook.functions.times import days_between, midnight, seconds_between, utc_date
 from daybook.operators.calendar import fill_calendar
 from daybook.operators.sequences import with_previous
+from daybook.operators.skew import route_hot_keys
 from daybook.operators.versions import (
     current_versions,
-    daily_versions,
+    deliveries,
     identified,
     timed_versions,
     version_rank,
@@ -35,7 +36,7 @@ def change_log(versions: DataFrame) -> DataFrame:
         .when(delivered > standing, "update")
         .otherwise("stale")
     )
-    return _deliveries(versions).select(
+    return deliveries(identified(versions, ORDERS), ORDERS).select(
         "order_id",
         "ingest_date",
         change_type.alias("change_type"),
@@ -57,7 +58,7 @@ def daily_backlog(versions: DataFrame) -> DataFrame:
         is_order = F.isnotnull("order_id") & version.isNotNull()
         return F.when(is_order, status.known_status(version.status))
 
-    steps = _deliveries(versions, with_unidentified=True).select(
+    steps = deliveries(versions, ORDERS).select(
         F.to_date("ingest_date").alias("as_of_date"),
         stands_at(F.col("standing")).alias("before"),
         stands_at(F.greatest("delivered", "standing")).alias("after"),
@@ -121,13 +122,19 @@ def milestones(versions: DataFrame) -> DataFrame:
 
 def status_transitions(versions: DataFrame) -> DataFrame:
     """Count the steps between neighbouring versions, and mark those that the life cycle expects."""
-    timeline = timed_versions(versions, ORDERS).select(
-        "order_id", "updated_ts", status.known_status().alias("to_status")
-    )
+
+    def steps(rows: DataFrame, is_hot: bool) -> DataFrame:
+        timeline = timed_versions(rows, ORDERS).select(
+            "order_id", "updated_ts", status.known_status().alias("to_status")
+        )
+        return with_previous(
+            timeline, "order_id", "updated_ts", "to_status", "from_status", spread=is_hot
+        )
+
     expected_steps = F.lit([list(step) for step in status.EXPECTED_STEPS])
     is_expected = F.array_contains(expected_steps, F.array("from_status", "to_status"))
     return (
-        with_previous(timeline, "order_id", "updated_ts", "to_status", "from_status")
+        route_hot_keys(identified(versions, ORDERS), "order_id", steps)
         .where(F.isnotnull("from_status"))
         .groupBy("from_status", "to_status")
         .agg(F.count("*").alias("transitions"), F.count_distinct("order_id").alias("orders"))
@@ -206,21 +213,5 @@ def daily_funnel(versions: DataFrame) -> DataFrame:
     )
 
 
-def _deliveries(versions: DataFrame, *, with_unidentified: bool = False) -> DataFrame:
-    """Per order and day, the version ``delivered`` and the one ``standing`` from earlier days.
-
-    The window sees at most one row per order and day, however often an order is resent.
-    """
-    daily = daily_versions(versions if with_unidentified else identified(versions, ORDERS), ORDERS)
-    earlier_days = (
-        Window.partitionBy(*hash_first(ORDERS.keys))
-        .orderBy("ingest_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    version = version_rank(daily.schema, ORDERS.keys, ORDERS.ordering)
-    deliveries = daily.select("order_id", "ingest_date", version.alias("delivered"))
-    return deliveries.withColumn("standing", F.max("delivered").over(earlier_days))
-
-
 def _content(version: Column) -> Column:
     return F.struct(*[version[name].alias(name) for name in _CONTENT])

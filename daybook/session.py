@@ -2,24 +2,37 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Settings that can only be made before the session starts.
+_AT_START = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster, spark-submit or the caller has made its own.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams never forget a key, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and sizing are left to ``spark-submit``."""
-    conf = SparkConf().setAppName("daybook").setAll([*DEFAULTS.items(), *(settings or {}).items()])
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("daybook")
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in DEFAULTS.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,10 @@ class Location:
         """Whether anything lies at this path."""
         return self.file_system.exists(self.hadoop_path)
 
+    def contains(self, other: "Location") -> bool:
+        """Whether ``other`` is this very path or lies below it."""
+        return other._qualified().startswith(self._qualified())
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._listing()]
@@ -24,9 +30,13 @@ class Location:
         """One name in this folder, or ``None`` if it is empty."""
         return next((status.getPath().getName() for status in self._listing()), None)
 
-    def last_change(self) -> int:
-        """When the newest entry of this folder was written, in epoch milliseconds, or 0."""
-        return max((status.getModificationTime() for status in self._listing()), default=0)
+    def signature(self) -> str:
+        """A short text that changes whenever a file in this folder is added, removed or written."""
+        files = sorted(
+            (status.getPath().getName(), status.getLen(), status.getModificationTime())
+            for status in self._listing()
+        )
+        return hashlib.sha256(repr(files).encode()).hexdigest()
 
     def read_text(self) -> str:
         """The content of a small file; empty if it does not exist."""
@@ -46,5 +56,8 @@ class Location:
         finally:
             stream.close()
 
+    def _qualified(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path).toString().rstrip("/") + "/"
+
     def _listing(self):
         return self.file_system.listStatus(self.hadoop_path) if self.exists() else []

@@ -17,7 +17,11 @@ class Inputs:
 
     def feed(self, dataset: Dataset) -> DataFrame:
         """Every delivered row of a dataset, typed but not cleaned."""
-        return self._read(f"{_PREFIXES[dataset.name]}_feed", dataset.schema)
+        return self.spark.read.schema(dataset.schema).parquet(self.feed_path(dataset))
+
+    def feed_path(self, dataset: Dataset) -> str:
+        """Where the feed of a dataset lies."""
+        return self._path(f"{_PREFIXES[dataset.name]}_feed")
 
     def drops(self, dataset: Dataset) -> DataFrame:
         """The lines of a dataset's landing folders that wait to be loaded."""

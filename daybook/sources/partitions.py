@@ -29,7 +29,7 @@ class PartitionedFolder:
 
     def folder(self, partition: str) -> str:
         """The path of one partition."""
-        if not re.fullmatch(r"[\w-]+", partition or ""):
+        if not re.fullmatch(r"[\w+-]+", partition or ""):
             raise ValueError(f"{partition!r} is not a valid {self.column}")
         return f"{self.path}/{self.column}={partition}"
 
@@ -44,6 +44,10 @@ class PartitionedFolder:
         """The partitions to which ``rows`` belong."""
         return [row[0] for row in rows.select(self.column).distinct().collect()]
 
+    def signature(self, partition: str) -> str:
+        """A short text that changes whenever the partition is written."""
+        return Location(self.spark, self.folder(partition)).signature()
+
     def _load(self, schema: StructType, partitions: Collection[str] | None) -> DataFrame:
         """Read the given partitions without listing the others. Absent ones are skipped."""
         present = self.partitions(among=partitions)

@@ -23,6 +23,7 @@ class PartitionedTable(PartitionedFolder):
 
     The table is created by its first write. Its schema is noted in ``_schema.json``, so that
     opening it reads no file footers and days from before a column was added read it as null.
+    Parquet data that another tool wrote can be read in any layout.
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str = "ingest_date"):
@@ -31,13 +32,13 @@ class PartitionedTable(PartitionedFolder):
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return self._schema_file.exists() or bool(self.partitions())
+        return self._schema_file.exists() or bool(self._data_names())
 
     def schema(self) -> StructType:
         """The noted schema or, for a table that another tool wrote, that of its files."""
         if noted := self._schema_file.read_text():
             return StructType.fromJson(json.loads(noted))
-        if not self.partitions():
+        if not self._data_names():
             raise FileNotFoundError(f"there is no table at {self.path}")
         files = self.spark.read.option("mergeSchema", True).parquet(self.path)
         return files.withColumn(self.column, F.col(self.column).cast(StringType())).schema
@@ -52,9 +53,12 @@ class PartitionedTable(PartitionedFolder):
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         schema = self.schema()
-        if partitions is not None and self._owned_by_stream():
-            return self.read().where(F.col(self.column).isin(*partitions))
-        return self._load(schema, partitions).select(*map(as_column, schema.names))
+        if self._is_replaceable():
+            rows = self._load(schema, partitions)
+        else:
+            rows = self.spark.read.schema(schema).parquet(self.path)
+            rows = rows if partitions is None else rows.where(F.col(self.column).isin(*partitions))
+        return rows.select(*map(as_column, schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, rows and schema. ``rows`` must not be read from it."""
@@ -70,8 +74,8 @@ class PartitionedTable(PartitionedFolder):
         columns that differ from the table's, and then no row is changed. Pass ``clustered`` if each
         task holds rows of few partitions, to write without a shuffle.
         """
-        if self._owned_by_stream():
-            raise ValueError(f"{self.path} is appended to by a stream and cannot be replaced")
+        if not self._is_replaceable():
+            raise ValueError(f"{self.path} belongs to a stream or is not divided by {self.column}")
         self.declare(rows.schema)
         self._replace(rows, partitions, clustered)
 
@@ -81,6 +85,9 @@ class PartitionedTable(PartitionedFolder):
         Only the partitions that lose or gain a row are rewritten.
         """
         self.declare(rows.schema)
+        if not self.partitions():
+            self._save(rows)
+            return
         with cached(rows):
             touched = self.partitions_touched(keys, rows)
             kept = self.read(touched).join(keys, keys.columns, "left_anti")
@@ -111,6 +118,17 @@ class PartitionedTable(PartitionedFolder):
     def _note(self, schema: StructType) -> None:
         self._schema_file.write_text(schema.toNullable().json())
 
-    def _owned_by_stream(self) -> bool:
-        """Whether Spark's file sink writes here. Only its log tells which files are committed."""
-        return Location(self.spark, f"{self.path}/_spark_metadata").exists()
+    def _data_names(self) -> list[str]:
+        names = Location(self.spark, self.path).names()
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def _is_replaceable(self) -> bool:
+        """Whether the partition folders are the whole truth.
+
+        They are not if files lie beside them, or if Spark's streaming file sink writes here, since
+        then only its log tells which files are committed.
+        """
+        if Location(self.spark, f"{self.path}/_spark_metadata").exists():
+            return False
+        prefix = f"{self.column}="
+        return self._schema_file.exists() or all(n.startswith(prefix) for n in self._data_names())

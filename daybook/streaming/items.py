@@ -1,53 +1,23 @@
-"""Streams of order items: without their repeats, and matched to their paid orders.
-
-The outputs only ever grow. Each batch owns one partition of them, which a repeated batch replaces,
-so every row is appended exactly once.
-"""
+"""Streams of order items: without their repeats, and matched to their paid orders."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.datasets import ITEMS
+from daybook.functions.columns import ColumnOrName
 from daybook.functions.status import PAID
 from daybook.functions.times import HOUR, MICROS_PER_SECOND
 from daybook.lake import Lake
-from daybook.operators.joins import band_join, join_null_safe
+from daybook.operators.joins import band_join, in_bands, join_null_safe, lookup
 from daybook.operators.versions import identified
 from daybook.parallel import map_concurrently
-from daybook.sources.tables import PartitionedTable
 from daybook.streaming.runner import for_each_batch, one_side, side_by_side
-from daybook.streaming.state import first_occurrences
+from daybook.streaming.state import BatchLog, first_occurrences
 
 MATCH_WITHIN_HOURS = 72
 
 
-class BatchLog:
-    """A silver table to which each batch of a stream adds its rows once."""
-
-    def __init__(self, lake: Lake, name: str):
-        self.table = PartitionedTable(lake.spark, lake.path("silver", name), "batch_id")
-
-    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
-        self.table.replace(self._labelled(rows, batch_id), [str(batch_id)])
-        return self.table.read([str(batch_id)]).drop("batch_id")
-
-    def before(self, batch_id: int, like: DataFrame) -> DataFrame:
-        """The rows of all earlier batches, which have the columns of ``like``."""
-        self.table.declare(self._labelled(like, batch_id).schema)
-        earlier = [batch for batch in self.table.partitions() if int(batch) < batch_id]
-        return self.table.read(earlier).drop("batch_id")
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.table.read().drop("batch_id")
-
-    @staticmethod
-    def _labelled(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(str(batch_id)))
-
-
 def distinct_items_log(lake: Lake) -> BatchLog:
     """The output of ``deduplicate_items``."""
     return BatchLog(lake, "distinct_items")
@@ -63,9 +33,11 @@ def deduplicate_items(lake: Lake, items: DataFrame) -> DataStreamWriter:
     content = identified(items, ITEMS).select(
         "order_item_id", "order_id", "product_id", "qty", "unit_price"
     )
+    output = distinct_items_log(lake)
+    output.create_for(content)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        distinct_items_log(lake).add(batch_id, batch)
+        output.add(batch_id, batch)
 
     return for_each_batch(first_occurrences(content), lake, "distinct_items", append)
 
@@ -79,39 +51,40 @@ def match_paid_items(
     and not in a stream-to-stream join, whose state would hold a hot order in a single task.
     """
     reach = within_hours * HOUR * MICROS_PER_SECOND
-    arrival = F.unix_micros("ingested_at")
-    payments = (
-        orders.where(F.col("status") == PAID)
-        .dropna(subset=["order_id", "ingested_at"])
-        .select("order_id", "customer_id", F.col("updated_ts").alias("paid_ts"), arrival.alias("at"))
+    payments = _arrivals(
+        orders.where(F.col("status") == PAID), "customer_id", F.col("updated_ts").alias("paid_ts")
     )
-    lines = items.dropna(subset=["order_item_id", "order_id", "ingested_at"]).select(
-        "order_id", "order_item_id", "product_id", "qty", arrival.alias("at")
-    )
-
-    def pair(paid: DataFrame, bought: DataFrame) -> DataFrame:
-        bought = bought.withColumnRenamed("at", "item_at")
-        return band_join(paid, bought, "order_id", "at", "item_at", reach).drop("at", "item_at")
-
-    def within_reach(old: DataFrame, new: DataFrame) -> DataFrame:
-        earliest = new.agg(F.min("at") - reach).scalar()
-        return old.where(F.col("at").between(earliest, new.agg(F.max("at") + reach).scalar()))
+    lines = _arrivals(identified(items, ITEMS), "order_item_id", "product_id", "qty")
+    output = paid_items_log(lake)
 
     def match(batch: DataFrame, batch_id: int) -> None:
         def remember(side: str) -> tuple[DataFrame, DataFrame]:
-            log, rows = BatchLog(lake, f"paid_items_{side}"), one_side(batch, side).distinct()
-            return log.before(batch_id, rows), log.add(batch_id, rows)
+            log = BatchLog(lake, f"paid_items_{side}")
+            new = log.add(batch_id, in_bands(one_side(batch, side), "arrival", reach))
+            return log.before(batch_id), new
 
         (old_paid, new_paid), (old_lines, new_lines) = map_concurrently(
             lake.spark, remember, ("payments", "lines")
         )
         found = (
-            pair(new_paid, new_lines.union(within_reach(old_lines, new_paid)))
-            .union(pair(within_reach(old_paid, new_lines), new_lines))
+            band_join(new_paid, new_lines.union(_near(old_lines, new_paid)), "order_id", reach)
+            .union(band_join(_near(old_paid, new_lines), new_lines, "order_id", reach))
             .distinct()
         )
-        output = paid_items_log(lake)
-        known = output.before(batch_id, found)
+        active = new_paid.select("order_id").union(new_lines.select("order_id")).distinct()
+        known = lookup(output.before(batch_id), active, "order_id", "left_semi")
         output.add(batch_id, join_null_safe(found, known, found.columns, "left_anti"))
 
+    output.create_for(payments.drop("arrival").join(lines.drop("arrival"), "order_id"))
     return for_each_batch(side_by_side(payments=payments, lines=lines), lake, "paid_items", match)
+
+
+def _arrivals(rows: DataFrame, *content: ColumnOrName) -> DataFrame:
+    arrival = F.unix_micros("ingested_at").alias("arrival")
+    return rows.select("order_id", *content, arrival).dropna(subset=["order_id", "arrival"])
+
+
+def _near(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The remembered rows that a batch could reach. Parquet statistics skip the others' files."""
+    earliest, latest = new.agg(F.min("band") - 1), new.agg(F.max("band") + 1)
+    return old.where(F.col("band").between(earliest.scalar(), latest.scalar()))

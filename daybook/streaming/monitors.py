@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from daybook.functions.columns import total
 from daybook.functions.status import CLOSED, CREATED, PAID, first_time_in
-from daybook.functions.times import HOUR, add_seconds, hour_start
+from daybook.functions.times import HOUR, add_seconds, hour_start, month_label, utc_date, week_start
 from daybook.lake import Lake
+from daybook.sources.files import Location
 from daybook.sources.scratch import cached
+from daybook.sources.tables import PartitionedTable
 from daybook.streaming.runner import for_each_batch
-from daybook.streaming.state import CarriedTable, first_occurrences
+from daybook.streaming.state import first_occurrences
 
 HOURS_TO_PAY = 24
 
 _HOURLY = "hourly_status_counts"
+_HOURLY_COLUMNS = (
+    "window_start timestamp, status string, month string, events bigint, last_batch bigint"
+)
 _ALERTS = "unpaid_alerts"
 
 
@@ -21,30 +28,34 @@ def count_hourly_statuses(lake: Lake, orders: DataFrame) -> DataStreamWriter:
     """Count distinct order events per UTC hour of ``updated_ts`` and status.
 
     No hour is ever closed: a late event corrects its hour, and one dated in the future harms none.
+    Each count remembers the last batch that raised it, so a repeated batch adds nothing.
     """
     events = _timed(orders).select("order_id", "status", "updated_ts")
-    counts = CarriedTable(lake, _HOURLY)
+    table = _hourly_table(lake)
+    table.declare(StructType.fromDDL(_HOURLY_COLUMNS))
 
     def add(new_events: DataFrame, batch_id: int) -> None:
-        ones = new_events.select(
-            hour_start("updated_ts").alias("window_start"),
-            "status",
-            F.lit(1).cast("long").alias("events"),
+        increments = (
+            new_events.groupBy(hour_start("updated_ts").alias("window_start"), "status")
+            .agg(F.count("*").alias("added"))
+            .withColumn(table.column, month_label(utc_date("window_start")))
         )
-        summed = (
-            counts.before(batch_id, ones.schema)
-            .union(ones)
-            .groupBy("window_start", "status")
-            .agg(F.sum("events").alias("events"))
-        )
-        _publish(lake, _HOURLY, counts.leave(batch_id, summed))
+        is_counted = F.max("last_batch") >= batch_id
+        with cached(increments):
+            months = table.partitions_of(increments)
+            both = table.read(months).unionByName(increments, allowMissingColumns=True)
+            summed = both.groupBy("window_start", "status", table.column).agg(
+                (total("events") + F.when(is_counted, 0).otherwise(total("added"))).alias("events"),
+                F.lit(batch_id).cast("long").alias("last_batch"),
+            )
+            table.replace(summed, months)
 
     return for_each_batch(first_occurrences(events), lake, _HOURLY, add)
 
 
 def read_hourly_counts(lake: Lake) -> DataFrame:
     """The counts as of the latest batch."""
-    return lake.spark.read.parquet(lake.path("gold", _HOURLY))
+    return _hourly_table(lake).read().select("window_start", "status", "events")
 
 
 def watch_unpaid_orders(
@@ -52,46 +63,68 @@ def watch_unpaid_orders(
 ) -> DataStreamWriter:
     """Keep an alert for each order that was not paid or closed in time, by the feed's own clock.
 
-    The clock is the latest ``ingested_at`` seen. The stream's state knows when each order was
-    created and settled. Only the orders at risk are carried in a table, so when the clock moves on
-    it is that short list which is checked. A late row that clears an order withdraws its alert.
+    The stream's state knows when each order was created and settled. An order that is not settled
+    in time, as far as is known, has a row in the alert table, and a late row that clears it removes
+    that row. The alert is raised once the clock, the latest ``ingested_at`` seen, has passed its
+    deadline, so the passing of time alone rewrites nothing.
     """
     progress = (
         _timed(orders)
-        .rollup("order_id")
+        .groupBy("order_id")
         .agg(
             first_time_in(CREATED).alias("created_ts"),
             add_seconds(first_time_in(CREATED), hours_to_pay * HOUR).alias("deadline_ts"),
             first_time_in(PAID, *CLOSED).alias("settled_ts"),
-            F.max("ingested_at").alias("heard_at"),
+            F.max(F.unix_micros("ingested_at")).alias("heard_at"),
         )
     )
-    # The rollup's total, the one row without an order, carries the clock.
-    is_clock = F.isnull("order_id")
-    deadline, settled = F.col("deadline_ts"), F.col("settled_ts")
-    at_risk = deadline.isNotNull() & (settled.isNull() | (settled > deadline))
-    watch_list = CarriedTable(lake, _ALERTS)
+    table, clock = _alert_table(lake), _FeedClock(lake)
+
+    def at_risk(changed: DataFrame) -> DataFrame:
+        deadline, settled = F.col("deadline_ts"), F.col("settled_ts")
+        late = changed.where(deadline.isNotNull() & (settled.isNull() | (settled > deadline)))
+        week = week_start(utc_date(deadline)).cast("string")
+        return late.drop("heard_at").withColumn(table.column, week)
 
-    def review(changed: DataFrame, batch_id: int) -> None:
+    def review(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):
-            earlier = watch_list.before(batch_id, changed.schema)
-            same_order = earlier.order_id.eqNullSafe(changed.order_id)
-            unchanged = earlier.join(changed, same_order, "left_anti")
-            watched = watch_list.leave(batch_id, unchanged.union(changed.where(at_risk | is_clock)))
-        clock = watched.where(is_clock).select("heard_at").scalar()
-        _publish(lake, _ALERTS, watched.where(~is_clock & (deadline < clock)).drop("heard_at"))
+            (heard_at,) = changed.agg(F.max("heard_at")).first()
+            table.replace_keys(changed.select("order_id"), at_risk(changed))
+        clock.advance_to(heard_at)
 
+    table.declare(at_risk(progress).schema)
     return for_each_batch(progress, lake, _ALERTS, review)
 
 
 def read_unpaid_alerts(lake: Lake) -> DataFrame:
     """The alerts that stand as of the latest batch."""
-    return lake.spark.read.parquet(lake.path("gold", _ALERTS))
+    now = F.timestamp_micros(F.lit(_FeedClock(lake).read()).cast("long"))
+    table = _alert_table(lake)
+    return table.read().where(F.col("deadline_ts") < now).drop(table.column)
+
+
+class _FeedClock:
+    """The latest delivery time that the alert stream has seen, in epoch microseconds."""
+
+    def __init__(self, lake: Lake):
+        self._file = Location(lake.spark, f"{lake.path('gold', _ALERTS)}/_clock")
+
+    def read(self) -> int | None:
+        return int(text) if (text := self._file.read_text()) else None
+
+    def advance_to(self, micros: int | None) -> None:
+        standing = self.read()
+        if micros is not None and (standing is None or micros > standing):
+            self._file.write_text(str(micros))
 
 
 def _timed(orders: DataFrame) -> DataFrame:
     return orders.where(F.isnotnull("order_id") & F.isnotnull("updated_ts"))
 
 
-def _publish(lake: Lake, name: str, rows: DataFrame) -> None:
-    rows.write.mode("overwrite").parquet(lake.path("gold", name))
+def _hourly_table(lake: Lake) -> PartitionedTable:
+    return PartitionedTable(lake.spark, lake.path("gold", _HOURLY), "month")
+
+
+def _alert_table(lake: Lake) -> PartitionedTable:
+    return PartitionedTable(lake.spark, lake.path("gold", _ALERTS), "deadline_week")

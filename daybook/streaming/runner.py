@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from daybook.datasets import Dataset
 from daybook.lake import Lake
@@ -20,9 +21,11 @@ FILES_PER_BATCH = 1000
 def read_feed(
     spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The typed rows of the Parquet files that are added to a folder, as a stream."""
-    reader = spark.readStream.schema(dataset.schema)
-    return reader.options(**file_stream_options(files_per_batch)).parquet(path)
+    """The typed rows of the Parquet files that are added to a folder or bronze table, as a stream."""
+    # Spark moves a partition column last, and may find the first partition only after the start.
+    day_last = StructType(sorted(dataset.schema, key=lambda field: field.name == "ingest_date"))
+    reader = spark.readStream.schema(day_last).options(**file_stream_options(files_per_batch))
+    return reader.parquet(path).select(*dataset.schema.names)
 
 
 def run_until_caught_up(job: DataStreamWriter) -> None:

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybook.lake import Lake
-from daybook.sources.literals import no_rows
+from daybook.sources.tables import PartitionedTable
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
@@ -25,27 +24,33 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     )
 
 
-class CarriedTable:
-    """A modest table that each batch derives from the one that the batch before left.
+class BatchLog:
+    """A silver table to which each batch of a stream adds its rows exactly once.
 
-    Batches write to two folders in turn. One that is run again finds its input untouched and
-    overwrites its own output, so nothing is counted twice.
+    Each batch owns one partition, which a repeated batch replaces.
     """
 
     def __init__(self, lake: Lake, name: str):
-        self.spark = lake.spark
-        self.path = lake.path("checkpoints", f"{name}_carried")
-
-    def before(self, batch_id: int, schema: StructType) -> DataFrame:
-        """The rows that the preceding batch left; none for the first."""
-        if batch_id == 0:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._folder(batch_id - 1))
-
-    def leave(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows for the next batch, and return them as stored."""
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
-        return self.before(batch_id + 1, rows.schema)
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{'odd' if batch_id & 1 else 'even'}"
+        self.table = PartitionedTable(lake.spark, lake.path("silver", name), "batch_id")
+
+    def create_for(self, rows: DataFrame) -> None:
+        """Create the table empty, unless it exists, with the columns of ``rows``."""
+        self.table.declare(self._labelled(rows, 0).schema)
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, and return them as stored."""
+        self.table.replace(self._labelled(rows, batch_id), [str(batch_id)])
+        return self.table.read([str(batch_id)]).drop("batch_id")
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        earlier = [batch for batch in self.table.partitions() if int(batch) < batch_id]
+        return self.table.read(earlier).drop("batch_id")
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self.table.read().drop("batch_id")
+
+    @staticmethod
+    def _labelled(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch_id", F.lit(str(batch_id)))
