@@ -81,3 +81,8 @@ ITEMS = Dataset(
         ]
     ),
 )
+
+
+def dataset_named(name: str) -> Dataset:
+    """The orders, the items, or else a feed of that name whose schema is learned from its drops."""
+    return {ORDERS.name: ORDERS, ITEMS.name: ITEMS}.get(name) or Dataset(name)

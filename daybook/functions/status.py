@@ -34,6 +34,11 @@ def is_open(status: ColumnOrName = "status") -> Column:
     return as_column(status).isNotNull() & ~as_column(status).isin(*CLOSED)
 
 
+def counts_as_sale(status: ColumnOrName = "status") -> Column:
+    """Whether an order in this status brings revenue, which all do but cancelled ones."""
+    return ~as_column(status).eqNullSafe(CANCELLED)
+
+
 def known_status(status: ColumnOrName = "status") -> Column:
     """The status if it belongs to the life cycle, else ``OTHER``."""
     return F.when(as_column(status).isin(*KNOWN), as_column(status)).otherwise(OTHER)

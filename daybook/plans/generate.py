@@ -20,6 +20,11 @@ from daybook.sources.scratch import cached
 SOURCE_SYSTEM = "synthetic_generator"
 LOOKBACK_DAYS = 3
 
+_RUN_LOG_COLUMNS = """
+    run_id string, process_date string, run_ts string, new_orders bigint, num_updates bigint,
+    late_rate double, dup_rate double
+"""
+
 
 @dataclass(frozen=True)
 class FeedProfile:
@@ -110,7 +115,7 @@ def replay_feed(lake: Lake, dataset: Dataset, rows: DataFrame) -> Run:
 
 def read_run_log(lake: Lake) -> DataFrame:
     """One row per generator run."""
-    return lake.spark.read.parquet(lake.run_log_path)
+    return lake.spark.read.schema(_RUN_LOG_COLUMNS).parquet(lake.run_log_path)
 
 
 def _log_run(lake: Lake, run: Run, day: str, profile: FeedProfile, num_updates: int) -> None:

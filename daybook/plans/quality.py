@@ -1,6 +1,7 @@
 """Quality jobs on raw drops: the log of checks, and the quarantine of rejected lines."""
 
 from collections.abc import Collection, Iterable
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,19 +14,26 @@ from daybook.parallel import run_concurrently
 from daybook.reports.drops import quality_checks, rejected_lines
 from daybook.sources.tables import PartitionedTable
 
+_CHECK_COLUMNS = """
+    dataset string, folder_date string, check_name string, observed bigint, passed boolean,
+    checked_at timestamp
+"""
+
 
 def record_checks(
     lake: Lake, drops: Iterable[tuple[Dataset, DataFrame]], expected_days: Collection[str] = ()
-) -> None:
-    """Check the lines of each dataset and append the results, with the time, to the quality log."""
+) -> DataFrame:
+    """Check the lines of each dataset, append the results to the quality log, and return them."""
+    now = F.lit(datetime.now(timezone.utc))
     checks = [quality_checks(lines, dataset, expected_days) for dataset, lines in drops]
-    results = reduce(DataFrame.unionByName, checks).withColumn("checked_at", F.current_timestamp())
+    results = reduce(DataFrame.unionByName, checks).withColumn("checked_at", now)
     results.write.mode("append").parquet(lake.dq_results_path)
+    return read_checks(lake).where(F.col("checked_at") == now)
 
 
 def read_checks(lake: Lake) -> DataFrame:
     """Every recorded check."""
-    return lake.spark.read.parquet(lake.dq_results_path)
+    return lake.spark.read.schema(_CHECK_COLUMNS).parquet(lake.dq_results_path)
 
 
 def quarantine_lines(lake: Lake, dataset: Dataset, lines: DataFrame, days: Collection[str]) -> None:

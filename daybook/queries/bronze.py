@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 
 from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.operators.schemas import conform
+from daybook.parallel import run_concurrently
 from daybook.plans.bronze import ingest_days
-from daybook.queries.support import lake_with_drops
-from daybook.reports.feeds import changed_copies
+from daybook.queries.support import fresh_lake, lake_with_drops
+from daybook.reports.reconciliation import changed_copies, differing_days
 from daybook.sources.inputs import Inputs
 from daybook.sources.literals import text_rows
 
@@ -61,12 +62,22 @@ def bronze_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bronze_replace_redelivered_day(
     spark: SparkSession, sf_dir: str, day: str = "2026-03-29"
 ) -> DataFrame:
-    """Replace a stored day with its second delivery, and show which rows came and went."""
+    """Replace a stored day with its second delivery, and show which rows came and went.
+
+    The whole table is compared by fingerprint, and then row by row on the replaced day and on any
+    other whose fingerprint changed.
+    """
     inputs = Inputs(spark, sf_dir)
-    lake = lake_with_drops(inputs, ORDERS)
-    lake.bronze(ORDERS).overwrite(inputs.orders())
+    lake, before = fresh_lake(spark), inputs.orders()
+    run_concurrently(
+        spark,
+        lambda: lake.raw(ORDERS).write_lines(inputs.drops(ORDERS)),
+        lambda: lake.bronze(ORDERS).overwrite(before),
+    )
     ingest_days(lake, ORDERS, [day])
-    return changed_copies(inputs.orders(), lake.bronze(ORDERS).read())
+    after = lake.bronze(ORDERS).read()
+    may_differ = F.col("ingest_date").isin(day, *differing_days(before, after))
+    return changed_copies(before.where(may_differ), after.where(may_differ))
 
 
 def _ingest_all(inputs: Inputs, dataset: Dataset) -> DataFrame:

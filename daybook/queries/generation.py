@@ -35,6 +35,18 @@ def daily_feed_drop(spark: SparkSession, sf_dir: str, day: str = PROCESS_DATE) -
     )
 
 
+def generated_orders(spark: SparkSession, sf_dir: str, day: str = PROCESS_DATE) -> DataFrame:
+    """As many new orders as there are listed customers, each for a customer drawn from them."""
+    return _new_orders(Inputs(spark, sf_dir), day).drop("order_no")
+
+
+def generated_order_items(spark: SparkSession, sf_dir: str, day: str = PROCESS_DATE) -> DataFrame:
+    """One to five catalog items, at list price, for each of the generated orders."""
+    inputs = Inputs(spark, sf_dir)
+    products = Pool(inputs.catalog(), "product_id")
+    return synthetic.order_items(_new_orders(inputs, day), products, day, SEED)
+
+
 def lookback_update_candidates(
     spark: SparkSession, sf_dir: str, day: str = "2026-04-03"
 ) -> DataFrame:
@@ -43,6 +55,12 @@ def lookback_update_candidates(
     return synthetic.update_candidates(generate.recent_orders(lake, day))
 
 
+def lookback_open_orders(spark: SparkSession, sf_dir: str, day: str = "2026-04-03") -> DataFrame:
+    """The recent orders whose latest version is open: those that are safe to advance."""
+    lake = lake_with_drops(Inputs(spark, sf_dir), ORDERS)
+    return synthetic.update_candidates(generate.recent_orders(lake, day), skip_closed=True)
+
+
 def order_next_versions(spark: SparkSession, sf_dir: str, day: str = PROCESS_DATE) -> DataFrame:
     """The next version of every order that had an open one in the three days before ``day``."""
     inputs = Inputs(spark, sf_dir)
@@ -73,5 +91,10 @@ def land_json_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kept_rows(lake.raw(ORDERS).read_lines(), ORDERS.schema)
 
 
+def _new_orders(inputs: Inputs, day: str) -> DataFrame:
+    customers = Pool(inputs.customers(), "customer_id")
+    return synthetic.new_orders(inputs.spark, customers.size, customers, day, SEED)
+
+
 def _recent_rows(inputs: Inputs, day: str) -> DataFrame:
     return inputs.orders().where(F.col("ingest_date").isin(generate.lookback_days(day)))

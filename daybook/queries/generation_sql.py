@@ -1,16 +1,18 @@
 """DuckDB SQL for the generation queries whose result involves no random draw."""
 
-from daybook.queries.shared_sql import LINES, greatest_first, typed_orders
+from daybook.queries.shared_sql import LINES, greatest_first, top_rows, typed_orders
 
 _LOOKBACK_LINES = f"(FROM {LINES} WHERE folder_date BETWEEN '2026-03-31' AND '2026-04-02')"
+_RANK = greatest_first("updated_ts", "order_ts", "customer_id", "status")
+_IS_OPEN = "status NOT IN ('SHIPPED', 'CANCELLED')"
 
-LOOKBACK_UPDATE_CANDIDATES = f"""
-SELECT order_id, customer_id, order_ts, status, updated_ts, has_closed_version
-FROM (SELECT *, coalesce(bool_or(status IN ('SHIPPED', 'CANCELLED'))
-                         OVER (PARTITION BY order_id), false) AS has_closed_version
-      FROM {typed_orders(_LOOKBACK_LINES)})
-WHERE status NOT IN ('SHIPPED', 'CANCELLED')
-QUALIFY row_number() OVER (
-    PARTITION BY order_id
-    ORDER BY {greatest_first("updated_ts", "order_ts", "customer_id", "status")}) = 1
-"""
+_RECENT = f"""(
+    SELECT order_id, customer_id, order_ts, status, updated_ts,
+           coalesce(bool_or(NOT {_IS_OPEN}) OVER (PARTITION BY order_id), false)
+               AS has_closed_version
+    FROM {typed_orders(_LOOKBACK_LINES)})"""
+_RECENT_OPEN = f"(FROM {_RECENT} WHERE {_IS_OPEN})"
+
+LOOKBACK_UPDATE_CANDIDATES = f"SELECT * FROM {top_rows(_RECENT_OPEN, 'order_id', _RANK)}"
+
+LOOKBACK_OPEN_ORDERS = f"SELECT * FROM {top_rows(_RECENT, 'order_id', _RANK)} WHERE {_IS_OPEN}"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybook.functions.money import MONEY
 from daybook.plans import gold
 from daybook.queries.support import current_items, current_orders, fresh_lake
+from daybook.reports import revisions
 from daybook.sources.inputs import Inputs
 from daybook.sources.scratch import stage
 
@@ -36,6 +37,12 @@ def gold_revenue_restatement(
     return both.withColumn("revenue_change", change.cast(MONEY))
 
 
+def revenue_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every delivery day changed the revenue that was known for each order day."""
+    inputs = Inputs(spark, sf_dir)
+    return revisions.revenue_revisions(inputs.orders(), inputs.items())
+
+
 def sales_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold table of sold items with their order, category and customer country."""
     inputs, lake = Inputs(spark, sf_dir), fresh_lake(spark)

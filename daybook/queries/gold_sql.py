@@ -1,6 +1,17 @@
 """DuckDB SQL for the gold queries."""
 
-from daybook.queries.shared_sql import ITEM_ROWS, ORDER_ROWS, SALES_FIGURES, SOLD_ITEMS, sold_items
+from daybook.queries.shared_sql import (
+    ITEM_RANK,
+    ITEM_ROWS,
+    ITEM_VERSIONS,
+    ORDER_RANK,
+    ORDER_ROWS,
+    SALES_FIGURES,
+    SOLD_ITEMS,
+    cents,
+    sold_items,
+    top_rows,
+)
 
 GOLD_DAILY_REVENUE = f"SELECT order_date, {SALES_FIGURES} FROM {SOLD_ITEMS} GROUP BY ALL"
 
@@ -17,6 +28,31 @@ FULL JOIN (SELECT order_date, sum(amount) AS revenue_after FROM {SOLD_ITEMS} GRO
     USING (order_date)
 """
 
+_KNOWN_ORDERS = f"(FROM {ORDER_ROWS} JOIN days ON ingest_date <= known_on)"
+_KNOWN_ITEMS = f"(FROM {ITEM_VERSIONS} JOIN days ON ingest_date <= known_on)"
+
+REVENUE_REVISIONS = f"""
+WITH days(known_on) AS (
+    SELECT ingest_date FROM order_feed UNION SELECT ingest_date FROM item_feed
+), snapshots AS (
+    SELECT known_on, order_ts::DATE AS order_date, sum(qty * {cents("unit_price")}) AS sold
+    FROM {top_rows(_KNOWN_ORDERS, "known_on, order_id", ORDER_RANK)}
+    JOIN {top_rows(_KNOWN_ITEMS, "known_on, order_item_id", ITEM_RANK)} USING (known_on, order_id)
+    WHERE order_ts IS NOT NULL AND status IS DISTINCT FROM 'CANCELLED' GROUP BY ALL
+), grid AS (
+    SELECT order_date, unnest((SELECT list(known_on) FROM days)) AS known_on
+    FROM (SELECT DISTINCT order_date FROM snapshots)
+), figures AS (
+    SELECT order_date, known_on AS ingest_date, coalesce(sold, 0)::DECIMAL(38, 2) AS revenue
+    FROM grid LEFT JOIN snapshots USING (order_date, known_on)
+)
+SELECT order_date, ingest_date,
+       revenue - lag(revenue, 1, 0) OVER (PARTITION BY order_date ORDER BY ingest_date)
+           AS revenue_change,
+       revenue
+FROM figures QUALIFY revenue_change <> 0
+"""
+
 SALES_FACT = f"""
 SELECT order_item_id, order_id, order_date, customer_id, country, status, product_id, category,
        qty, amount

@@ -8,10 +8,10 @@ from daybook.datasets import ITEMS, ORDERS
 from daybook.lake import Lake
 from daybook.parallel import run_concurrently
 from daybook.plans import loads
-from daybook.plans.gold import read_daily_revenue
+from daybook.plans.gold import follow_history, read_daily_revenue
 from daybook.plans.history import history_rows
 from daybook.queries.support import for_both_datasets, fresh_lake, lake_with_drops
-from daybook.reports.feeds import load_report
+from daybook.reports.reconciliation import load_report
 from daybook.sources.inputs import Inputs
 
 
@@ -31,6 +31,14 @@ def drops_to_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_daily_revenue(lake)
 
 
+def gold_incremental_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Update existing gold revenue from just the loaded days, one of which is a redelivery."""
+    lake = _lake_in_service(Inputs(spark, sf_dir))
+    follow_history(lake)
+    loads.load_to_gold(lake)
+    return read_daily_revenue(lake)
+
+
 def load_restart_after_stop(
     spark: SparkSession, sf_dir: str, stop_on: str = "2026-03-31"
 ) -> DataFrame:

@@ -36,6 +36,8 @@ DROPS_TO_DAILY_REVENUE = f"""
 SELECT order_date, {SALES_FIGURES} FROM {sold_items(_BRONZE_ORDERS, _BRONZE_ITEMS)} GROUP BY ALL
 """
 
+GOLD_INCREMENTAL_UPDATE = DROPS_TO_DAILY_REVENUE
+
 LOAD_RESTART_AFTER_STOP = f"""
 SELECT {ORDER_COLUMNS}, ingest_date AS process_date
 FROM {top_rows(LOADED_ORDERS, "order_id, ingest_date", ORDER_RANK)}

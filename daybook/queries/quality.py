@@ -1,12 +1,13 @@
 """Queries on the quality of the raw drops and the health of the feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.parallel import map_concurrently
 from daybook.plans import quality
 from daybook.queries.support import current_items, for_both_datasets, fresh_lake
-from daybook.reports import drops, feeds, sketches
+from daybook.reports import drops, feeds, reconciliation, sketches
 from daybook.reports.sales import price_mismatches
 from daybook.sources.inputs import Inputs
 
@@ -16,8 +17,8 @@ _ID_COLUMNS = {ORDERS.name: ("order_id", "customer_id"), ITEMS.name: ("order_id"
 def dq_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the quality checks on every drop, and return what was recorded."""
     inputs, lake = Inputs(spark, sf_dir), fresh_lake(spark)
-    quality.record_checks(lake, [(dataset, inputs.drops(dataset)) for dataset in (ORDERS, ITEMS)])
-    return quality.read_checks(lake).drop("checked_at")
+    waiting = [(dataset, inputs.drops(dataset)) for dataset in (ORDERS, ITEMS)]
+    return quality.record_checks(lake, waiting).drop("checked_at")
 
 
 def bronze_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,6 +45,37 @@ def normalize_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drops.order_times(Inputs(spark, sf_dir).drops(ORDERS))
 
 
+def feed_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each feed's exact rows, distinct keys and repeated keys, and the days that it spans."""
+    inputs = Inputs(spark, sf_dir)
+    return for_both_datasets(lambda dataset: feeds.feed_summary(inputs.feed(dataset), dataset))
+
+
+def day_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A checksum per dataset and delivery day, to compare copies of a table without moving them."""
+    inputs = Inputs(spark, sf_dir)
+
+    def fingerprints(dataset: Dataset) -> DataFrame:
+        days = reconciliation.day_fingerprints(inputs.feed(dataset))
+        return days.select(F.lit(dataset.name).alias("dataset"), "*")
+
+    return for_both_datasets(fingerprints)
+
+
+def stray_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids that differ from a more usual one only in case or padding, and so split a record."""
+    inputs = Inputs(spark, sf_dir)
+    return for_both_datasets(
+        lambda d: feeds.stray_spellings(inputs.feed(d), d, _ID_COLUMNS[d.name])
+    )
+
+
+def item_arrival_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many days items arrive before or after their order."""
+    inputs = Inputs(spark, sf_dir)
+    return feeds.item_delays(inputs.orders(), inputs.items())
+
+
 def repeated_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order and item ids that were delivered more than once."""
     inputs = Inputs(spark, sf_dir)
@@ -53,13 +85,13 @@ def repeated_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Account for every row between bronze and history, per dataset and day."""
     inputs = Inputs(spark, sf_dir)
-    return for_both_datasets(lambda d: feeds.layer_reconciliation(inputs.feed(d), d))
+    return for_both_datasets(lambda d: reconciliation.layer_reconciliation(inputs.feed(d), d))
 
 
 def run_log_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check the senders' claimed order counts against what arrived."""
     inputs = Inputs(spark, sf_dir)
-    return feeds.run_log_reconciliation(inputs.table("feed_runs"), inputs.orders())
+    return reconciliation.run_log_reconciliation(inputs.runs(), inputs.orders())
 
 
 def referential_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -62,6 +62,42 @@ SELECT line_id, {instant("order_ts")} AS order_ts, {instant("updated_ts")} AS up
 FROM {LINES} WHERE dataset = 'orders' AND j IS NOT NULL
 """
 
+FEED_SUMMARY = " UNION ALL ".join(
+    f"""SELECT '{dataset.name}' AS dataset, count(*) AS row_count,
+               count(*) FILTER (nth = 1) AS distinct_keys,
+               count(*) FILTER (nth = 2) AS repeated_keys,
+               min(ingest_date) AS first_ingest_date, max(ingest_date) AS last_ingest_date
+        FROM (SELECT *, row_number() OVER (PARTITION BY {dataset.keys[0]}) AS nth FROM {feed})"""
+    for dataset, feed in ((ORDERS, "order_feed"), (ITEMS, "item_feed"))
+)
+
+STRAY_SPELLINGS = """
+WITH cells(dataset, column_name, spelling) AS (
+    SELECT 'orders', 'order_id', order_id FROM order_feed
+    UNION ALL SELECT 'orders', 'customer_id', customer_id FROM order_feed
+    UNION ALL SELECT 'order_items', 'order_id', order_id FROM item_feed
+    UNION ALL SELECT 'order_items', 'product_id', product_id FROM item_feed
+)
+SELECT *, first(spelling) OVER (PARTITION BY dataset, column_name, upper(trim(spelling, ' '))
+                                ORDER BY row_count DESC, spelling) AS usual_spelling
+FROM (SELECT *, count(*) AS row_count FROM cells GROUP BY ALL)
+QUALIFY spelling <> usual_spelling
+"""
+
+ITEM_ARRIVAL_DELAYS = f"""
+WITH delays AS (
+    SELECT (item_arrived::DATE - order_arrived::DATE)::INT AS delay
+    FROM {CURRENT_ITEMS}
+    JOIN (SELECT order_item_id, min(ingest_date) AS item_arrived FROM item_feed GROUP BY ALL)
+        USING (order_item_id)
+    LEFT JOIN (SELECT order_id, min(ingest_date) AS order_arrived FROM order_feed GROUP BY ALL)
+        USING (order_id)
+)
+SELECT *, (SELECT nullif(count(*), 0) FROM delays WHERE abs(delay) <= abs(days_after_order))
+          / (SELECT count(*) FROM delays) AS share_within
+FROM (SELECT delay AS days_after_order, count(*) AS items FROM delays GROUP BY ALL)
+"""
+
 REPEATED_KEYS = f"""
 SELECT dataset, key_value, count(*) AS row_count, count(DISTINCT ingest_date) AS delivery_days,
        min(ingest_date) AS first_ingest_date, max(ingest_date) AS last_ingest_date

@@ -1,23 +1,39 @@
-"""The health of the feeds: what arrived, how often, how late, and whether it adds up."""
+"""The health of the feeds: what arrived, how often, how late, and in what state."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from daybook.datasets import Dataset
+from daybook.datasets import ITEMS, Dataset
 from daybook.functions.columns import as_column, hash_first, total
 from daybook.functions.times import days_between, utc_date
 from daybook.operators.calendar import fill_calendar
-from daybook.operators.validation import Verdict
-from daybook.sources.literals import text_rows
+from daybook.operators.joins import join_null_safe, lookup
+from daybook.operators.versions import current_versions
 
 BASELINE_DAYS = 7
 SPIKE_FACTOR = 2
 
 
+def feed_summary(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """A feed's exact number of rows and of keys, null counting as one, and the days it spans."""
+    day = F.to_date("ingest_date")
+    per_key = rows.groupBy(*dataset.keys).agg(
+        F.count("*").alias("rows"), F.min(day).alias("first"), F.max(day).alias("last")
+    )
+    return per_key.agg(
+        F.lit(dataset.name).alias("dataset"),
+        total("rows").alias("row_count"),
+        F.count("*").alias("distinct_keys"),
+        F.count_if(F.col("rows") > 1).alias("repeated_keys"),
+        F.min("first").cast("string").alias("first_ingest_date"),
+        F.max("last").cast("string").alias("last_ingest_date"),
+    )
+
+
 def repeated_keys(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The keys of a single-key dataset that came more than once, how often and over which days."""
     (key,) = dataset.keys
@@ -33,87 +49,6 @@ def repeated_keys(rows: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def layer_reconciliation(bronze: DataFrame, dataset: Dataset) -> DataFrame:
-    """Split each day's bronze rows into exact copies, superseded versions and history rows."""
-    keys = list(dataset.keys)
-    per_key = (
-        bronze.groupBy(*map(as_column, bronze.columns))
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*keys, "ingest_date")
-        .agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
-    )
-    has_key = reduce(lambda a, b: a & b, map(F.isnotnull, keys))
-    first_day = F.min("ingest_date").over(Window.partitionBy(*hash_first(keys)))
-    return (
-        per_key.withColumn("is_new", has_key & (F.col("ingest_date") == first_day))
-        .groupBy(F.lit(dataset.name).alias("dataset"), "ingest_date")
-        .agg(
-            F.sum("rows").alias("bronze_rows"),
-            F.sum(F.col("rows") - F.col("versions")).alias("exact_copies"),
-            F.sum(F.col("versions") - 1).alias("superseded"),
-            F.count("*").alias("history_rows"),
-            total(F.when(~has_key, F.col("rows"))).alias("null_key_rows"),
-            F.count_if("is_new").alias("new_keys"),
-        )
-    )
-
-
-def changed_copies(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The distinct rows that occur a different number of times in two states of a table."""
-    is_after = F.col("_is_after")
-    return (
-        before.withColumn("_is_after", F.lit(False))
-        .unionByName(after.withColumn("_is_after", F.lit(True)))
-        .groupBy(*map(as_column, before.columns))
-        .agg(F.count_if(~is_after).alias("copies_before"), F.count_if(is_after).alias("copies_after"))
-        .where(F.col("copies_before") != F.col("copies_after"))
-    )
-
-
-def load_report(
-    bronze: DataFrame, history: DataFrame, dataset: Dataset, verdicts: Iterable[Verdict]
-) -> DataFrame:
-    """Each day's outcome in a load, ``untouched`` without a drop, and the rows now stored."""
-    reached = [(v.day, v.outcome) for v in verdicts if v.dataset == dataset.name]
-    outcomes = text_rows(bronze.sparkSession, reached, "ingest_date", "outcome")
-    for name, rows in (("bronze_rows", bronze), ("history_rows", history)):
-        counts = rows.groupBy("ingest_date").agg(F.count("*").alias(name))
-        outcomes = outcomes.unionByName(counts, allowMissingColumns=True)
-    return outcomes.groupBy(F.lit(dataset.name).alias("dataset"), "ingest_date").agg(
-        F.coalesce(F.max("outcome"), F.lit("untouched")).alias("outcome"),
-        total("bronze_rows").alias("bronze_rows"),
-        total("history_rows").alias("history_rows"),
-    )
-
-
-def run_log_reconciliation(runs: DataFrame, orders: DataFrame) -> DataFrame:
-    """Compare the order rows that each run claims to have sent with those that arrived."""
-    claims = runs.select(
-        "run_id",
-        "process_date",
-        (F.col("new_orders").cast("long") + F.col("num_updates")).alias("claimed_rows"),
-    )
-    arrivals = (
-        orders.groupBy(*orders.columns)
-        .count()
-        .groupBy("run_id")
-        .agg(F.sum("count").alias("delivered_rows"), F.count("*").alias("distinct_rows"))
-    )
-    claimed, distinct = F.col("claimed_rows"), F.col("distinct_rows")
-    finding = (
-        F.when(claimed.isNull(), "unlogged")
-        .when(distinct == claimed, "match")
-        .when(distinct == 0, "undelivered")
-        .when(distinct < claimed, "short")
-        .otherwise("excess")
-    )
-    return (
-        claims.join(arrivals, "run_id", "full")
-        .fillna(0, ["delivered_rows", "distinct_rows"])
-        .withColumn("finding", finding)
-    )
-
-
 def dangling_ids(
     orders: DataFrame, items: DataFrame, catalog: DataFrame, customers: DataFrame
 ) -> DataFrame:
@@ -152,6 +87,60 @@ def dangling_ids(
     )
 
 
+def stray_spellings(rows: DataFrame, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
+    """Values that differ from a more usual one only in case or surrounding spaces.
+
+    All jobs compare text exactly, so each stray spelling silently splits a record or misses a join.
+    The usual spelling is the one with the most rows, and the least by code point among equals.
+    """
+    spellings = (
+        rows.unpivot([], list(columns), "column_name", "spelling")
+        .where(F.isnotnull("spelling"))
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("_plain", F.upper(F.trim("spelling")))
+    )
+    most_usual = F.min(F.struct(-F.col("row_count"), "spelling")).spelling
+    disputed = (
+        spellings.groupBy(*hash_first(["column_name", "_plain"]))
+        .agg(most_usual.alias("usual_spelling"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+        .select("column_name", "_plain", "usual_spelling")
+    )
+    return (
+        join_null_safe(spellings, disputed, ["column_name", "_plain"])
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .select(F.lit(dataset.name).alias("dataset"), "*")
+        .drop("_plain")
+    )
+
+
+def item_delays(order_versions: DataFrame, item_versions: DataFrame) -> DataFrame:
+    """How many days after their order items first arrive, to size the window of a stream join.
+
+    ``days_after_order`` is negative for items that came first, and null where the order never came.
+    ``share_within`` is the share of all items that arrived at most that many days from their order,
+    either way.
+    """
+    arrived = F.min(F.to_date("ingest_date"))
+    orders = order_versions.groupBy("order_id").agg(arrived.alias("order_arrived"))
+    items = (
+        current_versions(item_versions, ITEMS, arrived.alias("item_arrived"))
+        .groupBy("order_id", "item_arrived")
+        .count()
+    )
+    delay = F.col("days_after_order")
+    # The windows run over one row per number of days.
+    within = F.sum("items").over(Window.orderBy(F.abs(delay).asc_nulls_last()))
+    share = F.when(delay.isNotNull(), within / F.sum("items").over(Window.partitionBy()))
+    return (
+        lookup(items, orders, "order_id", "left")
+        .groupBy(days_between("order_arrived", "item_arrived").alias("days_after_order"))
+        .agg(F.sum("count").alias("items"))
+        .withColumn("share_within", share)
+    )
+
+
 def late_arrivals(orders: DataFrame) -> DataFrame:
     """How many days after being placed the orders first seen on each delivery day arrived."""
     first_seen = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import total
 from daybook.functions.money import MONEY, line_amount, to_money
-from daybook.functions.status import CANCELLED
+from daybook.functions.status import counts_as_sale
 from daybook.functions.times import utc_date, week_start
 from daybook.operators.calendar import fill_calendar
 from daybook.operators.joins import lookup
@@ -17,7 +17,7 @@ from daybook.operators.joins import lookup
 
 def selling_orders(orders: DataFrame) -> DataFrame:
     """The orders that count towards sales, with their ``order_date``."""
-    counts = F.isnotnull("order_ts") & ~F.col("status").eqNullSafe(CANCELLED)
+    counts = F.isnotnull("order_ts") & counts_as_sale()
     order_date = utc_date("order_ts").alias("order_date")
     return orders.where(counts).select("order_id", order_date, "customer_id", "status")
 

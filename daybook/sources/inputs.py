@@ -36,6 +36,14 @@ class Inputs:
         """Every delivered order item."""
         return self.feed(ITEMS)
 
+    def runs(self) -> DataFrame:
+        """The senders' log, one row per run."""
+        schema = """
+            run_id string, process_date string, run_ts string, new_orders int, num_updates int,
+            late_rate double, dup_rate double
+        """
+        return self._read("feed_runs", schema)
+
     def customers(self) -> DataFrame:
         """One row per listed customer."""
         return self._read("customer_pool", "customer_id string, country string")
