@@ -89,6 +89,7 @@ _OPTIONS = {
     "--customers": _option("Parquet table of customers to draw from"),
     "--catalog": _option("Parquet table of products to draw from"),
     "--to-gold": _option("also update the current tables and the revenue", action="store_true"),
+    "--rebuild": _option("start over from the whole history", action="store_true"),
     "--rows": _option("rows to show", type=int, default=100),
     "--output": _option("write the result to this new Parquet folder instead of showing it"),
     "--tables": _option("folder with one <name>.parquet per input table", required=True),
@@ -116,7 +117,7 @@ _COMMANDS = {
     commands.audit: (*_LAKE, *_VERSIONS, *_RESULT),
     commands.load: (*_LAKE, "--dates", "--to-gold"),
     commands.catch_up: (*_LAKE, *_VERSIONS, "--required-columns"),
-    commands.gold: _LAKE,
+    commands.gold: (*_LAKE, "--rebuild"),
     commands.check: (*_LAKE, "--dates"),
     commands.quarantine: (*_LAKE, "--dates"),
     commands.stream: ("job", *_LAKE, "--dataset", "--files-per-batch", "--every"),

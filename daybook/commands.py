@@ -104,7 +104,8 @@ def catch_up(spark: SparkSession, options: Namespace) -> None:
 
 def gold(spark: SparkSession, options: Namespace) -> None:
     """Bring the current orders and items and the daily revenue in line with history."""
-    print(f"took in {len(follow_history(_lake(spark, options)))} history days")
+    days = follow_history(_lake(spark, options), rebuild=options.rebuild)
+    print(f"took in {len(days)} history days")
 
 
 def check(spark: SparkSession, options: Namespace) -> None:

@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(*path: str) -> str:
+    """How to refer to a column, or a field inside one, whatever characters its name holds."""
+    return ".".join("`{}`".format(name.replace("`", "``")) for name in path)
+
+
 def as_column(column: ColumnOrName) -> Column:
-    """A column, or the top-level column of exactly that name, dots and backticks included."""
-    if isinstance(column, Column):
-        return column
-    return F.col("`{}`".format(column.replace("`", "``")))
+    """A column, or the top-level column of exactly that name."""
+    return column if isinstance(column, Column) else F.col(quoted(column))
 
 
-def hash_first(keys: Sequence[ColumnOrName]) -> list[Column]:
+def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
     """The keys behind their own hash, for groups and windows that Spark forms by sorting.
 
     Spark's sort compares an eight-byte prefix before it compares rows. Ids that start with a date
     all share that prefix, so leading with a hash nearly halves the cost and changes no group.
     """
-    columns = [as_column(key) for key in keys]
+    columns = [quoted(key) for key in keys]
     return [F.xxhash64(*columns), *columns]
 
 

@@ -79,6 +79,8 @@ def typed_value(raw: Column, declared: DataType) -> Column:
 
     Numbers must be written as numbers: ``"3"`` is not one, and ``2.5`` is not an integer.
     """
+    if isinstance(declared, StringType):
+        return raw
     if isinstance(declared, TimestampType):
         return parse_instant(raw)
     value = raw.try_cast(declared)

@@ -2,8 +2,13 @@
 
 Lines come with their ``folder_date`` and ``line_text``. A line is *kept* if it is one complete JSON
 object whose ``ingest_date`` is the day of its folder. Field names are case-sensitive.
+
+The expressions are cached, because a load that goes day by day would otherwise spend longer on
+building them than on reading a small drop.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
@@ -37,6 +42,7 @@ def parse_objects(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("stated_date", F.try_variant_get("record", "$.ingest_date", "string"))
 
 
+@cache
 def is_kept() -> Column:
     """Whether a parsed line belongs to the day of its folder."""
     return F.col("stated_date").eqNullSafe(F.col("folder_date"))
@@ -70,17 +76,32 @@ def kept_rows_inferred(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def _typed_rows(lines: DataFrame, schema: StructType, wanted: Column) -> DataFrame:
     raw = StructType([StructField(field.name, raw_type(field.dataType)) for field in schema])
-    values = [typed_value(F.col("record")[f.name], f.dataType).alias(f.name) for f in schema]
-    return _parse_struct(lines, raw).where(wanted).select(*values)
+    return _parse_struct(lines, raw).where(wanted).select(*_typed_values(schema))
 
 
 def _parse_struct(lines: DataFrame, schema: StructType) -> DataFrame:
-    record = F.col("record").cast(schema)
     parsed = _parse(lines, with_json_names(schema))
-    return parsed.withColumns({"record": record, "stated_date": record["ingest_date"]})
+    if with_json_names(schema) != schema:
+        parsed = parsed.withColumn("record", F.col("record").cast(schema))
+    return parsed.withColumn("stated_date", F.col("record.ingest_date"))
 
 
 def _parse(lines: DataFrame, record_type: DataType) -> DataFrame:
-    # Filters are not pushed below a generator, so each line is parsed once however it is used.
-    envelope = F.explode(F.array(parse_enveloped(F.col("line_text"), record_type)))
-    return lines.withColumn("record", envelope).withColumn("record", sole_object(F.col("record")))
+    return lines.withColumn("record", _envelope(record_type)).withColumn("record", _opened())
+
+
+@cache
+def _envelope(record_type: DataType) -> Column:
+    """Filters are not pushed below a generator, so each line is parsed once however it is used."""
+    return F.explode(F.array(parse_enveloped(F.col("line_text"), record_type)))
+
+
+@cache
+def _opened() -> Column:
+    return sole_object(F.col("record"))
+
+
+@cache
+def _typed_values(schema: StructType) -> tuple[Column, ...]:
+    record = F.col("record")
+    return tuple(typed_value(record[f.name], f.dataType).alias(f.name) for f in schema)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.datasets import Dataset
-from daybook.functions.columns import as_column
+from daybook.functions.columns import ColumnOrName, quoted
 from daybook.operators.versions import version_rank
 
 INSERTED = "inserted"
@@ -34,7 +34,7 @@ def merge_versions(
         return rows.select(
             F.xxhash64(*keys).alias("_key_hash"),
             *keys,
-            F.struct(*map(as_column, values)).alias(name),
+            F.struct(*map(quoted, values)).alias(name),
             rank.alias(f"{name}_rank"),
         )
 
@@ -45,17 +45,19 @@ def merge_versions(
         .when(F.col("_new_rank") > F.col("_old_rank"), UPDATED)
         .otherwise(KEPT)
     )
+    winner = F.when(F.col("action").isin(INSERTED, UPDATED), new).otherwise(old)
 
-    def merged(name: str) -> Column:
-        winning = F.when(F.col("action").isin(INSERTED, UPDATED), new[name]).otherwise(old[name])
+    def merged(name: str) -> ColumnOrName:
+        winning = quoted(name) if name in keys else quoted("_winner", name)
         if name not in combiners:
             return winning
-        on_both_sides = F.col("action").isin(UPDATED, KEPT)
-        return F.when(on_both_sides, combiners[name](old, new)).otherwise(winning)
+        combined = F.when(F.col("action").isin(UPDATED, KEPT), combiners[name](old, new))
+        return combined.otherwise(F.col(winning)).alias(name)
 
     return (
         side(stored, "_old")
         .join(side(incoming, "_new"), ["_key_hash", *keys], "full")
         .withColumn("action", action)
-        .select(*[c if c in keys else merged(c).alias(c) for c in incoming.columns], "action")
+        .withColumn("_winner", winner)
+        .select(*map(merged, incoming.columns), "action")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import as_column
+from daybook.functions.columns import quoted
 from daybook.functions.draws import Draws
 from daybook.operators.joins import lookup
 from daybook.operators.ranking import number_rows
@@ -45,13 +45,13 @@ def sample_exact(
     # Each row of a lower bucket is ranked on its own, which spreads them evenly.
     is_sure = F.col("_bucket") < F.col("_last_bucket")
     rivals = Window.partitionBy(F.when(is_sure, F.col("_draw")), "_group")
-    place = F.row_number().over(rivals.orderBy("_draw", *map(as_column, draws.identity)))
+    place = F.row_number().over(rivals.orderBy("_draw", *map(quoted, draws.identity)))
     return (
         drawn.join(stage(ends), "_group")
         .where(F.col("_bucket") <= F.col("_last_bucket"))
         .withColumn("_place", place)
         .where(is_sure | (F.col("_place") <= F.col("_quota")))
-        .select(*map(as_column, rows.columns))
+        .select(*map(quoted, rows.columns))
     )
 
 
@@ -61,7 +61,7 @@ def number_copies(rows: DataFrame, output: str) -> DataFrame:
     Copies are counted before the shuffle and unfolded after it. A very large group is unfolded in
     blocks that are spread over all tasks.
     """
-    columns = [as_column(name) for name in rows.columns]
+    columns = [quoted(name) for name in rows.columns]
     counted = rows.groupBy(*columns).agg((F.count("*") - 1).alias("_last"))
     is_large = F.col("_last") >= _COPIES_PER_BLOCK
     starts = F.sequence(F.lit(0).cast("long"), F.col("_last"), F.lit(_COPIES_PER_BLOCK))

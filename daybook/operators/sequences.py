@@ -1,8 +1,9 @@
 """Walking a record's versions in time order. Times must be unique within a key.
 
 A window over the key sends every version of a record to one task. With ``spread``, meant for hot
-records, these operators instead cut the time line into minutes, work inside each minute, and pass
-only one or two rows per minute through the window that spans the record. The result is the same.
+records, these operators instead cut the time line into stretches of about equally many rows, work
+inside each stretch, and pass only one or two rows per stretch through the window that spans the
+record. The result is the same wherever the cuts fall.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import hash_first
-from daybook.functions.times import MINUTE, period_number
+from daybook.sources.scratch import stage
 
 
 def with_previous(
@@ -19,7 +20,7 @@ def with_previous(
 ) -> DataFrame:
     """Add ``output``: the ``value`` of the key's preceding row, null for its first."""
     if spread:
-        return _previous_by_minute(rows, key, time, value, output)
+        return _previous_across_stretches(_in_stretches(rows, key, time), key, time, value, output)
     timeline = Window.partitionBy(*hash_first([key])).orderBy(time)
     return rows.withColumn(output, F.lag(value).over(timeline))
 
@@ -33,13 +34,22 @@ def collapse_runs(
     ``valid_to``, which is the start of the next interval and null for the last.
     """
     points = rows.select(key, F.col(time).alias("valid_from"), F.struct(*state).alias("_state"))
-    runs = _runs_by_minute(points, key) if spread else _runs_within(points, [key])
+    if spread:
+        runs = _runs_across_stretches(_in_stretches(points, key, "valid_from"), key)
+    else:
+        runs = _runs_within(points, [key])
     return runs.select(key, "version_no", "_state.*", "valid_from", "valid_to")
 
 
-def _previous_by_minute(rows: DataFrame, key: str, time: str, value: str, output: str) -> DataFrame:
-    minute = period_number(time, MINUTE)
-    within = Window.partitionBy(*hash_first([key, minute])).orderBy(time)
+def _in_stretches(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Add ``_stretch``, which rises with time within a key. Each plan may cut differently."""
+    return rows.repartitionByRange(key, time).withColumn("_stretch", F.spark_partition_id())
+
+
+def _previous_across_stretches(
+    rows: DataFrame, key: str, time: str, value: str, output: str
+) -> DataFrame:
+    within = Window.partitionBy("_stretch", key).orderBy(time)
     local = rows.withColumns(
         {
             output: F.lag(value).over(within),
@@ -47,11 +57,11 @@ def _previous_by_minute(rows: DataFrame, key: str, time: str, value: str, output
             "_last": F.lead(time).over(within).isNull(),
         }
     )
-    # The first and last rows of a key's minutes meet in one group; the others stay in their minute.
-    inner_minute = F.when(~(F.col("_first") | F.col("_last")), minute)
-    across = Window.partitionBy(*hash_first([key, inner_minute])).orderBy(time)
+    # The first and last rows of a key's stretches meet in one group; the others stay in their own.
+    inner_stretch = F.when(~(F.col("_first") | F.col("_last")), F.col("_stretch"))
+    across = Window.partitionBy(inner_stretch, key).orderBy(time)
     previous = F.when(F.col("_first"), F.lag(value).over(across)).otherwise(F.col(output))
-    return local.withColumn(output, previous).drop("_first", "_last")
+    return local.withColumn(output, previous).drop("_stretch", "_first", "_last")
 
 
 def _runs_within(points: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -62,44 +72,45 @@ def _runs_within(points: DataFrame, group: Sequence[str]) -> DataFrame:
         .where(~F.col("_repeats"))
         .withColumn("version_no", F.row_number().over(within))
         .withColumn("valid_to", F.lead("valid_from").over(within))
+        .drop("_group_hash", "_repeats")
     )
 
 
-def _runs_by_minute(points: DataFrame, key: str) -> DataFrame:
-    minute = ["_group_hash", key, "_minute"]
-    runs = _runs_within(points.withColumn("_minute", period_number("valid_from", MINUTE)), minute[1:])
+def _runs_across_stretches(points: DataFrame, key: str) -> DataFrame:
+    # The runs are read twice, and staging them makes both readers see the same cuts.
+    runs = stage(_runs_within(points, [key, "_stretch"]))
     return (
-        runs.join(_link_minutes(runs, key, minute), minute)
+        runs.join(_link_stretches(runs, key), [key, "_stretch"])
         .where((F.col("version_no") > 1) | ~F.col("_continues"))
         .withColumn("version_no", (F.col("_offset") + F.col("version_no")).cast("int"))
         .withColumn("valid_to", F.coalesce("valid_to", "_next_start"))
     )
 
 
-def _link_minutes(runs: DataFrame, key: str, minute: Sequence[str]) -> DataFrame:
-    """What each minute needs to know of its key's other minutes.
+def _link_stretches(runs: DataFrame, key: str) -> DataFrame:
+    """What each stretch needs to know of its key's other stretches.
 
     ``_continues``: its first run only carries on the preceding interval. ``_offset``: what to add
-    to its run numbers. ``_next_start``: when the first interval after this minute begins.
+    to its run numbers. ``_next_start``: when the first interval after this stretch begins.
     """
-    is_first_run = F.col("version_no") == 1
-    minutes = runs.groupBy(*minute).agg(
+    stretches = runs.groupBy("_stretch", key).agg(
         F.count("*").alias("_runs"),
         F.min("valid_from").alias("_first_start"),
         F.min("valid_to").alias("_second_start"),
-        F.max(F.when(is_first_run, F.col("_state"))).alias("_first_state"),
+        F.min_by("_state", "version_no").alias("_first_state"),
         F.max_by("_state", "version_no").alias("_last_state"),
     )
-    per_key = Window.partitionBy(*hash_first([key]))
-    forwards = per_key.orderBy("_minute")
-    later = per_key.orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
+    forwards = Window.partitionBy(key).orderBy("_stretch")
+    backwards = Window.partitionBy(key).orderBy(F.desc("_stretch"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("_continues")
     opened = F.col("_runs") - continues.cast("int")
     first_opening = F.when(continues, F.col("_second_start")).otherwise(F.col("_first_start"))
-    return minutes.withColumn(
+    return stretches.withColumn(
         "_continues", F.col("_first_state").eqNullSafe(F.lag("_last_state").over(forwards))
     ).select(
-        *minute,
+        key,
+        "_stretch",
         continues,
         (F.sum(opened).over(forwards) - F.col("_runs")).alias("_offset"),
         F.min(first_opening).over(later).alias("_next_start"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from daybook.datasets import Dataset
-from daybook.functions.columns import as_column, hash_first
+from daybook.functions.columns import as_column, hash_first, quoted
 from daybook.functions.times import parse_instant
 from daybook.operators.lineage import LOAD_COLUMNS
 
@@ -28,10 +28,10 @@ def version_rank(schema: StructType, keys: Sequence[str], ordering: Sequence[str
     others = set(schema.names) - {*keys, *ordering}
     fields = []
     for name in (*ordering, *sorted(others, key=lambda other: (other in LOAD_COLUMNS, other))):
-        value, data_type = as_column(name), schema[name].dataType
+        value, data_type = quoted(name), schema[name].dataType
         if name in ordering and isinstance(data_type, StringType):
-            fields.append(parse_instant(value).alias(f"_{name}_instant"))
-        fields.append((value if _is_orderable(data_type) else F.to_json(value)).alias(name))
+            fields.append(parse_instant(as_column(name)).alias(f"_{name}_instant"))
+        fields.append(value if _is_orderable(data_type) else F.to_json(value).alias(name))
     return F.struct(*fields)
 
 
@@ -47,16 +47,16 @@ def latest_per_key(
     if _is_orderable(rows.schema):
         winner = F.max(rank)
     else:
-        winner = F.max_by(F.struct(*map(as_column, rows.columns)), rank)
+        winner = F.max_by(F.struct(*map(quoted, rows.columns)), rank)
     reduced = rows.groupBy(*hash_first(keys)).agg(winner.alias("_winner"), *aggregates)
-    own = [as_column(c) if c in keys else F.col("_winner")[c].alias(c) for c in rows.columns]
+    own = [quoted(name) if name in keys else quoted("_winner", name) for name in rows.columns]
     return reduced.select(*own, *reduced.columns[len(keys) + 2 :])
 
 
 def identified(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows that have a whole key."""
     for key in dataset.keys:
-        rows = rows.where(as_column(key).isNotNull())
+        rows = rows.where(F.isnotnull(quoted(key)))
     return rows
 
 
@@ -75,7 +75,7 @@ def current_versions(rows: DataFrame, dataset: Dataset, *aggregates: Column) ->
 def timed_versions(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """One version per record and time of change. Rows without either are left out."""
     changed_at = dataset.ordering[0]
-    versions = identified(rows, dataset).where(as_column(changed_at).isNotNull())
+    versions = identified(rows, dataset).where(F.isnotnull(quoted(changed_at)))
     keys = (*dataset.keys, changed_at)
     return latest_per_key(versions.drop(*dataset.dropped), keys, dataset.ordering[1:])
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,11 +100,10 @@ class CurrentTable:
         return latest.withColumn(_HOME, week_start("ingest_date").cast("string"))
 
     def _rests_on(self, days: Collection[str]) -> Column:
-        rests_on_days = F.col("ingest_date").isin(*days)
-        for tally in self.tallies:
-            if tally.is_day:
-                rests_on_days |= F.col(tally.name).isin(*days)
-        return rests_on_days if days else F.lit(False)
+        if not days:
+            return F.lit(False)
+        names = ["ingest_date", *[tally.name for tally in self.tallies if tally.is_day]]
+        return reduce(or_, [F.col(name).isin(*days) for name in names])
 
 
 def order_table(lake: Lake) -> CurrentTable:

@@ -72,20 +72,22 @@ def refresh_daily_revenue(
     note.write_text("")
 
 
-def follow_history(lake: Lake) -> list[str]:
+def follow_history(lake: Lake, *, rebuild: bool = False) -> list[str]:
     """Bring the current tables and the revenue in line with history; return the days taken in.
 
-    The first run builds everything. Later runs find from storage which history days have been
-    written since, whichever job wrote them, and take in only those. A day that was delivered again
-    may have lost rows, so the records that rested on it are worked out again from the other days.
+    The first run, or a ``rebuild``, builds everything. Later runs find from storage which history
+    days have been written since, by whichever job, and take in only those. A day that was delivered
+    again may have lost rows, so the records that rested on it are worked out again from the others.
     """
     spark = lake.spark
     note = Location(spark, lake.path("gold", "_history_followed"))
+    if rebuild:
+        note.write_text("")
     followed = set(note.read_text().splitlines())
     present = {
-        f"{day} {dataset.name} {lake.history(dataset).signature(day)}"
+        f"{day} {dataset.name} {signature}"
         for dataset in (ORDERS, ITEMS)
-        for day in lake.history(dataset).partitions()
+        for day, signature in lake.history(dataset).signatures().items()
     }
     days = sorted({line.split()[0] for line in present ^ followed})
     if not followed:

@@ -11,7 +11,6 @@ from daybook.parallel import map_concurrently
 from daybook.plans.bronze import ingest_day, ingest_days
 from daybook.plans.gold import follow_history
 from daybook.plans.history import build_history_day, build_history_days
-from daybook.sources.files import Location
 
 BRONZE_WRITTEN = "bronze written"
 HISTORY_WRITTEN = "history written"
@@ -62,11 +61,9 @@ def catch_up_steps(lake: Lake, dataset: Dataset) -> Iterator[Step]:
     A day counts as done only when its receipt, written last, names the drop as it now stands. All
     progress thus lies in storage, and a day that was cut short is replaced from the start.
     """
-    raw = lake.raw(dataset)
-    for day in raw.partitions():
-        receipt = Location(lake.spark, f"{lake.history(dataset).path}/_receipts/{day}")
-        delivery = raw.signature(day)
-        if receipt.read_text() == delivery:
+    receipts = lake.history(dataset).location / "_receipts"
+    for day, signature in lake.raw(dataset).signatures().items():
+        if (receipts / day).read_text() == str(signature):
             continue
         try:
             ingest_day(lake, dataset, day)
@@ -75,5 +72,5 @@ def catch_up_steps(lake: Lake, dataset: Dataset) -> Iterator[Step]:
             continue
         yield Step(day, BRONZE_WRITTEN)
         build_history_day(lake, dataset, day)
-        receipt.write_text(delivery)
+        (receipts / day).write_text(str(signature))
         yield Step(day, HISTORY_WRITTEN)

@@ -205,11 +205,15 @@ def column_profile(rows: DataFrame, dataset: Dataset) -> DataFrame:
         .groupBy("position", *slots)
         .count()
     )
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
+        F.col("id").cast("int").alias("position"), F.lit(0).alias("count")
+    )
     position, count, text = F.col("position"), F.col("count"), F.col(slots[0])
     is_null = reduce(lambda a, b: a & b, map(F.isnull, slots))
     is_text = F.lit([field.dataType == StringType() for field in rows.schema])[position]
     return (
-        frequencies.groupBy("position")
+        frequencies.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("position")
         .agg(
             F.lit(dataset.name).alias("dataset"),
             F.lit(rows.columns)[position].alias("column_name"),

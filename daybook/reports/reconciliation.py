@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.datasets import Dataset
-from daybook.functions.columns import as_column, hash_first, total
+from daybook.functions.columns import quoted, hash_first, total
 from daybook.operators.validation import Verdict
 from daybook.sources.literals import text_rows
 
@@ -20,7 +20,7 @@ def layer_reconciliation(bronze: DataFrame, dataset: Dataset) -> DataFrame:
     """Split each day's bronze rows into exact copies, superseded versions and history rows."""
     keys = list(dataset.keys)
     per_key = (
-        bronze.groupBy(*map(as_column, bronze.columns))
+        bronze.groupBy(*map(quoted, bronze.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys, "ingest_date")
         .agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
@@ -47,9 +47,9 @@ def day_fingerprints(rows: DataFrame) -> DataFrame:
     The checksum counts copies and ignores the order of rows and columns, so two tables, such as
     those of two environments, can be compared day by day without moving their rows.
     """
-    values = [as_column(name) for name in sorted(rows.columns)]
+    values = [quoted(name) for name in sorted(rows.columns)]
     # The hash skips nulls, so which columns are null has to be hashed too.
-    row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
+    row_hash = F.xxhash64(*values, *map(F.isnull, values))
     parts = [
         F.shiftrightunsigned("_hash", part * _HASH_PART_BITS).bitwiseAND(2**_HASH_PART_BITS - 1)
         for part in range(_HASH_PARTS)
@@ -74,7 +74,7 @@ def changed_copies(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         before.withColumn("_is_after", F.lit(False))
         .unionByName(after.withColumn("_is_after", F.lit(True)))
-        .groupBy(*map(as_column, before.columns))
+        .groupBy(*map(quoted, before.columns))
         .agg(
             F.count_if(~is_after).alias("copies_before"),
             F.count_if(is_after).alias("copies_after"),

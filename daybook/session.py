@@ -43,6 +43,9 @@ def local_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            # Small inputs run fastest if the same modest amount of memory is used over and over.
+            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             # Opening and listing local files is cheap: split small inputs, and list without a job.

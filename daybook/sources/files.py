@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
-import hashlib
+import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -9,40 +10,39 @@ class Location:
     """A file or folder on any file system that the session can open."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self.file_system = self.hadoop_path.getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+        self._jvm = spark._jvm
+        given = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(given)
+
+    def __truediv__(self, name: str) -> "Location":
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
-        return self.file_system.exists(self.hadoop_path)
+        return self._files.exists(self._path)
 
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this very path or lies below it."""
-        return other._qualified().startswith(self._qualified())
+        return f"{other._path.toString()}/".startswith(self._path.toString().rstrip("/") + "/")
 
     def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        return [status.getPath().getName() for status in self._listing()]
-
-    def any_name(self) -> str | None:
-        """One name in this folder, or ``None`` if it is empty."""
-        return next((status.getPath().getName() for status in self._listing()), None)
-
-    def signature(self) -> str:
-        """A short text that changes whenever a file in this folder is added, removed or written."""
-        files = sorted(
-            (status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._listing()
-        )
-        return hashlib.sha256(repr(files).encode()).hexdigest()
+        """The names in this folder; none if it does not exist, and a file's own name for a file."""
+        if not self.exists():
+            return []
+        listing = self._files.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        # One text for all entries: asking the JVM for each would cost more than the listing.
+        text = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in text.split("\n") if path]
 
     def read_text(self) -> str:
         """The content of a small file; empty if it does not exist."""
         if not self.exists():
             return ""
-        stream = self.file_system.open(self.hadoop_path)
+        stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -50,14 +50,16 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create or replace a small file."""
-        stream = self.file_system.create(self.hadoop_path, True)
+        stream = self._files.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def _qualified(self) -> str:
-        return self.file_system.makeQualified(self.hadoop_path).toString().rstrip("/") + "/"
-
-    def _listing(self):
-        return self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+    def make_temporary_folder(self, prefix: str) -> str:
+        """Make a folder with a new name in this one, to be removed when the application ends."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        folder = (self / name)._path
+        self._files.mkdirs(folder)
+        self._files.deleteOnExit(folder)
+        return name

@@ -61,5 +61,8 @@ def file_stream_options(files_per_batch: int) -> dict[str, str]:
 
 
 def _as_lines(files: DataFrame) -> DataFrame:
-    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return files.select("ingest_date", F.url_decode(escaped_name), "value").toDF(*LINES.names)
+    return files.selectExpr(
+        "ingest_date AS folder_date",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "value AS line_text",
+    )

@@ -1,5 +1,6 @@
 """Tiny DataFrames made of constants. Unlike ``createDataFrame``, they start no Python workers."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,12 @@ from pyspark.sql.types import StructType
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    row = F.lit(None).cast(schema).alias("row")
+    return spark.range(0).select(row).select("row.*").limit(0)
 
 
 def text_rows(spark: SparkSession, rows: Iterable[Sequence[str]], *names: str) -> DataFrame:
     """A few rows of text, such as one per day of a load."""
-    table = F.lit([list(row) for row in rows]).cast("array<array<string>>")
+    table = F.from_json(F.lit(json.dumps([list(row) for row in rows])), "array<array<string>>")
     listed = spark.range(1, numPartitions=1).select(F.explode(table).alias("row"))
     return listed.select(*[F.col("row")[i].alias(name) for i, name in enumerate(names)])

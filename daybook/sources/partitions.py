@@ -26,27 +26,38 @@ class PartitionedFolder:
         self.path = str(path).rstrip("/")
         self.column = column
         self.file_format = file_format
+        self.location = Location(spark, self.path)
 
     def folder(self, partition: str) -> str:
         """The path of one partition."""
-        if not re.fullmatch(r"[\w+-]+", partition or ""):
-            raise ValueError(f"{partition!r} is not a valid {self.column}")
-        return f"{self.path}/{self.column}={partition}"
+        return f"{self.path}/{self._folder_name(partition)}"
 
     def partitions(self, among: Collection[str] | None = None) -> list[str]:
         """The partitions that have a folder, in ascending order."""
         prefix = f"{self.column}="
-        names = Location(self.spark, self.path).names()
-        stored = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        stored = {n.removeprefix(prefix) for n in self.location.names() if n.startswith(prefix)}
         return sorted(stored if among is None else stored.intersection(among))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which ``rows`` belong."""
         return [row[0] for row in rows.select(self.column).distinct().collect()]
 
-    def signature(self, partition: str) -> str:
-        """A short text that changes whenever the partition is written."""
-        return Location(self.spark, self.folder(partition)).signature()
+    def signatures(self) -> dict[str, int]:
+        """For each partition, a number that changes when a file is added, removed or written.
+
+        The files are listed by Spark, and none is opened.
+        """
+        signatures = dict.fromkeys(self.partitions(), 0)
+        if signatures:
+            files = self.spark.read.format("binaryFile").load(self.path)
+            signature = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+            signatures.update(files.groupBy(F.col(self.column).cast("string")).agg(signature).collect())
+        return signatures
+
+    def _folder_name(self, partition: str) -> str:
+        if not re.fullmatch(r"[\w+-]+", partition or ""):
+            raise ValueError(f"{partition!r} is not a valid {self.column}")
+        return f"{self.column}={partition}"
 
     def _load(self, schema: StructType, partitions: Collection[str] | None) -> DataFrame:
         """Read the given partitions without listing the others. Absent ones are skipped."""
@@ -100,5 +111,5 @@ class PartitionedFolder:
         return F.when(value.isin(*partitions), value).otherwise(F.raise_error(problem))
 
     def _any_file(self, partition: str) -> Location | None:
-        name = Location(self.spark, self.folder(partition)).any_name()
-        return Location(self.spark, f"{self.folder(partition)}/{name}") if name else None
+        folder = self.location / self._folder_name(partition)
+        return next((folder / name for name in folder.names()), None)

@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -26,11 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/daybook-{uuid.uuid4().hex}"
-    folder = Location(spark, path)
-    folder.file_system.mkdirs(folder.hadoop_path)
-    folder.file_system.deleteOnExit(folder.hadoop_path)
-    return path
+    shared = shared_folder(spark)
+    return f"{shared}/{Location(spark, shared).make_temporary_folder('daybook-')}"
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from daybook.functions.columns import as_column
+from daybook.functions.columns import quoted
 from daybook.operators.schemas import column_types, conform, only_adds_fields, widen
-from daybook.sources.files import Location
 from daybook.sources.partitions import PartitionedFolder
 from daybook.sources.scratch import cached
 
@@ -28,7 +27,7 @@ class PartitionedTable(PartitionedFolder):
 
     def __init__(self, spark: SparkSession, path: str, column: str = "ingest_date"):
         super().__init__(spark, path, column, "parquet")
-        self._schema_file = Location(spark, f"{self.path}/_schema.json")
+        self._schema_file = self.location / "_schema.json"
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
@@ -58,7 +57,7 @@ class PartitionedTable(PartitionedFolder):
         else:
             rows = self.spark.read.schema(schema).parquet(self.path)
             rows = rows if partitions is None else rows.where(F.col(self.column).isin(*partitions))
-        return rows.select(*map(as_column, schema.names))
+        return rows.select(*map(quoted, schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, rows and schema. ``rows`` must not be read from it."""
@@ -119,8 +118,7 @@ class PartitionedTable(PartitionedFolder):
         self._schema_file.write_text(schema.toNullable().json())
 
     def _data_names(self) -> list[str]:
-        names = Location(self.spark, self.path).names()
-        return [name for name in names if not name.startswith(("_", "."))]
+        return [name for name in self.location.names() if not name.startswith(("_", "."))]
 
     def _is_replaceable(self) -> bool:
         """Whether the partition folders are the whole truth.
@@ -128,7 +126,7 @@ class PartitionedTable(PartitionedFolder):
         They are not if files lie beside them, or if Spark's streaming file sink writes here, since
         then only its log tells which files are committed.
         """
-        if Location(self.spark, f"{self.path}/_spark_metadata").exists():
+        if (self.location / "_spark_metadata").exists():
             return False
         prefix = f"{self.column}="
         return self._schema_file.exists() or all(n.startswith(prefix) for n in self._data_names())

@@ -9,7 +9,6 @@ from daybook.functions.columns import total
 from daybook.functions.status import CLOSED, CREATED, PAID, first_time_in
 from daybook.functions.times import HOUR, add_seconds, hour_start, month_label, utc_date, week_start
 from daybook.lake import Lake
-from daybook.sources.files import Location
 from daybook.sources.scratch import cached
 from daybook.sources.tables import PartitionedTable
 from daybook.streaming.runner import for_each_batch
@@ -78,7 +77,7 @@ def watch_unpaid_orders(
             F.max(F.unix_micros("ingested_at")).alias("heard_at"),
         )
     )
-    table, clock = _alert_table(lake), _FeedClock(lake)
+    table = _alert_table(lake)
 
     def at_risk(changed: DataFrame) -> DataFrame:
         deadline, settled = F.col("deadline_ts"), F.col("settled_ts")
@@ -90,7 +89,7 @@ def watch_unpaid_orders(
         with cached(changed):
             (heard_at,) = changed.agg(F.max("heard_at")).first()
             table.replace_keys(changed.select("order_id"), at_risk(changed))
-        clock.advance_to(heard_at)
+        _FeedClock(table).advance_to(heard_at)
 
     table.declare(at_risk(progress).schema)
     return for_each_batch(progress, lake, _ALERTS, review)
@@ -98,16 +97,16 @@ def watch_unpaid_orders(
 
 def read_unpaid_alerts(lake: Lake) -> DataFrame:
     """The alerts that stand as of the latest batch."""
-    now = F.timestamp_micros(F.lit(_FeedClock(lake).read()).cast("long"))
     table = _alert_table(lake)
+    now = F.timestamp_micros(F.lit(_FeedClock(table).read()).cast("long"))
     return table.read().where(F.col("deadline_ts") < now).drop(table.column)
 
 
 class _FeedClock:
     """The latest delivery time that the alert stream has seen, in epoch microseconds."""
 
-    def __init__(self, lake: Lake):
-        self._file = Location(lake.spark, f"{lake.path('gold', _ALERTS)}/_clock")
+    def __init__(self, table: PartitionedTable):
+        self._file = table.location / "_clock"
 
     def read(self) -> int | None:
         return int(text) if (text := self._file.read_text()) else None

@@ -23,9 +23,10 @@ def test_from_generated_drops_to_revenue_and_the_audit(run, lake, capsys):
     assert run(f"generate --process-date {DAY_2} --new-orders 10 --update-rate 0.25") == 0
     assert run("load --to-gold") == 0
     assert sum(count for (count,) in bag(read_daily_revenue(lake), "orders").elements()) == 30
-    assert run("gold") == run("audit --rows 3") == 0
+    assert run("gold") == run("gold --rebuild") == run("audit --rows 3") == 0
     printed = capsys.readouterr().out
-    assert "took in 0 history days" in printed and printed.endswith("10 rows\n")
+    assert "took in 0 history days\ntook in 2 history days" in printed
+    assert printed.endswith("10 rows\n")
 
 
 def test_another_feed_with_its_own_keys(spark, run, lake):

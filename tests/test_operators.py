@@ -26,21 +26,28 @@ def chance():
 
 @pytest.fixture
 def timelines(chance):
-    """Several versions a minute for one key, about one for another, and a lone one."""
+    """Keys that change often, seldom and never, and one with a single version."""
+    shapes = {"restless": (200, 2), "calm": (200, 60), "constant": (40, 10**6), "lone": (1, 1)}
     return {
         key: [
-            (at("09:00") + timedelta(seconds=second), chance.choice(["a", "a", "a", "b", None]))
+            (at("09:00") + timedelta(seconds=second), *chance.choices(["a", "b", None], [bias, 1, 1]))
             for second in sorted(chance.sample(range(1800), count))
         ]
-        for key, count in (("dense", 200), ("sparse", 30), ("lone", 1))
+        for key, (count, bias) in shapes.items()
     }
 
 
+@pytest.fixture(params=[1, 7, 60], ids="{} stretches".format)
+def spread(request, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", str(request.param))
+    return request.param > 1
+
+
 def timeline_rows(spark, timelines):
     return frame(spark, TIMELINE, [(k, *point) for k, line in timelines.items() for point in line])
 
 
-@pytest.mark.parametrize("spread", [False, True])
 def test_previous_values(spark, timelines, spread):
     expected = Counter(
         (key, ts, state, line[n - 1][1] if n else None)
@@ -51,7 +58,6 @@ def test_previous_values(spark, timelines, spread):
     assert bag(with_previous(rows, "id", "ts", "state", "before", spread=spread)) == expected
 
 
-@pytest.mark.parametrize("spread", [False, True])
 def test_runs_of_equal_state(spark, timelines, spread):
     expected = Counter()
     for key, line in timelines.items():
