@@ -86,6 +86,8 @@ _OPTIONS = {
     "--dup-rate": _option("share of rows sent twice", type=float, default=FeedProfile.dup_rate),
     "--seed": _option("seed of all random draws", type=int, default=FeedProfile.seed),
     "--skip-closed": _option("never update an order that has since closed", action="store_true"),
+    "--files": _option("files per drop; as many as there are tasks if left out", type=int),
+    "--preview": _option("show this many rows of each drop", type=int),
     "--customers": _option("Parquet table of customers to draw from"),
     "--catalog": _option("Parquet table of products to draw from"),
     "--to-gold": _option("also update the current tables and the revenue", action="store_true"),
@@ -105,10 +107,11 @@ _RANGE = ("--start-date", "--end-date")
 _DATASET = ("--dataset", "--schema")
 _VERSIONS = (*_DATASET, "--key-columns", "--ordering-columns", "--drop-columns")
 _PROFILE = ("--new-orders", "--update-rate", "--late-rate", "--dup-rate", "--seed", "--skip-closed")
+_POOLS = ("--customers", "--catalog")
 _RESULT = ("--rows", "--output")
 
 _COMMANDS = {
-    commands.generate: (*_LAKE, "--process-date", *_PROFILE, "--customers", "--catalog"),
+    commands.generate: (*_LAKE, "--process-date", *_PROFILE, *_POOLS, "--files", "--preview"),
     commands.ingest: (*_LAKE, "--process-date", *_DATASET, "--required-columns"),
     commands.history: (*_LAKE, "--process-date", *_VERSIONS),
     commands.backfill: (*_LAKE, *_RANGE, *_VERSIONS),

@@ -1,7 +1,7 @@
 """What each command of the command line does with its options."""
 
 from argparse import Namespace
-from dataclasses import replace
+from dataclasses import fields, replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.datasets import ITEMS, ORDERS, Dataset, dataset_named
 from daybook.lake import Lake
+from daybook.operators.lines import kept_rows
 from daybook.operators.validation import DropRefused
 from daybook.plans import loads, quality
 from daybook.plans.bronze import ingest_day
@@ -38,16 +39,17 @@ class ChecksFailed(Exception):
 
 def generate(spark: SparkSession, options: Namespace) -> None:
     """Land one day's test drop of orders and items, and log the run."""
-    profile = FeedProfile(
-        options.new_orders, options.update_rate, options.late_rate, options.dup_rate, options.seed
-    )
+    profile = FeedProfile(**{f.name: vars(options)[f.name] for f in fields(FeedProfile)})
     customers, catalog = (
         spark.read.parquet(path) if path else None for path in (options.customers, options.catalog)
     )
     lake, day = _lake(spark, options), options.process_date
-    run = generate_day(lake, day, profile, customers, catalog, skip_closed=options.skip_closed)
+    run = generate_day(lake, day, profile, customers, catalog)
     for dataset in (ORDERS, ITEMS):
         print(f"run {run.run_id} landed {lake.raw(dataset).folder(day)}")
+        if options.preview:
+            landed = kept_rows(lake.raw(dataset).read_lines([day]), dataset.schema)
+            landed.show(options.preview, truncate=False)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -149,8 +151,8 @@ def _lake(spark: SparkSession, options: Namespace) -> Lake:
 def _dataset(options: Namespace) -> Dataset:
     """The named dataset, with whatever the options say about it instead."""
     given = vars(options)
-    fields = ("keys", "ordering", "dropped", "required")
-    changes = {name: given[name] for name in fields if given.get(name) is not None}
+    settings = ("keys", "ordering", "dropped", "required")
+    changes = {name: given[name] for name in settings if given.get(name) is not None}
     if given.get("schema", "declared") != "declared":
         changes.update(schema=None, evolving=options.schema == "evolving")
     return replace(dataset_named(options.dataset), **changes)

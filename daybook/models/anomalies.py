@@ -6,7 +6,8 @@ Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Dist
 (2022). There is nothing to tune, and the model is a few hundred counts at any volume.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.datasets import ORDERS
@@ -45,12 +46,17 @@ def score_orders(versions: DataFrame, items: DataFrame, catalog: DataFrame) -> D
         .join(_item_traits(items, catalog), "order_id", "left")
         .select("order_id", *[F.coalesce(name, F.lit(0)).alias(name) for name in TRAITS])
     )
-    surprises = _surprises(orders)
-    strongest = F.array_max(F.array(*[F.struct(surprises[t], F.lit(t)) for t in TRAITS]))
-    return orders.select(
+    levels = orders.withColumn("levels", F.array(*map(_level, TRAITS)))
+    surprises = [
+        F.lit(by_level)[F.col("levels")[number]]
+        for number, by_level in enumerate(_surprises_by_level(levels))
+    ]
+    score = sum(F.col("surprises")[number] for number in range(len(TRAITS)))
+    strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
+    return levels.withColumn("surprises", F.array(*surprises)).select(
         "order_id",
-        F.round(sum(surprises.values()), 4).alias("score"),
-        F.when(strongest["col1"] > 0, strongest["col2"]).alias("main_reason"),
+        score.alias("score"),
+        F.when(score > 0, F.element_at(F.lit(list(TRAITS)), strongest)).alias("main_reason"),
         *TRAITS,
     )
 
@@ -93,21 +99,14 @@ def _item_traits(items: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _level(trait: str) -> Column:
     size = F.abs(F.col(trait).cast("double"))
-    return F.floor(F.log2(size + 1) * _LEVELS_PER_DOUBLING)
-
-
-def _surprises(orders: DataFrame) -> dict[str, Column]:
-    """For each trait, an expression that looks up the surprise of an order's level."""
-    trait = Window.partitionBy("trait")
-    as_extreme = F.sum("count").over(trait.orderBy(F.desc("level")))
-    table = (
-        orders.unpivot([], [_level(name).alias(name) for name in TRAITS], "trait", "level")
-        .groupBy("trait", "level")
-        .count()
-        .select("trait", "level", F.log(F.sum("count").over(trait) / as_extreme).alias("surprise"))
-        .groupBy("trait")
-        .agg(F.map_from_entries(F.collect_list(F.struct("level", "surprise"))).alias("by_level"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("trait", "by_level"))).alias("by_trait"))
-    )
-    model = stage(table).scalar()
-    return {name: model[name][_level(name)] + 0.0 for name in TRAITS}
+    return F.floor(F.log2(size + 1) * _LEVELS_PER_DOUBLING).cast("int")
+
+
+def _surprises_by_level(levels: DataFrame) -> list[np.ndarray]:
+    """For each trait, the surprise of every level. The scale leaves a few hundred at most."""
+    histogram = levels.select(F.posexplode("levels")).groupBy("pos", "col").count().collect()
+    counts = np.zeros((len(TRAITS), 1 + max((level for _, level, _ in histogram), default=0)))
+    for number, level, count in histogram:
+        counts[number, level] = count
+    as_extreme = np.maximum(np.cumsum(counts[:, ::-1], axis=1)[:, ::-1], 1)
+    return list(np.log(as_extreme[:, :1] / as_extreme))

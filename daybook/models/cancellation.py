@@ -53,6 +53,7 @@ def cancellation_risk(versions: DataFrame, items: DataFrame, score_from: Day) ->
 
 
 def _describe_orders(versions: DataFrame, items: DataFrame) -> DataFrame:
+    # Under this name the source is not dropped, and it ranks last among a version's columns.
     orders = current_versions(
         versions.withColumnRenamed("source_system", "tie_source"),
         ORDERS,

@@ -21,7 +21,7 @@ def segment_customers(
     """Cluster customers by k-means on standardised recency, tenure and log order count.
 
     The clustering runs on the distinct points, weighted by their customers. Days and counts are
-    whole numbers, so there are far fewer points than customers. The best of one start per seed wins.
+    whole numbers, so there are far fewer points than customers. Each seed starts one attempt.
     """
     customers = stage(
         with_customer(selling_orders(orders))

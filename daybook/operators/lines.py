@@ -11,7 +11,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
 from daybook.functions.json_values import parse_enveloped, raw_type, sole_object, typed_value
 from daybook.operators.schemas import with_json_names
@@ -32,11 +32,17 @@ def parse_fields(lines: DataFrame, *names: str) -> DataFrame:
     return _parse_struct(lines, StructType(fields))
 
 
+def object_entries(lines: DataFrame) -> DataFrame:
+    """A row with ``field_name`` and ``value``, a variant, for each top-level field of each line."""
+    parsed = _parse(lines, MapType(StringType(), VariantType()))
+    return parsed.select("folder_date", F.explode("record").alias("field_name", "value"))
+
+
 def parse_objects(lines: DataFrame) -> DataFrame:
-    """The lines that are JSON objects, with their ``stated_date`` and whole ``record`` as a variant.
+    """The lines that are JSON objects, with their ``stated_date`` and ``record``, a variant.
 
-    This is for finding out which fields there are. A variant cannot hold an object that repeats a
-    name, so such lines are left out.
+    This is for learning a schema. A variant cannot hold an object that repeats a name, so such
+    lines are left out here; when they are loaded, the last value counts.
     """
     parsed = _parse(lines, VariantType()).where(F.isnotnull("record"))
     return parsed.withColumn("stated_date", F.try_variant_get("record", "$.ingest_date", "string"))

@@ -25,7 +25,8 @@ def route_hot_keys(
     key_hash = F.xxhash64(key)
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     share = min(1.0, _PROBES_PER_HOT_KEY / max(threshold, 1))
-    counts = rows.select(key_hash.alias("key_hash")).sample(share, seed=0).groupBy("key_hash").count()
+    probes = rows.select(key_hash.alias("key_hash")).sample(share, seed=0)
+    counts = probes.groupBy("key_hash").count()
     hot = counts.where(F.col("count") > threshold * share).take(MAX_LISTED_KEYS + 1)
     if not hot:
         return work(rows.repartition(key), False)

@@ -1,6 +1,7 @@
 """Silver tables that hold the current version of every record."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -63,36 +64,44 @@ class CurrentTable:
         """Replace the whole table from bronze or history rows."""
         self.table.overwrite(self._reduce(versions))
 
-    def merge(
-        self,
-        versions: DataFrame,
-        *,
-        replaced_days: Collection[str] = (),
-        action_log: str | None = None,
-    ) -> None:
+    def merge(self, versions: DataFrame, action_log: str | None = None) -> None:
         """Merge bronze or history rows in. A stale or repeated version changes nothing.
 
-        Records that rest on one of ``replaced_days`` are forgotten first, so ``versions`` must hold
-        all that remains of them. If ``action_log`` names a path, each incoming key is appended there
-        with its action: ``inserted``, ``updated`` or ``kept``.
+        If ``action_log`` names a path, each incoming key is appended there with its action:
+        ``inserted``, ``updated`` or ``kept``.
         """
         if self.is_new() and action_log is None:
             self.rebuild(versions)
             return
-        keys = self.dataset.keys
+        with self.batch(versions) as batch:
+            self.merge_batch(batch, action_log=action_log)
+
+    @contextmanager
+    def batch(self, versions: DataFrame) -> Iterator[DataFrame]:
+        """One row per incoming record, computed once, to look at before ``merge_batch``."""
+        with cached(self._reduce(versions)) as batch:
+            self.table.declare(batch.schema)
+            yield batch
+
+    def merge_batch(
+        self, batch: DataFrame, replaced_days: Collection[str] = (), action_log: str | None = None
+    ) -> None:
+        """Merge a ``batch`` in, rewriting only the weeks that it touches.
+
+        Records that rest on one of ``replaced_days`` are forgotten first, so the batch must have
+        been made from all that remains of them.
+        """
+        keys, is_forgotten = self.dataset.keys, self._rests_on(replaced_days)
+        forgotten = self.table.read().where(is_forgotten)
+        weeks = self.table.partitions_touched(batch.select(*keys), batch.unionByName(forgotten))
         combiners = {tally.name: tally.combine for tally in self.tallies}
         combiners[_HOME] = lambda stored, _: stored[_HOME]
-        with cached(self._reduce(versions)) as incoming:
-            self.table.declare(incoming.schema)
-            forgotten = self.table.read().where(self._rests_on(replaced_days))
-            changed = incoming.select(_HOME).union(forgotten.select(_HOME))
-            weeks = self.table.partitions_touched(incoming.select(*keys), changed)
-            stored = self.table.read(weeks).where(~self._rests_on(replaced_days))
-            merged = merge_versions(stored, incoming, self.dataset, combiners)
-            if action_log is not None:
-                actions = merged.where(F.col("action") != UNTOUCHED).select(*keys, "action")
-                actions.write.mode("append").parquet(action_log)
-            self.table.replace(merged.drop("action"), weeks)
+        remembered = self.table.read(weeks).where(~is_forgotten)
+        merged = merge_versions(remembered, batch, self.dataset, combiners)
+        if action_log is not None:
+            actions = merged.where(F.col("action") != UNTOUCHED).select(*keys, "action")
+            actions.write.mode("append").parquet(action_log)
+        self.table.replace(merged.drop("action"), weeks)
 
     def _reduce(self, versions: DataFrame) -> DataFrame:
         tallies = [tally.of_batch.alias(tally.name) for tally in self.tallies]

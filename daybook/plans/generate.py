@@ -15,10 +15,12 @@ from daybook.operators.lineage import Run, stamp_lineage
 from daybook.operators.lines import object_rows
 from daybook.operators.sampling import Pool, sample_exact
 from daybook.parallel import run_concurrently
-from daybook.sources.scratch import cached
+from daybook.sources.scratch import cached, stage
 
 SOURCE_SYSTEM = "synthetic_generator"
-LOOKBACK_DAYS = 3
+
+# How many days back the orders lie that may be updated, least and most.
+LOOKBACK = (1, 3)
 
 _RUN_LOG_COLUMNS = """
     run_id string, process_date string, run_ts string, new_orders bigint, num_updates bigint,
@@ -36,6 +38,8 @@ class FeedProfile:
         late_rate: Probability that a new order is back-dated.
         dup_rate: Share of rows that are sent twice.
         seed: Together with the day and the input, it determines every generated value.
+        skip_closed: Whether to leave an order alone if its latest recent version is closed.
+        files: Files per drop. By default, as many as there are tasks.
     """
 
     new_orders: int = 200
@@ -43,6 +47,8 @@ class FeedProfile:
     late_rate: float = 0.03
     dup_rate: float = 0.02
     seed: Seed = 42
+    skip_closed: bool = False
+    files: int | None = None
 
 
 def generate_day(
@@ -51,16 +57,13 @@ def generate_day(
     profile: FeedProfile = FeedProfile(),
     customers: DataFrame | None = None,
     catalog: DataFrame | None = None,
-    *,
-    skip_closed: bool = False,
 ) -> Run:
     """Overwrite the day's order and item drops and append the run to the run log.
 
-    With ``skip_closed``, an order whose latest recent version is closed is never updated.
+    Customers and products are drawn from the given tables, or else from small built-in ones.
     """
     spark, day = lake.spark, iso_day(process_date)
-    seed = f"{profile.seed}/{day}"
-    run = Run(SOURCE_SYSTEM)
+    run, seed = Run(SOURCE_SYSTEM), f"{profile.seed}/{day}"
     customers = synthetic.customer_pool(spark) if customers is None else customers
     catalog = synthetic.product_catalog(spark) if catalog is None else catalog
     customer_pool, product_pool = run_concurrently(
@@ -68,37 +71,39 @@ def generate_day(
         lambda: Pool(customers.select("customer_id"), "customer_id"),
         lambda: Pool(catalog.select("product_id", "unit_price"), "product_id"),
     )
-    created = synthetic.new_orders(spark, profile.new_orders, customer_pool, day, profile.seed)
-    items = synthetic.order_items(created, product_pool, day, profile.seed)
-    recent = recent_orders(lake, day, LOOKBACK_DAYS if profile.update_rate > 0 else 0)
-    candidates = synthetic.update_candidates(recent, skip_closed=skip_closed)
+    created = synthetic.new_orders(spark, profile.new_orders, customer_pool, day, seed)
 
     def land(dataset: Dataset, rows: DataFrame, unique_by: tuple[str, ...]) -> None:
         sent = inject_duplicates(rows, profile.dup_rate, seed, unique_by=unique_by)
+        sent = sent.repartition(profile.files) if profile.files else sent
         lake.raw(dataset).write_rows(stamp_lineage(sent, run, day), day)
 
-    with cached(candidates):
-        chosen = sample_exact(candidates, profile.update_rate, Draws(seed, ("order_id",)))
-        updates = synthetic.next_versions(chosen, customer_pool, day, profile.seed)
-        with cached(updates.select(*synthetic.ORDER_COLUMNS)) as updated:
-            num_updates = updated.count()
-            fresh = inject_late(created, profile.late_rate, seed).select(*synthetic.ORDER_COLUMNS)
-            run_concurrently(
-                spark,
-                lambda: land(ORDERS, fresh.unionByName(updated), synthetic.ORDER_COLUMNS),
-                lambda: land(ITEMS, items, ITEMS.keys),
-            )
+    def land_orders() -> int:
+        fresh = inject_late(created, profile.late_rate, seed).select(*synthetic.ORDER_COLUMNS)
+        updates = fresh.limit(0)
+        if profile.update_rate > 0:
+            updates = _updates(lake, day, profile, customer_pool, seed)
+        land(ORDERS, fresh.unionByName(updates), synthetic.ORDER_COLUMNS)
+        return updates.count()
+
+    def land_items() -> None:
+        land(ITEMS, synthetic.order_items(created, product_pool, day, seed), ITEMS.keys)
+
+    num_updates, _ = run_concurrently(spark, land_orders, land_items)
     _log_run(lake, run, day, profile, num_updates)
     return run
 
 
-def lookback_days(process_date: Day, days_back: int = LOOKBACK_DAYS) -> list[str]:
-    """The days before ``process_date`` whose orders may be updated."""
-    return day_range(add_days(process_date, -days_back), process_date)[:-1]
+def lookback_days(process_date: Day, days_back: tuple[int, int] = LOOKBACK) -> list[str]:
+    """The days that lie between the least and the most ``days_back`` before ``process_date``."""
+    least, most = days_back
+    return day_range(add_days(process_date, -most), add_days(process_date, -least))
 
 
-def recent_orders(lake: Lake, process_date: Day, days_back: int = LOOKBACK_DAYS) -> DataFrame:
-    """Every order object in the drops of the days before ``process_date``, whatever its own date.
+def recent_orders(
+    lake: Lake, process_date: Day, days_back: tuple[int, int] = LOOKBACK
+) -> DataFrame:
+    """Every order object in the drops of the lookback days, whatever its own date.
 
     Days without a folder are skipped, and no other folder is read.
     """
@@ -118,6 +123,15 @@ def read_run_log(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(_RUN_LOG_COLUMNS).parquet(lake.run_log_path)
 
 
+def _updates(lake: Lake, day: str, profile: FeedProfile, customers: Pool, seed: Seed) -> DataFrame:
+    """The next versions of an exact share of the recent open orders."""
+    recent = recent_orders(lake, day)
+    with cached(synthetic.update_candidates(recent, skip_closed=profile.skip_closed)) as candidates:
+        chosen = sample_exact(candidates, profile.update_rate, Draws(seed, ORDERS.keys))
+        versions = synthetic.next_versions(chosen, customers, day, seed)
+        return stage(versions.select(*synthetic.ORDER_COLUMNS))
+
+
 def _log_run(lake: Lake, run: Run, day: str, profile: FeedProfile, num_updates: int) -> None:
     entry = lake.spark.range(1, numPartitions=1).select(
         F.lit(run.run_id).alias("run_id"),

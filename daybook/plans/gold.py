@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.functions.times import month_label, utc_date, week_start
 from daybook.lake import Lake
-from daybook.operators.joins import lookup
 from daybook.parallel import map_concurrently, run_concurrently
 from daybook.plans.current import CurrentTable, item_table, order_table
 from daybook.reports.sales import daily_revenue, sales_lines
@@ -42,33 +41,31 @@ def refresh_daily_revenue(
 
     The days are noted down before the merges, which erase the old dates of rows that move. A
     refresh that is interrupted and run again therefore still restates them all. For
-    ``replaced_days``, see ``CurrentTable.merge``.
+    ``replaced_days``, see ``CurrentTable.merge_batch``.
     """
     orders, items = order_table(lake), item_table(lake)
-
-    def merge_both() -> None:
+    if orders.is_new() and items.is_new():
+        rebuild_from_versions(lake, new_orders, new_items)
+        return
+    note = Location(lake.spark, lake.path("gold", "_days_to_restate"))
+    with orders.batch(new_orders) as order_batch, items.batch(new_items) as item_batch:
+        affected = _affected_order_dates(
+            orders.read(),
+            items.read(),
+            order_batch.unionByName(orders.resting_on(replaced_days), allowMissingColumns=True),
+            item_batch.unionByName(items.resting_on(replaced_days), allowMissingColumns=True),
+        )
+        days = sorted({*note.read_text().split(), *affected})
+        note.write_text("\n".join(days))
         run_concurrently(
             lake.spark,
-            lambda: orders.merge(new_orders, replaced_days=replaced_days),
-            lambda: items.merge(new_items, replaced_days=replaced_days),
+            lambda: orders.merge_batch(order_batch, replaced_days),
+            lambda: items.merge_batch(item_batch, replaced_days),
         )
-
-    if not _revenue_table(lake).partitions():
-        merge_both()
+    if _revenue_table(lake).exists():
+        _restate(lake, days)
+    else:
         build_daily_revenue(lake, orders.read(), items.read())
-        return
-
-    affected = affected_order_dates(
-        orders.read(),
-        items.read(),
-        new_orders.unionByName(orders.resting_on(replaced_days), allowMissingColumns=True),
-        new_items.unionByName(items.resting_on(replaced_days), allowMissingColumns=True),
-    )
-    note = Location(lake.spark, lake.path("gold", "_days_to_restate"))
-    days = sorted({*note.read_text().split(), *affected})
-    note.write_text("\n".join(days))
-    merge_both()
-    _restate(lake, days)
     note.write_text("")
 
 
@@ -100,22 +97,6 @@ def follow_history(lake: Lake, *, rebuild: bool = False) -> list[str]:
     return days
 
 
-def affected_order_dates(
-    orders: DataFrame, items: DataFrame, new_orders: DataFrame, new_items: DataFrame
-) -> list[str]:
-    """The order days whose revenue can change when new deliveries meet the current tables.
-
-    These are the days that the new order rows state, and the stored days of every order that gets a
-    new version, gains an item or may lose one.
-    """
-    resent = lookup(items, new_items.select("order_item_id").distinct(), "order_item_id")
-    order_ids = new_orders.select("order_id").union(new_items.select("order_id"))
-    touched = lookup(orders, order_ids.union(resent.select("order_id")).distinct(), "order_id")
-    times = touched.select("order_ts").union(new_orders.select("order_ts")).dropna()
-    dates = times.select(utc_date("order_ts").cast("string")).distinct()
-    return [row[0] for row in dates.collect()]
-
-
 def read_daily_revenue(lake: Lake) -> DataFrame:
     """The stored orders, units and revenue per order day."""
     return _revenue_table(lake).read().drop(_MONTH)
@@ -134,6 +115,22 @@ def read_sales(lake: Lake) -> DataFrame:
     return _sales_table(lake).read().drop(_WEEK)
 
 
+def _affected_order_dates(
+    orders: DataFrame, items: DataFrame, new_orders: DataFrame, new_items: DataFrame
+) -> list[str]:
+    """The order days whose revenue can change when new records meet the current tables.
+
+    These are the days that the new orders state, and the stored days of every order that gets a new
+    version, gains an item or may lose one.
+    """
+    resent = items.join(new_items, "order_item_id", "left_semi")
+    named = new_orders.select("order_id").union(new_items.select("order_id"))
+    touched = orders.join(named.union(resent.select("order_id")).distinct(), "order_id")
+    times = touched.select("order_ts").union(new_orders.select("order_ts")).dropna()
+    dates = times.select(utc_date("order_ts").cast("string")).distinct()
+    return [row[0] for row in dates.collect()]
+
+
 def _restate(lake: Lake, days: Collection[str]) -> None:
     """Work out these order days again. One that is left without sold items is removed."""
     table = _revenue_table(lake)

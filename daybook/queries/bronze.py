@@ -49,7 +49,7 @@ def bronze_ingest_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze_schema_evolution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the order drops into a table that grows with them, and read the gift and shipping data."""
+    """Load the order drops into a table that grows with them, and read its new columns."""
     lake = lake_with_drops(Inputs(spark, sf_dir), ORDERS)
     ingest_days(lake, EVOLVING_ORDERS)
     bronze = lake.bronze(ORDERS)

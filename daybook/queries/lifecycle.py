@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.plans.generate import LOOKBACK_DAYS
+from daybook.plans.generate import LOOKBACK
 from daybook.reports import lifecycle
 from daybook.sources.inputs import Inputs
 
@@ -39,9 +39,9 @@ def open_backlog_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stuck_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Open orders silent for longer than the lookback, which no update run will pick up."""
-    return lifecycle.stuck_orders(Inputs(spark, sf_dir).orders(), LOOKBACK_DAYS)
+    return lifecycle.stuck_orders(Inputs(spark, sf_dir).orders(), max(LOOKBACK))
 
 
 def order_funnel_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per order day, how many orders were paid, shipped and cancelled, and how soon they shipped."""
+    """Per order day, how many orders were paid, shipped and cancelled, and how soon."""
     return lifecycle.daily_funnel(Inputs(spark, sf_dir).orders())

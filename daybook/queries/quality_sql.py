@@ -200,7 +200,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
 
 CATALOG_PRICE_MISMATCHES = f"""
 SELECT order_item_id, order_id, product_id, qty, charged::DECIMAL(38, 2) AS charged_price,
-       listed::DECIMAL(38, 2) AS list_price, (qty * (charged - listed))::DECIMAL(38, 2) AS difference
+       listed::DECIMAL(38, 2) AS list_price,
+       (qty * (charged - listed))::DECIMAL(38, 2) AS difference
 FROM (SELECT *, {cents("unit_price")} AS charged FROM {CURRENT_ITEMS})
 JOIN (SELECT product_id, {cents("unit_price")} AS listed FROM product_catalog) USING (product_id)
 WHERE coalesce(charged <> listed, true)

@@ -35,7 +35,7 @@ def product_bundles(
     min_baskets: int = 5,
     max_size: int = 4,
 ) -> DataFrame:
-    """The sets of two or more products found in ``min_share`` of all baskets and ``min_baskets``."""
+    """The sets of products in at least ``min_share`` of all baskets, and in ``min_baskets``."""
     members, basket_count = _basket_members(items)
     threshold = max(min_baskets, math.ceil(basket_count * min_share))
     return (
@@ -50,5 +50,6 @@ def product_bundles(
 
 
 def _basket_members(items: DataFrame) -> tuple[DataFrame, int]:
-    members = stage(items.select("order_id", "product_id").toDF("basket", "item").dropna().distinct())
+    lines = items.select("order_id", "product_id").toDF("basket", "item")
+    members = stage(lines.dropna().distinct())
     return members, members.select("basket").distinct().count()

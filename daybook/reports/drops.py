@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.datasets import Dataset
-from daybook.functions.columns import hash_first, total
+from daybook.functions.columns import total
 from daybook.functions.json_values import json_type
 from daybook.functions.times import parse_instant
 from daybook.operators.lines import (
@@ -16,8 +16,8 @@ from daybook.operators.lines import (
     NO_DATE,
     WRONG_DATE,
     line_fate,
+    object_entries,
     parse_fields,
-    parse_objects,
 )
 from daybook.sources.literals import text_rows
 
@@ -74,21 +74,13 @@ def quality_checks(
 
 
 def schema_drift(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """How many lines of each drop have each top-level field and JSON type, and since when.
-
-    Lines are first counted by their shape, so only one line of each shape is taken apart.
-    """
-    entries = F.explode(F.col("example").cast("map<string,variant>")).alias("field_name", "value")
+    """How many lines of each drop have each top-level field and JSON type, and since when."""
     first_seen = F.min("folder_date").over(Window.partitionBy("field_name", "json_type"))
     return (
-        parse_objects(lines)
-        .withColumn("shape", F.schema_of_variant("record"))
-        .groupBy(*hash_first(["folder_date", "shape"]))
-        .agg(F.any_value("record").alias("example"), F.count("*").alias("lines"))
-        .select("folder_date", "lines", entries)
+        object_entries(lines)
         .where(~F.is_variant_null("value"))
         .groupBy("folder_date", "field_name", json_type(F.col("value")).alias("json_type"))
-        .agg(F.sum("lines").alias("line_count"))
+        .agg(F.count("*").alias("line_count"))
         .select(F.lit(dataset.name).alias("dataset"), "*", first_seen.alias("first_seen"))
     )
 

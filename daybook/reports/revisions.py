@@ -19,8 +19,12 @@ def revenue_revisions(order_versions: DataFrame, item_versions: DataFrame) -> Da
     order's money between days or out of the books, and the running sum of the moves is the revenue.
     """
     delivered, standing = F.col("delivered"), F.col("standing")
-    bookings = [_booking(v.order_id, line_amount(v.qty, v.unit_price)) for v in (standing, delivered)]
-    item_moves = _transfers(_accepted(item_versions, ITEMS), "order_id", *bookings)
+    item_moves = _transfers(
+        _accepted(item_versions, ITEMS),
+        "order_id",
+        old=_booking(standing.order_id, line_amount(standing.qty, standing.unit_price)),
+        new=_booking(delivered.order_id, line_amount(delivered.qty, delivered.unit_price)),
+    )
     sold_on = F.when(counts_as_sale(delivered.status), utc_date(delivered.order_ts))
     order_states = _accepted(order_versions, ORDERS).select(
         "ingest_date", "order_id", F.struct(sold_on.alias("sold_on")).alias("state")

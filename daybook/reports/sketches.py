@@ -19,7 +19,7 @@ _MERGE_GROUPS = 256
 
 
 def daily_id_sketches(rows: DataFrame, id_columns: Mapping[str, str]) -> DataFrame:
-    """One HyperLogLog sketch per delivery day for each name and its id column. Blanks are skipped."""
+    """A HyperLogLog sketch of the non-empty ids per delivery day, for each name and id column."""
     return rows.groupBy("ingest_date").agg(
         *[
             F.hll_sketch_agg(non_empty(column), _REGISTER_BITS).alias(name)
@@ -46,7 +46,9 @@ def distinct_ids(sketches: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def delivery_lag_quantiles(versions: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def delivery_lag_quantiles(
+    versions: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Per source, percentiles of the seconds from a version's update to its delivery."""
     lag = seconds_between("updated_ts", "ingested_at")
     quantiles = F.percentile_approx(lag, [p / 100 for p in percents], _QUANTILE_ACCURACY)

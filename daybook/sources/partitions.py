@@ -51,7 +51,8 @@ class PartitionedFolder:
         if signatures:
             files = self.spark.read.format("binaryFile").load(self.path)
             signature = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-            signatures.update(files.groupBy(F.col(self.column).cast("string")).agg(signature).collect())
+            partition = F.col(self.column).cast("string")
+            signatures.update(files.groupBy(partition).agg(signature).collect())
         return signatures
 
     def _folder_name(self, partition: str) -> str:

@@ -60,7 +60,13 @@ class PartitionedTable(PartitionedFolder):
         return rows.select(*map(quoted, schema.names))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, rows and schema. ``rows`` must not be read from it."""
+        """Replace the whole table, rows and schema. ``rows`` must not be read from it.
+
+        A folder that holds anything but a table is refused, so a mistyped path destroys nothing.
+        """
+        own = (f"{self.column}=", "part-")
+        if strangers := [name for name in self._data_names() if not name.startswith(own)]:
+            raise ValueError(f"{self.path} is not a table: it holds {strangers[0]}")
         self._save(rows, whole=True)
         self._note(rows.schema)
 

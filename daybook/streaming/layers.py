@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.datasets import ORDERS, Dataset
+from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.lake import Lake
 from daybook.operators.lineage import stamp_load
 from daybook.operators.lines import kept_rows
@@ -63,7 +63,8 @@ def maintain_daily_revenue(lake: Lake, orders: DataFrame, items: DataFrame) -> D
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         refresh_daily_revenue(lake, one_side(batch, "orders"), one_side(batch, "items"))
 
-    return for_each_batch(side_by_side(orders=orders, items=items), lake, "daily_revenue", refresh)
+    both = side_by_side(orders=orders.drop(*ORDERS.dropped), items=items.drop(*ITEMS.dropped))
+    return for_each_batch(both, lake, "daily_revenue", refresh)
 
 
 def _live_table(lake: Lake, dataset: Dataset, batch_id: int = 0) -> CurrentTable:

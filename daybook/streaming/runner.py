@@ -21,7 +21,7 @@ FILES_PER_BATCH = 1000
 def read_feed(
     spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The typed rows of the Parquet files that are added to a folder or bronze table, as a stream."""
+    """The rows of the Parquet files that are added to a folder or bronze table, as a stream."""
     # Spark moves a partition column last, and may find the first partition only after the start.
     day_last = StructType(sorted(dataset.schema, key=lambda field: field.name == "ingest_date"))
     reader = spark.readStream.schema(day_last).options(**file_stream_options(files_per_batch))

@@ -41,7 +41,7 @@ TIME_TEXTS = [
     "",
     1774778400,
 ]
-BROKEN_LINES = ["", " \t", "42", "null", "[{}]", "{}", '{"order_id":"O1', "{} {}", "{'a':1}", "junk"]
+BROKEN_LINES = ["", " \t", "42", "null", "[{}]", "{}", '{"order_id":"O1', "{} {}", "{'a':1}", "?"]
 
 
 def build(seed: int) -> dict[str, pa.Table]:

@@ -44,7 +44,7 @@ def test_a_refused_day_says_why_and_changes_nothing(lake, dataset):
         with pytest.raises(DropRefused, match=f"orders drop of {DAY_1} has no rows"):
             ingest_day(lake, dataset, DAY_1)
     land(lake, ORDERS, DAY_1, order(None, Order_Id="B"))
-    with pytest.raises(DropRefused, match=r"lacks required columns \['order_id'\]; found .*Order_Id"):
+    with pytest.raises(DropRefused, match=r"required columns \['order_id'\]; found .*Order_Id"):
         ingest_day(lake, dataset, DAY_1)
     with pytest.raises(DropRefused, match=DAY_3):
         ingest_day(lake, dataset, DAY_3)

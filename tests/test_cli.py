@@ -7,7 +7,7 @@ from daybook.cli import main
 from daybook.plans import quality
 from daybook.plans.gold import read_daily_revenue
 from daybook.streaming.layers import read_current
-from tests.rows import DAY_1, DAY_2, bag, item, land, order
+from tests.rows import DAY_1, DAY_2, bag, files_in, item, land, order
 
 
 @pytest.fixture
@@ -19,7 +19,9 @@ def run(lake):
 
 
 def test_from_generated_drops_to_revenue_and_the_audit(run, lake, capsys):
-    assert run(f"generate --process-date {DAY_1} --new-orders 20") == 0
+    assert run(f"generate --process-date {DAY_1} --new-orders 20 --files 1 --preview 2") == 0
+    assert len(files_in(lake.raw(ORDERS).path)) == 1
+    assert capsys.readouterr().out.count("synthetic_generator") == 4
     assert run(f"generate --process-date {DAY_2} --new-orders 10 --update-rate 0.25") == 0
     assert run("load --to-gold") == 0
     assert sum(count for (count,) in bag(read_daily_revenue(lake), "orders").elements()) == 30
@@ -32,7 +34,7 @@ def test_from_generated_drops_to_revenue_and_the_audit(run, lake, capsys):
 def test_another_feed_with_its_own_keys(spark, run, lake):
     visits = Dataset("visits")
     for day in (DAY_1, DAY_2):
-        seen = [{"user": 1, "page": page, "n": n, "ingest_date": day} for n, page in enumerate("aab")]
+        seen = [dict(user=1, page=page, n=n, ingest_date=day) for n, page in enumerate("aab")]
         land(lake, visits, day, *seen)
         assert run(f"ingest --dataset visits --process-date {day} --required-columns user,n") == 0
     versions = "--dataset visits --key-columns user,page --ordering-columns n"

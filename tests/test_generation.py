@@ -88,8 +88,8 @@ def test_the_run_log_agrees_with_what_loads(two_days):
 def test_generating_a_day_again_replaces_it_with_the_same_values(lake, two_days):
     generate_day(lake, DAY_1, FeedProfile(update_rate=1))
     for dataset in (ORDERS, ITEMS):
-        here, there = (landed(x, dataset, DAY_1).drop("run_id", "ingested_at") for x in (lake, two_days))
-        assert bag(here) == bag(there)
+        here, there = landed(lake, dataset, DAY_1), landed(two_days, dataset, DAY_1)
+        assert bag(here.drop("run_id", "ingested_at")) == bag(there.drop("run_id", "ingested_at"))
     generate_day(lake, DAY_1, FeedProfile(new_orders=0))
     assert lake.raw(ORDERS).read_lines().isEmpty() and lake.raw(ITEMS).read_lines().isEmpty()
     assert read_run_log(lake).count() == 2
@@ -100,6 +100,8 @@ def test_the_lookback_skips_absent_days_and_reads_no_others(lake):
     for day in ("2026-01-15", DAY_1, DAY_3, "2026-01-19"):
         land(lake, ORDERS, day, order(day))
     assert bag(recent_orders(lake, "2026-01-19"), "order_id") == {(DAY_1,): 1, (DAY_3,): 1}
+    further_back = recent_orders(lake, "2026-01-19", days_back=(2, 10))
+    assert bag(further_back, "order_id") == {("2026-01-15",): 1, (DAY_1,): 1}
 
 
 def test_a_shipped_order_is_flagged_or_skipped(spark):

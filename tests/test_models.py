@@ -80,7 +80,9 @@ def test_every_ordering_customer_gets_a_segment(spark, request, tables):
 
 def test_segments_are_tight(spark, medium):
     customers = records(models.customer_segments(spark, medium))
-    points = np.array([[c["recency_days"], c["tenure_days"], np.log(c["orders"])] for c in customers])
+    points = np.array(
+        [[row["recency_days"], row["tenure_days"], np.log(row["orders"])] for row in customers]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([customer["segment"] for customer in customers])
     assert set(segments) == set(range(5))
@@ -120,7 +122,8 @@ def test_planted_oddities_score_highest_and_say_why(spark):
     expected = {"bulk": "items", "overcharged": "price_gap_percent", "late": "days_late"}
     expected["restless"] = "versions"
     plain = [str(n) for n in range(200)]
-    versions = [order(name) for name in (*plain, "bulk", "overcharged")] + [order("late", day=DAY_4)]
+    versions = [order(name) for name in (*plain, "bulk", "overcharged")]
+    versions.append(order("late", day=DAY_4))
     versions += [order("restless", updated=f"09:{minute:02}") for minute in range(30)]
     lines = [item(name, name, qty=1 + int(name) % 3) for name in plain]
     lines += [item(f"bulk {n}", "bulk", product_id="free", price=0.0) for n in range(50)]

@@ -30,8 +30,8 @@ def timelines(chance):
     shapes = {"restless": (200, 2), "calm": (200, 60), "constant": (40, 10**6), "lone": (1, 1)}
     return {
         key: [
-            (at("09:00") + timedelta(seconds=second), *chance.choices(["a", "b", None], [bias, 1, 1]))
-            for second in sorted(chance.sample(range(1800), count))
+            (at("09:00") + timedelta(seconds=n), *chance.choices(["a", "b", None], [bias, 1, 1]))
+            for n in sorted(chance.sample(range(1800), count))
         ]
         for key, (count, bias) in shapes.items()
     }
@@ -69,10 +69,10 @@ def test_runs_of_equal_state(spark, timelines, spread):
     assert bag(collapse_runs(rows, "id", "ts", ["state"], spread=spread)) == expected
 
 
-@pytest.mark.parametrize(("listable", "hot_keys"), [(5, {"big", None}), (1, {"big", None, "small"})])
-def test_hot_keys_take_their_own_path(spark, set_conf, monkeypatch, listable, hot_keys):
+@pytest.mark.parametrize(("listed", "hot_keys"), [(5, {"big", None}), (1, {"big", None, "small"})])
+def test_hot_keys_take_their_own_path(spark, set_conf, monkeypatch, listed, hot_keys):
     set_conf(skew.HOT_KEY_ROWS, "10")
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listable)
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed)
     sizes = {"big": 30, None: 11, "small": 10}
     rows = frame(spark, "id string", [(key,) for key in Counter(sizes).elements()])
     routed = skew.route_hot_keys(rows, "id", lambda part, hot: part.withColumn("hot", F.lit(hot)))
@@ -125,7 +125,7 @@ def test_band_join(spark, chance, reach):
 
 
 def test_ranks_over_values_of_any_size(spark, chance):
-    values = [chance.choice([0, 5, chance.randint(-9, 9) * 10 ** chance.randrange(15)]) for _ in range(300)]
+    values = [chance.randint(-9, 9) * 10 ** chance.randrange(15) for _ in range(100)] + [0, 5] * 100
     rows = frame(spark, "value long", [(value,) for value in [*values, None]])
     expected = Counter((value, 1 + sum(other > value for other in values)) for value in values)
     assert bag(rank_descending(rows, "value", "rank")) == expected + Counter([(None, None)])
@@ -150,7 +150,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, chance):
 def test_frequent_itemsets(spark, chance, wide_basket):
     baskets = [chance.sample("abcdefghijkl", chance.choice([1, 2, 3, 4, 9, 12])) for _ in range(25)]
     counts = Counter(
-        subset for basket in baskets for n in (1, 2, 3) for subset in combinations(sorted(basket), n)
+        part for basket in baskets for n in (1, 2, 3) for part in combinations(sorted(basket), n)
     )
     members = [(number, name) for number, basket in enumerate(baskets) for name in basket]
     found = frequent_itemsets(frame(spark, "basket int, item string", members), 7, 3, wide_basket)

@@ -92,7 +92,7 @@ def test_late_orders_move_by_whole_days(spark, request, tables):
     assert len(moved) == len(own)
     for row in own:
         days = moved[row["order_id"]]["days_late"]
-        times = {name: row[name] and row[name] - timedelta(days) for name in ("order_ts", "updated_ts")}
+        times = {ts: row[ts] and row[ts] - timedelta(days) for ts in ("order_ts", "updated_ts")}
         assert moved[row["order_id"]] == {**row, **times, "days_late": days}
     lateness = Counter(row["days_late"] for row in moved.values())
     assert set(lateness) <= {0, 1, 2, 3}

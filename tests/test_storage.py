@@ -109,6 +109,12 @@ def test_a_flat_export_can_be_read_but_not_replaced_by_day(spark, tmp_path):
         export.replace(orders(spark, order("C")), [DAY_1])
 
 
+def test_only_a_table_can_be_overwritten(spark, lake, table):
+    with pytest.raises(ValueError, match="not a table"):
+        PartitionedTable(spark, lake.storage_root).overwrite(orders(spark, order("D")))
+    assert ids(table) == ["A", "B", "C"]
+
+
 def test_a_missing_table_is_an_error(lake):
     with pytest.raises(FileNotFoundError):
         lake.bronze(ORDERS).read([DAY_1])

@@ -125,5 +125,6 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_row(spark, lake
 
     deadline = f"{DAY_2} 09:00"
     assert alerts_after(order("A")) == {}
-    assert alerts_after(order("B", "PAID", day=DAY_2)) == {("A", at("09:00"), at(deadline), None): 1}
+    alert = ("A", at("09:00"), at(deadline), None)
+    assert alerts_after(order("B", "PAID", day=DAY_2)) == {alert: 1}
     assert alerts_after(order("A", "PAID", deadline, DAY_3)) == {}
