@@ -3,7 +3,8 @@
 import argparse
 import sys
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from daybook import commands
 from daybook.days import iso_day
@@ -53,6 +54,14 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _query(text: str) -> Callable:
+    module, _, name = text.partition(".")
+    try:
+        return getattr(import_module(f"daybook.queries.{module}"), name)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"daybook.queries has no {text}") from None
+
+
 def _option(description: str, **settings) -> dict:
     shown_default = " (default: %(default)s)" if settings.get("default") else ""
     return {"help": description + shown_default, **settings}
@@ -88,18 +97,19 @@ _OPTIONS = {
     "--skip-closed": _option("never update an order that has since closed", action="store_true"),
     "--files": _option("files per drop; as many as there are tasks if left out", type=int),
     "--preview": _option("show this many rows of each drop", type=int),
-    "--customers": _option("Parquet table of customers to draw from"),
-    "--catalog": _option("Parquet table of products to draw from"),
+    "--customers": _option("Parquet table of customers, instead of the built-in pool"),
+    "--catalog": _option("Parquet table of products, instead of the built-in catalog"),
     "--to-gold": _option("also update the current tables and the revenue", action="store_true"),
     "--rebuild": _option("start over from the whole history", action="store_true"),
     "--rows": _option("rows to show", type=int, default=100),
     "--output": _option("write the result to this new Parquet folder instead of showing it"),
-    "--tables": _option("folder with one <name>.parquet per input table", required=True),
+    "--tables": _option("folder of <name>.parquet tables, or <storage root>/<env>", required=True),
+    "--set": _option("a parameter, name=value", type=_setting, action="append", default=[]),
     "--files-per-batch": _option("size of a batch", type=int, default=FILES_PER_BATCH),
     "--every": _option("keep running, with a batch every such interval, as in '1 minute'"),
     "--conf": _option("a Spark setting, name=value", type=_setting, action="append", default=[]),
     "job": _option("the streaming job", choices=("bronze", *commands.FEED_STREAMS)),
-    "name": _option("a function in daybook.queries, as in sales.revenue_rollup"),
+    "query": _option("a function in daybook.queries, as in sales.revenue_rollup", type=_query),
 }
 
 _LAKE = ("--env", "--storage-root")
@@ -107,11 +117,11 @@ _RANGE = ("--start-date", "--end-date")
 _DATASET = ("--dataset", "--schema")
 _VERSIONS = (*_DATASET, "--key-columns", "--ordering-columns", "--drop-columns")
 _PROFILE = ("--new-orders", "--update-rate", "--late-rate", "--dup-rate", "--seed", "--skip-closed")
-_POOLS = ("--customers", "--catalog")
+_LISTS = ("--customers", "--catalog")
 _RESULT = ("--rows", "--output")
 
 _COMMANDS = {
-    commands.generate: (*_LAKE, "--process-date", *_PROFILE, *_POOLS, "--files", "--preview"),
+    commands.generate: (*_LAKE, "--process-date", *_PROFILE, *_LISTS, "--files", "--preview"),
     commands.ingest: (*_LAKE, "--process-date", *_DATASET, "--required-columns"),
     commands.history: (*_LAKE, "--process-date", *_VERSIONS),
     commands.backfill: (*_LAKE, *_RANGE, *_VERSIONS),
@@ -121,8 +131,11 @@ _COMMANDS = {
     commands.load: (*_LAKE, "--dates", "--to-gold"),
     commands.catch_up: (*_LAKE, *_VERSIONS, "--required-columns"),
     commands.gold: (*_LAKE, "--rebuild"),
+    commands.intervals: (*_LAKE, "--dates"),
+    commands.sales: (*_LAKE, *_LISTS),
+    commands.sketch: (*_LAKE, "--dates"),
     commands.check: (*_LAKE, "--dates"),
     commands.quarantine: (*_LAKE, "--dates"),
     commands.stream: ("job", *_LAKE, "--dataset", "--files-per-batch", "--every"),
-    commands.query: ("name", "--tables", *_RESULT),
+    commands.query: ("query", "--tables", "--set", *_RESULT),
 }

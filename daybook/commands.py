@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 from dataclasses import fields, replace
-from importlib import import_module
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.datasets import ITEMS, ORDERS, Dataset, dataset_named
 from daybook.lake import Lake
 from daybook.operators.lines import kept_rows
+from daybook.operators.synthetic import customer_pool, product_catalog
 from daybook.operators.validation import DropRefused
 from daybook.plans import loads, quality
 from daybook.plans.bronze import ingest_day
+from daybook.plans.current import item_table, order_table
 from daybook.plans.generate import FeedProfile, generate_day
-from daybook.plans.gold import follow_history
+from daybook.plans.gold import build_sales, follow_history
 from daybook.plans.history import backfill_history, build_history_day, rebuild_history, thin_history
+from daybook.plans.intervals import build_intervals, merge_intervals
+from daybook.plans.summaries import store_id_sketches
 from daybook.reports.audit import audit_history
 from daybook.streaming import items, layers, monitors
 from daybook.streaming.runner import read_feed, run_until_caught_up
@@ -40,11 +44,8 @@ class ChecksFailed(Exception):
 def generate(spark: SparkSession, options: Namespace) -> None:
     """Land one day's test drop of orders and items, and log the run."""
     profile = FeedProfile(**{f.name: vars(options)[f.name] for f in fields(FeedProfile)})
-    customers, catalog = (
-        spark.read.parquet(path) if path else None for path in (options.customers, options.catalog)
-    )
     lake, day = _lake(spark, options), options.process_date
-    run = generate_day(lake, day, profile, customers, catalog)
+    run = generate_day(lake, day, profile, *_dimensions(spark, options))
     for dataset in (ORDERS, ITEMS):
         print(f"run {run.run_id} landed {lake.raw(dataset).folder(day)}")
         if options.preview:
@@ -110,6 +111,28 @@ def gold(spark: SparkSession, options: Namespace) -> None:
     print(f"took in {len(days)} history days")
 
 
+def intervals(spark: SparkSession, options: Namespace) -> None:
+    """Update the validity intervals of the orders delivered on some days, or rebuild them all."""
+    lake = _lake(spark, options)
+    bronze = lake.bronze(ORDERS)
+    if options.dates:
+        merge_intervals(lake, bronze.read(options.dates), earlier=bronze.read())
+    else:
+        build_intervals(lake, bronze.read())
+
+
+def sales(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the item-level sales table from the current orders and items."""
+    lake, (customers, catalog) = _lake(spark, options), _dimensions(spark, options)
+    build_sales(lake, order_table(lake).read(), item_table(lake).read(), catalog, customers)
+
+
+def sketch(spark: SparkSession, options: Namespace) -> None:
+    """Store the daily summaries from which distinct orders and customers are estimated."""
+    lake = _lake(spark, options)
+    store_id_sketches(lake, lake.bronze(ORDERS).read(options.dates))
+
+
 def check(spark: SparkSession, options: Namespace) -> None:
     """Run the quality checks on the drops of orders and items, and record the results."""
     lake = _lake(spark, options)
@@ -138,16 +161,23 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query over a folder of exported tables."""
-    module, _, name = options.name.partition(".")
-    run = getattr(import_module(f"daybook.queries.{module}"), name)
-    _deliver(run(spark, options.tables), options)
+    """Run a ready-made query over exported tables or an environment of a lake."""
+    parameters = signature(options.query).parameters
+    arguments = {name: parameters[name].annotation(value) for name, value in options.set}
+    _deliver(options.query(spark, options.tables, **arguments), options)
 
 
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
     return Lake(spark, options.env, options.storage_root)
 
 
+def _dimensions(spark: SparkSession, options: Namespace) -> tuple[DataFrame, DataFrame]:
+    return (
+        spark.read.parquet(options.customers) if options.customers else customer_pool(spark),
+        spark.read.parquet(options.catalog) if options.catalog else product_catalog(spark),
+    )
+
+
 def _dataset(options: Namespace) -> Dataset:
     """The named dataset, with whatever the options say about it instead."""
     given = vars(options)

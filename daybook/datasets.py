@@ -82,6 +82,11 @@ ITEMS = Dataset(
     ),
 )
 
+RUN_LOG_COLUMNS = """
+    run_id string, process_date string, run_ts string, new_orders bigint, num_updates bigint,
+    late_rate double, dup_rate double
+"""
+
 
 def dataset_named(name: str) -> Dataset:
     """The orders, the items, or else a feed of that name whose schema is learned from its drops."""

@@ -1,30 +1,47 @@
-"""A folder of exported input tables, one ``<name>.parquet`` each."""
+"""The tables that the ready-made queries read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from daybook.datasets import ITEMS, ORDERS, Dataset
+from daybook.datasets import ITEMS, ORDERS, RUN_LOG_COLUMNS, Dataset
+from daybook.lake import Lake
+from daybook.sources.files import Location
 
 _PREFIXES = {ORDERS.name: "order", ITEMS.name: "item"}
 
 
 class Inputs:
-    """Typed access to the input tables. Declared schemas spare a job that reads file footers."""
+    """Typed access to a folder of exports, one ``<name>.parquet`` per table.
+
+    The folder may instead be ``<storage_root>/<env>`` of a lake. The feeds are then its bronze
+    tables and the drops and run log its raw ones, and only the other tables lie in it as exports.
+    Declared schemas spare a job that reads file footers.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        storage_root, _, env = self.folder.rpartition("/")
+        is_lake = Location(spark, f"{self.folder}/bronze").exists()
+        self._lake = Lake(spark, env, storage_root or ".") if is_lake else None
 
     def feed(self, dataset: Dataset) -> DataFrame:
         """Every delivered row of a dataset, typed but not cleaned."""
+        if self._lake:
+            return self._lake.bronze(dataset).read()
         return self.spark.read.schema(dataset.schema).parquet(self.feed_path(dataset))
 
     def feed_path(self, dataset: Dataset) -> str:
         """Where the feed of a dataset lies."""
+        if self._lake:
+            return self._lake.bronze(dataset).path
         return self._path(f"{_PREFIXES[dataset.name]}_feed")
 
     def drops(self, dataset: Dataset) -> DataFrame:
-        """The lines of a dataset's landing folders that wait to be loaded."""
+        """The lines of a dataset's landing folders."""
+        if self._lake:
+            lines = self._lake.raw(dataset).read_lines()
+            return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
         schema = "line_id bigint, folder_date string, file_name string, line_text string"
         return self._read(f"{_PREFIXES[dataset.name]}_drops", schema)
 
@@ -38,11 +55,8 @@ class Inputs:
 
     def runs(self) -> DataFrame:
         """The senders' log, one row per run."""
-        schema = """
-            run_id string, process_date string, run_ts string, new_orders int, num_updates int,
-            late_rate double, dup_rate double
-        """
-        return self._read("feed_runs", schema)
+        path = self._lake.run_log_path if self._lake else self._path("feed_runs")
+        return self.spark.read.schema(RUN_LOG_COLUMNS).parquet(path)
 
     def customers(self) -> DataFrame:
         """One row per listed customer."""
@@ -57,7 +71,7 @@ class Inputs:
         """Any other table, with the schema of its files."""
         return self.spark.read.parquet(self._path(name))
 
-    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+    def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
     def _path(self, name: str) -> str:

@@ -33,8 +33,11 @@ DEFAULT_PRODUCTS = (
 
 
 def customer_pool(spark: SparkSession, size: int = DEFAULT_CUSTOMERS) -> DataFrame:
-    """Customer ids from ``C00001`` on."""
-    return spark.range(1, size + 1).select(ids.customer_id(F.col("id")).alias("customer_id"))
+    """Customer ids from ``C00001`` on, of unknown country."""
+    return spark.range(1, size + 1).select(
+        ids.customer_id(F.col("id")).alias("customer_id"),
+        F.lit(None).cast("string").alias("country"),
+    )
 
 
 def product_catalog(spark: SparkSession) -> DataFrame:

@@ -8,7 +8,6 @@ from daybook.lake import Lake
 from daybook.operators.lines import kept_rows, kept_rows_inferred
 from daybook.operators.schemas import with_json_names
 from daybook.operators.validation import (
-    EMPTY,
     LOADED,
     DropContent,
     DropRefused,
@@ -22,8 +21,7 @@ from daybook.parallel import map_concurrently
 
 def ingest_day(lake: Lake, dataset: Dataset, process_date: Day) -> Verdict:
     """Replace one bronze day with its drop, or raise ``DropRefused`` and change nothing."""
-    day = iso_day(process_date)
-    (verdict,) = ingest_days(lake, dataset, [day]) or [Verdict(dataset.name, day, EMPTY)]
+    (verdict,) = ingest_days(lake, dataset, [process_date])
     if not verdict.loaded:
         raise DropRefused(verdict)
     return verdict
@@ -33,9 +31,9 @@ def ingest_days(lake: Lake, dataset: Dataset, days: Iterable[Day] | None = None)
     """Load the drops of the given days, or all drops, and return a verdict for each.
 
     The result is that of loading them one by one in date order, but all are written in one pass. A
-    refused drop leaves its day as it was and does not stop the others.
+    refused or absent drop leaves its day as it was and does not stop the others.
     """
-    waiting = lake.raw(dataset).partitions(among=None if days is None else set(map(iso_day, days)))
+    waiting = lake.raw(dataset).partitions() if days is None else sorted(set(map(iso_day, days)))
     load = _load_inferred if dataset.schema is None else _load_declared
     return load(lake, dataset, waiting)
 

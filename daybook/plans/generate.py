@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.datasets import ITEMS, ORDERS, Dataset
+from daybook.datasets import ITEMS, ORDERS, RUN_LOG_COLUMNS, Dataset
 from daybook.days import Day, add_days, day_range, iso_day
 from daybook.functions.draws import Draws, Seed
 from daybook.lake import Lake
@@ -22,11 +22,6 @@ SOURCE_SYSTEM = "synthetic_generator"
 # How many days back the orders lie that may be updated, least and most.
 LOOKBACK = (1, 3)
 
-_RUN_LOG_COLUMNS = """
-    run_id string, process_date string, run_ts string, new_orders bigint, num_updates bigint,
-    late_rate double, dup_rate double
-"""
-
 
 @dataclass(frozen=True)
 class FeedProfile:
@@ -120,7 +115,7 @@ def replay_feed(lake: Lake, dataset: Dataset, rows: DataFrame) -> Run:
 
 def read_run_log(lake: Lake) -> DataFrame:
     """One row per generator run."""
-    return lake.spark.read.schema(_RUN_LOG_COLUMNS).parquet(lake.run_log_path)
+    return lake.spark.read.schema(RUN_LOG_COLUMNS).parquet(lake.run_log_path)
 
 
 def _updates(lake: Lake, day: str, profile: FeedProfile, customers: Pool, seed: Seed) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.datasets import ITEMS, ORDERS, Dataset
+from daybook.inputs import Inputs
 from daybook.operators.schemas import conform
 from daybook.parallel import run_concurrently
 from daybook.plans.bronze import ingest_days
 from daybook.queries.support import fresh_lake, lake_with_drops
 from daybook.reports.reconciliation import changed_copies, differing_days
-from daybook.sources.inputs import Inputs
 from daybook.sources.literals import text_rows
 
 UNDECLARED_ORDERS = replace(ORDERS, schema=None)

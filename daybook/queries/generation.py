@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import ITEMS, ORDERS
 from daybook.functions.draws import Draws
+from daybook.inputs import Inputs
 from daybook.operators import faults, synthetic
 from daybook.operators.lines import kept_rows
 from daybook.operators.sampling import Pool, sample_exact
 from daybook.plans import generate
 from daybook.queries.support import PROCESS_DATE, SEED, current_orders, fresh_lake, lake_with_drops
-from daybook.sources.inputs import Inputs
 
 
 def daily_feed_drop(spark: SparkSession, sf_dir: str, day: str = PROCESS_DATE) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import MONEY
+from daybook.inputs import Inputs
 from daybook.plans import gold
 from daybook.queries.support import current_items, current_orders, fresh_lake
 from daybook.reports import revisions
-from daybook.sources.inputs import Inputs
 from daybook.sources.scratch import stage
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.inputs import Inputs
 from daybook.plans.generate import LOOKBACK
 from daybook.reports import lifecycle
-from daybook.sources.inputs import Inputs
 
 
 def orders_as_of(spark: SparkSession, sf_dir: str, day: str = "2026-03-08") -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.datasets import ITEMS, ORDERS
+from daybook.inputs import Inputs
 from daybook.lake import Lake
 from daybook.parallel import run_concurrently
 from daybook.plans import loads
@@ -12,7 +13,6 @@ from daybook.plans.gold import follow_history, read_daily_revenue
 from daybook.plans.history import history_rows
 from daybook.queries.support import for_both_datasets, fresh_lake, lake_with_drops
 from daybook.reports.reconciliation import load_report
-from daybook.sources.inputs import Inputs
 
 
 def daily_load_end_to_end(spark: SparkSession, sf_dir: str) -> DataFrame:

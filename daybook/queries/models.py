@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.inputs import Inputs
 from daybook.models import anomalies, cancellation, forecast, recommendations, segments
 from daybook.queries.support import PROCESS_DATE, current_items, current_orders
-from daybook.sources.inputs import Inputs
 
 
 def cancellation_risk(

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.datasets import ITEMS, ORDERS, Dataset
+from daybook.inputs import Inputs
 from daybook.parallel import map_concurrently
-from daybook.plans import quality
+from daybook.plans import quality, summaries
 from daybook.queries.support import current_items, for_both_datasets, fresh_lake
 from daybook.reports import drops, feeds, reconciliation, sketches
 from daybook.reports.sales import price_mismatches
-from daybook.sources.inputs import Inputs
 
 _ID_COLUMNS = {ORDERS.name: ("order_id", "customer_id"), ITEMS.name: ("order_id", "product_id")}
 
@@ -125,11 +125,9 @@ def catalog_price_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_distinct_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct orders and customers per day and trailing week, from stored daily sketches."""
-    path = fresh_lake(spark).path("gold", "daily_id_sketches")
-    ids = {"orders": "order_id", "customers": "customer_id"}
-    daily = sketches.daily_id_sketches(Inputs(spark, sf_dir).orders(), ids)
-    daily.write.parquet(path)
-    return sketches.distinct_ids(spark.read.schema(daily.schema).parquet(path))
+    lake = fresh_lake(spark)
+    summaries.store_id_sketches(lake, Inputs(spark, sf_dir).orders())
+    return sketches.distinct_ids(summaries.read_id_sketches(lake))
 
 
 def approx_delivery_lag_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

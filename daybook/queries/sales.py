@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.inputs import Inputs
 from daybook.queries.support import PROCESS_DATE, current_items, current_orders
 from daybook.reports import baskets, customers, sales
-from daybook.sources.inputs import Inputs
 
 
 def revenue_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.datasets import ITEMS, ORDERS, Dataset
+from daybook.inputs import Inputs
 from daybook.lake import Lake
 from daybook.operators.lineage import LOAD_COLUMNS
 from daybook.operators.merging import UNTOUCHED
@@ -11,7 +12,6 @@ from daybook.plans import history, intervals
 from daybook.plans.current import item_table, order_table
 from daybook.queries.support import fresh_lake
 from daybook.reports import audit
-from daybook.sources.inputs import Inputs
 
 EVENTS = Dataset(
     "events", keys=("user_id", "event_type"), ordering=("ts",), dropped=("props", "run_id")

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.datasets import ITEMS, ORDERS, Dataset
+from daybook.inputs import Inputs
 from daybook.lake import Lake
 from daybook.plans.gold import read_daily_revenue
 from daybook.queries.support import fresh_lake
-from daybook.sources.inputs import Inputs
 from daybook.streaming import items, layers, monitors
 from daybook.streaming.replay import FeedJob, replay_drops, replay_feeds
 

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.datasets import ITEMS, ORDERS, Dataset
+from daybook.inputs import Inputs
 from daybook.lake import Lake
 from daybook.operators.versions import current_versions
-from daybook.sources.inputs import Inputs
 from daybook.sources.scratch import scratch_folder
 
 PROCESS_DATE = "2026-03-30"

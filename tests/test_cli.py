@@ -5,7 +5,9 @@ import pytest
 from daybook import ITEMS, ORDERS, Dataset
 from daybook.cli import main
 from daybook.plans import quality
-from daybook.plans.gold import read_daily_revenue
+from daybook.plans.gold import read_daily_revenue, read_sales
+from daybook.plans.intervals import read_intervals
+from daybook.plans.summaries import read_id_sketches
 from daybook.streaming.layers import read_current
 from tests.rows import DAY_1, DAY_2, bag, files_in, item, land, order
 
@@ -56,6 +58,7 @@ def test_refused_data_gives_exit_code_1(run, lake, capsys):
         assert run(command) == 1
     assert f"the orders drop of {DAY_1} has no rows" in capsys.readouterr().err
     assert lake.history(ITEMS).read().count() == 1
+    assert run(f"load --dates {DAY_2}") == 1
     assert run("quarantine") == 0
     assert bag(quality.rejected_table(lake, ORDERS).read(), "reason") == {("malformed",): 1}
 
@@ -67,6 +70,27 @@ def test_one_stream_follows_another(run, lake):
     assert bag(read_current(lake), "status", "ingest_date", "rows_seen") == {("PAID", DAY_2, 2): 1}
 
 
+def test_tables_derived_from_a_loaded_lake(run, lake):
+    land(lake, ITEMS, DAY_1, item("1", product_id="P001"))
+    for day, status, time in ((DAY_1, "CREATED", "09:00"), (DAY_2, "PAID", "10:00")):
+        land(lake, ORDERS, day, order("A", status, time, day))
+        assert run("load") == run(f"intervals --dates {day}") == run("sketch") == 0
+    assert bag(read_intervals(lake), "status", "is_current") == {("CREATED", 0): 1, ("PAID", 1): 1}
+    assert bag(read_id_sketches(lake), "ingest_date") == {(DAY_1,): 1, (DAY_2,): 1}
+    assert run("gold") == run("sales") == 0
+    assert bag(read_sales(lake), "status", "category", "country") == {("PAID", "Gadgets", None): 1}
+
+
+def test_a_query_with_a_parameter_over_a_lake(run, lake, capsys):
+    land(lake, ORDERS, DAY_2, order("A", day=DAY_2))
+    assert run(f"ingest --process-date {DAY_2}") == 0
+    tables = f"--tables {lake.storage_root}/{lake.env}"
+    assert main(f"query lifecycle.orders_as_of {tables} --set day={DAY_1}".split()) == 0
+    assert "not_yet_delivered" in capsys.readouterr().out
+    assert main(f"query quality.normalize_timestamps {tables}".split()) == 0
+    assert capsys.readouterr().out.endswith("1 rows\n")
+
+
 def test_a_ready_made_query(spark, small, tmp_path):
     output = str(tmp_path / "summary")
     assert main(["query", "quality.feed_summary", "--tables", small, "--output", output]) == 0
@@ -79,8 +103,9 @@ def test_a_ready_made_query(spark, small, tmp_path):
         f"ingest --process-date {DAY_1}",
         "ingest --storage-root lake",
         "ingest --storage-root lake --process-date today",
+        "query sales.nothing --tables exports",
     ],
 )
-def test_storage_root_and_a_valid_date_are_required(command):
+def test_wrong_arguments_give_exit_code_2(command):
     with pytest.raises(SystemExit, match="2"):
         main(command.split())

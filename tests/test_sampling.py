@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.functions.draws import Draws
+from daybook.inputs import Inputs
 from daybook.operators.faults import inject_duplicates
 from daybook.operators.sampling import Pool, number_copies, sample_exact
 from daybook.queries import generation
 from daybook.queries.support import current_orders
-from daybook.sources.inputs import Inputs
 from tests.rows import bag, records
 
 BY_ID = Draws(1, ("id",))

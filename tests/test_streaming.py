@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook import ITEMS, ORDERS
+from daybook.inputs import Inputs
 from daybook.plans.bronze import ingest_day
 from daybook.plans.gold import read_daily_revenue
 from daybook.queries import streaming_sql as sql
-from daybook.sources.inputs import Inputs
 from daybook.streaming import items, layers, monitors
 from daybook.streaming.runner import read_feed, run_until_caught_up
 from tests.comparing import assert_matches_sql
