@@ -23,7 +23,7 @@ from daybook.plans.intervals import build_intervals, merge_intervals
 from daybook.plans.summaries import store_id_sketches
 from daybook.reports.audit import audit_history
 from daybook.streaming import items, layers, monitors
-from daybook.streaming.runner import read_feed, run_until_caught_up
+from daybook.streaming.runner import read_feed, run_until_caught_up, start
 
 # The streaming jobs that follow bronze tables, and the datasets they read; none if it is a choice.
 FEED_STREAMS = {
@@ -155,7 +155,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     """Resume a streaming job, and stop once it has caught up unless --every is given."""
     job = _streaming_job(_lake(spark, options), options)
     if options.every:
-        job.trigger(processingTime=options.every).start().awaitTermination()
+        start(job.trigger(processingTime=options.every)).awaitTermination()
     else:
         run_until_caught_up(job)
 

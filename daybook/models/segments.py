@@ -65,7 +65,10 @@ def _best_centres(
     )
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
-        model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3).fit(points)
+        # The default solver fails if there are fewer points than segments.
+        model = KMeans(
+            k=segments, seed=seed, weightCol="count", maxIter=100, tol=1e-3, solver="row"
+        ).fit(points)
         return model.summary.trainingCost, sorted(map(list, model.clusterCenters()))
 
     with cached(points):

@@ -10,17 +10,10 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that apply unless the cluster, spark-submit or the caller has made its own.
-DEFAULTS = {
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The streams never forget a key, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,13 +21,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("daybook")
     spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
-    chosen = spark.conf.getAll
-    for name, value in DEFAULTS.items():
-        if name not in chosen:
-            spark.conf.set(name, value)
+    apply_defaults(spark, _DEFAULTS)
     return spark
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Make the settings that the cluster and the caller have left open, and return their names."""
+    chosen = spark.conf.getAll
+    left_open = [name for name in defaults if name not in chosen]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
+    return left_open
+
+
 def local_session(
     cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -8,15 +8,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from daybook.datasets import Dataset
 from daybook.lake import Lake
+from daybook.session import apply_defaults
 from daybook.sources.landing import file_stream_options
 
 FILES_PER_BATCH = 1000
 
+# The streams never forget a key, so their state belongs on disk and not on the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_feed(
     spark: SparkSession, path: str, dataset: Dataset, files_per_batch: int = FILES_PER_BATCH
@@ -28,9 +38,20 @@ def read_feed(
     return reader.parquet(path).select(*dataset.schema.names)
 
 
+def start(job: DataStreamWriter) -> StreamingQuery:
+    """Start a job. Its state goes into RocksDB unless the session has chosen another store."""
+    spark = SparkSession.active()
+    lent = apply_defaults(spark, _STATE_STORE)
+    try:
+        return job.start()
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 def run_until_caught_up(job: DataStreamWriter) -> None:
     """Resume from the job's checkpoint, work through everything that has arrived, and stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    start(job.trigger(availableNow=True)).awaitTermination()
 
 
 def checkpointed(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from daybook.models.anomalies import score_orders
 from daybook.models.cancellation import cancellation_risk
+from daybook.models.segments import segment_customers
 from daybook.queries import models
 from daybook.queries.shared_sql import CURRENT_ITEMS, CURRENT_ORDERS
 from tests.comparing import assert_matches_sql, sql_rows
@@ -78,6 +79,12 @@ def test_every_ordering_customer_gets_a_segment(spark, request, tables):
     assert_matches_sql(segmented.drop("segment"), folder, expected)
 
 
+def test_fewer_kinds_of_customer_than_segments(spark):
+    buyers = orders(spark, *[order(str(n), customer_id=name) for n, name in enumerate("abcc")])
+    segment = dict(bag(segment_customers(buyers, DAY_2), "customer_id", "segment").keys())
+    assert segment["a"] == segment["b"] != segment["c"]
+
+
 def test_segments_are_tight(spark, medium):
     customers = records(models.customer_segments(spark, medium))
     points = np.array(

@@ -128,3 +128,11 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_row(spark, lake
     alert = ("A", at("09:00"), at(deadline), None)
     assert alerts_after(order("B", "PAID", day=DAY_2)) == {alert: 1}
     assert alerts_after(order("A", "PAID", deadline, DAY_3)) == {}
+
+
+def test_state_lies_in_rocksdb_and_the_session_is_left_as_it_was(spark, lake, odd, tmp_path):
+    settings = spark.conf.getAll
+    stream = shuffled_stream(spark, odd, ITEMS, tmp_path / "items")
+    run_until_caught_up(items.deduplicate_items(lake, stream))
+    assert any(Path(lake.path("checkpoints", "distinct_items")).rglob("*.changelog"))
+    assert spark.conf.getAll == settings
