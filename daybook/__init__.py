@@ -1,7 +1,11 @@
 """Daybook: layered daily loads of sales-order change feeds on Apache Spark."""
 
+import logging
+
 from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.lake import Lake
 from daybook.session import build_session
 
 __all__ = ["ITEMS", "ORDERS", "Dataset", "Lake", "build_session"]
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -1,6 +1,7 @@
 """The command line: one command per job, for a scheduler or a shell."""
 
 import argparse
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -20,6 +21,8 @@ REFUSED = 1
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if data was refused, and 2 for wrong arguments."""
     options = parse_arguments(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("daybook").setLevel(logging.INFO)
     try:
         options.run(build_session(dict(options.conf)), options)
     except (DropRefused, SchemaMismatch, commands.ChecksFailed) as refusal:
@@ -80,11 +83,8 @@ _OPTIONS = {
     "--key-columns": _option("columns that identify a record", type=_names, dest="keys"),
     "--ordering-columns": _option("columns that rank its versions", type=_names, dest="ordering"),
     "--drop-columns": _option("bronze columns to leave out of silver", type=_names, dest="dropped"),
-    "--schema": _option(
-        "use the declared schema, infer one from the first drop, or let it grow with every drop",
-        choices=("declared", "inferred", "evolving"),
-        default="declared",
-    ),
+    "--infer-schema": _option("learn all columns from the drops", action="store_true"),
+    "--evolving": _option("let new fields become new columns", action="store_true"),
     "--bronze-path": _option("the table to read", required=True),
     "--history-path": _option("the table to overwrite", required=True),
     "--new-orders": _option("orders to create", type=int, default=FeedProfile.new_orders),
@@ -114,7 +114,7 @@ _OPTIONS = {
 
 _LAKE = ("--env", "--storage-root")
 _RANGE = ("--start-date", "--end-date")
-_DATASET = ("--dataset", "--schema")
+_DATASET = ("--dataset", "--infer-schema", "--evolving")
 _VERSIONS = (*_DATASET, "--key-columns", "--ordering-columns", "--drop-columns")
 _PROFILE = ("--new-orders", "--update-rate", "--late-rate", "--dup-rate", "--seed", "--skip-closed")
 _LISTS = ("--customers", "--catalog")
@@ -128,7 +128,7 @@ _COMMANDS = {
     commands.rebuild: ("--bronze-path", "--history-path", *_RANGE, *_VERSIONS),
     commands.thin: (*_LAKE, "--keep-from", *_VERSIONS),
     commands.audit: (*_LAKE, *_VERSIONS, *_RESULT),
-    commands.load: (*_LAKE, "--dates", "--to-gold"),
+    commands.load: (*_LAKE, "--dates", "--evolving", "--to-gold"),
     commands.catch_up: (*_LAKE, *_VERSIONS, "--required-columns"),
     commands.gold: (*_LAKE, "--rebuild"),
     commands.intervals: (*_LAKE, "--dates"),

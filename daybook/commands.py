@@ -12,7 +12,6 @@ from daybook.datasets import ITEMS, ORDERS, Dataset, dataset_named
 from daybook.lake import Lake
 from daybook.operators.lines import kept_rows
 from daybook.operators.synthetic import customer_pool, product_catalog
-from daybook.operators.validation import DropRefused
 from daybook.plans import loads, quality
 from daybook.plans.bronze import ingest_day
 from daybook.plans.current import item_table, order_table
@@ -55,7 +54,7 @@ def generate(spark: SparkSession, options: Namespace) -> None:
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Validate one day's drop and replace that day in bronze."""
-    print(ingest_day(_lake(spark, options), _dataset(options), options.process_date))
+    ingest_day(_lake(spark, options), _dataset(options), options.process_date)
 
 
 def history(spark: SparkSession, options: Namespace) -> None:
@@ -87,21 +86,16 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 def load(spark: SparkSession, options: Namespace) -> None:
     """Take the drops of orders and items through bronze to history."""
     run = loads.load_to_gold if options.to_gold else loads.load_days
-    verdicts = run(_lake(spark, options), options.dates)
-    for verdict in verdicts:
-        print(verdict)
-    if refused := [verdict for verdict in verdicts if not verdict.loaded]:
-        raise DropRefused(refused[0])
+    datasets = [replace(dataset, evolving=options.evolving) for dataset in (ORDERS, ITEMS)]
+    verdicts = run(_lake(spark, options), options.dates, datasets)
+    if refusals := [str(verdict) for verdict in verdicts if not verdict.loaded]:
+        raise ChecksFailed("\n".join(refusals))
 
 
 def catch_up(spark: SparkSession, options: Namespace) -> None:
     """Load every drop of a dataset that is new, has changed or was left unfinished."""
-    refused = []
-    for step in loads.catch_up_steps(_lake(spark, options), _dataset(options)):
-        print(f"{step.day}: {step.event}")
-        if step.event == loads.REFUSED:
-            refused.append(step.day)
-    if refused:
+    steps = loads.catch_up(_lake(spark, options), _dataset(options))
+    if refused := [step.day for step in steps if step.event == loads.REFUSED]:
         raise ChecksFailed(f"the drops of {', '.join(refused)} were refused")
 
 
@@ -181,10 +175,10 @@ def _dimensions(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Dat
 def _dataset(options: Namespace) -> Dataset:
     """The named dataset, with whatever the options say about it instead."""
     given = vars(options)
-    settings = ("keys", "ordering", "dropped", "required")
+    settings = ("keys", "ordering", "dropped", "required", "evolving")
     changes = {name: given[name] for name in settings if given.get(name) is not None}
-    if given.get("schema", "declared") != "declared":
-        changes.update(schema=None, evolving=options.schema == "evolving")
+    if given.get("infer_schema"):
+        changes["schema"] = None
     return replace(dataset_named(options.dataset), **changes)
 
 

@@ -23,7 +23,7 @@ class Dataset:
         schema: Declared columns, or ``None`` to learn them from the drops.
         required: Fields that must have a value somewhere in a drop for it to load.
         dropped: Bronze columns that silver leaves out. Unknown names are ignored.
-        evolving: Whether a drop without a declared schema may add columns to the stored table.
+        evolving: Whether a drop's new fields become new columns. Declared ones keep their types.
     """
 
     name: str
@@ -41,8 +41,11 @@ class Dataset:
             raise ValueError(f"{self.name}: cannot drop key, ordering or day columns {needed}")
         if self.schema is not None and "ingest_date" not in self.schema.names:
             raise ValueError(f"{self.name}: the schema needs an ingest_date column")
-        if self.evolving and self.schema is not None:
-            raise ValueError(f"{self.name}: only a dataset without a declared schema can evolve")
+
+    @property
+    def learns_columns(self) -> bool:
+        """Whether any of its columns are learned from the drops."""
+        return self.schema is None or self.evolving
 
 
 _LINEAGE = [

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join each row to the ``details`` that have its key.
 
     Adaptive execution splits a hot partition only if both sides of a join come straight from a
@@ -14,13 +16,15 @@ def lookup(rows: DataFrame, details: DataFrame, key: str, how: str = "inner") ->
     well guarantees both, even next to an aggregate on the same key. There is no broadcast hint:
     Spark broadcasts ``details`` while it is below the session's threshold and shuffles beyond it.
     """
-    key_types = {side.schema[key].dataType.simpleString() for side in (rows, details)}
-    if len(key_types) > 1:
-        raise TypeError(f"{key} must have one type on both sides, not {sorted(key_types)}")
-    key_hash = F.xxhash64(key)
+    keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        types = {side.schema[key].dataType.simpleString() for side in (rows, details)}
+        if len(types) > 1:
+            raise TypeError(f"{key} must have one type on both sides, not {sorted(types)}")
+    key_hash = F.xxhash64(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)
-        .join(details.withColumn("_key_hash", key_hash), ["_key_hash", key], how)
+        .join(details.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
         .drop("_key_hash")
     )
 
@@ -56,13 +60,8 @@ def band_join(left: DataFrame, right: DataFrame, key: str, reach: int) -> DataFr
     Both sides come from ``in_bands``. A left row looks into its own band and the two beside it, so
     a long-lived key is spread over tasks and rows that lie far apart are never compared.
     """
-
-    def placed(side: DataFrame, name: str) -> DataFrame:
-        where = {"_place": F.struct(key, "band"), name: F.struct("first", "last")}
-        return side.withColumns(where).drop(key, "band", "first", "last")
-
     nearby = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1))
-    probes, targets = placed(left.withColumn("band", nearby), "_left"), placed(right, "_right")
-    gap = F.greatest("_left.first", "_right.first") - F.least("_left.last", "_right.last")
-    pairs = lookup(probes, targets, "_place").where(gap <= reach)
-    return pairs.select(F.col("_place")[key].alias(key), "*").drop("_place", "_left", "_right")
+    targets = right.withColumnsRenamed({"first": "other_first", "last": "other_last"})
+    gap = F.greatest("first", "other_first") - F.least("last", "other_last")
+    pairs = lookup(left.withColumn("band", nearby), targets, [key, "band"]).where(gap <= reach)
+    return pairs.drop("band", "first", "last", "other_first", "other_last")

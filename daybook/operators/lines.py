@@ -7,6 +7,7 @@ The expressions are cached, because a load that goes day by day would otherwise
 building them than on reading a small drop.
 """
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -65,24 +66,25 @@ def line_fate() -> Column:
     )
 
 
-def kept_rows(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The kept lines as rows of a declared schema. Unreadable values are null; the row stays."""
-    return _typed_rows(lines, schema, is_kept())
+def kept_rows(lines: DataFrame, schema: StructType, learned: Collection[str] = ()) -> DataFrame:
+    """The kept lines as rows of a schema. Unreadable values are null; the row stays.
+
+    The ``learned`` columns were widened to fit these very lines, and are read without checks.
+    """
+    return _typed_rows(lines, schema, frozenset(learned), is_kept())
 
 
 def object_rows(lines: DataFrame, schema: StructType) -> DataFrame:
     """Like ``kept_rows``, but every line that is a JSON object, whatever its date."""
-    return _typed_rows(lines, schema, F.isnotnull("record"))
-
+    return _typed_rows(lines, schema, frozenset(), F.isnotnull("record"))
 
-def kept_rows_inferred(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The kept lines as rows of a schema that was widened to fit these very lines."""
-    return _parse_struct(lines, schema).where(is_kept()).select("record.*")
 
-
-def _typed_rows(lines: DataFrame, schema: StructType, wanted: Column) -> DataFrame:
-    raw = StructType([StructField(field.name, raw_type(field.dataType)) for field in schema])
-    return _parse_struct(lines, raw).where(wanted).select(*_typed_values(schema))
+def _typed_rows(
+    lines: DataFrame, schema: StructType, learned: frozenset[str], wanted: Column
+) -> DataFrame:
+    raw = [f if f.name in learned else StructField(f.name, raw_type(f.dataType)) for f in schema]
+    parsed = _parse_struct(lines, StructType(raw))
+    return parsed.where(wanted).select(*_typed_values(schema, learned))
 
 
 def _parse_struct(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -108,6 +110,9 @@ def _opened() -> Column:
 
 
 @cache
-def _typed_values(schema: StructType) -> tuple[Column, ...]:
-    record = F.col("record")
-    return tuple(typed_value(record[f.name], f.dataType).alias(f.name) for f in schema)
+def _typed_values(schema: StructType, learned: frozenset[str]) -> tuple[Column, ...]:
+    def value(field: StructField) -> Column:
+        raw = F.col("record")[field.name]
+        return raw if field.name in learned else typed_value(raw, field.dataType)
+
+    return tuple(value(field).alias(field.name) for field in schema)

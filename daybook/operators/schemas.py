@@ -70,6 +70,11 @@ def widen(stored: DataType | None, offered: DataType) -> DataType:
     return StringType()
 
 
+def is_learnable(data_type: DataType) -> bool:
+    """Whether JSON can suggest this type. Any other, such as a timestamp, was declared."""
+    return _storable(data_type).simpleString() == data_type.simpleString()
+
+
 def only_adds_fields(stored: DataType, wider: DataType) -> bool:
     """Whether files of type ``stored`` can be read as ``wider`` without being converted."""
     if isinstance(stored, StructType) and isinstance(wider, StructType):

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import hash_first
 from daybook.sources.scratch import stage
 
+# Stretches reach their windows by hash, so it takes several per task to even out the load.
+_STRETCHES_PER_TASK = 4
+
 
 def with_previous(
     rows: DataFrame, key: str, time: str, value: str, output: str, *, spread: bool
@@ -43,7 +46,9 @@ def collapse_runs(
 
 def _in_stretches(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Add ``_stretch``, which rises with time within a key. Each plan may cut differently."""
-    return rows.repartitionByRange(key, time).withColumn("_stretch", F.spark_partition_id())
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(tasks * _STRETCHES_PER_TASK, key, time)
+    return ordered.withColumn("_stretch", F.spark_partition_id())
 
 
 def _previous_across_stretches(

@@ -1,5 +1,6 @@
 """Sending the few keys that own much of the data down a path of their own."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ MAX_LISTED_KEYS = 10_000
 
 _PROBES_PER_HOT_KEY = 100
 
+_log = logging.getLogger(__name__)
+
 
 def route_hot_keys(
     rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFrame]
@@ -30,6 +33,7 @@ def route_hot_keys(
     hot = counts.where(F.col("count") > threshold * share).take(MAX_LISTED_KEYS + 1)
     if not hot:
         return work(rows.repartition(key), False)
+    _log.info("spreading %d hot values of %s over tasks", len(hot), key)
     if len(hot) > MAX_LISTED_KEYS:
         return work(rows, True)
     is_hot = key_hash.isin([row.key_hash for row in hot])

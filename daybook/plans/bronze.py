@@ -1,11 +1,14 @@
 """Raw drops to bronze: read a day's JSON lines, validate them, and replace that day."""
 
+import logging
 from collections.abc import Iterable
 
+from pyspark.sql.types import StructType
+
 from daybook.datasets import Dataset
 from daybook.days import Day, iso_day
 from daybook.lake import Lake
-from daybook.operators.lines import kept_rows, kept_rows_inferred
+from daybook.operators.lines import kept_rows
 from daybook.operators.schemas import with_json_names
 from daybook.operators.validation import (
     LOADED,
@@ -18,6 +21,8 @@ from daybook.operators.validation import (
 )
 from daybook.parallel import map_concurrently
 
+_log = logging.getLogger(__name__)
+
 
 def ingest_day(lake: Lake, dataset: Dataset, process_date: Day) -> Verdict:
     """Replace one bronze day with its drop, or raise ``DropRefused`` and change nothing."""
@@ -34,8 +39,11 @@ def ingest_days(lake: Lake, dataset: Dataset, days: Iterable[Day] | None = None)
     refused or absent drop leaves its day as it was and does not stop the others.
     """
     waiting = lake.raw(dataset).partitions() if days is None else sorted(set(map(iso_day, days)))
-    load = _load_inferred if dataset.schema is None else _load_declared
-    return load(lake, dataset, waiting)
+    load = _load_learning if dataset.learns_columns else _load_declared
+    verdicts = load(lake, dataset, waiting)
+    for verdict in verdicts:
+        _log.log(logging.INFO if verdict.loaded else logging.WARNING, "%s", verdict)
+    return verdicts
 
 
 def _load_declared(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdict]:
@@ -55,10 +63,11 @@ def _load_declared(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdic
     return verdicts
 
 
-def _load_inferred(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdict]:
+def _load_learning(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdict]:
     """The first drop gives the table its columns; later ones add more only if it is evolving."""
     raw, bronze = lake.raw(dataset), lake.bronze(dataset)
     contents = inspect_drops(raw.read_lines(days))
+    declared = dataset.schema or StructType()
     verdicts = []
     for day in days:
         content = contents.get(day, DropContent())
@@ -66,8 +75,10 @@ def _load_inferred(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdic
         allowed = with_json_names(bronze.schema()).names if is_fixed else None
         verdicts.append(assess_drop(dataset, day, content, allowed))
         if verdicts[-1].loaded:
-            bronze.widen_to_fit(content.schema)
+            undeclared = [field for field in content.schema if field.name not in declared.names]
+            bronze.widen_to_fit(StructType([*declared, *undeclared]))
     if loaded := [verdict.day for verdict in verdicts if verdict.loaded]:
-        rows = kept_rows_inferred(raw.read_lines(loaded), bronze.schema())
+        schema = bronze.schema()
+        rows = kept_rows(raw.read_lines(loaded), schema, set(schema.names) - set(declared.names))
         bronze.replace(rows, loaded, clustered=True)
     return verdicts

@@ -1,5 +1,6 @@
 """Gold tables: revenue per order day, and the item-level sales table."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from daybook.sources.tables import PartitionedTable
 _MONTH = "order_month"
 _WEEK = "order_week"
 
+_log = logging.getLogger(__name__)
+
 
 def build_daily_revenue(lake: Lake, orders: DataFrame, items: DataFrame) -> None:
     """Replace the whole revenue table from current orders and items."""
@@ -133,6 +136,7 @@ def _affected_order_dates(
 
 def _restate(lake: Lake, days: Collection[str]) -> None:
     """Work out these order days again. One that is left without sold items is removed."""
+    _log.info("restating the revenue of %d order days", len(days))
     table = _revenue_table(lake)
     months = {day.rpartition("-")[0] for day in days}
     orders = order_table(lake).read().where(utc_date("order_ts").cast("string").isin(*days))
@@ -153,8 +157,10 @@ def _versions_to_merge(lake: Lake, table: CurrentTable, days: Collection[str]) -
 
 
 def _history(lake: Lake, dataset: Dataset, days: Collection[str] | None = None) -> DataFrame:
+    """The declared columns of a history table, whatever others it has grown."""
     history = lake.history(dataset)
-    return history.read(days) if history.exists() else no_rows(lake.spark, dataset.schema)
+    rows = history.read(days) if history.exists() else no_rows(lake.spark, dataset.schema)
+    return rows.select(*[name for name in dataset.schema.names if name not in dataset.dropped])
 
 
 def _revenue_table(lake: Lake) -> PartitionedTable:

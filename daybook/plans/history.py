@@ -48,7 +48,7 @@ def build_history_days(
         rows = history_rows(lake.bronze(dataset).read(days), dataset)
     else:
         rows = history_rows(bronze.where(F.col("ingest_date").isin(days)), dataset)
-    if dataset.schema is None:
+    if dataset.learns_columns:
         rows = conform(rows, history.widen_to_fit(rows.schema))
     history.replace(rows, days)
 

@@ -43,9 +43,11 @@ def load_days(
     return [v for verdicts in map_concurrently(lake.spark, load, datasets) for v in verdicts]
 
 
-def load_to_gold(lake: Lake, days: Iterable[Day] | None = None) -> list[Verdict]:
+def load_to_gold(
+    lake: Lake, days: Iterable[Day] | None = None, datasets: Sequence[Dataset] = (ORDERS, ITEMS)
+) -> list[Verdict]:
     """Run the nightly load, then update the current orders and items and the daily revenue."""
-    verdicts = load_days(lake, days)
+    verdicts = load_days(lake, days, datasets)
     follow_history(lake)
     return verdicts
 

@@ -16,7 +16,7 @@ from daybook.reports.reconciliation import changed_copies, differing_days
 from daybook.sources.literals import text_rows
 
 UNDECLARED_ORDERS = replace(ORDERS, schema=None)
-EVOLVING_ORDERS = replace(ORDERS, schema=None, evolving=True)
+EVOLVING_ORDERS = replace(ORDERS, evolving=True)
 
 _GIFTS_AND_SHIPPING = """
     order_id string, ingest_date string, status string, coupon_code string, gift_note string,

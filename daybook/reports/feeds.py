@@ -38,14 +38,17 @@ def repeated_keys(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The keys of a single-key dataset that came more than once, how often and over which days."""
     (key,) = dataset.keys
     return (
-        rows.groupBy(F.lit(dataset.name).alias("dataset"), F.col(key).alias("key_value"))
+        rows.groupBy(F.col(key).alias("key_value"), F.to_date("ingest_date").alias("day"))
+        .count()
+        .groupBy("key_value")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("ingest_date").alias("delivery_days"),
-            F.min(F.to_date("ingest_date")).cast("string").alias("first_ingest_date"),
-            F.max(F.to_date("ingest_date")).cast("string").alias("last_ingest_date"),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("delivery_days"),
+            F.min("day").cast("string").alias("first_ingest_date"),
+            F.max("day").cast("string").alias("last_ingest_date"),
         )
         .where(F.col("row_count") > 1)
+        .select(F.lit(dataset.name).alias("dataset"), "*")
     )
 
 

@@ -1,5 +1,6 @@
 """Folders with one ``<column>=<value>`` subfolder per partition, each replaced as a whole."""
 
+import logging
 import re
 from collections.abc import Collection
 
@@ -11,6 +12,8 @@ from daybook.parallel import map_concurrently
 from daybook.sources.files import Location
 from daybook.sources.literals import no_rows
 
+_log = logging.getLogger(__name__)
+
 
 class PartitionedFolder:
     """Files of one format, divided by a text column such as the delivery day.
@@ -85,22 +88,27 @@ class PartitionedFolder:
             .partitionBy(self.column)
             .save(self.path)
         )
+        _log.info("wrote to %s", self.path)
 
     def _replace(self, rows: DataFrame, partitions: Collection[str], clustered: bool) -> None:
-        """Make ``rows`` the entire content of ``partitions``, emptying those that get none."""
+        """Make ``rows`` the entire content of ``partitions``, and fail on a row of any other."""
+        restricted = rows.withColumn(self.column, self._restricted_to(partitions))
+        self._save_over(restricted, partitions, clustered or len(partitions) == 1)
+
+    def _save_over(self, rows: DataFrame, partitions: Collection[str], clustered: bool) -> None:
+        """Save ``rows``, and empty those of ``partitions`` that get none."""
         old_files = {p: self._any_file(p) for p in self.partitions(among=partitions)}
-        self._save(
-            rows.withColumn(self.column, self._restricted_to(partitions)),
-            clustered=clustered or len(partitions) == 1,
-        )
+        self._save(rows, clustered=clustered)
         # File names are unique per write, so a surviving file marks a partition without new rows.
         left_over = [p for p, old_file in old_files.items() if old_file and old_file.exists()]
-        nothing = no_rows(self.spark, rows.drop(self.column).schema)
-        map_concurrently(
-            self.spark,
-            lambda p: nothing.write.save(self.folder(p), self.file_format, "overwrite"),
-            left_over,
-        )
+        if left_over:
+            _log.info("emptying %s of %s", left_over, self.path)
+            nothing = no_rows(self.spark, rows.drop(self.column).schema)
+            map_concurrently(
+                self.spark,
+                lambda p: nothing.write.save(self.folder(p), self.file_format, "overwrite"),
+                left_over,
+            )
 
     def _restricted_to(self, partitions: Collection[str]) -> Column:
         value = F.col(self.column)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from daybook.functions.columns import quoted
-from daybook.operators.schemas import column_types, conform, only_adds_fields, widen
+from daybook.operators.schemas import column_types, conform, is_learnable, only_adds_fields, widen
 from daybook.sources.partitions import PartitionedFolder
 from daybook.sources.scratch import cached
 
@@ -62,12 +62,17 @@ class PartitionedTable(PartitionedFolder):
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, rows and schema. ``rows`` must not be read from it.
 
-        A folder that holds anything but a table is refused, so a mistyped path destroys nothing.
+        Unless the schema or layout changes, the old rows stay until the new ones are complete. A
+        folder that holds anything but a table is refused, so a mistyped path destroys nothing.
         """
         own = (f"{self.column}=", "part-")
         if strangers := [name for name in self._data_names() if not name.startswith(own)]:
             raise ValueError(f"{self.path} is not a table: it holds {strangers[0]}")
-        self._save(rows, whole=True)
+        stored = self.partitions() if self._schema_file.exists() and self._is_replaceable() else []
+        if stored and column_types(rows.schema) == column_types(self.schema()):
+            self._save_over(rows, stored, clustered=False)
+        else:
+            self._save(rows, whole=True)
         self._note(rows.schema)
 
     def replace(
@@ -114,7 +119,10 @@ class PartitionedTable(PartitionedFolder):
         """
         stored = self.schema() if self.exists() else StructType()
         wider = widen(stored, schema)
-        if not only_adds_fields(stored, wider):
+        retyped = [f for f in stored if not only_adds_fields(f.dataType, wider[f.name].dataType)]
+        if declared := [field.name for field in retyped if not is_learnable(field.dataType)]:
+            raise SchemaMismatch(f"{self.path} would lose the declared types of {declared}")
+        if retyped:
             self._save(conform(self.read(), wider), clustered=True)
         if wider != stored:
             self._note(wider)

@@ -58,20 +58,15 @@ def match_paid_items(
     output = paid_items_log(lake)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        def remember(side: str) -> tuple[DataFrame, DataFrame]:
-            log = BatchLog(lake, f"paid_items_{side}")
-            new = log.add(batch_id, in_bands(one_side(batch, side), "arrival", reach))
-            return log.before(batch_id), new
-
-        (old_paid, new_paid), (old_lines, new_lines) = map_concurrently(
-            lake.spark, remember, ("payments", "lines")
+        paid, bought = map_concurrently(
+            lake.spark, lambda name: _Side(lake, name, batch, batch_id, reach), batch.columns
         )
         found = (
-            band_join(new_paid, new_lines.union(_near(old_lines, new_paid)), "order_id", reach)
-            .union(band_join(_near(old_paid, new_lines), new_lines, "order_id", reach))
+            band_join(paid.new, bought.new.union(bought.earlier_near(paid)), "order_id", reach)
+            .union(band_join(paid.earlier_near(bought), bought.new, "order_id", reach))
             .distinct()
         )
-        active = new_paid.select("order_id").union(new_lines.select("order_id")).distinct()
+        active = paid.new.select("order_id").union(bought.new.select("order_id")).distinct()
         known = lookup(output.before(batch_id), active, "order_id", "left_semi")
         output.add(batch_id, join_null_safe(found, known, found.columns, "left_anti"))
 
@@ -84,7 +79,15 @@ def _arrivals(rows: DataFrame, *content: ColumnOrName) -> DataFrame:
     return rows.select("order_id", *content, arrival).dropna(subset=["order_id", "arrival"])
 
 
-def _near(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The remembered rows that a batch could reach. Parquet statistics skip the others' files."""
-    earliest, latest = new.agg(F.min("band") - 1), new.agg(F.max("band") + 1)
-    return old.where(F.col("band").between(earliest.scalar(), latest.scalar()))
+class _Side:
+    """One side of the match as a batch sees it. Its new rows are stored for the batches to come."""
+
+    def __init__(self, lake: Lake, name: str, batch: DataFrame, batch_id: int, reach: int):
+        log = BatchLog(lake, f"paid_items_{name}")
+        self.new = log.add(batch_id, in_bands(one_side(batch, name), "arrival", reach))
+        self.bands_in_reach = self.new.agg(F.min("band") - 1, F.max("band") + 1).first()
+        self._earlier = log.before(batch_id)
+
+    def earlier_near(self, other: "_Side") -> DataFrame:
+        """The earlier rows that the other side's new ones could reach; the scan skips the rest."""
+        return self._earlier.where(F.col("band").between(*other.bands_in_reach))

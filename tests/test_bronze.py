@@ -7,7 +7,8 @@ import pytest
 from daybook import ITEMS, ORDERS
 from daybook.operators.validation import DropRefused
 from daybook.plans.bronze import ingest_day, ingest_days
-from tests.rows import DAY_1, DAY_2, DAY_3, bag, files_in, item, land, order, records
+from daybook.sources.tables import SchemaMismatch
+from tests.rows import DAY_1, DAY_2, DAY_3, at, bag, files_in, item, land, order, records
 
 INFERRED = replace(ORDERS, schema=None)
 EVOLVING = replace(ORDERS, schema=None, evolving=True)
@@ -94,6 +95,16 @@ def test_an_evolving_table_grows_without_rewriting_earlier_days(lake):
     ]
 
 
+def test_a_declared_table_can_grow_but_never_loses_its_types(lake):
+    land(lake, ORDERS, DAY_1, order("A"))
+    land(lake, ORDERS, DAY_2, order("B", day=DAY_2, order_ts="unknown", coupon="SAVE"))
+    ingest_day(lake, ORDERS, DAY_1)
+    with pytest.raises(SchemaMismatch, match="order_ts"):
+        ingest_day(lake, EVOLVING, DAY_2)
+    ingest_day(lake, replace(ORDERS, evolving=True), DAY_2)
+    assert stored(lake, "order_ts", "coupon") == {(at("08:00"), None): 1, (None, "SAVE"): 1}
+
+
 def test_a_field_that_changes_type_widens_and_loses_no_value(lake):
     land(lake, ORDERS, DAY_1, order("A", fee=1, note={"to": "you"}))
     land(lake, ORDERS, DAY_2, order("B", day=DAY_2, fee=2.5, note="hello"))

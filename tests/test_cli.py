@@ -81,6 +81,16 @@ def test_tables_derived_from_a_loaded_lake(run, lake):
     assert bag(read_sales(lake), "status", "category", "country") == {("PAID", "Gadgets", None): 1}
 
 
+def test_new_fields_reach_history_and_do_not_disturb_gold(run, lake):
+    land(lake, ORDERS, DAY_1, order("A"))
+    land(lake, ITEMS, DAY_1, item("1"))
+    assert run("load --to-gold") == 0
+    land(lake, ITEMS, DAY_2, item("2", day=DAY_2, tags="gift"))
+    assert run("load --to-gold --evolving") == 0
+    assert bag(lake.history(ITEMS).read(), "tags") == {(None,): 1, ("gift",): 1}
+    assert bag(read_daily_revenue(lake), "units") == {(2,): 1}
+
+
 def test_a_query_with_a_parameter_over_a_lake(run, lake, capsys):
     land(lake, ORDERS, DAY_2, order("A", day=DAY_2))
     assert run(f"ingest --process-date {DAY_2}") == 0

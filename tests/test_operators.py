@@ -37,9 +37,8 @@ def timelines(chance):
     }
 
 
-@pytest.fixture(params=[1, 7, 60], ids="{} stretches".format)
+@pytest.fixture(params=[1, 2, 15], ids="{} tasks".format)
 def spread(request, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", str(request.param))
     return request.param > 1
 

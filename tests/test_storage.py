@@ -109,6 +109,15 @@ def test_a_flat_export_can_be_read_but_not_replaced_by_day(spark, tmp_path):
         export.replace(orders(spark, order("C")), [DAY_1])
 
 
+def test_an_overwrite_keeps_the_old_rows_until_it_has_succeeded(spark, table):
+    new = orders(spark, order("D", day=DAY_3)).repartition(1)
+    with pytest.raises(Exception, match="disk full"):
+        table.overwrite(new.withColumn("status", F.raise_error("disk full").cast("string")))
+    assert ids(table) == ["A", "B", "C"]
+    table.overwrite(new)
+    assert ids(table) == ["D"]
+
+
 def test_only_a_table_can_be_overwritten(spark, lake, table):
     with pytest.raises(ValueError, match="not a table"):
         PartitionedTable(spark, lake.storage_root).overwrite(orders(spark, order("D")))
