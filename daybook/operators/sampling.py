@@ -27,34 +27,43 @@ def sample_exact(
     """
     if rate < 0:
         raise ValueError(f"a sampling rate cannot be negative, got {rate}")
-    draw = draws.bits("sample")
-    bucket = F.shiftright(draw, 64 - (_GROUP_BUCKET_BITS if per else _TABLE_BUCKET_BITS))
-    batch = F.struct(F.lit(0).alias("_all"), *per)
-    drawn = rows.withColumns({"_group": batch, "_draw": draw, "_bucket": bucket})
-    group = Window.partitionBy("_group")
-    size = F.sum("count").over(group)
-    wanted = F.least(size, F.greatest(F.floor(size * float(rate)), F.lit(at_least)))
-    ahead = F.sum("count").over(group.orderBy("_bucket")) - F.col("count")
-    ends = (
-        drawn.groupBy("_group", "_bucket")
-        .count()
-        .withColumn("_quota", wanted - ahead)
-        .where(F.col("_quota").between(1, F.col("count")))
-        .select("_group", F.col("_bucket").alias("_last_bucket"), "_quota")
-    )
+    bits = _GROUP_BUCKET_BITS if per else _TABLE_BUCKET_BITS
+    drawn = rows.withColumn("_draw", draws.bits("sample"))
+    drawn = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bits))
+    ends = _sample_ends(drawn, rate, per, at_least)
+    if per:
+        ends = stage(ends.select(F.struct(*per).alias("_group"), "_last_bucket", "_quota"))
+        bounded = drawn.withColumn("_group", F.struct(*per)).join(ends, "_group")
+    else:
+        last_bucket, quota = next(iter(ends.collect()), (None, None))
+        bounded = drawn.withColumns({"_last_bucket": F.lit(last_bucket), "_quota": F.lit(quota)})
     # Each row of a lower bucket is ranked on its own, which spreads them evenly.
     is_sure = F.col("_bucket") < F.col("_last_bucket")
-    rivals = Window.partitionBy(F.when(is_sure, F.col("_draw")), "_group")
+    rivals = Window.partitionBy(F.when(is_sure, F.col("_draw")), *per)
     place = F.row_number().over(rivals.orderBy("_draw", *map(quoted, draws.identity)))
     return (
-        drawn.join(stage(ends), "_group")
-        .where(F.col("_bucket") <= F.col("_last_bucket"))
+        bounded.where(F.col("_bucket") <= F.col("_last_bucket"))
         .withColumn("_place", place)
         .where(is_sure | (F.col("_place") <= F.col("_quota")))
         .select(*map(quoted, rows.columns))
     )
 
 
+def _sample_ends(drawn: DataFrame, rate: float, per: Sequence[str], at_least: int) -> DataFrame:
+    """For each group that gives any rows: its ``_last_bucket`` and the ``_quota`` to take there."""
+    group = Window.partitionBy(*per)
+    size = F.sum("count").over(group)
+    wanted = F.least(size, F.greatest(F.floor(size * float(rate)), F.lit(at_least)))
+    ahead = F.sum("count").over(group.orderBy("_bucket")) - F.col("count")
+    return (
+        drawn.groupBy(*per, "_bucket")
+        .count()
+        .withColumn("_quota", wanted - ahead)
+        .where(F.col("_quota").between(1, F.col("count")))
+        .select(*per, F.col("_bucket").alias("_last_bucket"), "_quota")
+    )
+
+
 def number_copies(rows: DataFrame, output: str) -> DataFrame:
     """Tell exact copies apart by numbering them from 0, so that each can have its own draw.
 

@@ -69,6 +69,7 @@ def daily_backlog(versions: DataFrame) -> DataFrame:
             for name, value in counted.items()
         ]
     )
+    # From here on there is one row per calendar day.
     so_far = Window.orderBy("as_of_date")
     return (
         fill_calendar(moves, "as_of_date")

@@ -1,5 +1,7 @@
 """Holding Spark results against DuckDB SQL over the same Parquet tables."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,13 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
         assert not extra and not missing, f"extra rows {extra}; missing rows {missing}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _without_zones(table: pa.Table) -> pa.Table:
     fields = [
         field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field

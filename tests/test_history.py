@@ -9,6 +9,7 @@ from daybook.plans import history
 from daybook.plans.loads import load_days
 from daybook.queries import silver
 from daybook.reports.audit import audit_history
+from tests.comparing import plan_of
 from tests.rows import DAY_1, DAY_2, DAY_3, at, bag, files_in, land, order, orders, records
 
 VERSIONS = ("order_id", "ingest_date", "status")
@@ -45,9 +46,8 @@ def test_daily_runs_and_their_reruns(lake):
         assert "run_id" not in row and "source_system" not in row
 
 
-def test_a_daily_run_has_one_shuffle_and_skips_dropped_columns(lake, capsys):
-    history.history_rows(lake.bronze(ORDERS).read([DAY_1]), ORDERS).explain()
-    plan = capsys.readouterr().out
+def test_a_daily_run_has_one_shuffle_and_skips_dropped_columns(lake):
+    plan = plan_of(history.history_rows(lake.bronze(ORDERS).read([DAY_1]), ORDERS))
     assert plan.count("Exchange") == 1 and "partial_max" in plan and "run_id" not in plan
 
 

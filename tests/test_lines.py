@@ -4,6 +4,7 @@ from pyspark.sql.types import StructType
 
 from daybook import ITEMS, ORDERS
 from daybook.operators.lines import kept_rows, line_fate, parse_fields
+from tests.comparing import plan_of
 from tests.rows import DAY_1, bag, frame, records
 
 DATED = f'"ingest_date":"{DAY_1}"'
@@ -73,7 +74,7 @@ def test_nested_columns_can_be_declared(spark):
     assert read_field(spark, schema, "tags", list(expected)) == expected
 
 
-def test_each_line_is_parsed_once(spark, tmp_path, capsys):
+def test_each_line_is_parsed_once(spark, tmp_path):
     lines(spark, [GOOD]).write.parquet(str(tmp_path / "lines"))
-    kept_rows(spark.read.parquet(str(tmp_path / "lines")), ORDERS.schema).explain()
-    assert capsys.readouterr().out.count("from_json") == 1
+    rows = kept_rows(spark.read.parquet(str(tmp_path / "lines")), ORDERS.schema)
+    assert plan_of(rows).count("from_json") == 1

@@ -14,6 +14,7 @@ from daybook.operators.itemsets import frequent_itemsets
 from daybook.operators.joins import band_join, in_bands, join_null_safe, lookup
 from daybook.operators.ranking import number_rows, rank_descending
 from daybook.operators.sequences import collapse_runs, with_previous
+from tests.comparing import plan_of
 from tests.rows import at, bag, frame, records
 
 TIMELINE = "id string, ts timestamp, state string"
@@ -78,7 +79,7 @@ def test_hot_keys_take_their_own_path(spark, set_conf, monkeypatch, listed, hot_
     assert bag(routed) == {(key, key in hot_keys): size for key, size in sizes.items()}
 
 
-def test_a_hot_lookup_key_is_split_even_between_aggregates(spark, set_conf, capsys):
+def test_a_hot_lookup_key_is_split_even_between_aggregates(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.shuffle.partitions", "32")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
@@ -88,8 +89,7 @@ def test_a_hot_lookup_key_is_split_even_between_aggregates(spark, set_conf, caps
     sizes = rows.groupBy("key").count()
     result = lookup(rows, sizes, "key").groupBy("key").agg(F.max("payload"), F.max("count"))
     assert len(result.collect()) == 1000
-    result.explain()
-    assert "skew=true" in capsys.readouterr().out
+    assert "skew=true" in plan_of(result)
 
 
 def test_lookup_refuses_keys_that_would_hash_differently(spark):

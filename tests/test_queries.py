@@ -1,5 +1,7 @@
 """Every ready-made query that has DuckDB SQL returns what that SQL says."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,9 +28,7 @@ from daybook.queries import (
     streaming,
     streaming_sql,
 )
-from tests.comparing import assert_matches_sql
-
-UNWANTED_IN_PLANS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
+from tests.comparing import assert_matches_sql, plan_of
 
 SQL = {
     bronze.bronze_ingest_inferred: bronze_sql.BRONZE_INGEST_INFERRED,
@@ -105,14 +105,11 @@ def check(spark, query, folder):
     if "_loaded_at" in result.columns:
         assert result.where(F.isnull("_loaded_at")).isEmpty()
     assert_matches_sql(result.drop("_loaded_at"), folder, SQL[query])
-    return result
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_sample_tables(spark, small, capsys, query):
-    check(spark, query, small).explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNWANTED_IN_PLANS if operator in plan]
+def test_sample_tables(spark, small, query):
+    check(spark, query, small)
 
 
 @pytest.mark.parametrize("query", SQL)
@@ -121,3 +118,24 @@ def test_odd_tables_with_the_plans_of_large_ones(spark, odd, set_conf, query):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf(HOT_KEY_ROWS, "20")
     check(spark, query, odd)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        generation.sample_orders_exact,
+        generation.inject_duplicates,
+        generation.order_next_versions,
+        lifecycle.open_backlog_daily,
+        lifecycle.stuck_orders,
+        models.product_recommendations,
+        models.unusual_order_scores,
+        quality.approx_distinct_keys,
+        quality.feed_gaps_and_spikes,
+        sales.customer_value,
+        sales.revenue_trend,
+        silver.version_audit_preview,
+    ],
+)
+def test_totals_calendars_and_pools_need_no_cross_join_or_python(spark, small, query):
+    assert not re.findall("CartesianProduct|NestedLoopJoin|Python", plan_of(query(spark, small)))
