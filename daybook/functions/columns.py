@@ -25,7 +25,7 @@ def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
     all share that prefix, so leading with a hash nearly halves the cost and changes no group.
     """
     columns = [quoted(key) for key in keys]
-    return [F.xxhash64(*columns), *columns]
+    return [F.hash(*columns), *columns]
 
 
 def non_empty(text: ColumnOrName) -> Column:

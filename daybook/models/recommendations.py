@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.days import Day
+from daybook.functions.columns import hash_first
 from daybook.functions.times import midnight
 from daybook.operators.joins import lookup
 from daybook.reports.customers import with_customer
@@ -38,9 +39,10 @@ def recommend_products(
     """
     bought = stage(purchases(orders.where(F.col("order_ts") < midnight(learn_before)), items))
     shelves = stage(_shelves(bought, catalog))
+    # Purchases are distinct and listed, so no customer's list is longer than the catalog.
     visits = (
         lookup(bought, shelves.select("product_id", "shelf", "place"), "product_id")
-        .groupBy(F.xxhash64("customer_id", "shelf"), "customer_id", "shelf")
+        .groupBy(*hash_first(["customer_id", "shelf"]))
         .agg(F.collect_list("place").alias("taken"))
     )
     taken = F.size("taken")

@@ -10,58 +10,74 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.columns import hash_first, total
 from daybook.operators.joins import lookup
-from daybook.sources.scratch import stage
+from daybook.sources.scratch import cached, stage
 
 WIDE_BASKET = 128
 _MASK_BITS = 63
 
 
-def frequent_itemsets(
-    members: DataFrame, min_baskets: int, max_size: int, wide_basket: int = WIDE_BASKET
-) -> DataFrame:
-    """Each sorted array of ``items`` that at least ``min_baskets`` hold, with its exact count.
-
-    ``members`` has one row per distinct ``basket`` and ``item``, and is read several times.
-
-    The widest baskets are never unfolded. As long as fewer than ``min_baskets`` are set aside,
-    every frequent set also occurs in an ordinary basket and is found there. Each item carries a bit
-    mask of the wide baskets that hold it, and intersecting masks gives their share of a count.
-    """
-    wide = _widest_baskets(members, wide_basket, min(min_baskets - 1, _MASK_BITS))
-    singles = stage(
-        members.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or(_basket_bit(wide)).alias("mask"))
-        .where(F.col("baskets") >= min_baskets)
-    )
-    ordinary = lookup(members.where(~F.col("basket").isin(wide)), singles, "item")
-    baskets = ordinary.groupBy(F.xxhash64("basket"), "basket").agg(
-        F.sort_array(F.collect_list(F.struct("item", "mask"))).alias("rest")
-    )
-    start = baskets.select(F.slice("rest", 1, 0).alias("prefix"), "rest", F.lit(1).alias("weight"))
-    # Equal remainders merge here, and those of one basket are spread over all tasks.
-    frontier = stage(
-        _growable(_extend(start)).groupBy("prefix", "rest").agg(F.sum("weight").alias("weight"))
-    )
-    levels = [singles.select(F.array("item").alias("items"), "baskets")]
-    for _ in range(2, max_size + 1):
-        extended = _extend(frontier)
-        frequent = stage(_count_prefixes(extended).where(F.col("baskets") >= min_baskets))
-        levels.append(frequent.select(F.col("prefix.item").alias("items"), "baskets"))
-        frontier = _growable(extended).join(frequent, "prefix", "left_semi")
-    return reduce(DataFrame.unionByName, levels)
-
-
-def _widest_baskets(members: DataFrame, wider_than: int, at_most: int) -> list:
-    widths = members.groupBy("basket").count().where(F.col("count") > wider_than)
-    return [row.basket for row in widths.orderBy(F.desc("count"), "basket").take(at_most)]
+class Baskets:
+    """The baskets in a two-column table of basket and item. Repeats and nulls do not count."""
+
+    def __init__(self, lines: DataFrame, wide_basket: int = WIDE_BASKET):
+        self._lines = stage(lines.toDF("basket", "item").dropna())
+        widths = self._lines.groupBy("basket").agg(F.count("*").alias("width"))
+        if_wide = F.when(F.col("width") > wide_basket, F.col("basket")).alias("wide")
+        summary = widths.groupBy(if_wide).agg(
+            F.count("*").alias("baskets"), F.max("width").alias("width")
+        )
+        with cached(summary):
+            (self.count,) = summary.agg(total("baskets")).first()
+            widest = summary.dropna().orderBy(F.desc("width"), "wide").take(_MASK_BITS)
+        self._widest = [row.wide for row in widest]
+
+    def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
+        """Each sorted array of ``items`` that at least ``min_baskets`` hold, with its exact count.
+
+        The widest baskets are never gathered or unfolded. As long as fewer than ``min_baskets`` are
+        set aside, every frequent set also occurs in an ordinary basket and is found there. Each
+        item carries a bit mask of the wide baskets that hold it, and intersecting the masks of a
+        set gives their share of its count.
+        """
+        # Equal remainders merge here, and those of one basket are spread over all tasks.
+        frontier = stage(
+            _extend(self._ordinary_baskets(min_baskets))
+            .groupBy("prefix", "rest")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        levels = [_frequent_prefixes(frontier, min_baskets)]
+        for _ in range(2, max_size + 1):
+            extended = _extend(frontier)
+            levels.append(stage(_frequent_prefixes(extended, min_baskets)))
+            frontier = extended.where(F.size("rest") > 0).join(levels[-1], "prefix", "left_semi")
+        sets = reduce(DataFrame.union, levels)
+        return sets.select(F.col("prefix.item").alias("items"), "baskets")
+
+    def _ordinary_baskets(self, min_baskets: int) -> DataFrame:
+        """Each basket that is not set aside, with those of its items that might be frequent."""
+        wide = self._widest[: max(min_baskets - 1, 0)]
+        candidates = (
+            self._lines.groupBy("item")
+            .agg(F.count("*").alias("lines"), F.bit_or(_basket_bit(wide)).alias("mask"))
+            .where(F.col("lines") >= min_baskets)
+        )
+        return (
+            lookup(self._lines.where(~F.col("basket").isin(wide)), stage(candidates), "item")
+            .groupBy(*hash_first(["basket"]))
+            .agg(F.sort_array(F.collect_set(F.struct("item", "mask"))).alias("rest"))
+            .select(F.slice("rest", 1, 0).alias("prefix"), "rest", F.lit(1).alias("weight"))
+        )
 
 
 def _basket_bit(wide: list) -> Column:
-    bit = F.lit(0).cast("long")
-    for position, basket in enumerate(wide):
-        bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
-    return bit
+    """A different bit for each of the ``wide`` baskets, and none for any other."""
+    if not wide:
+        return F.lit(0).cast("long")
+    bits = F.lit([1 << position for position in range(len(wide))]).cast("array<long>")
+    own_bit = F.map_from_arrays(F.lit(wide), bits)[F.col("basket")]
+    return F.when(F.col("basket").isin(wide), own_bit).otherwise(0)
 
 
 def _extend(frontier: DataFrame) -> DataFrame:
@@ -73,11 +89,11 @@ def _extend(frontier: DataFrame) -> DataFrame:
     )
 
 
-def _growable(frontier: DataFrame) -> DataFrame:
-    return frontier.where(F.size("rest") > 0)
-
-
-def _count_prefixes(frontier: DataFrame) -> DataFrame:
+def _frequent_prefixes(frontier: DataFrame, min_baskets: int) -> DataFrame:
     shared_mask = F.aggregate("prefix.mask", F.lit(-1).cast("long"), lambda a, b: a.bitwiseAND(b))
-    counted = frontier.groupBy("prefix").agg(F.sum("weight").alias("ordinary"))
-    return counted.select("prefix", (F.col("ordinary") + F.bit_count(shared_mask)).alias("baskets"))
+    return (
+        frontier.groupBy("prefix")
+        .agg(F.sum("weight").alias("ordinary"))
+        .select("prefix", (F.col("ordinary") + F.bit_count(shared_mask)).alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+    )

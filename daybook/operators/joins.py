@@ -21,7 +21,7 @@ def lookup(
         types = {side.schema[key].dataType.simpleString() for side in (rows, details)}
         if len(types) > 1:
             raise TypeError(f"{key} must have one type on both sides, not {sorted(types)}")
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.hash(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)
         .join(details.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)

@@ -32,7 +32,7 @@ def merge_versions(
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(
-            F.xxhash64(*keys).alias("_key_hash"),
+            F.hash(*keys).alias("_key_hash"),
             *keys,
             F.struct(*map(quoted, values)).alias(name),
             rank.alias(f"{name}_rank"),

@@ -72,7 +72,7 @@ def _previous_across_stretches(
 def _runs_within(points: DataFrame, group: Sequence[str]) -> DataFrame:
     within = Window.partitionBy("_group_hash", *group).orderBy("valid_from")
     return (
-        points.withColumn("_group_hash", F.xxhash64(*group))
+        points.withColumn("_group_hash", F.hash(*group))
         .withColumn("_repeats", F.col("_state").eqNullSafe(F.lag("_state").over(within)))
         .where(~F.col("_repeats"))
         .withColumn("version_no", F.row_number().over(within))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.datasets import Dataset
+from daybook.functions.columns import hash_first
 from daybook.lake import Lake
 from daybook.operators.versions import daily_versions, identified
 
@@ -16,11 +17,17 @@ def audit_history(lake: Lake, dataset: Dataset) -> DataFrame:
 def version_audit(history: DataFrame, dataset: Dataset) -> DataFrame:
     """Every history row of the keys that have several, by key and then arrival, both descending.
 
-    A record qualifies even if its content never changed. Rows without a key never do.
+    A record qualifies even if its content never changed. Rows without a key never do. A key has at
+    most one row per day, so one range shuffle serves both the count and the order.
     """
     keys = list(dataset.keys)
-    repeated = history.groupBy(*keys).count().where(F.col("count") > 1)
-    audit = history.join(repeated, keys, "left_semi").drop("run_id")
+    audit = (
+        identified(history, dataset)
+        .repartitionByRange(*map(F.desc, keys))
+        .withColumn("_days", F.count("*").over(Window.partitionBy(*hash_first(keys))))
+        .where(F.col("_days") > 1)
+        .drop("_days", "run_id")
+    )
     return audit.orderBy(*map(F.desc, [*keys, dataset.ordering[-1]]))
 
 

@@ -6,15 +6,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.itemsets import frequent_itemsets
+from daybook.operators.itemsets import Baskets
 from daybook.operators.joins import lookup
-from daybook.sources.scratch import stage
 
 
 def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs that share enough baskets, with their lift: how much more often than by chance."""
-    members, basket_count = _basket_members(items)
-    sets = frequent_itemsets(members, min_baskets, max_size=2)
+    baskets = Baskets(items.select("order_id", "product_id"))
+    sets = baskets.frequent_sets(min_baskets, max_size=2)
     first, second = F.col("items")[0], F.col("items")[1]
     singles = sets.where(F.size("items") == 1).select(first, "baskets")
     pairs = sets.where(F.size("items") == 2).select(
@@ -23,7 +22,7 @@ def product_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     for side in ("a", "b"):
         pairs = lookup(pairs, singles.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    lift = F.col("baskets").cast("double") * basket_count / by_chance
+    lift = F.col("baskets").cast("double") * baskets.count / by_chance
     return pairs.select(
         "product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift")
     )
@@ -36,10 +35,10 @@ def product_bundles(
     max_size: int = 4,
 ) -> DataFrame:
     """The sets of products in at least ``min_share`` of all baskets, and in ``min_baskets``."""
-    members, basket_count = _basket_members(items)
-    threshold = max(min_baskets, math.ceil(basket_count * min_share))
+    baskets = Baskets(items.select("order_id", "product_id"))
+    threshold = max(min_baskets, math.ceil(baskets.count * min_share))
     return (
-        frequent_itemsets(members, threshold, max_size)
+        baskets.frequent_sets(threshold, max_size)
         .select(
             F.array_join("items", ",").alias("products"),
             F.size("items").alias("set_size"),
@@ -47,9 +46,3 @@ def product_bundles(
         )
         .where(F.col("set_size") > 1)
     )
-
-
-def _basket_members(items: DataFrame) -> tuple[DataFrame, int]:
-    lines = items.select("order_id", "product_id").toDF("basket", "item")
-    members = stage(lines.dropna().distinct())
-    return members, members.select("basket").distinct().count()

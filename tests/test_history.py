@@ -95,6 +95,7 @@ def test_the_audit_lists_orders_of_several_days_in_order(lake):
     history.backfill_history(lake, with_run_ids, DAY_1, DAY_3)
     audit = audit_history(lake, with_run_ids)
     assert "run_id" not in audit.columns
+    assert plan_of(audit).count("Exchange") == 1
     assert [(row["order_id"], row["ingest_date"]) for row in records(audit)] == [
         ("B", DAY_2),
         ("B", DAY_1),
@@ -103,7 +104,8 @@ def test_the_audit_lists_orders_of_several_days_in_order(lake):
     ]
 
 
-def test_the_audit_sorts_by_code_point_with_unknown_arrivals_last(spark, odd):
+def test_the_audit_sorts_by_code_point_with_unknown_arrivals_last(spark, odd, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     never = at("1900-01-01")
     audit = records(silver.version_audit(spark, odd))
     keys = [(row["order_id"], row["ingested_at"] or never) for row in audit]

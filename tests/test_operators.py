@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import skew
 from daybook.operators.components import component_roots
-from daybook.operators.itemsets import frequent_itemsets
+from daybook.operators.itemsets import Baskets
 from daybook.operators.joins import band_join, in_bands, join_null_safe, lookup
 from daybook.operators.ranking import number_rows, rank_descending
 from daybook.operators.sequences import collapse_runs, with_previous
@@ -152,7 +152,10 @@ def test_frequent_itemsets(spark, chance, wide_basket):
         part for basket in baskets for n in (1, 2, 3) for part in combinations(sorted(basket), n)
     )
     members = [(number, name) for number, basket in enumerate(baskets) for name in basket]
-    found = frequent_itemsets(frame(spark, "basket int, item string", members), 7, 3, wide_basket)
+    members += [*members[:30], *[(0, "resent")] * 9, (None, "a"), (99, None)]
+    mined = Baskets(frame(spark, "basket int, item string", members), wide_basket)
+    assert mined.count == len(baskets)
+    found = mined.frequent_sets(min_baskets=7, max_size=3)
     assert sorted((tuple(row["items"]), row["baskets"]) for row in records(found)) == sorted(
         (subset, count) for subset, count in counts.items() if count >= 7
     )
