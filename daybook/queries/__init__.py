@@ -1,6 +1,6 @@
 """Ready-made runs of every job and report over a folder of input tables.
 
-Each query is a function of ``(spark, sf_dir)``, where ``sf_dir`` holds one ``<name>.parquet``
-per table. A query that stores tables builds them in a fresh lake under ``spark.checkpoint.dir``.
+Each query is a function of ``(spark, sf_dir)``, where ``sf_dir`` is a folder that ``Inputs`` can
+read. A query that stores tables builds them in a fresh lake under ``spark.checkpoint.dir``.
 The ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare against.
 """

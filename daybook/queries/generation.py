@@ -7,7 +7,7 @@ from daybook.datasets import ITEMS, ORDERS
 from daybook.functions.draws import Draws
 from daybook.inputs import Inputs
 from daybook.operators import faults, synthetic
-from daybook.operators.lines import kept_rows
+from daybook.operators.lines import kept_rows, parse_fields
 from daybook.operators.sampling import Pool, sample_exact
 from daybook.plans import generate
 from daybook.queries.support import PROCESS_DATE, SEED, current_orders, fresh_lake, lake_with_drops
@@ -21,7 +21,7 @@ def daily_feed_drop(spark: SparkSession, sf_dir: str, day: str = PROCESS_DATE) -
     generate.generate_day(lake, day, profile, inputs.customers(), inputs.catalog())
 
     order_lines, item_lines = (lake.raw(dataset).read_lines([day]) for dataset in (ORDERS, ITEMS))
-    items = kept_rows(item_lines, ITEMS.schema)
+    items = parse_fields(item_lines, "order_item_id").select("record.*")
     return generate.read_run_log(lake).select(
         "process_date",
         "run_id",

@@ -70,6 +70,7 @@ def hot_keys(
     One scan fills a frequent-items sketch per task and column. Only sketches are shuffled, and they
     are merged in two steps so that no task receives one from every task of the scan.
     """
+    # No more values than this can each hold that share.
     tracked, most = F.lit(_TRACKED_VALUES), F.lit(int(1 / min_share) + 1)
     cells = rows.unpivot([], list(columns), "column_name", "key_value")
     merge_group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a stream repeats its plans for every day or batch; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _DEFAULTS = {

@@ -51,8 +51,10 @@ class PartitionedFolder:
         The files are listed by Spark, and none is opened.
         """
         signatures = dict.fromkeys(self.partitions(), 0)
-        if signatures:
-            files = self.spark.read.format("binaryFile").load(self.path)
+        if not signatures:
+            return signatures
+        files = self.spark.read.format("binaryFile").load(self.path)
+        if self.column in files.columns:
             signature = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
             partition = F.col(self.column).cast("string")
             signatures.update(files.groupBy(partition).agg(signature).collect())

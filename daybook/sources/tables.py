@@ -101,7 +101,8 @@ class PartitionedTable(PartitionedFolder):
         with cached(rows):
             touched = self.partitions_touched(keys, rows)
             kept = self.read(touched).join(keys, keys.columns, "left_anti")
-            self.replace(rows.unionByName(kept), touched)
+            # The left side's session runs the write, and a stateful stream's would not rebalance.
+            self.replace(kept.unionByName(rows), touched)
 
     def partitions_touched(self, keys: DataFrame, rows: DataFrame) -> list[str]:
         """The partitions that hold one of ``keys`` or would receive one of ``rows``.

@@ -1,5 +1,6 @@
 """Partitioned tables, landing folders and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -138,6 +139,17 @@ def test_lines_come_with_their_folder_and_file(lake):
     }
 
 
+def test_a_signature_follows_the_files_of_its_day(lake):
+    raw = lake.raw(ORDERS)
+    assert raw.signatures() == {}
+    Path(raw.folder(DAY_1)).mkdir(parents=True)
+    seen = [raw.signatures()[DAY_1]]
+    for day, text in ((DAY_1, "one"), (DAY_1, "longer"), (DAY_2, "another day")):
+        land(lake, ORDERS, day, text)
+        seen.append(raw.signatures()[DAY_1])
+    assert len(set(seen)) == 3 and seen[-1] == seen[-2]
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     staged = stage(spark.range(3))
     assert staged.count() == 3
