@@ -12,7 +12,7 @@ from daybook.functions.times import date_literal, days_between
 from daybook.parallel import map_concurrently
 from daybook.reports.customers import with_customer
 from daybook.reports.sales import selling_orders
-from daybook.sources.scratch import cached, stage
+from daybook.sources.scratch import stage
 
 
 def segment_customers(
@@ -58,11 +58,9 @@ def _standardised(rows: DataFrame, axes: Sequence[Column]) -> list[Column]:
 def _best_centres(
     customers: DataFrame, point: Sequence[Column], segments: int, seeds: Sequence[int]
 ) -> list[list[float]]:
-    points = (
-        customers.groupBy(F.array(*point).alias("point"))
-        .count()
-        .select(array_to_vector("point").alias("features"), "count")
-    )
+    # Staged points come in as few partitions as their size needs, which every pass gains from.
+    weighted = stage(customers.groupBy(F.array(*point).alias("point")).count())
+    points = weighted.select(array_to_vector("point").alias("features"), "count")
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:
         # The default solver fails if there are fewer points than segments.
@@ -71,5 +69,4 @@ def _best_centres(
         ).fit(points)
         return model.summary.trainingCost, sorted(map(list, model.clusterCenters()))
 
-    with cached(points):
-        return min(map_concurrently(customers.sparkSession, fit, seeds))[1]
+    return min(map_concurrently(customers.sparkSession, fit, seeds))[1]
