@@ -1,8 +1,13 @@
 """The command line."""
 
+import shlex
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from time import sleep
+
 import pytest
 
-from daybook import ITEMS, ORDERS, Dataset
+from daybook import ITEMS, ORDERS, Dataset, Lake
 from daybook.cli import main
 from daybook.plans import quality
 from daybook.plans.gold import read_daily_revenue, read_sales
@@ -15,7 +20,7 @@ from tests.rows import DAY_1, DAY_2, bag, files_in, item, land, order
 @pytest.fixture
 def run(lake):
     def run_in_lake(command: str) -> int:
-        return main([*command.split(), "--env", lake.env, "--storage-root", lake.storage_root])
+        return main([*shlex.split(command), "--env", lake.env, "--storage-root", lake.storage_root])
 
     return run_in_lake
 
@@ -70,6 +75,34 @@ def test_one_stream_follows_another(run, lake):
     assert bag(read_current(lake), "status", "ingest_date", "rows_seen") == {("PAID", DAY_2, 2): 1}
 
 
+def test_a_stream_can_follow_both_bronze_tables(run, lake):
+    land(lake, ORDERS, DAY_1, order("A"))
+    land(lake, ITEMS, DAY_1, item("1", qty=3))
+    assert run("load") == run("stream revenue") == 0
+    assert bag(read_daily_revenue(lake), "units") == {(3,): 1}
+
+
+def test_a_running_stream_picks_up_its_very_first_drop(spark, run, lake, tmp_path):
+    Path(lake.raw(ORDERS).path).mkdir(parents=True)
+    sender = Lake(spark, lake.env, str(tmp_path / "sender"))
+    land(sender, ORDERS, DAY_1, order("A"))
+    with ThreadPoolExecutor() as pool:
+        command = pool.submit(run, "stream bronze --every '1 second'")
+        while not (spark.streams.active or command.done()):
+            sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                stream.processAllAvailable()
+                Path(sender.raw(ORDERS).folder(DAY_1)).rename(lake.raw(ORDERS).folder(DAY_1))
+                # The first wait may end on a listing that began before the drop arrived.
+                stream.processAllAvailable()
+                stream.processAllAvailable()
+            finally:
+                stream.stop()
+    assert command.result() == 0
+    assert bag(lake.bronze(ORDERS).read(), "order_id") == {("A",): 1}
+
+
 def test_tables_derived_from_a_loaded_lake(run, lake):
     land(lake, ITEMS, DAY_1, item("1", product_id="P001"))
     for day, status, time in ((DAY_1, "CREATED", "09:00"), (DAY_2, "PAID", "10:00")):
