@@ -93,19 +93,22 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
 
 
 class SortedKeys:
-    """Distinct sorted 64-bit hashes. A table of their leading bits spares most failing searches."""
+    """Distinct sorted 64-bit hashes. A directory of their leading bits spares most bisections."""
 
     def __init__(self, keys: np.ndarray):
         self.keys = keys
-        bits = min(len(keys).bit_length() + 5, 24)
+        bits = min(len(keys).bit_length() + 4, 22)
         self._shift = 64 - bits
-        self._occupied = np.zeros(1 << bits, bool)
-        self._occupied[keys >> self._shift] = True
+        starts, _ = runs(keys >> self._shift)
+        self._directory = np.full(1 << bits, -1, np.int32)
+        self._directory[keys[starts] >> self._shift] = starts
 
     def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the probes are keys, and which key each of those is."""
-        hopeful = np.flatnonzero(self._occupied[(probes >> self._shift).view(np.int64)])
-        wanted = probes[hopeful]
-        places = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        found = self.keys[places] == wanted
+        places = self._directory[(probes >> self._shift).view(np.int64)]
+        hopeful = np.flatnonzero(places >= 0)
+        wanted, places = probes[hopeful], places[hopeful].astype(np.int64)
+        further = np.flatnonzero(self.keys[places] < wanted)
+        places[further] = np.searchsorted(self.keys[:-1], wanted[further])
+        found = np.flatnonzero(self.keys[places] == wanted)
         return hopeful[found], places[found]

@@ -28,8 +28,8 @@ from daybook.sources.scratch import stage
 
 # What a text counts towards a tile besides its shingles; this bounds the texts of a tile.
 _SEAT_WEIGHT = 1000
-# Small slices keep the volleys of darts in the processor's cache.
-_SLICE_BYTES = 128 << 10
+# Even the shortest text takes a few thousand darts, so texts are sketched in small slices.
+_SLICE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -121,11 +121,11 @@ def _seats(sketches: DataFrame, nearness: Nearness) -> DataFrame:
         "text_id", "weight", F.explode("buckets").alias("bucket")
     )
     shared = stage(places.groupBy("bucket").count().where(F.col("count") > 1))
-    # A text has one row per band here, so this window is small.
-    company = F.sum("count").over(Window.partitionBy("text_id"))
-    places = stage(join_counted(places, shared, shared.count(), "bucket").withColumn("count", company))
+    places = join_counted(places, shared, shared.count(), "bucket")
+    # A text has one row per band at most, so this window is small.
+    places = stage(places.withColumn("company", F.sum("count").over(Window.partitionBy("text_id"))))
     leaders = places.groupBy("bucket").agg(
-        F.max(F.struct("count", "text_id")).text_id.alias("leader")
+        F.max(F.struct("company", "text_id")).text_id.alias("leader")
     )
     seats = lookup(places, leaders, "bucket").select("leader", "text_id", "weight").distinct()
     return lookup(seats, seats.groupBy("leader").agg(_parts(nearness).alias("slices")), "leader")

@@ -1,4 +1,4 @@
-"""Ready-made runs of the corpus operators over a folder of tables, as functions of (spark, sf_dir)."""
+"""Ready-made runs of the corpus operators, each a function of a session and a folder of tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentencepiece_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text."""
-    return token_round_trip(_documents(spark, sf_dir))
+    return encode_documents(_documents(spark, sf_dir), Tokenizer())
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,14 +60,6 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).table("labels").where(~_is_held_out(QUALITY_FOLDS))
 
 
-def token_round_trip(docs: DataFrame) -> DataFrame:
-    """Encode ``docs`` with the default model, and decode them again to see that nothing is lost."""
-    tokenizer = Tokenizer()
-    encoded = encode_documents(docs.select("doc_id", "text"), tokenizer)
-    is_restored = tokenizer.decode("token_ids") == text_or_empty()
-    return encoded.select("doc_id", "n_tokens", "token_ids", is_restored.alias("round_trip"))
-
-
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).table("documents").select("doc_id", "text")
 

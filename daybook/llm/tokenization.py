@@ -35,46 +35,26 @@ class Tokenizer:
 
     def __init__(self, model_path: str | Path | None = None):
         path = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-        self._model = ModelProto.FromString(path.read_bytes())
-        trainer, normalizer = self._model.trainer_spec, self._model.normalizer_spec
+        model = ModelProto.FromString(path.read_bytes())
+        trainer, normalizer = model.trainer_spec, model.normalizer_spec
         if (
             trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
             or not (trainer.byte_fallback and trainer.split_by_whitespace)
             or trainer.treat_whitespace_as_suffix
             or normalizer.precompiled_charsmap
             or normalizer.remove_extra_whitespaces
-            or any(p.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for p in self._model.pieces)
+            or any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces)
         ):
             raise ValueError(f"{path} is not a lossless unigram or BPE model with plain pieces")
+        self._encoder, self._decoder = _Encoder(model), _Decoder(model)
 
     def encode(self, text: ColumnOrName = "text") -> Column:
         """The ids of a whole text of any length. Null and empty texts have none.
 
         As in SentencePiece, U+2581 reads as a space, and invalid UTF-8 as U+FFFD.
         """
-        plain = {i: p for i, p in enumerate(self._model.pieces) if p.type == _Piece.NORMAL}
-        lattice = Lattice(
-            [_surface(piece).decode() for piece in plain.values()],
-            [piece.score for piece in plain.values()],
-            by_merging=self._model.trainer_spec.model_type == TrainerSpec.BPE,
-        )
-        piece_ids, byte_ids = np.int32(list(plain)), np.zeros(256, np.int32)
-        for token_id, piece in enumerate(self._model.pieces):
-            if piece.type == _Piece.BYTE:
-                byte_ids[_surface(piece)[0]] = token_id
-
-        spaced = F.replace(F.make_valid_utf8(text_or_empty(text)), F.lit(_SPACE_MARK), F.lit(" "))
-        if self._model.normalizer_spec.add_dummy_prefix:
-            spaced = F.when(text_or_empty(text) != "", F.concat(F.lit(" "), spaced))
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            words, word_offsets = _split_before_spaces(texts)
-            distinct = words.dictionary_encode()
-            encoded = _encode_words(distinct.dictionary, lattice, piece_ids, byte_ids)
-            per_word = encoded.take(distinct.indices)
-            return as_lists(per_word.values, per_word.offsets.to_numpy()[word_offsets])
-
-        return text_function(encode_texts, "array<int>", ARROW_BATCH_BYTES)(spaced)
+        encode = text_function(self._encoder, "array<int>", ARROW_BATCH_BYTES)
+        return encode(F.make_valid_utf8(text_or_empty(text)))
 
     def decode(self, token_ids: ColumnOrName = "token_ids") -> Column:
         """The text of a list of ids; empty for a null list.
@@ -82,69 +62,112 @@ class Tokenizer:
         Control tokens give nothing. Null ids and those outside the vocabulary read as the unknown
         token, and bytes that form no character as U+FFFD.
         """
-        trainer = self._model.trainer_spec
-        inner = [_surface(piece) for piece in self._model.pieces]
-        leading = [
-            surface.removeprefix(b" ")
-            if piece.type == _Piece.NORMAL and self._model.normalizer_spec.add_dummy_prefix
-            else surface
-            for surface, piece in zip(inner, self._model.pieces)
-        ]
-        size, unknown_id = len(inner), trainer.unk_id
-        inner[unknown_id] = leading[unknown_id] = trainer.unk_surface.encode()
-        surfaces = pa.array(inner + leading, pa.large_binary())
-        is_visible = np.array([surface != b"" for surface in inner])
+        decoder = self._decoder
 
         def decode_lists(lists: pa.Array) -> pa.Array:
-            offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-            ids = lists.flatten().fill_null(unknown_id).to_numpy()
-            ids = np.where((ids >= 0) & (ids < size), ids, unknown_id)
-            visible = np.append(np.flatnonzero(is_visible[ids]), len(ids))
-            firsts = visible[np.searchsorted(visible, offsets[:-1])]
-            ids[firsts[firsts < offsets[1:]]] += size
-            data, token_offsets = flat_bytes(surfaces.take(ids))
-            return as_binary(data, token_offsets[offsets]).cast(pa.binary())
+            return decoder(lists)
 
         decoded = F.arrow_udf(decode_lists, "binary")(as_column(token_ids))
         return F.make_valid_utf8(decoded.cast("string"))
 
+    def encode_and_verify(self, text: ColumnOrName = "text") -> Column:
+        """The ``token_ids`` of ``encode``, and as ``round_trip`` whether they decode to the text."""
+        encoder, decoder = self._encoder, self._decoder
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            is_restored = pc.equal(decoder(ids), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, is_restored], ["token_ids", "round_trip"])
+
+        result_type = "token_ids array<int>, round_trip boolean"
+        encode = text_function(there_and_back, result_type, ARROW_BATCH_BYTES)
+        return encode(F.make_valid_utf8(text_or_empty(text)))
+
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every row of ``docs`` with ``token_ids`` and ``n_tokens``, in place of any such columns."""
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """One row per row of ``docs``: ``doc_id``, ``n_tokens``, ``token_ids`` and ``round_trip``.
+
+    Only ``doc_id`` and ``text`` are read, and null or repeated ids play no part.
+    """
+    encoded = docs.select("doc_id", tokenizer.encode_and_verify("text").alias("encoded"))
+    n_tokens = F.size("encoded.token_ids").cast("long")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "encoded.*")
 
 
-def _surface(piece: _Piece) -> bytes:
-    """The bytes for which a piece stands."""
-    if piece.type == _Piece.BYTE:
+def _surface(piece) -> bytes:
+    """The bytes for which a piece of the model stands."""
+    if piece.type == piece.BYTE:
         return bytes([int(piece.piece.strip("<>"), 16)])
-    return piece.piece.replace(_SPACE_MARK, " ").encode() if piece.type == _Piece.NORMAL else b""
-
-
-def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, each with the spaces before it, and where the words of each text start."""
-    data, offsets = flat_bytes(texts)
-    is_space = data == ord(" ")
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = is_space[1:] & ~is_space[:-1]
-    is_start[offsets] = True
-    starts = np.flatnonzero(is_start)
-    return as_binary(data, starts), np.searchsorted(starts, offsets)
-
-
-def _encode_words(
-    words: pa.Array, lattice: Lattice, piece_ids: np.ndarray, byte_ids: np.ndarray
-) -> pa.ListArray:
-    """The ids of each word. A character without a piece gives one id for each of its bytes."""
-    data, offsets = flat_bytes(words)
-    first_bytes = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    word_starts = np.searchsorted(first_bytes, offsets)
-    ends, pieces = lattice.cut(code_points(data.tobytes().decode()), word_starts)
-
-    is_unknown = pieces == UNKNOWN
-    widths = np.where(is_unknown, first_bytes[ends + 1] - first_bytes[ends], 1)
-    ids = np.repeat(piece_ids[pieces], widths)
-    spelled_out = ranges(first_bytes[ends[is_unknown]], widths[is_unknown])
-    ids[np.repeat(is_unknown, widths)] = byte_ids[data[spelled_out]]
-    return as_lists(ids, offsets_of(widths)[np.searchsorted(ends, word_starts)])
+    return piece.piece.replace(_SPACE_MARK, " ").encode() if piece.type == piece.NORMAL else b""
+
+
+class _Encoder:
+    """Turns a batch of texts into lists of ids."""
+
+    def __init__(self, model):
+        plain = {i: piece for i, piece in enumerate(model.pieces) if piece.type == piece.NORMAL}
+        self._lattice = Lattice(
+            [_surface(piece).decode() for piece in plain.values()],
+            [piece.score for piece in plain.values()],
+            by_merging=model.trainer_spec.model_type == model.trainer_spec.BPE,
+        )
+        self._prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
+        self._piece_ids, self._byte_ids = np.int32(list(plain)), np.zeros(256, np.int32)
+        for token_id, piece in enumerate(model.pieces):
+            if piece.type == piece.BYTE:
+                self._byte_ids[_surface(piece)[0]] = token_id
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        texts = pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " ")
+        prefixes = pc.if_else(pc.equal(texts, ""), "", self._prefix)
+        data, offsets = flat_bytes(pc.binary_join_element_wise(prefixes, texts, ""))
+        is_space = data == ord(" ")
+        starts_word = np.zeros(len(data) + 1, bool)
+        starts_word[1:-1] = is_space[1:] & ~is_space[:-1]
+        starts_word[offsets] = True
+        starts = np.flatnonzero(starts_word)
+
+        distinct = as_binary(data, starts).dictionary_encode()
+        per_word = self._encode_words(distinct.dictionary).take(distinct.indices)
+        first_words = np.searchsorted(starts, offsets)
+        return as_lists(per_word.values, per_word.offsets.to_numpy()[first_words])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A character without a piece gives one id for each of its bytes."""
+        data, offsets = flat_bytes(words)
+        first_bytes = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        word_starts = np.searchsorted(first_bytes, offsets)
+        ends, pieces = self._lattice.cut(code_points(data.tobytes().decode()), word_starts)
+
+        is_unknown = pieces == UNKNOWN
+        widths = np.where(is_unknown, first_bytes[ends + 1] - first_bytes[ends], 1)
+        ids = np.repeat(self._piece_ids[pieces], widths)
+        spelled_out = ranges(first_bytes[ends[is_unknown]], widths[is_unknown])
+        ids[np.repeat(is_unknown, widths)] = self._byte_ids[data[spelled_out]]
+        return as_lists(ids, offsets_of(widths)[np.searchsorted(ends, word_starts)])
+
+
+class _Decoder:
+    """Turns a batch of lists of ids into bytes."""
+
+    def __init__(self, model):
+        self._size, self._unknown_id = len(model.pieces), model.trainer_spec.unk_id
+        prefix = b" " if model.normalizer_spec.add_dummy_prefix else b""
+        inner = [_surface(piece) for piece in model.pieces]
+        inner[self._unknown_id] = model.trainer_spec.unk_surface.encode()
+        leading = [
+            surface.removeprefix(prefix) if piece.type == piece.NORMAL else surface
+            for surface, piece in zip(inner, model.pieces)
+        ]
+        self._surfaces = pa.array(inner + leading, pa.large_binary())
+        self._is_visible = np.array([surface != b"" for surface in inner])
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown_id)
+        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
+        firsts = visible[np.searchsorted(visible, offsets[:-1])]
+        ids[firsts[firsts < offsets[1:]]] += self._size
+        data, token_offsets = flat_bytes(self._surfaces.take(ids))
+        return as_binary(data, token_offsets[offsets]).cast(pa.binary())
