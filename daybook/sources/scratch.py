@@ -7,10 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.session import apply_defaults
 from daybook.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -29,15 +32,21 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared}/{Location(spark, shared).make_temporary_folder('daybook-')}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them back.
 
     This cuts the lineage, and it gives Spark the true size of the rows, so that they are broadcast
-    only if they really are below the session's threshold.
+    only if they really are below the session's threshold. With ``free_shuffles``, Spark gives up
+    the shuffle files of the computation at once, and not at some later garbage collection.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
+    changed = apply_defaults(spark, {_FREE_SHUFFLES: "true"}) if free_shuffles else []
+    try:
+        rows.write.mode("append").parquet(path)
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
     return spark.read.schema(rows.schema).parquet(path)
 
 
