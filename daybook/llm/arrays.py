@@ -50,6 +50,14 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
+def shares(values: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """For each ragged row, the share of each of the values from 0 to ``width - 1``."""
+    cells = np.repeat(np.arange(len(lengths)) * width, lengths)
+    cells += values
+    counts = np.bincount(cells, minlength=len(lengths) * width).reshape(-1, width)
+    return counts / np.maximum(lengths, 1)[:, None]
+
+
 def batches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows whose sizes add up to ``limit`` at most. A larger row comes alone."""
     offsets, start = offsets_of(sizes), 0
@@ -80,6 +88,31 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pack_numbers(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Ragged unsigned numbers as one binary per row, in as many seven-bit groups as each needs."""
+    widths = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        widths += values >= 1 << bits
+    starts = offsets_of(widths)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        goes_on = values > 0x7F
+        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        places, values = places[goes_on] + 1, values[goes_on] >> 7
+    return as_binary(data, starts[offsets]).cast(pa.binary())
+
+
+def unpack_numbers(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``pack_numbers`` was given."""
+    data, offsets = flat_bytes(packed)
+    ends = np.flatnonzero(data <= 0x7F)
+    values, widths = data[ends].astype(np.uint64), np.diff(ends, prepend=-1)
+    for back in range(1, widths.max(initial=0)):
+        wider = np.flatnonzero(widths > back)
+        values[wider] = values[wider] << 7 | data[ends[wider] - back] & 0x7F
+    return values, np.searchsorted(ends, offsets)
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow array of equally long lists as one row each."""
     if isinstance(lists, pa.ChunkedArray):

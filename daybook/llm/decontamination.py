@@ -126,13 +126,15 @@ def _corpus_frequencies(docs: DataFrame, index: "_WindowIndex") -> np.ndarray:
 def _merged(spans: Column) -> Column:
     """Sorted spans, with those that touch or overlap made one."""
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(done, span))
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS), add)
+    def from_bounds(bounds: Column) -> Column:
+        starts, ends = bounds.starts, bounds.ends
+        opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
+        closing = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
+        return F.arrays_zip(opening, closing).cast(_SPANS)
+
+    bounds = F.struct(F.sort_array(spans.start).alias("starts"), F.sort_array(spans.end).alias("ends"))
+    # As the argument of a lambda, the bounds are sorted once and not once for each span.
+    return F.transform(F.array(bounds), from_bounds)[0]
 
 
 class _WindowIndex:

@@ -57,6 +57,16 @@ def join_counted(
     return lookup(rows, details, on, how)
 
 
+def bounded_sample(rows: DataFrame, size: int, *key: str) -> pa.Table:
+    """At most ``size`` distinct rows, drawn by the hash of ``key`` and so alike in every run.
+
+    Only about twice that many leave the scan, however many partitions it has.
+    """
+    draw = F.pmod(F.xxhash64(*key), F.lit(2**53)) / 2**53
+    shortlist = rows.where(draw < (2 * size + 50) / max(rows.count(), 1)).distinct()
+    return shortlist.orderBy(draw, *rows.columns).limit(size).toArrow()
+
+
 def fold_of(identifier: ColumnOrName, folds: int) -> Column:
     """A stable fold from 0 to ``folds - 1``: the CRC-32 of the id as text. A null id is in 0."""
     as_text = F.coalesce(as_column(identifier).cast("string"), F.lit(""))

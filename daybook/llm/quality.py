@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import ColumnOrName
-from daybook.llm.arrays import as_matrix, flat_bytes, matrix_rows, owners_of, runs, sigmoid
-from daybook.llm.frames import text_function, text_or_empty
+from daybook.llm.arrays import as_matrix, flat_bytes, matrix_rows, owners_of, runs, shares, sigmoid
+from daybook.llm.frames import bounded_sample, text_function, text_or_empty
 from daybook.llm.words import Words, ngram_hashes
 from daybook.operators.joins import lookup
+from daybook.sources.scratch import stage
 
 PASS_SCORE = 0.7
 MAX_PAIRS = 20_000
@@ -80,10 +81,10 @@ def train_classifier(
     Labels with a null, an unknown id or another value are ignored, and repeated ones count once.
     Without both a good and a bad example, all texts get the same score and pass.
     """
-    marks = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
-    marks = marks.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    present = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
-    ranker = fit_ranker(docs, label_preferences(present, max_pairs), max_pairs)
+    marks = labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), "quality")
+    marks = marks.where(F.col("quality").isin(0, 1)).distinct()
+    marks = stage(marks.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    ranker = fit_ranker(docs, label_preferences(marks, max_pairs), max_pairs)
     return cut_at_quantile(ranker, docs, labels=marks)
 
 
@@ -92,8 +93,7 @@ def label_preferences(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFram
 
     def drawn(quality: int) -> pa.ChunkedArray:
         ids = labels.where(F.col("quality") == quality).select("doc_id")
-        shuffled = ids.orderBy(F.xxhash64("doc_id"), "doc_id")
-        return shuffled.limit(max_pairs // _RIVALS).toArrow()["doc_id"]
+        return bounded_sample(ids, max_pairs // _RIVALS, "doc_id")["doc_id"]
 
     good, bad = drawn(1), drawn(0)
     turns = np.arange(_RIVALS * max(len(good), len(bad)) if len(good) and len(bad) else 0)
@@ -107,11 +107,10 @@ def fit_ranker(
 ) -> QualityModel:
     """Minimise the logistic loss of the feature differences of ``winner`` and ``loser`` ids.
 
-    At most ``max_pairs`` pairs are drawn, by hash. Pairs with a null or unknown id are ignored, and
+    At most ``max_pairs`` distinct pairs are drawn. Pairs with a null or unknown id are ignored, and
     an id with several texts stands for the one with the least features. ``penalty`` is the ridge.
     """
-    order = [F.xxhash64("winner", "loser"), "winner", "loser"]
-    pairs = preferences.select("winner", "loser").orderBy(*order).limit(max_pairs).toArrow()
+    pairs = bounded_sample(preferences.select("winner", "loser"), max_pairs, "winner", "loser")
     ids = pa.chunked_array(pairs["winner"].chunks + pairs["loser"].chunks, pairs["winner"].type)
     wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": ids.unique()}))
     describe = text_function(lambda texts: matrix_rows(text_features(texts)), "array<double>")
@@ -156,13 +155,13 @@ def cut_at_quantile(
     steps, counts, gains = np.array(histogram, float).T
     # Cut i rejects the first i steps, and lies halfway between its neighbours.
     cuts = np.concatenate([[steps[0] - 1], (steps[:-1] + steps[1:]) // 2 + 0.5, [steps[-1] + 1]])
-    shares = np.append(0, np.cumsum(counts)) / counts.sum()
+    rejected = np.append(0, np.cumsum(counts)) / counts.sum()
     if labels is not None:
         agreement = np.append(0, np.cumsum(gains))
         best = np.flatnonzero(agreement == agreement.max())
         margins = np.diff(steps, prepend=steps[0], append=steps[-1])
-        reject_share = shares[best[np.argmax(margins[best])]]
-    cut = cuts[np.searchsorted(shares, reject_share, "right") - 1]
+        reject_share = rejected[best[np.argmax(margins[best])]]
+    cut = cuts[np.searchsorted(rejected, reject_share, "right") - 1]
     return QualityModel(model.weights, float(cut) / _STEPS_PER_UNIT)
 
 
@@ -172,7 +171,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     group_of = np.full(256, len(_BYTE_GROUPS), np.uint8)
     for group, members in enumerate(_BYTE_GROUPS):
         group_of[list(members)] = group
-    characters = _shares(group_of[data], np.diff(offsets), len(_BYTE_GROUPS) + 1)
+    characters = shares(group_of[data], np.diff(offsets), len(_BYTE_GROUPS) + 1)
 
     words = Words(texts)
     owners, lengths = owners_of(words.counts), np.maximum(words.counts, 1)
@@ -182,7 +181,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
         repeats.append(words.counts - np.bincount(owners[runs(ordered)[0]], minlength=len(texts)))
     stutters = (words.hashes[1:] == words.hashes[:-1]) & (owners[1:] == owners[:-1])
     repeats.append(np.bincount(owners[1:][stutters], minlength=len(texts)))
-    vocabulary = _shares((words.hashes % _WORD_BUCKETS).view(np.int64), words.counts, _WORD_BUCKETS)
+    vocabulary = shares((words.hashes % _WORD_BUCKETS).view(np.int64), words.counts, _WORD_BUCKETS)
     return np.column_stack(
         [
             np.sqrt(characters),
@@ -193,14 +192,6 @@ def text_features(texts: pa.Array) -> np.ndarray:
     )
 
 
-def _shares(values: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """For each ragged row, the share of each of the values from 0 to ``width - 1``."""
-    cells = np.repeat(np.arange(len(lengths)) * width, lengths)
-    cells += values
-    counts = np.bincount(cells, minlength=len(lengths) * width).reshape(-1, width)
-    return counts / np.maximum(lengths, 1)[:, None]
-
-
 def _bradley_terry(differences: np.ndarray, penalty: float) -> np.ndarray:
     """Newton's method on the ridge-penalised loss ``-log sigmoid(difference @ weights)``."""
     weights = np.zeros(differences.shape[1])

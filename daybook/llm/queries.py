@@ -5,15 +5,31 @@ from pyspark.sql import functions as F
 
 from daybook.inputs import Inputs
 from daybook.llm.decontamination import find_contamination
-from daybook.llm.frames import fold_of, text_or_empty
+from daybook.llm.extraction import extract_main_text
+from daybook.llm.frames import fold_of
+from daybook.llm.language_model import score_texts
 from daybook.llm.line_dedup import remove_repeated_chunks
 from daybook.llm.near_dedup import near_duplicate_classes
+from daybook.llm.neighbours import PostingIndex
+from daybook.llm.pii import find_personal_data
+from daybook.llm.pii_labelers import BASE_KINDS
 from daybook.llm.quality import PASS_SCORE, train_classifier
 from daybook.llm.tokenization import Tokenizer, encode_documents
+from daybook.llm.url_filter import Rule, filter_urls, screen_pages
 
 # One fold of the documents is never learned from, so that the models can be judged on it.
 HELD_OUT_FOLD = 2
 QUALITY_FOLDS = 4
+LANGUAGE_MODEL_FOLDS = 7
+
+QUERY_VECTOR_STRIDE = 100
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -21,11 +37,42 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return remove_repeated_chunks(_documents(spark, sf_dir))
 
 
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and other furniture."""
+    extracted = extract_main_text(Inputs(spark, sf_dir).table("pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those in base formats."""
+
+    def count(kind: str) -> Column:
+        spans = F.filter("base_spans", lambda span: span.kind == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def written(spans: str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    return find_personal_data(_documents(spark, sf_dir)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        _digest(written("base_spans")).alias("base_sha256"),
+        F.array_join(written("spans"), ",").alias("spans"),
+    )
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its class of exact and near copies."""
     return near_duplicate_classes(_documents(spark, sf_dir))
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of every hundredth one."""
+    vectors = Inputs(spark, sf_dir).table("embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_VECTOR_STRIDE == 0)
+    return PostingIndex(vectors).search(queries, k=10)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in passages of benchmark items, and of which items."""
     found = find_contamination(_documents(spark, sf_dir), Inputs(spark, sf_dir).table("benchmark"))
@@ -40,6 +87,18 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by rule, or else by how its host's pages turned out."""
+    pages = Inputs(spark, sf_dir).table("pages")
+    return filter_urls(pages, screen_pages(pages), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of the corpus, and a baseline."""
+    scores = score_texts(_documents(spark, sf_dir), ~_is_held_out(LANGUAGE_MODEL_FOLDS))
+    return scores.select("doc_id", (~F.col("is_training")).alias("held_out"), *scores.columns[2:])
+
+
 def sentencepiece_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of every document, and whether they decode to its text."""
     return encode_documents(_documents(spark, sf_dir), Tokenizer())
