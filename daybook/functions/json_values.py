@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
+    NullType,
     StringType,
     StructType,
     TimestampType,
@@ -38,7 +39,8 @@ def parse_enveloped(text: Column, record_type: DataType) -> Column:
     """Parse text inside an envelope, for ``sole_object`` to open.
 
     Spark's parser ignores whatever follows the first value. Within an array that has a field after
-    it, leftovers show as a second element, a syntax error or the loss of that field.
+    it, leftovers show as a second element, a syntax error or the loss of that field. Text that
+    closes the arrays and opens new ones would pass, but not with a third pair of brackets as well.
     """
     envelope = (
         StructType()
@@ -49,8 +51,10 @@ def parse_enveloped(text: Column, record_type: DataType) -> Column:
     trimmed = F.btrim(text, F.lit(" \t"))
     # Most broken lines fail this test, which is far cheaper than the parser's exception.
     has_braces = trimmed.startswith("{") & trimmed.endswith("}")
+    nested_deeper = F.json_array_length(F.concat(F.lit("[[["), text, F.lit("]]]")))
+    stays_inside = ~text.contains("]") | nested_deeper.isNotNull()
     wrapped = F.concat(F.lit('{"values":[['), text, F.lit(']],"complete":true}'))
-    return F.from_json(F.when(has_braces, wrapped), envelope, _STRICT_JSON)
+    return F.from_json(F.when(has_braces & stays_inside, wrapped), envelope, _STRICT_JSON)
 
 
 def sole_object(envelope: Column) -> Column:
@@ -83,6 +87,8 @@ def typed_value(raw: Column, declared: DataType) -> Column:
         return raw
     if isinstance(declared, TimestampType):
         return parse_instant(raw)
+    if isinstance(declared, NullType):
+        return F.lit(None)
     value = raw.try_cast(declared)
     if isinstance(declared, IntegralType):
         return F.when(F.schema_of_variant(raw) == "BIGINT", value)

@@ -15,15 +15,25 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _WITH_ZONE = rf"\A{_DATE}T{_TIME}(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 _WITHOUT_ZONE = rf"\A{_DATE}( {_TIME}|T{_TIME}(\.\d+)?)\z"
+# The rarer forms of ISO-8601: without separators, without minutes or seconds, or with a comma.
+_ANY_ISO = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(?:Z|([+-]\d\d(?::?\d\d)?))?\z"
+)
 
 
 def parse_instant(text: Column) -> Column:
     """Read ISO-8601 or ``yyyy-MM-dd HH:mm:ss`` text, as UTC unless it carries an offset.
 
-    Anything else is null, including the bare dates and times that Spark's own cast would accept.
+    The ISO form is a calendar date and a time down to the hour, minute or second, where seconds may
+    have a fraction after a point or a comma. Anything else is null, including the bare dates and
+    times that Spark's own cast would accept.
     """
-    zoned = F.when(text.rlike(_WITH_ZONE), text).when(
-        text.rlike(_WITHOUT_ZONE), F.concat(text, F.lit("Z"))
+    with_gaps = F.regexp_replace(text, _ANY_ISO, "$1-$2-$3T$4:$5:$6.$70UTC$8")
+    zoned = (
+        F.when(text.rlike(_WITH_ZONE), text)
+        .when(text.rlike(_WITHOUT_ZONE), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_ANY_ISO), F.regexp_replace(with_gaps, ":(?=[:.])", ":00"))
     )
     return zoned.try_cast("timestamp")
 

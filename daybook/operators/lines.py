@@ -1,27 +1,32 @@
 """From the text lines of a drop to typed rows.
 
 Lines come with their ``folder_date`` and ``line_text``. A line is *kept* if it is one complete JSON
-object whose ``ingest_date`` is the day of its folder. Field names are case-sensitive.
+object whose ``ingest_date`` is the day of its folder. Field names are case-sensitive, and where an
+object repeats one, the last value counts.
 
 The expressions are cached, because a load that goes day by day would otherwise spend longer on
 building them than on reading a small drop.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
+from daybook.functions.columns import quoted
 from daybook.functions.json_values import parse_enveloped, raw_type, sole_object, typed_value
-from daybook.operators.schemas import with_json_names
+from daybook.operators.schemas import json_name, widen, with_json_names
 
 KEPT = "kept"
 BLANK = "blank"
 MALFORMED = "malformed"
 NO_DATE = "no_date"
 WRONG_DATE = "wrong_date"
+REFUSED_DROP = "refused_drop"
+
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 
 def parse_fields(lines: DataFrame, *names: str) -> DataFrame:
@@ -33,18 +38,13 @@ def parse_fields(lines: DataFrame, *names: str) -> DataFrame:
     return _parse_struct(lines, StructType(fields))
 
 
-def object_entries(lines: DataFrame) -> DataFrame:
-    """A row with ``field_name`` and ``value``, a variant, for each top-level field of each line."""
-    parsed = _parse(lines, MapType(StringType(), VariantType()))
-    return parsed.select("folder_date", F.explode("record").alias("field_name", "value"))
+def parse_entries(lines: DataFrame) -> DataFrame:
+    """Add each line's ``record``: a map of its top-level fields, repeats included, to variants."""
+    return _parse(lines, MapType(StringType(), VariantType()))
 
 
 def parse_objects(lines: DataFrame) -> DataFrame:
-    """The lines that are JSON objects, with their ``stated_date`` and ``record``, a variant.
-
-    This is for learning a schema. A variant cannot hold an object that repeats a name, so such
-    lines are left out here; when they are loaded, the last value counts.
-    """
+    """The lines that are JSON objects, with their ``stated_date`` and ``record``, a variant."""
     parsed = _parse(lines, VariantType()).where(F.isnotnull("record"))
     return parsed.withColumn("stated_date", F.try_variant_get("record", "$.ingest_date", "string"))
 
@@ -66,25 +66,47 @@ def line_fate() -> Column:
     )
 
 
-def kept_rows(lines: DataFrame, schema: StructType, learned: Collection[str] = ()) -> DataFrame:
-    """The kept lines as rows of a schema. Unreadable values are null; the row stays.
-
-    The ``learned`` columns were widened to fit these very lines, and are read without checks.
-    """
-    return _typed_rows(lines, schema, frozenset(learned), is_kept())
+def kept_rows(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The kept lines as rows of a schema. Unreadable values are null; the row stays."""
+    return _parse_struct(lines, _raw_schema(schema)).where(is_kept()).select(*_typed_values(schema))
 
 
 def object_rows(lines: DataFrame, schema: StructType) -> DataFrame:
     """Like ``kept_rows``, but every line that is a JSON object, whatever its date."""
-    return _typed_rows(lines, schema, frozenset(), F.isnotnull("record"))
+    parsed = _parse_struct(lines, _raw_schema(schema))
+    return parsed.where(F.isnotnull("record")).select(*_typed_values(schema))
+
+
+def repaired_rows(lines: DataFrame, schema: StructType, renames: Mapping[str, str]) -> DataFrame:
+    """Like ``object_rows``, with the repairs of ``parse_repaired``."""
+    return _repaired(lines, _raw_schema(schema), renames).select(*_typed_values(schema))
 
 
-def _typed_rows(
-    lines: DataFrame, schema: StructType, learned: frozenset[str], wanted: Column
+def parse_repaired(
+    lines: DataFrame, names: Collection[str], renames: Mapping[str, str]
 ) -> DataFrame:
-    raw = [f if f.name in learned else StructField(f.name, raw_type(f.dataType)) for f in schema]
-    parsed = _parse_struct(lines, StructType(raw))
-    return parsed.where(wanted).select(*_typed_values(schema, learned))
+    """The lines that are JSON objects, with the named fields as text in their ``record``.
+
+    Its ``ingest_date`` is the day of the folder. A field without a value takes that of the field
+    which ``renames`` maps to it.
+    """
+    fields = [StructField(name, StringType()) for name in dict.fromkeys([*names, "ingest_date"])]
+    return _repaired(lines, StructType(fields), renames)
+
+
+def _repaired(lines: DataFrame, raw: StructType, renames: Mapping[str, str]) -> DataFrame:
+    renames = {wrong: right for wrong, right in renames.items() if right in raw.names}
+    misnamed = StructType([StructField(w, raw[right].dataType) for w, right in renames.items()])
+    both = widen(raw, misnamed)
+    record = F.col("record").withField("ingest_date", F.col("folder_date"))
+    for field in both:
+        if right := renames.get(json_name(field)):
+            record = record.withField(quoted(right), F.coalesce(record[right], record[field.name]))
+    return _parse_struct(lines, both).where(F.isnotnull("record")).withColumn("record", record)
+
+
+def _raw_schema(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, raw_type(f.dataType), True, f.metadata) for f in schema])
 
 
 def _parse_struct(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -95,6 +117,8 @@ def _parse_struct(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _parse(lines: DataFrame, record_type: DataType) -> DataFrame:
+    # Unless the session allows it, an object that repeats a name cannot be read as a variant.
+    lines.sparkSession.conf.set(_REPEATED_NAMES, "true")
     return lines.withColumn("record", _envelope(record_type)).withColumn("record", _opened())
 
 
@@ -110,9 +134,10 @@ def _opened() -> Column:
 
 
 @cache
-def _typed_values(schema: StructType, learned: frozenset[str]) -> tuple[Column, ...]:
+def _typed_values(schema: StructType) -> tuple[Column, ...]:
     def value(field: StructField) -> Column:
-        raw = F.col("record")[field.name]
-        return raw if field.name in learned else typed_value(raw, field.dataType)
+        as_written = with_json_names(field.dataType)
+        typed = typed_value(F.col("record")[field.name], as_written)
+        return typed if as_written == field.dataType else typed.cast(field.dataType)
 
     return tuple(value(field).alias(field.name) for field in schema)

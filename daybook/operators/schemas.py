@@ -30,7 +30,7 @@ def schema_from_variant(description: str | None) -> StructType:
     Fields that were always null are left out, fractions become doubles, and values of mixed types
     become text.
     """
-    if description is None:
+    if description in (None, "VOID"):
         return StructType()
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", description)
     return _storable_fields(DataType.fromDDL(ddl))
@@ -59,6 +59,10 @@ def column_types(schema: StructType) -> dict[str, str]:
 
 def widen(stored: DataType | None, offered: DataType) -> DataType:
     """The narrowest type that holds values of both: numbers meet in double, all else in text."""
+    if isinstance(offered, NullType) and stored is not None:
+        return stored
+    if isinstance(stored, NullType):
+        stored = None
     if isinstance(offered, StructType) and isinstance(stored, StructType | None):
         return _widen_fields(stored or StructType(), offered)
     if isinstance(offered, ArrayType) and isinstance(stored, ArrayType | None):
@@ -72,7 +76,7 @@ def widen(stored: DataType | None, offered: DataType) -> DataType:
 
 def is_learnable(data_type: DataType) -> bool:
     """Whether JSON can suggest this type. Any other, such as a timestamp, was declared."""
-    return _storable(data_type).simpleString() == data_type.simpleString()
+    return data_type.simpleString() in ("void", _storable(data_type).simpleString())
 
 
 def only_adds_fields(stored: DataType, wider: DataType) -> bool:

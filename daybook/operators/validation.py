@@ -19,9 +19,14 @@ NEW_COLUMNS = "new_columns"
 
 @dataclass(frozen=True)
 class DropContent:
-    """How many lines of a drop are kept, and the fields that have a value in any of its objects."""
+    """What a drop holds.
+
+    ``fields`` are the names that have a value in any of its objects. The ``schema``, if asked for,
+    fits the kept lines; a line that is not loaded has no say in how a table stores its columns.
+    """
 
     kept_lines: int = 0
+    fields: tuple[str, ...] = ()
     schema: StructType = field(default_factory=StructType)
 
 
@@ -74,16 +79,19 @@ def has_complete_line(lines: DataFrame, dataset: Dataset) -> bool:
     return not complete.isEmpty()
 
 
-def inspect_drops(lines: DataFrame) -> dict[str, DropContent]:
+def inspect_drops(lines: DataFrame, *, with_schema: bool = False) -> dict[str, DropContent]:
     """Read drops in full, in one pass, and describe each that holds any JSON object."""
-    per_day = (
-        parse_objects(lines)
-        .groupBy("folder_date")
-        .agg(F.count_if(is_kept()), F.schema_of_variant_agg("record"))
+    entries = F.col("record").cast("map<string,variant>")
+    names = F.map_keys(F.map_filter(entries, lambda _, value: ~F.is_variant_null(value)))
+    per_field = parse_objects(lines).select("*", F.posexplode(names).alias("place", "name"))
+    counts_as_line = is_kept() & (F.col("place") == 0)
+    kept_record = F.when(counts_as_line & F.lit(with_schema), F.col("record"))
+    per_day = per_field.groupBy("folder_date").agg(
+        F.count_if(counts_as_line), F.collect_set("name"), F.schema_of_variant_agg(kept_record)
     )
     return {
-        day: DropContent(kept_lines, schema_from_variant(description))
-        for day, kept_lines, description in per_day.collect()
+        day: DropContent(kept_lines, tuple(sorted(fields)), schema_from_variant(description))
+        for day, kept_lines, fields, description in per_day.collect()
     }
 
 
@@ -91,7 +99,7 @@ def assess_drop(
     dataset: Dataset, day: str, content: DropContent, allowed: Collection[str] | None = None
 ) -> Verdict:
     """Refuse a drop without rows, without a required field, or with one that is not ``allowed``."""
-    found = tuple(sorted(content.schema.names))
+    found = content.fields
     if not content.kept_lines:
         return Verdict(dataset.name, day, EMPTY, found)
     if missing := sorted(set(dataset.required).difference(found)):

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructField, StructType
 
 from daybook.datasets import Dataset
 from daybook.days import Day, iso_day
@@ -46,8 +46,11 @@ def ingest_days(lake: Lake, dataset: Dataset, days: Iterable[Day] | None = None)
     return verdicts
 
 
-def _load_declared(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdict]:
-    """Only a drop that fails the quick probe is read twice, to find out what is wrong with it."""
+def check_drops(lake: Lake, dataset: Dataset, days: Iterable[str]) -> list[Verdict]:
+    """Whether the drop of each day has rows and its required fields. Nothing is written.
+
+    Only a drop that fails a quick probe is read in full, to find out what is wrong with it.
+    """
     raw = lake.raw(dataset)
 
     def check(day: str) -> Verdict:
@@ -56,9 +59,13 @@ def _load_declared(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdic
             return Verdict(dataset.name, day, LOADED)
         return assess_drop(dataset, day, inspect_drops(lines).get(day, DropContent()))
 
-    verdicts = map_concurrently(lake.spark, check, days)
+    return map_concurrently(lake.spark, check, days)
+
+
+def _load_declared(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdict]:
+    verdicts = check_drops(lake, dataset, days)
     if loaded := [verdict.day for verdict in verdicts if verdict.loaded]:
-        rows = kept_rows(raw.read_lines(loaded), dataset.schema)
+        rows = kept_rows(lake.raw(dataset).read_lines(loaded), dataset.schema)
         lake.bronze(dataset).replace(rows, loaded, clustered=True)
     return verdicts
 
@@ -66,8 +73,7 @@ def _load_declared(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdic
 def _load_learning(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdict]:
     """The first drop gives the table its columns; later ones add more only if it is evolving."""
     raw, bronze = lake.raw(dataset), lake.bronze(dataset)
-    contents = inspect_drops(raw.read_lines(days))
-    declared = dataset.schema or StructType()
+    contents = inspect_drops(raw.read_lines(days), with_schema=True)
     verdicts = []
     for day in days:
         content = contents.get(day, DropContent())
@@ -75,10 +81,19 @@ def _load_learning(lake: Lake, dataset: Dataset, days: list[str]) -> list[Verdic
         allowed = with_json_names(bronze.schema()).names if is_fixed else None
         verdicts.append(assess_drop(dataset, day, content, allowed))
         if verdicts[-1].loaded:
-            undeclared = [field for field in content.schema if field.name not in declared.names]
-            bronze.widen_to_fit(StructType([*declared, *undeclared]))
+            bronze.widen_to_fit(_columns_for(dataset, content))
     if loaded := [verdict.day for verdict in verdicts if verdict.loaded]:
-        schema = bronze.schema()
-        rows = kept_rows(raw.read_lines(loaded), schema, set(schema.names) - set(declared.names))
-        bronze.replace(rows, loaded, clustered=True)
+        bronze.replace(kept_rows(raw.read_lines(loaded), bronze.schema()), loaded, clustered=True)
     return verdicts
+
+
+def _columns_for(dataset: Dataset, content: DropContent) -> StructType:
+    """The declared columns and those of the kept lines.
+
+    A table that cannot grow later also takes the fields of rejected lines, as yet without a type.
+    """
+    untyped = [] if dataset.evolving else [StructField(name, NullType()) for name in content.fields]
+    columns = {}
+    for field in (*(dataset.schema or ()), *content.schema, *untyped):
+        columns.setdefault(field.name, field)
+    return StructType(list(columns.values()))

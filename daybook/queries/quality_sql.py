@@ -50,7 +50,7 @@ FROM (SELECT dataset, folder_date, field_name,
              CASE WHEN value_type = 'VARCHAR' THEN 'string'
                   WHEN value_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                   ELSE lower(value_type) END AS json_type,
-             count(*) AS line_count
+             count(DISTINCT line_id) AS line_count
       FROM {LINE_FIELDS} GROUP BY ALL)
 """
 

@@ -22,11 +22,17 @@ def cents(price: str) -> str:
 def instant(field: str) -> str:
     """The instant in a field of the JSON object ``j``."""
     text = f"(j ->> '{field}')"
-    start = r"\d{4}-\d\d-\d\d"
-    time = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    return rf"""TRY_CAST(CASE
-        WHEN regexp_full_match({text}, '{start}T{time}(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)') THEN {text}
-        WHEN regexp_full_match({text}, '{start}( {time}|T{time}(\.\d+)?)') THEN {text} || 'Z'
+    spaced = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+    iso = (
+        r"^(\d{4})-?(\d\d)-?(\d\d)T([01]\d|2[0-3])(?::?([0-5]\d)(?::?([0-5]\d)(?:[.,](\d+))?)?)?"
+        r"(?:Z|([+-]\d\d(?::?\d\d)?))?$"
+    )
+    parts = [f"regexp_extract({text}, '{iso}', {group})" for group in range(1, 9)]
+    parts[-1] = f"coalesce(nullif({parts[-1]}, ''), 'Z')"
+    return f"""TRY_CAST(CASE
+        WHEN regexp_full_match({text}, '{spaced}') THEN {text} || 'Z'
+        WHEN regexp_full_match({text}, '{iso}')
+        THEN format('{{}}-{{}}-{{}}T{{}}:{{:0>2}}:{{:0>2}}.{{}}0{{}}', {", ".join(parts)})
     END AS TIMESTAMPTZ) AT TIME ZONE 'UTC'"""
 
 
@@ -98,7 +104,7 @@ LOADED_LINES = f"""(
     WHERE kept AND outcome = 'loaded')"""
 
 LINE_FIELDS = f"""(
-    SELECT dataset, folder_date, entry.key AS field_name, entry.type AS value_type
+    SELECT dataset, folder_date, line_id, entry.key AS field_name, entry.type AS value_type
     FROM {LINES}, json_each(j) AS entry WHERE entry.type <> 'NULL')"""
 
 

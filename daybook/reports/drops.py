@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.datasets import Dataset
@@ -14,16 +14,21 @@ from daybook.operators.lines import (
     KEPT,
     MALFORMED,
     NO_DATE,
+    REFUSED_DROP,
     WRONG_DATE,
+    is_kept,
     line_fate,
-    object_entries,
+    parse_entries,
     parse_fields,
 )
 from daybook.sources.literals import text_rows
 
 
-def rejected_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """The lines that a load would drop silently, with the reason. Blank lines are not listed."""
+def rejected_lines(
+    lines: DataFrame, dataset: Dataset, refused_days: Collection[str] = ()
+) -> DataFrame:
+    """The lines that a load leaves out, with the reason. Blank lines are not listed."""
+    falls_with_its_drop = is_kept() & F.col("folder_date").isin(*refused_days)
     return (
         parse_fields(lines)
         .select(
@@ -31,7 +36,7 @@ def rejected_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
             "folder_date",
             "file_name",
             "line_text",
-            line_fate().alias("reason"),
+            F.when(falls_with_its_drop, REFUSED_DROP).otherwise(line_fate()).alias("reason"),
         )
         .where(~F.col("reason").isin(KEPT, BLANK))
     )
@@ -76,10 +81,16 @@ def quality_checks(
 def schema_drift(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """How many lines of each drop have each top-level field and JSON type, and since when."""
     first_seen = F.min("folder_date").over(Window.partitionBy("field_name", "json_type"))
+
+    def described(entry: Column) -> Column:
+        return F.struct(entry.key.alias("field_name"), json_type(entry.value).alias("json_type"))
+
+    fields = F.transform(F.map_entries("record"), described)
     return (
-        object_entries(lines)
-        .where(~F.is_variant_null("value"))
-        .groupBy("folder_date", "field_name", json_type(F.col("value")).alias("json_type"))
+        parse_entries(lines)
+        .select("folder_date", F.inline_outer(F.array_distinct(fields)))
+        .where(F.isnotnull("json_type"))
+        .groupBy("folder_date", "field_name", "json_type")
         .agg(F.count("*").alias("line_count"))
         .select(F.lit(dataset.name).alias("dataset"), "*", first_seen.alias("first_seen"))
     )

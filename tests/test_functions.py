@@ -34,6 +34,20 @@ def test_one_instant_reads_the_same_in_every_form(spark):
     assert_maps(spark, "string", times.parse_instant(F.col("x")), expected)
 
 
+def test_the_rarer_iso_forms(spark):
+    expected = {
+        "2026-03-29T10:00Z": at("2026-03-29 10:00"),
+        "2026-03-29T10:15": at("2026-03-29 10:15"),
+        "2026-03-29T12+02": at("2026-03-29 10:00"),
+        "2026-03-29T10:00:00,5Z": at("2026-03-29 10:00:00.5"),
+        "20260329T043001.25-0530": at("2026-03-29 10:00:01.25"),
+        "2026-03-29T10:61Z": None,
+        "2026-03-29T10:Z": None,
+        "2026-03-29 10:00": None,
+    }
+    assert_maps(spark, "string", times.parse_instant(F.col("x")), expected)
+
+
 def test_other_time_texts_are_null(spark):
     texts = [None, "", "now", "2026", "2026-03-08", "10:00:00", "08/03/2026 10:00:00"]
     texts += ["2026-02-30 10:00:00", "2026-03-08T24:30:00Z", " 2026-03-08 10:00:00"]

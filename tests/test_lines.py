@@ -4,6 +4,7 @@ from pyspark.sql.types import StructType
 
 from daybook import ITEMS, ORDERS
 from daybook.operators.lines import kept_rows, line_fate, parse_fields
+from daybook.reports.drops import schema_drift
 from tests.comparing import plan_of
 from tests.rows import DAY_1, bag, frame, records
 
@@ -22,7 +23,13 @@ def read_field(spark, schema, name, values):
 
 def test_the_fate_of_each_line(spark):
     fates = {
-        "kept": [GOOD, f" \t{GOOD} ", GOOD.replace("_", "\\u005f"), f'{{"a":1,"a":2,{DATED}}}'],
+        "kept": [
+            GOOD,
+            f" \t{GOOD} ",
+            GOOD.replace("_", "\\u005f"),
+            f'{{"a":1,"a":2,{DATED}}}',
+            f'{{"a":[["]]"]],{DATED}}}',
+        ],
         "blank": ["", " \t "],
         "no_date": ["{}", '{"ingest_date":null}', GOOD.upper(), f'{{"inner":{GOOD}}}'],
         "wrong_date": [GOOD.replace("16", "17"), GOOD.replace("16", "16 "), '{"ingest_date":1}'],
@@ -34,6 +41,9 @@ def test_the_fate_of_each_line(spark):
             f"{GOOD}}}",
             f"{GOOD}]]}}",
             f"{GOOD}],[{GOOD}",
+            GOOD + ']],"x":[[{}',
+            '{}]],"values":[[' + GOOD,
+            GOOD + ']],"complete":true}',
             f"[{GOOD}]",
             f"{{{DATED},}}",
             f'{{"a":NaN,{DATED}}}',
@@ -54,6 +64,7 @@ def test_the_fate_of_each_line(spark):
 def test_a_quantity_must_be_a_32_bit_integer(spark):
     expected = {"3": 3, "-2147483648": -(2**31)}
     expected |= dict.fromkeys(["2147483648", "2.5", "3.0", '"3"', "true", "null", "[3]"])
+    expected['{"a":1,"a":1}'] = None
     assert read_field(spark, ITEMS.schema, "qty", list(expected)) == expected
 
 
@@ -78,3 +89,13 @@ def test_each_line_is_parsed_once(spark, tmp_path):
     lines(spark, [GOOD]).write.parquet(str(tmp_path / "lines"))
     rows = kept_rows(spark.read.parquet(str(tmp_path / "lines")), ORDERS.schema)
     assert plan_of(rows).count("from_json") == 1
+
+
+def test_drift_counts_a_line_once_however_often_it_repeats_a_name(spark):
+    texts = ['{"status":"a","status":"b","status":1,"x":null}', '{"status":"a","to":{"n":1,"n":2}}']
+    drift = schema_drift(lines(spark, texts), ORDERS)
+    assert bag(drift, "field_name", "json_type", "line_count") == {
+        ("status", "string", 2): 1,
+        ("status", "number", 1): 1,
+        ("to", "object", 1): 1,
+    }
