@@ -23,12 +23,12 @@ def sample_exact(
 
     The size is raised to ``at_least`` and never exceeds ``n``. The sample is the rows with the
     lowest draws. A histogram of the draws tells in which bucket each group's sample ends. Lower
-    buckets are taken whole, and only that one is ranked.
+    buckets are taken whole, and only that one is shuffled and ranked. ``rows`` are computed once.
     """
     if rate < 0:
         raise ValueError(f"a sampling rate cannot be negative, got {rate}")
     bits = _GROUP_BUCKET_BITS if per else _TABLE_BUCKET_BITS
-    drawn = rows.withColumn("_draw", draws.bits("sample"))
+    drawn = stage(rows).withColumn("_draw", draws.bits("sample"))
     drawn = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bits))
     ends = _sample_ends(drawn, rate, per, at_least)
     if per:
@@ -37,16 +37,14 @@ def sample_exact(
     else:
         last_bucket, quota = next(iter(ends.collect()), (None, None))
         bounded = drawn.withColumns({"_last_bucket": F.lit(last_bucket), "_quota": F.lit(quota)})
-    # Each row of a lower bucket is ranked on its own, which spreads them evenly.
-    is_sure = F.col("_bucket") < F.col("_last_bucket")
-    rivals = Window.partitionBy(F.when(is_sure, F.col("_draw")), *per)
-    place = F.row_number().over(rivals.orderBy("_draw", *map(quoted, draws.identity)))
-    return (
-        bounded.where(F.col("_bucket") <= F.col("_last_bucket"))
-        .withColumn("_place", place)
-        .where(is_sure | (F.col("_place") <= F.col("_quota")))
-        .select(*map(quoted, rows.columns))
+    rivals = Window.partitionBy("_bucket", *per).orderBy("_draw", *map(quoted, draws.identity))
+    last_places = (
+        bounded.where(F.col("_bucket") == F.col("_last_bucket"))
+        .withColumn("_place", F.row_number().over(rivals))
+        .where(F.col("_place") <= F.col("_quota"))
     )
+    sure = bounded.where(F.col("_bucket") < F.col("_last_bucket"))
+    return sure.unionByName(last_places.drop("_place")).select(*map(quoted, rows.columns))
 
 
 def _sample_ends(drawn: DataFrame, rate: float, per: Sequence[str], at_least: int) -> DataFrame:

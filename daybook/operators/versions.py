@@ -1,8 +1,8 @@
 """Choosing among the versions of a record.
 
-Versions rank by their ordering columns, then by their other content in column-name order, and last
-by when they were loaded. Nulls are lowest. The ranking is total, so the winner never depends on how
-rows are ordered or split.
+Versions rank by their ordering columns, then by their arrival time, then by their other content in
+column-name order, and last by when they were loaded. Nulls are lowest. The ranking is total, so the
+winner never depends on how rows are ordered or split.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,8 @@ from daybook.functions.columns import as_column, hash_first, quoted
 from daybook.functions.times import parse_instant
 from daybook.operators.lineage import LOAD_COLUMNS
 
+ARRIVAL = "ingested_at"
+
 
 def version_rank(schema: StructType, keys: Sequence[str], ordering: Sequence[str]) -> Column:
     """A struct that is greater for the later of two versions, with a field per non-key column.
@@ -25,6 +27,8 @@ def version_rank(schema: StructType, keys: Sequence[str], ordering: Sequence[str
     """
     if missing := [name for name in (*keys, *ordering) if name not in schema.names]:
         raise ValueError(f"key or ordering columns {missing} are not among {schema.names}")
+    if ARRIVAL in schema.names and ARRIVAL not in (*keys, *ordering):
+        ordering = (*ordering, ARRIVAL)
     others = set(schema.names) - {*keys, *ordering}
     fields = []
     for name in (*ordering, *sorted(others, key=lambda other: (other in LOAD_COLUMNS, other))):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.datasets import Dataset
 from daybook.functions.columns import hash_first
 from daybook.lake import Lake
-from daybook.operators.versions import daily_versions, identified
+from daybook.operators.versions import ARRIVAL, daily_versions, identified
 
 
 def audit_history(lake: Lake, dataset: Dataset) -> DataFrame:
@@ -28,7 +28,7 @@ def version_audit(history: DataFrame, dataset: Dataset) -> DataFrame:
         .where(F.col("_days") > 1)
         .drop("_days", "run_id")
     )
-    return audit.orderBy(*map(F.desc, [*keys, dataset.ordering[-1]]))
+    return audit.orderBy(*map(F.desc, [*keys, _arrival(history, dataset)]))
 
 
 def audit_preview(versions: DataFrame, dataset: Dataset, size: int = 100) -> DataFrame:
@@ -46,7 +46,7 @@ def audit_preview(versions: DataFrame, dataset: Dataset, size: int = 100) -> Dat
     )
     leading_keys = repeated.orderBy(*map(F.desc, keys)).limit(size)
     history = daily_versions(versions.join(leading_keys, keys, "left_semi"), dataset)
-    order = [F.desc(name) for name in (*keys, dataset.ordering[-1], "ingest_date")]
+    order = [F.desc(name) for name in (*keys, _arrival(history, dataset), "ingest_date")]
     return (
         history.orderBy(*order)
         .limit(size)
@@ -56,3 +56,7 @@ def audit_preview(versions: DataFrame, dataset: Dataset, size: int = 100) -> Dat
             repeated.agg(F.sum("days")).scalar().alias("total_rows"),
         )
     )
+
+
+def _arrival(history: DataFrame, dataset: Dataset) -> str:
+    return ARRIVAL if ARRIVAL in history.columns else dataset.ordering[-1]

@@ -13,6 +13,7 @@ from daybook.functions.times import days_between, utc_date
 from daybook.operators.calendar import fill_calendar
 from daybook.operators.joins import join_null_safe, lookup
 from daybook.operators.versions import current_versions
+from daybook.sources.scratch import stage
 
 BASELINE_DAYS = 7
 SPIKE_FACTOR = 2
@@ -168,9 +169,10 @@ def gaps_and_spikes(rows: DataFrame, dataset: Dataset) -> DataFrame:
     A day is a ``gap`` without rows, a ``spike`` above twice that mean and a ``dip`` below half.
     """
     dated = rows.select("source_system", F.to_date("ingest_date").alias("delivery_date"))
-    first = dated.agg(F.min("delivery_date")).scalar()
-    last = dated.agg(F.max("delivery_date")).scalar()
     daily = dated.groupBy("source_system", "delivery_date").agg(F.count("*").alias("row_count"))
+    daily = stage(daily)
+    first = daily.agg(F.min("delivery_date")).scalar()
+    last = daily.agg(F.max("delivery_date")).scalar()
     prior_days = (
         Window.partitionBy("source_system").orderBy("delivery_date").rowsBetween(-BASELINE_DAYS, -1)
     )

@@ -23,6 +23,19 @@ def test_a_sample_has_an_exact_size(spark, size, rate, drawn):
     assert len(bag(sample_exact(spark.range(size), rate, BY_ID))) == drawn
 
 
+def test_the_input_of_a_sample_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(number):
+        computed.add(1)
+        return number
+
+    rows = spark.range(100).select(counted("id").alias("id"))
+    assert len(bag(sample_exact(rows, 0.5, BY_ID))) == 50
+    assert computed.value == 100
+
+
 def test_a_sample_is_the_lowest_draws_of_each_group(spark):
     group = F.when(F.col("id") >= 50, F.col("id") % 2).alias("group")
     rows = spark.range(40_050, numPartitions=5).select("id", group)
