@@ -2,10 +2,10 @@
 
 import logging
 
-from daybook.datasets import ITEMS, ORDERS, Dataset
+from daybook.datasets import ITEMS, ORDERS, RETURNS, Dataset
 from daybook.lake import Lake
 from daybook.session import build_session
 
-__all__ = ["ITEMS", "ORDERS", "Dataset", "Lake", "build_session"]
+__all__ = ["ITEMS", "ORDERS", "RETURNS", "Dataset", "Lake", "build_session"]
 
 logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -10,9 +10,10 @@ from importlib import import_module
 from daybook import commands
 from daybook.days import iso_day
 from daybook.operators.validation import DropRefused
+from daybook.plans.compaction import FILE_ROWS
 from daybook.plans.generate import FeedProfile
 from daybook.session import build_session
-from daybook.sources.tables import SchemaMismatch
+from daybook.sources.tables import ForeignTable, SchemaMismatch
 from daybook.streaming.runner import FILES_PER_BATCH
 
 REFUSED = 1
@@ -25,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("daybook").setLevel(logging.INFO)
     try:
         options.run(build_session(dict(options.conf)), options)
-    except (DropRefused, SchemaMismatch, commands.ChecksFailed) as refusal:
+    except (DropRefused, ForeignTable, SchemaMismatch, commands.ChecksFailed) as refusal:
         print(refusal, file=sys.stderr)
         return REFUSED
     return 0
@@ -40,7 +41,8 @@ def parse_arguments(arguments: Sequence[str] | None) -> Namespace:
         command = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for flag in (*flags, "--conf"):
-            command.add_argument(flag, **_OPTIONS[flag])
+            needed = {"required": True} if flag in _ALSO_REQUIRED.get(run, ()) else {}
+            command.add_argument(flag, **_OPTIONS[flag] | needed)
     return parser.parse_args(arguments)
 
 
@@ -97,8 +99,13 @@ _OPTIONS = {
     "--skip-closed": _option("never update an order that has since closed", action="store_true"),
     "--files": _option("files per drop; as many as there are tasks if left out", type=int),
     "--preview": _option("show this many rows of each drop", type=int),
-    "--customers": _option("Parquet table of customers, instead of the built-in pool"),
-    "--catalog": _option("Parquet table of products, instead of the built-in catalog"),
+    "--customers": _option("Parquet table of customers; test drops default to a made-up pool"),
+    "--catalog": _option("Parquet table of products; test drops default to a made-up catalog"),
+    "--requests": _option("Parquet table of the customer_id values to erase", required=True),
+    "--run-ids": _option("comma-separated runs to withdraw", type=_names, required=True),
+    "--rename": _option("a field, wrong=proper name", type=_setting, action="append", default=[]),
+    "--file-rows": _option("most rows in a file", type=int, default=FILE_ROWS),
+    "--other-env": _option("environment to compare with", required=True),
     "--to-gold": _option("also update the current tables and the revenue", action="store_true"),
     "--rebuild": _option("start over from the whole history", action="store_true"),
     "--rows": _option("rows to show", type=int, default=100),
@@ -133,9 +140,16 @@ _COMMANDS = {
     commands.gold: (*_LAKE, "--rebuild"),
     commands.intervals: (*_LAKE, "--dates"),
     commands.sales: (*_LAKE, *_LISTS),
+    commands.net_revenue: _LAKE,
     commands.sketch: (*_LAKE, "--dates"),
     commands.check: (*_LAKE, "--dates"),
     commands.quarantine: (*_LAKE, "--dates"),
+    commands.replay: (*_LAKE, "--dataset", "--dates", "--rename"),
+    commands.roll_back: (*_LAKE, "--run-ids", *_VERSIONS),
+    commands.erase: (*_LAKE, "--requests"),
+    commands.compact: (*_LAKE, "--dataset", *_RANGE, "--file-rows"),
+    commands.compare: (*_LAKE, "--other-env", "--dataset", "--key-columns", "--dates", *_RESULT),
     commands.stream: ("job", *_LAKE, "--dataset", "--files-per-batch", "--every"),
     commands.query: ("query", "--tables", "--set", *_RESULT),
 }
+_ALSO_REQUIRED = {commands.sales: _LISTS}

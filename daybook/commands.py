@@ -8,19 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from daybook.datasets import ITEMS, ORDERS, Dataset, dataset_named
+from daybook.datasets import ITEMS, ORDERS, RETURNS, Dataset, dataset_named
 from daybook.lake import Lake
+from daybook.operators.lineage import LOAD_COLUMNS
 from daybook.operators.lines import kept_rows
 from daybook.operators.synthetic import customer_pool, product_catalog
+from daybook.operators.versions import current_versions
 from daybook.plans import loads, quality
-from daybook.plans.bronze import ingest_day
+from daybook.plans.bronze import check_drops, ingest_day
+from daybook.plans.compaction import compact_days
 from daybook.plans.current import item_table, order_table
 from daybook.plans.generate import FeedProfile, generate_day
-from daybook.plans.gold import build_sales, follow_history
+from daybook.plans.gold import build_net_revenue, build_sales, follow_history
 from daybook.plans.history import backfill_history, build_history_day, rebuild_history, thin_history
 from daybook.plans.intervals import build_intervals, merge_intervals
+from daybook.plans.quarantine import quarantine_drops, replay_quarantine
 from daybook.plans.summaries import store_id_sketches
+from daybook.plans.withdrawals import erase_customers, roll_back_runs
 from daybook.reports.audit import audit_history
+from daybook.reports.reconciliation import differing_records
 from daybook.streaming import items, layers, monitors
 from daybook.streaming.runner import read_feed, run_until_caught_up, start
 
@@ -110,17 +116,25 @@ def intervals(spark: SparkSession, options: Namespace) -> None:
     lake = _lake(spark, options)
     bronze = lake.bronze(ORDERS)
     if options.dates:
-        merge_intervals(lake, bronze.read(options.dates), earlier=bronze.read())
+        merge_intervals(lake, bronze.read(options.dates))
     else:
         build_intervals(lake, bronze.read())
 
 
 def sales(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the item-level sales table from the current orders and items."""
-    lake, (customers, catalog) = _lake(spark, options), _dimensions(spark, options)
+    lake = _lake(spark, options)
+    catalog, customers = map(spark.read.parquet, (options.catalog, options.customers))
     build_sales(lake, order_table(lake).read(), item_table(lake).read(), catalog, customers)
 
 
+def net_revenue(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the revenue after refunds from the current tables and the bronze returns."""
+    lake = _lake(spark, options)
+    returns = current_versions(lake.bronze(RETURNS).read(), RETURNS)
+    build_net_revenue(lake, order_table(lake).read(), item_table(lake).read(), returns)
+
+
 def sketch(spark: SparkSession, options: Namespace) -> None:
     """Store the daily summaries from which distinct orders and customers are estimated."""
     lake = _lake(spark, options)
@@ -138,11 +152,44 @@ def check(spark: SparkSession, options: Namespace) -> None:
 
 
 def quarantine(spark: SparkSession, options: Namespace) -> None:
-    """Set aside, with a reason, every line that a bronze load would drop."""
+    """Set aside, with a reason, every line that a bronze load leaves out."""
     lake = _lake(spark, options)
     for dataset in (ORDERS, ITEMS):
         days = lake.raw(dataset).partitions(among=options.dates)
-        quality.quarantine_lines(lake, dataset, lake.raw(dataset).read_lines(days), days)
+        quarantine_drops(lake, dataset, check_drops(lake, dataset, days))
+
+
+def replay(spark: SparkSession, options: Namespace) -> None:
+    """Repair the dates and field names of quarantined lines, and add them to bronze and history."""
+    lake, dataset = _lake(spark, options), _declared_dataset(options)
+    recovered = replay_quarantine(lake, dataset, dict(options.rename), options.dates)
+    print(f"recovered {recovered.count()} rows")
+
+
+def roll_back(spark: SparkSession, options: Namespace) -> None:
+    """Withdraw the rows of bad runs, and bring back the versions that they superseded."""
+    days = roll_back_runs(_lake(spark, options), options.run_ids, _dataset(options))
+    print(f"withdrew rows from {len(days)} days")
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Remove some customers' orders and items from bronze, history and the current tables."""
+    erase_customers(_lake(spark, options), spark.read.parquet(options.requests))
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a range of bronze days."""
+    bronze = _lake(spark, options).bronze(_dataset(options))
+    days = compact_days(bronze, options.start_date, options.end_date, options.file_rows)
+    print(f"compacted {len(days)} days")
+
+
+def compare(spark: SparkSession, options: Namespace) -> None:
+    """List the history rows in which another environment differs from this one."""
+    dataset, envs = _dataset(options), (options.env, options.other_env)
+    tables = [Lake(spark, env, options.storage_root).history(dataset) for env in envs]
+    left, right = (table.read(options.dates) for table in tables)
+    _deliver(differing_records(left, right, (*dataset.keys, "ingest_date"), LOAD_COLUMNS), options)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -182,13 +229,18 @@ def _dataset(options: Namespace) -> Dataset:
     return replace(dataset_named(options.dataset), **changes)
 
 
+def _declared_dataset(options: Namespace) -> Dataset:
+    dataset = _dataset(options)
+    if dataset.schema is None:
+        raise ValueError(f"this command needs a declared schema, and {dataset.name} has none")
+    return dataset
+
+
 def _streaming_job(lake: Lake, options: Namespace) -> DataStreamWriter:
     def feed(dataset: Dataset) -> DataFrame:
         return read_feed(lake.spark, lake.bronze(dataset).path, dataset, options.files_per_batch)
 
-    chosen = _dataset(options)
-    if chosen.schema is None:
-        raise ValueError(f"a stream needs a declared schema, and {chosen.name} has none")
+    chosen = _declared_dataset(options)
     if options.job == "bronze":
         lines = lake.raw(chosen).stream_lines(options.files_per_batch)
         return layers.ingest_bronze(lake, lines, chosen)

@@ -1,10 +1,11 @@
-"""Descriptions of change feeds, and the two that the sales jobs are built on."""
+"""Descriptions of change feeds, and those that the sales jobs are built on."""
 
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -19,7 +20,8 @@ class Dataset:
     Attributes:
         name: Folder name of the feed in every layer.
         keys: Columns that identify a record across its versions.
-        ordering: Columns that tell which version is later, most significant first.
+        ordering: Columns that tell which version is later, most significant first. Unless it is
+            among them, ``ingested_at`` ranks right behind them.
         schema: Declared columns, or ``None`` to learn them from the drops.
         required: Fields that must have a value somewhere in a drop for it to load.
         dropped: Bronze columns that silver leaves out. Unknown names are ignored.
@@ -85,6 +87,22 @@ ITEMS = Dataset(
     ),
 )
 
+RETURNS = Dataset(
+    name="returns",
+    keys=("return_id",),
+    ordering=("refunded_ts", "ingested_at"),
+    required=("return_id", "ingest_date", "ingested_at"),
+    schema=StructType(
+        [
+            StructField("return_id", LongType()),
+            StructField("order_item_id", StringType()),
+            StructField("qty", IntegerType()),
+            StructField("refunded_ts", TimestampType()),
+            *_LINEAGE,
+        ]
+    ),
+)
+
 RUN_LOG_COLUMNS = """
     run_id string, process_date string, run_ts string, new_orders bigint, num_updates bigint,
     late_rate double, dup_rate double
@@ -92,5 +110,5 @@ RUN_LOG_COLUMNS = """
 
 
 def dataset_named(name: str) -> Dataset:
-    """The orders, the items, or else a feed of that name whose schema is learned from its drops."""
-    return {ORDERS.name: ORDERS, ITEMS.name: ITEMS}.get(name) or Dataset(name)
+    """A built-in feed, or else one of that name whose schema is learned from its drops."""
+    return {dataset.name: dataset for dataset in (ORDERS, ITEMS, RETURNS)}.get(name, Dataset(name))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.datasets import ITEMS, ORDERS, RUN_LOG_COLUMNS, Dataset
+from daybook.datasets import ITEMS, ORDERS, RETURNS, RUN_LOG_COLUMNS, Dataset
 from daybook.lake import Lake
 from daybook.sources.files import Location
+from daybook.sources.tables import plain_path
 
-_PREFIXES = {ORDERS.name: "order", ITEMS.name: "item"}
+_PREFIXES = {ORDERS.name: "order", ITEMS.name: "item", RETURNS.name: "return"}
 
 
 class Inputs:
@@ -53,10 +54,19 @@ class Inputs:
         """Every delivered order item."""
         return self.feed(ITEMS)
 
+    def returns(self) -> DataFrame:
+        """Every delivered notice of a return."""
+        return self.feed(RETURNS)
+
+    def erasure_requests(self) -> DataFrame:
+        """One row per request to erase a customer's data."""
+        schema = "request_id bigint, customer_id string, requested_at timestamp"
+        return self._read("erasure_requests", schema)
+
     def runs(self) -> DataFrame:
         """The senders' log, one row per run."""
         path = self._lake.run_log_path if self._lake else self._path("feed_runs")
-        return self.spark.read.schema(RUN_LOG_COLUMNS).parquet(path)
+        return self.spark.read.schema(RUN_LOG_COLUMNS).parquet(plain_path(self.spark, path))
 
     def customers(self) -> DataFrame:
         """One row per listed customer."""

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.columns import quoted
+
+KEY_FILTER_WORDS = "spark.daybook.keyFilterWords"
+DEFAULT_KEY_FILTER_WORDS = 1 << 22
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -29,6 +34,30 @@ def lookup(
     )
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that equal one of ``keys`` in all its columns.
+
+    Only ``likely_matching`` rows reach the join, so the table is scanned but not shuffled.
+    """
+    return lookup(likely_matching(rows, keys), keys, keys.columns, "left_semi")
+
+
+def likely_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that equal one of ``keys``, null matching null, and a few that do not.
+
+    The keys are folded into a Bloom filter that sets three bits of one 64-bit word for each. It is
+    broadcast, and has at most ``spark.daybook.keyFilterWords`` words however many keys there are;
+    with ten keys to a word, one stranger in twenty passes.
+    """
+    words = int(rows.sparkSession.conf.get(KEY_FILTER_WORDS, str(DEFAULT_KEY_FILTER_WORDS)))
+    key_hash = f"xxhash64({', '.join(map(quoted, keys.columns))})"
+    word = f"pmod(shiftright({key_hash}, 18), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {n}) & 63))" for n in (0, 6, 12))
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    has_all_bits = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(bloom), has_all_bits, "left_semi")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.datasets import ITEMS, ORDERS, Dataset
-from daybook.functions.times import week_start
 from daybook.lake import Lake
+from daybook.operators.joins import join_null_safe, matching
 from daybook.operators.merging import UNTOUCHED, Combiner, merge_versions
 from daybook.operators.versions import current_versions
-from daybook.sources.scratch import cached
-from daybook.sources.tables import PartitionedTable
+from daybook.sources.files import Location
+from daybook.sources.scratch import cached, stage
+from daybook.sources.tables import PartitionedTable, plain_path
 
-_HOME = "home_week"
+_HOME = "home_day"
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,20 @@ class Tally:
     is_day: bool = False
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One row per incoming record, and the partitions that merging them will rewrite."""
+
+    records: DataFrame
+    replaced_days: Collection[str]
+    homes: list[str]
+
+
 class CurrentTable:
     """One row per record, kept up to date by merging.
 
-    A record stays in the partition of the delivery week under which it was first stored. Orders
-    settle within days, so a merge rewrites a few recent weeks and reads only the keys of the rest.
+    A record stays in its home: the partition of the delivery day under which it was first stored. A
+    merge scans the stored keys, without shuffling them, and rewrites only the homes of its batch.
     """
 
     def __init__(
@@ -48,9 +58,13 @@ class CurrentTable:
         self.tallies = tallies
         self.table = PartitionedTable(lake.spark, lake.path("silver", name or dataset.name), _HOME)
 
-    def read(self) -> DataFrame:
-        """The stored records."""
-        return self.table.read().drop(_HOME)
+    def read(self, homes: Collection[str] | None = None) -> DataFrame:
+        """The stored records of the given homes, or all."""
+        return self.table.read(homes).drop(_HOME)
+
+    def homes_of(self, keys: DataFrame) -> list[str]:
+        """The homes of the records that match ``keys`` in all its columns."""
+        return self.table.partitions_of(matching(self.table.read(), keys))
 
     def is_new(self) -> bool:
         """Whether no record has ever been stored."""
@@ -67,46 +81,68 @@ class CurrentTable:
     def merge(self, versions: DataFrame, action_log: str | None = None) -> None:
         """Merge bronze or history rows in. A stale or repeated version changes nothing.
 
-        If ``action_log`` names a path, each incoming key is appended there with its action:
-        ``inserted``, ``updated`` or ``kept``.
+        ``action_log`` may name a folder for this batch, to which each incoming key is written with
+        its action: ``inserted``, ``updated`` or ``kept``. A rerun leaves a complete log as it is.
         """
         if self.is_new() and action_log is None:
             self.rebuild(versions)
             return
         with self.batch(versions) as batch:
-            self.merge_batch(batch, action_log=action_log)
+            self.merge_batch(batch, action_log)
 
     @contextmanager
-    def batch(self, versions: DataFrame) -> Iterator[DataFrame]:
-        """One row per incoming record, computed once, to look at before ``merge_batch``."""
-        with cached(self._reduce(versions)) as batch:
-            self.table.declare(batch.schema)
-            yield batch
-
-    def merge_batch(
-        self, batch: DataFrame, replaced_days: Collection[str] = (), action_log: str | None = None
-    ) -> None:
-        """Merge a ``batch`` in, rewriting only the weeks that it touches.
-
-        Records that rest on one of ``replaced_days`` are forgotten first, so the batch must have
-        been made from all that remains of them.
+    def batch(self, versions: DataFrame, replaced_days: Collection[str] = ()) -> Iterator[Batch]:
+        """The incoming records, computed once, to look at before ``merge_batch``.
+
+        Records that rest on one of ``replaced_days`` will be forgotten first, so ``versions`` must
+        hold all that remains of them.
         """
-        keys, is_forgotten = self.dataset.keys, self._rests_on(replaced_days)
-        forgotten = self.table.read().where(is_forgotten)
-        weeks = self.table.partitions_touched(batch.select(*keys), batch.unionByName(forgotten))
+        with cached(self._reduce(versions)) as records:
+            self.table.declare(records.schema)
+            forgotten = self.table.read(None if replaced_days else [])
+            moving = records.unionByName(forgotten.where(self._rests_on(replaced_days)))
+            homes = self.table.partitions_touched(records.select(*self.dataset.keys), moving)
+            yield Batch(records, replaced_days, homes)
+
+    def involved_in(self, batch: Batch) -> DataFrame:
+        """The records of a batch, and the stored ones that it may replace or remove."""
+        stored = self.read(batch.homes)
+        rivals = matching(stored, batch.records.select(*self.dataset.keys))
+        forgotten = stored.where(self._rests_on(batch.replaced_days))
+        return rivals.unionByName(forgotten).unionByName(batch.records.drop(_HOME))
+
+    def merge_batch(self, batch: Batch, action_log: str | None = None) -> None:
+        """Merge a ``batch`` in, rewriting only its homes."""
         combiners = {tally.name: tally.combine for tally in self.tallies}
         combiners[_HOME] = lambda stored, _: stored[_HOME]
-        remembered = self.table.read(weeks).where(~is_forgotten)
-        merged = merge_versions(remembered, batch, self.dataset, combiners)
-        if action_log is not None:
-            actions = merged.where(F.col("action") != UNTOUCHED).select(*keys, "action")
-            actions.write.mode("append").parquet(action_log)
-        self.table.replace(merged.drop("action"), weeks)
+        remembered = self.table.read(batch.homes).where(~self._rests_on(batch.replaced_days))
+        merged = merge_versions(remembered, batch.records, self.dataset, combiners)
+        spark = self.table.spark
+        if action_log is None or Location(spark, f"{action_log}/_SUCCESS").exists():
+            self.table.rewrite(merged.drop("action"), batch.homes)
+            return
+        with cached(merged):
+            incoming = merged.where(F.col("action") != UNTOUCHED)
+            actions = incoming.select(*self.dataset.keys, "action")
+            actions.write.mode("append").parquet(plain_path(spark, action_log))
+            self.table.rewrite(merged.drop("action"), batch.homes)
+
+    def rework(self, keys: DataFrame, versions: DataFrame) -> list[str]:
+        """Derive the records with these ``keys`` anew from ``versions``, all that remain of them.
+
+        A record without any is removed. Only homes in which a record changes are rewritten, and
+        they are returned.
+        """
+        fresh = stage(self._reduce(versions))
+        stored = matching(self.read(), keys)
+        unchanged = join_null_safe(stored, fresh.drop(_HOME), stored.columns, "left_semi")
+        changed = stage(keys.join(unchanged, keys.columns, "left_anti"))
+        return self.table.replace_keys(changed, fresh.join(changed, keys.columns, "left_semi"))
 
     def _reduce(self, versions: DataFrame) -> DataFrame:
         tallies = [tally.of_batch.alias(tally.name) for tally in self.tallies]
         latest = current_versions(versions, self.dataset, *tallies)
-        return latest.withColumn(_HOME, week_start("ingest_date").cast("string"))
+        return latest.withColumn(_HOME, F.col("ingest_date"))
 
     def _rests_on(self, days: Collection[str]) -> Column:
         if not days:

@@ -15,7 +15,8 @@ from daybook.operators.lineage import Run, stamp_lineage
 from daybook.operators.lines import object_rows
 from daybook.operators.sampling import Pool, sample_exact
 from daybook.parallel import run_concurrently
-from daybook.sources.scratch import cached, stage
+from daybook.sources.scratch import stage
+from daybook.sources.tables import plain_path
 
 SOURCE_SYSTEM = "synthetic_generator"
 
@@ -58,6 +59,7 @@ def generate_day(
     Customers and products are drawn from the given tables, or else from small built-in ones.
     """
     spark, day = lake.spark, iso_day(process_date)
+    run_log = plain_path(spark, lake.run_log_path)
     run, seed = Run(SOURCE_SYSTEM), f"{profile.seed}/{day}"
     customers = synthetic.customer_pool(spark) if customers is None else customers
     catalog = synthetic.product_catalog(spark) if catalog is None else catalog
@@ -85,7 +87,7 @@ def generate_day(
         land(ITEMS, synthetic.order_items(created, product_pool, day, seed), ITEMS.keys)
 
     num_updates, _ = run_concurrently(spark, land_orders, land_items)
-    _log_run(lake, run, day, profile, num_updates)
+    _log_entry(lake, run, day, profile, num_updates).write.mode("append").parquet(run_log)
     return run
 
 
@@ -115,20 +117,21 @@ def replay_feed(lake: Lake, dataset: Dataset, rows: DataFrame) -> Run:
 
 def read_run_log(lake: Lake) -> DataFrame:
     """One row per generator run."""
-    return lake.spark.read.schema(RUN_LOG_COLUMNS).parquet(lake.run_log_path)
+    path = plain_path(lake.spark, lake.run_log_path)
+    return lake.spark.read.schema(RUN_LOG_COLUMNS).parquet(path)
 
 
 def _updates(lake: Lake, day: str, profile: FeedProfile, customers: Pool, seed: Seed) -> DataFrame:
     """The next versions of an exact share of the recent open orders."""
     recent = recent_orders(lake, day)
-    with cached(synthetic.update_candidates(recent, skip_closed=profile.skip_closed)) as candidates:
-        chosen = sample_exact(candidates, profile.update_rate, Draws(seed, ORDERS.keys))
-        versions = synthetic.next_versions(chosen, customers, day, seed)
-        return stage(versions.select(*synthetic.ORDER_COLUMNS))
+    candidates = synthetic.update_candidates(recent, skip_closed=profile.skip_closed)
+    chosen = sample_exact(candidates, profile.update_rate, Draws(seed, ORDERS.keys))
+    versions = synthetic.next_versions(chosen, customers, day, seed)
+    return stage(versions.select(*synthetic.ORDER_COLUMNS))
 
 
-def _log_run(lake: Lake, run: Run, day: str, profile: FeedProfile, num_updates: int) -> None:
-    entry = lake.spark.range(1, numPartitions=1).select(
+def _log_entry(lake: Lake, run: Run, day: str, profile: FeedProfile, num_updates: int) -> DataFrame:
+    return lake.spark.range(1, numPartitions=1).select(
         F.lit(run.run_id).alias("run_id"),
         F.lit(day).alias("process_date"),
         F.lit(run.started_at.replace(tzinfo=None).isoformat()).alias("run_ts"),
@@ -137,4 +140,3 @@ def _log_run(lake: Lake, run: Run, day: str, profile: FeedProfile, num_updates:
         F.lit(float(profile.late_rate)).alias("late_rate"),
         F.lit(float(profile.dup_rate)).alias("dup_rate"),
     )
-    entry.write.mode("append").parquet(lake.run_log_path)

@@ -1,24 +1,28 @@
-"""Gold tables: revenue per order day, and the item-level sales table."""
+"""Gold tables: revenue per order day before and after refunds, and the item-level sales table."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.datasets import ITEMS, ORDERS, Dataset
-from daybook.functions.times import month_label, utc_date, week_start
+from daybook.functions.times import month_label, week_start
 from daybook.lake import Lake
+from daybook.operators.joins import likely_matching, matching
 from daybook.parallel import map_concurrently, run_concurrently
 from daybook.plans.current import CurrentTable, item_table, order_table
-from daybook.reports.sales import daily_revenue, sales_lines
+from daybook.reports.sales import daily_revenue, net_revenue, sales_lines
 from daybook.sources.files import Location
 from daybook.sources.literals import no_rows
-from daybook.sources.scratch import stage
+from daybook.sources.pending import PendingChange
+from daybook.sources.scratch import cached, stage
 from daybook.sources.tables import PartitionedTable
 
 _MONTH = "order_month"
 _WEEK = "order_week"
+_FIGURES = ("orders", "units", "revenue")
 
 _log = logging.getLogger(__name__)
 
@@ -26,6 +30,8 @@ _log = logging.getLogger(__name__)
 def build_daily_revenue(lake: Lake, orders: DataFrame, items: DataFrame) -> None:
     """Replace the whole revenue table from current orders and items."""
     _revenue_table(lake).overwrite(_by_month(daily_revenue(orders, items)))
+    if (overtaken := _restatement(lake)).details() is not None:
+        overtaken.end()
 
 
 def rebuild_from_versions(lake: Lake, order_versions: DataFrame, item_versions: DataFrame) -> None:
@@ -40,36 +46,63 @@ def rebuild_from_versions(lake: Lake, order_versions: DataFrame, item_versions:
 def refresh_daily_revenue(
     lake: Lake, new_orders: DataFrame, new_items: DataFrame, replaced_days: Collection[str] = ()
 ) -> None:
-    """Merge new deliveries into the current tables and restate the order days they can affect.
+    """Merge new deliveries into the current tables and restate the order days that they affect.
 
-    The days are noted down before the merges, which erase the old dates of rows that move. A
-    refresh that is interrupted and run again therefore still restates them all. For
-    ``replaced_days``, see ``CurrentTable.merge_batch``.
+    For ``replaced_days``, see ``CurrentTable.batch``.
     """
     orders, items = order_table(lake), item_table(lake)
     if orders.is_new() and items.is_new():
         rebuild_from_versions(lake, new_orders, new_items)
         return
-    note = Location(lake.spark, lake.path("gold", "_days_to_restate"))
-    with orders.batch(new_orders) as order_batch, items.batch(new_items) as item_batch:
-        affected = _affected_order_dates(
-            orders.read(),
-            items.read(),
-            order_batch.unionByName(orders.resting_on(replaced_days), allowMissingColumns=True),
-            item_batch.unionByName(items.resting_on(replaced_days), allowMissingColumns=True),
-        )
-        days = sorted({*note.read_text().split(), *affected})
-        note.write_text("\n".join(days))
-        run_concurrently(
+    with ExitStack() as caches:
+        order_batch, item_batch = run_concurrently(
             lake.spark,
-            lambda: orders.merge_batch(order_batch, replaced_days),
-            lambda: items.merge_batch(item_batch, replaced_days),
+            lambda: caches.enter_context(orders.batch(new_orders, replaced_days)),
+            lambda: caches.enter_context(items.batch(new_items, replaced_days)),
         )
-    if _revenue_table(lake).exists():
-        _restate(lake, days)
-    else:
+
+        def merge() -> list[str]:
+            run_concurrently(
+                lake.spark,
+                lambda: orders.merge_batch(order_batch),
+                lambda: items.merge_batch(item_batch),
+            )
+            return order_batch.homes + item_batch.homes
+
+        of_orders = orders.involved_in(order_batch).select("order_id")
+        of_items = items.involved_in(item_batch).select("order_id")
+        restate_orders(lake, of_orders.union(of_items), merge)
+    if not _revenue_table(lake).exists():
         build_daily_revenue(lake, orders.read(), items.read())
-    note.write_text("")
+
+
+def restate_orders(lake: Lake, order_ids: DataFrame, change: Callable[[], Iterable[str]]) -> None:
+    """Keep the revenue, if there is any, in step while ``change`` alters the current tables.
+
+    ``change`` may alter only these orders and their items, and returns the homes that it wrote.
+    What the orders contribute is taken off before it and added again after it, so no other order is
+    summed or shuffled. The remainder is stored in between, and an interrupted run is completed
+    from it, however far its change had come.
+    """
+    if not _revenue_table(lake).exists():
+        change()
+        return
+    pending = _restatement(lake)
+    if pending.details() is not None:
+        _add_back(lake, pending, homes=None)
+    order_ids = pending.keep("orders", order_ids.dropna().distinct())
+    tables = (order_table(lake), item_table(lake))
+    homes = set().union(*map_concurrently(lake.spark, lambda t: t.homes_of(order_ids), tables))
+    taken_off = revenue_of(lake, order_ids, homes).withColumns({n: -F.col(n) for n in _FIGURES})
+    pending.keep("remainder", _added_up(read_daily_revenue(lake), taken_off))
+    pending.begin()
+    _add_back(lake, pending, homes.union(change()))
+
+
+def revenue_of(lake: Lake, order_ids: DataFrame, homes: Collection[str] | None = None) -> DataFrame:
+    """The daily revenue of some current orders, which lie with their items in the given homes."""
+    orders = matching(order_table(lake).read(homes), order_ids)
+    return daily_revenue(orders, likely_matching(item_table(lake).read(homes), order_ids))
 
 
 def follow_history(lake: Lake, *, rebuild: bool = False) -> list[str]:
@@ -118,31 +151,33 @@ def read_sales(lake: Lake) -> DataFrame:
     return _sales_table(lake).read().drop(_WEEK)
 
 
-def _affected_order_dates(
-    orders: DataFrame, items: DataFrame, new_orders: DataFrame, new_items: DataFrame
-) -> list[str]:
-    """The order days whose revenue can change when new records meet the current tables.
+def build_net_revenue(lake: Lake, orders: DataFrame, items: DataFrame, returns: DataFrame) -> None:
+    """Replace the table of revenue after refunds from current orders, items and returns."""
+    _net_revenue_table(lake).overwrite(_by_month(net_revenue(orders, items, returns)))
 
-    These are the days that the new orders state, and the stored days of every order that gets a new
-    version, gains an item or may lose one.
-    """
-    resent = items.join(new_items, "order_item_id", "left_semi")
-    named = new_orders.select("order_id").union(new_items.select("order_id"))
-    touched = orders.join(named.union(resent.select("order_id")).distinct(), "order_id")
-    times = touched.select("order_ts").union(new_orders.select("order_ts")).dropna()
-    dates = times.select(utc_date("order_ts").cast("string")).distinct()
-    return [row[0] for row in dates.collect()]
+
+def read_net_revenue(lake: Lake) -> DataFrame:
+    """The stored gross revenue, returns and net revenue per order day."""
+    return _net_revenue_table(lake).read().drop(_MONTH)
+
+
+def _add_back(lake: Lake, pending: PendingChange, homes: Collection[str] | None) -> None:
+    """Replace the months of the restated days. A day left without sold items is removed."""
+    table, own = _revenue_table(lake), revenue_of(lake, pending.kept("orders"), homes)
+    with cached(_by_month(_added_up(pending.kept("remainder"), own))) as days:
+        months = table.partitions_of(days.where("is_restated"))
+        _log.info("restating revenue in %d months", len(months))
+        selling = days.where(F.col(_MONTH).isin(months) & (F.col("orders") > 0))
+        table.replace(selling.drop("is_restated"), months)
+    pending.end()
 
 
-def _restate(lake: Lake, days: Collection[str]) -> None:
-    """Work out these order days again. One that is left without sold items is removed."""
-    _log.info("restating the revenue of %d order days", len(days))
-    table = _revenue_table(lake)
-    months = {day.rpartition("-")[0] for day in days}
-    orders = order_table(lake).read().where(utc_date("order_ts").cast("string").isin(*days))
-    restated = _by_month(daily_revenue(orders, item_table(lake).read()))
-    unaffected = table.read(months).where(~F.col("order_date").cast("string").isin(*days))
-    table.replace(restated.unionByName(unaffected), months)
+def _added_up(days: DataFrame, changes: DataFrame) -> DataFrame:
+    """Daily figures with ``changes`` added, and whether any change has met each day."""
+    changes = changes.withColumn("is_restated", F.lit(True))
+    both = days.unionByName(changes, allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in _FIGURES]
+    return both.groupBy("order_date").agg(*sums, F.bool_or("is_restated").alias("is_restated"))
 
 
 def _versions_to_merge(lake: Lake, table: CurrentTable, days: Collection[str]) -> DataFrame:
@@ -153,7 +188,7 @@ def _versions_to_merge(lake: Lake, table: CurrentTable, days: Collection[str]) -
     if doubtful.isEmpty():
         return versions
     other_days = _history(lake, dataset, set(lake.history(dataset).partitions()).difference(days))
-    return versions.unionByName(stage(other_days.join(doubtful, list(dataset.keys), "left_semi")))
+    return versions.unionByName(stage(matching(other_days, doubtful)))
 
 
 def _history(lake: Lake, dataset: Dataset, days: Collection[str] | None = None) -> DataFrame:
@@ -167,6 +202,14 @@ def _revenue_table(lake: Lake) -> PartitionedTable:
     return PartitionedTable(lake.spark, lake.path("gold", "daily_revenue"), _MONTH)
 
 
+def _restatement(lake: Lake) -> PendingChange:
+    return PendingChange(lake.spark, lake.path("gold", "_restatement"))
+
+
+def _net_revenue_table(lake: Lake) -> PartitionedTable:
+    return PartitionedTable(lake.spark, lake.path("gold", "net_revenue"), _MONTH)
+
+
 def _sales_table(lake: Lake) -> PartitionedTable:
     return PartitionedTable(lake.spark, lake.path("gold", "sales"), _WEEK)
 

@@ -80,4 +80,4 @@ def thin_history(lake: Lake, dataset: Dataset, keep_from: Day) -> None:
     history = lake.history(dataset)
     if old_days := [day for day in history.partitions() if day < iso_day(keep_from)]:
         survivors = latest_per_key(history.read(old_days), dataset.keys, dataset.ordering)
-        history.replace(survivors, old_days)
+        history.rewrite(survivors, old_days)

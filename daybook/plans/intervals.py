@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.datasets import ORDERS
-from daybook.functions.times import utc_date, week_start
 from daybook.lake import Lake
-from daybook.operators.joins import lookup
+from daybook.operators.joins import lookup, matching
 from daybook.operators.sequences import collapse_runs
 from daybook.operators.skew import route_hot_keys
 from daybook.operators.versions import identified, timed_versions
 from daybook.sources.scratch import stage
 from daybook.sources.tables import PartitionedTable
 
-_WEEK = "valid_from_week"
+_HOME = "home_day"
+_DAYS = "delivery_days"
 
 
 def validity_intervals(versions: DataFrame) -> DataFrame:
@@ -29,30 +29,43 @@ def validity_intervals(versions: DataFrame) -> DataFrame:
 
 def build_intervals(lake: Lake, versions: DataFrame) -> None:
     """Replace the whole interval table."""
-    _table(lake).overwrite(_by_week(validity_intervals(versions)))
+    _table(lake).overwrite(_stored_rows(versions))
 
 
-def merge_intervals(lake: Lake, incoming: DataFrame, earlier: DataFrame) -> None:
+def merge_intervals(lake: Lake, incoming: DataFrame, earlier: DataFrame | None = None) -> None:
     """Bring the intervals of the orders in ``incoming`` up to date, and leave the rest alone.
 
     A late version can split an interval, and the interval alone does not tell whether its state was
     confirmed after that point. The affected orders are therefore worked out again together with
-    their ``earlier`` deliveries, such as the bronze table, which may overlap with ``incoming``.
+    their ``earlier`` deliveries, by default the bronze table, which may overlap with ``incoming``.
+    The table remembers on which days each order was delivered, and no other day is read.
     """
+    table, incoming = _table(lake), incoming.drop(*ORDERS.dropped)
+    if not table.exists():
+        earlier = lake.bronze(ORDERS).read() if earlier is None else earlier
+        build_intervals(lake, incoming.unionByName(earlier.drop(*ORDERS.dropped)))
+        return
     orders = stage(incoming.select("order_id").distinct())
-    known = stage(lookup(earlier.drop(*ORDERS.dropped), orders, "order_id", "left_semi"))
-    versions = known.unionByName(incoming.drop(*ORDERS.dropped))
-    _table(lake).replace_keys(orders, _by_week(validity_intervals(versions)))
+    delivered = matching(table.read(), orders).select(F.explode(_DAYS)).distinct()
+    days = [day for (day,) in delivered.collect()]
+    if earlier is None:
+        earlier = lake.bronze(ORDERS).read(days)
+    known = matching(earlier.where(F.col("ingest_date").isin(days)).drop(*ORDERS.dropped), orders)
+    table.replace_keys(orders, _stored_rows(stage(known.unionByName(incoming))))
 
 
 def read_intervals(lake: Lake) -> DataFrame:
     """The stored intervals."""
-    return _table(lake).read().drop(_WEEK)
+    return _table(lake).read().drop(_HOME, _DAYS)
 
 
 def _table(lake: Lake) -> PartitionedTable:
-    return PartitionedTable(lake.spark, lake.path("silver", "order_intervals"), _WEEK)
+    return PartitionedTable(lake.spark, lake.path("silver", "order_intervals"), _HOME)
 
 
-def _by_week(intervals: DataFrame) -> DataFrame:
-    return intervals.withColumn(_WEEK, week_start(utc_date("valid_from")).cast("string"))
+def _stored_rows(versions: DataFrame) -> DataFrame:
+    """An order's intervals lie under its first delivery day, and the current one lists them all."""
+    days = versions.groupBy("order_id").agg(F.sort_array(F.collect_set("ingest_date")).alias(_DAYS))
+    return lookup(validity_intervals(versions), days, "order_id").withColumns(
+        {_HOME: F.array_min(_DAYS), _DAYS: F.when(F.col("is_current"), F.col(_DAYS))}
+    )

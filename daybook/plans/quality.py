@@ -1,4 +1,4 @@
-"""Quality jobs on raw drops: the log of checks, and the quarantine of rejected lines."""
+"""The log of quality checks on raw drops."""
 
 from collections.abc import Collection, Iterable
 from datetime import datetime, timezone
@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import Dataset
 from daybook.lake import Lake
-from daybook.operators.lines import kept_rows
-from daybook.parallel import run_concurrently
-from daybook.reports.drops import quality_checks, rejected_lines
-from daybook.sources.tables import PartitionedTable
+from daybook.reports.drops import quality_checks
+from daybook.sources.tables import plain_path
 
 _CHECK_COLUMNS = """
     dataset string, folder_date string, check_name string, observed bigint, passed boolean,
@@ -27,29 +25,11 @@ def record_checks(
     now = F.lit(datetime.now(timezone.utc))
     checks = [quality_checks(lines, dataset, expected_days) for dataset, lines in drops]
     results = reduce(DataFrame.unionByName, checks).withColumn("checked_at", now)
-    results.write.mode("append").parquet(lake.dq_results_path)
+    results.write.mode("append").parquet(plain_path(lake.spark, lake.dq_results_path))
     return read_checks(lake).where(F.col("checked_at") == now)
 
 
 def read_checks(lake: Lake) -> DataFrame:
     """Every recorded check."""
-    return lake.spark.read.schema(_CHECK_COLUMNS).parquet(lake.dq_results_path)
-
-
-def quarantine_lines(lake: Lake, dataset: Dataset, lines: DataFrame, days: Collection[str]) -> None:
-    """Split the lines of ``days`` into accepted rows and rejected lines, replacing those days."""
-    run_concurrently(
-        lake.spark,
-        lambda: accepted_table(lake, dataset).replace(kept_rows(lines, dataset.schema), days),
-        lambda: rejected_table(lake, dataset).replace(rejected_lines(lines, dataset), days),
-    )
-
-
-def accepted_table(lake: Lake, dataset: Dataset) -> PartitionedTable:
-    """The typed rows that passed the line checks, whether or not their drop would load."""
-    return PartitionedTable(lake.spark, lake.path("accepted", dataset.name))
-
-
-def rejected_table(lake: Lake, dataset: Dataset) -> PartitionedTable:
-    """The lines that did not pass, in full and with the reason."""
-    return PartitionedTable(lake.spark, lake.path("quarantine", dataset.name), "folder_date")
+    path = plain_path(lake.spark, lake.dq_results_path)
+    return lake.spark.read.schema(_CHECK_COLUMNS).parquet(path)

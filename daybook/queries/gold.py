@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.datasets import RETURNS
 from daybook.functions.money import MONEY
 from daybook.inputs import Inputs
+from daybook.operators.versions import current_versions
 from daybook.plans import gold
 from daybook.queries.support import current_items, current_orders, fresh_lake
 from daybook.reports import revisions
@@ -37,6 +39,14 @@ def gold_revenue_restatement(
     return both.withColumn("revenue_change", change.cast(MONEY))
 
 
+def net_revenue_after_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gold table of revenue per order day, with refunds taken off the day of their order."""
+    inputs, lake = Inputs(spark, sf_dir), fresh_lake(spark)
+    returns = current_versions(inputs.returns(), RETURNS)
+    gold.build_net_revenue(lake, current_orders(inputs), current_items(inputs), returns)
+    return gold.read_net_revenue(lake)
+
+
 def revenue_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How every delivery day changed the revenue that was known for each order day."""
     inputs = Inputs(spark, sf_dir)

@@ -1,6 +1,7 @@
 """DuckDB SQL for the gold queries."""
 
 from daybook.queries.shared_sql import (
+    CURRENT_ITEMS,
     ITEM_RANK,
     ITEM_ROWS,
     ITEM_VERSIONS,
@@ -9,6 +10,7 @@ from daybook.queries.shared_sql import (
     SALES_FIGURES,
     SOLD_ITEMS,
     cents,
+    greatest_first,
     sold_items,
     top_rows,
 )
@@ -60,3 +62,19 @@ FROM {SOLD_ITEMS}
 LEFT JOIN product_catalog USING (product_id)
 LEFT JOIN customer_pool USING (customer_id)
 """
+
+_RETURN_RANK = greatest_first("refunded_ts", "ingested_at", "ingest_date", "order_item_id", "qty")
+
+NET_REVENUE_AFTER_RETURNS = f"""
+SELECT order_date, sum(amount) AS gross_revenue,
+       coalesce(sum(returned), 0)::BIGINT AS returned_units,
+       coalesce(sum(returned * price), 0)::DECIMAL(38, 2) AS refunds,
+       gross_revenue - refunds AS net_revenue
+FROM {SOLD_ITEMS}
+JOIN (SELECT order_item_id, {cents("unit_price")} AS price FROM {CURRENT_ITEMS})
+    USING (order_item_id)
+LEFT JOIN (SELECT order_item_id, sum(qty)::BIGINT AS returned
+           FROM {top_rows("return_feed", "return_id", _RETURN_RANK)}
+           WHERE refunded_ts IS NOT NULL GROUP BY ALL) USING (order_item_id)
+GROUP BY order_date
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.inputs import Inputs
 from daybook.parallel import map_concurrently
-from daybook.plans import quality, summaries
+from daybook.plans import quality, quarantine, summaries
 from daybook.queries.support import current_items, for_both_datasets, fresh_lake
 from daybook.reports import drops, feeds, reconciliation, sketches
 from daybook.reports.sales import price_mismatches
@@ -27,11 +27,11 @@ def bronze_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def sort_out(dataset: Dataset) -> None:
         lines = inputs.drops(dataset)
-        days = quality.rejected_table(lake, dataset).partitions_of(lines)
-        quality.quarantine_lines(lake, dataset, lines, days)
+        days = quarantine.rejected_table(lake, dataset).partitions_of(lines)
+        quarantine.quarantine_lines(lake, dataset, lines, days)
 
     map_concurrently(spark, sort_out, (ORDERS, ITEMS))
-    return for_both_datasets(lambda dataset: quality.rejected_table(lake, dataset).read())
+    return for_both_datasets(lambda dataset: quarantine.rejected_table(lake, dataset).read())
 
 
 def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -112,12 +112,9 @@ def order_validity_intervals(
 
 
 def _whole_history(bronze: DataFrame, dataset: Dataset) -> DataFrame:
-    """Catch up all past days of a bronze table in one pass, then run its latest day."""
+    """Run the history job for all days of a bronze table, in one pass."""
     lake = fresh_lake(bronze.sparkSession)
-    days = sorted(lake.history(dataset).partitions_of(bronze))
-    history.build_history_days(lake, dataset, days[:-1], bronze)
-    if days:
-        history.build_history_day(lake, dataset, days[-1], bronze)
+    history.build_history_days(lake, dataset, lake.history(dataset).partitions_of(bronze), bronze)
     return lake.history(dataset).read()
 
 

@@ -46,7 +46,7 @@ def stream_dedup_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_order_item_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match paid orders with their items, whichever side arrives first."""
     lake = _replay(Inputs(spark, sf_dir), items.match_paid_items, ORDERS, ITEMS)
-    return items.paid_items_log(lake).read()
+    return items.read_paid_items(lake)
 
 
 def stream_hourly_status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Whether the layers, the run log and different states of a table add up."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.datasets import Dataset
-from daybook.functions.columns import quoted, hash_first, total
+from daybook.functions.columns import hash_first, quoted, total
+from daybook.operators.joins import join_null_safe
 from daybook.operators.validation import Verdict
 from daybook.sources.literals import text_rows
 
@@ -83,6 +84,33 @@ def changed_copies(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def differing_records(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ignored: Collection[str] = ()
+) -> DataFrame:
+    """The keys on which two tables of one row per key differ. Null equals null, also as a key.
+
+    ``left`` and ``right`` hold each table's other values, or are null where it lacks the key.
+    ``changed_columns`` lists the columns that differ, in name order.
+    """
+    values = [name for name in left.columns if name not in (*keys, *ignored)]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*keys, F.struct(*map(quoted, values)).alias(name))
+
+    one, other = F.col("left"), F.col("right")
+    changes = [F.when(~one[name].eqNullSafe(other[name]), name) for name in sorted(values)]
+    both = join_null_safe(side(left, "left"), side(right, "right"), keys, "full")
+    differing = both.where(~one.eqNullSafe(other))
+    return differing.withColumn("changed_columns", F.array_compact(F.array(*changes)))
+
+
+def rows_per_day(day: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """For each value of the ``day`` columns, how many rows each of the named tables has."""
+    tagged = [rows.select(*day, F.lit(name).alias("_table")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("_table") == name).alias(name) for name in tables]
+    return reduce(DataFrame.union, tagged).groupBy(*day).agg(*counts)
+
+
 def load_report(
     bronze: DataFrame, history: DataFrame, dataset: Dataset, verdicts: Iterable[Verdict]
 ) -> DataFrame:

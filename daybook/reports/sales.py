@@ -41,6 +41,26 @@ def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     return order_totals(orders, items).groupBy("order_date").agg(*_order_sums())
 
 
+def net_revenue(orders: DataFrame, items: DataFrame, returns: DataFrame) -> DataFrame:
+    """Revenue per order day before and after the refunds of current ``returns``.
+
+    A return counts once it is refunded, however late and large, at the price of its item.
+    """
+    refunded = returns.where(F.isnotnull("refunded_ts")).groupBy("order_item_id")
+    returned = lookup(items, refunded.agg(total("qty").alias("returned")), "order_item_id", "left")
+    per_order = returned.groupBy("order_id").agg(
+        F.sum(line_amount()).alias("gross_revenue"),
+        total("returned").alias("returned_units"),
+        F.sum(line_amount("returned")).alias("refunds"),
+    )
+    return (
+        per_order.join(selling_orders(orders), "order_id")
+        .groupBy("order_date")
+        .agg(*[F.sum(name).alias(name) for name in per_order.columns[1:]])
+        .withColumn("net_revenue", (F.col("gross_revenue") - F.col("refunds")).cast(MONEY))
+    )
+
+
 def sales_lines(
     orders: DataFrame, items: DataFrame, catalog: DataFrame, customers: DataFrame
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import uuid
 from copy import copy
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +15,7 @@ class Location:
         given = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(given)
+        self._is_local = self._path.toString().startswith("file:")
 
     def __truediv__(self, name: str) -> "Location":
         child = copy(self)
@@ -38,23 +40,40 @@ class Location:
         text = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in text.split("\n") if path]
 
+    def data_names(self) -> list[str]:
+        """The names that Spark's readers do not skip as markers, checksums or working files."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def read_text(self) -> str:
         """The content of a small file; empty if it does not exist."""
         if not self.exists():
             return ""
-        stream = self._files.open(self._path)
+        stream = self._without_checksums().open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create or replace a small file."""
-        stream = self._files.create(self._path, True)
+        """Create or replace a small file by renaming, so that a crash leaves one whole version."""
+        files, hadoop = self._without_checksums(), "org.apache.hadoop.fs"
+        draft = self._path.getParent().suffix(f"/.{self._path.getName()}.draft")
+        stream = files.create(draft, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self._is_local and files.rename(draft, self._path):
+            return
+        renaming = getattr(self._jvm, f"{hadoop}.Options$Rename")
+        overwrite = SparkContext._gateway.new_array(renaming, 1)
+        overwrite[0] = renaming.OVERWRITE
+        context = getattr(self._jvm, f"{hadoop}.FileContext")
+        context.getFileContext(files.getUri(), files.getConf()).rename(draft, self._path, overwrite)
+
+    def remove(self) -> None:
+        """Remove a folder that the caller has made itself, with its content."""
+        self._files.delete(self._path, True)
 
     def make_temporary_folder(self, prefix: str) -> str:
         """Make a folder with a new name in this one, to be removed when the application ends."""
@@ -63,3 +82,8 @@ class Location:
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
         return name
+
+    def _without_checksums(self):
+        """A local checksum is a second file, which could not be renamed together with the first."""
+        wrapped = self._files.getChildFileSystems() if self._is_local else None
+        return self._files if wrapped is None else wrapped[0]

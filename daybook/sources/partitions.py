@@ -12,6 +12,8 @@ from daybook.parallel import map_concurrently
 from daybook.sources.files import Location
 from daybook.sources.literals import no_rows
 
+_PARTITIONS_LISTED_AT_ONCE = 64
+
 _log = logging.getLogger(__name__)
 
 
@@ -19,9 +21,8 @@ class PartitionedFolder:
     """Files of one format, divided by a text column such as the delivery day.
 
     Replacement is Spark's dynamic partition overwrite: new files are staged and swapped in once
-    every task has succeeded. A job may therefore read the partitions that it replaces, and lost
-    executors or a failed job leave the old rows in place. The swap itself is not atomic across
-    partitions, so a folder takes one writer at a time.
+    every task has succeeded, so lost executors or a failed job leave the old rows in place. The
+    swap itself is not atomic across partitions, and a folder takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str, file_format: str):
@@ -37,9 +38,11 @@ class PartitionedFolder:
 
     def partitions(self, among: Collection[str] | None = None) -> list[str]:
         """The partitions that have a folder, in ascending order."""
-        prefix = f"{self.column}="
-        stored = {n.removeprefix(prefix) for n in self.location.names() if n.startswith(prefix)}
-        return sorted(stored if among is None else stored.intersection(among))
+        return self._folders(among)
+
+    def files(self, partition: str) -> list[str]:
+        """The names of a partition's data files."""
+        return (self.location / self._folder_name(partition)).data_names()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which ``rows`` belong."""
@@ -48,18 +51,24 @@ class PartitionedFolder:
     def signatures(self) -> dict[str, int]:
         """For each partition, a number that changes when a file is added, removed or written.
 
-        The files are listed by Spark, and none is opened.
+        The files are listed by Spark, a few partitions at a time, and none is opened.
         """
-        signatures = dict.fromkeys(self.partitions(), 0)
-        if not signatures:
-            return signatures
-        files = self.spark.read.format("binaryFile").load(self.path)
-        if self.column in files.columns:
-            signature = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-            partition = F.col(self.column).cast("string")
-            signatures.update(files.groupBy(partition).agg(signature).collect())
+        folders = self._folders()
+        signatures = dict.fromkeys(folders, 0)
+        for start in range(0, len(folders), _PARTITIONS_LISTED_AT_ONCE):
+            some = [self.folder(p) for p in folders[start : start + _PARTITIONS_LISTED_AT_ONCE]]
+            files = self.spark.read.format("binaryFile").option("basePath", self.path).load(some)
+            if self.column in files.columns:
+                signature = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+                partition = F.col(self.column).cast("string")
+                signatures.update(files.groupBy(partition).agg(signature).collect())
         return signatures
 
+    def _folders(self, among: Collection[str] | None = None) -> list[str]:
+        prefix = f"{self.column}="
+        stored = {n.removeprefix(prefix) for n in self.location.names() if n.startswith(prefix)}
+        return sorted(stored if among is None else stored.intersection(among))
+
     def _folder_name(self, partition: str) -> str:
         if not re.fullmatch(r"[\w+-]+", partition or ""):
             raise ValueError(f"{partition!r} is not a valid {self.column}")
@@ -67,7 +76,7 @@ class PartitionedFolder:
 
     def _load(self, schema: StructType, partitions: Collection[str] | None) -> DataFrame:
         """Read the given partitions without listing the others. Absent ones are skipped."""
-        present = self.partitions(among=partitions)
+        present = self._folders(among=partitions)
         if not present:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
@@ -75,7 +84,9 @@ class PartitionedFolder:
             return reader.load(self.path)
         return reader.option("basePath", self.path).load([self.folder(p) for p in present])
 
-    def _save(self, rows: DataFrame, *, whole: bool = False, clustered: bool = False) -> None:
+    def _save(
+        self, rows: DataFrame, *, whole: bool = False, clustered: bool = False, file_rows: int = 0
+    ) -> None:
         """Replace the partitions that ``rows`` hold, or the ``whole`` folder.
 
         Rows that are not already ``clustered`` by partition are rebalanced, which keeps each task
@@ -87,6 +98,7 @@ class PartitionedFolder:
             rows.write.format(self.file_format)
             .mode("overwrite")
             .option("partitionOverwriteMode", "static" if whole else "dynamic")
+            .options(**({"maxRecordsPerFile": file_rows} if file_rows else {}))
             .partitionBy(self.column)
             .save(self.path)
         )
@@ -97,10 +109,12 @@ class PartitionedFolder:
         restricted = rows.withColumn(self.column, self._restricted_to(partitions))
         self._save_over(restricted, partitions, clustered or len(partitions) == 1)
 
-    def _save_over(self, rows: DataFrame, partitions: Collection[str], clustered: bool) -> None:
+    def _save_over(
+        self, rows: DataFrame, partitions: Collection[str], clustered: bool, file_rows: int = 0
+    ) -> None:
         """Save ``rows``, and empty those of ``partitions`` that get none."""
-        old_files = {p: self._any_file(p) for p in self.partitions(among=partitions)}
-        self._save(rows, clustered=clustered)
+        old_files = {p: self._any_file(p) for p in self._folders(among=partitions)}
+        self._save(rows, clustered=clustered, file_rows=file_rows)
         # File names are unique per write, so a surviving file marks a partition without new rows.
         left_over = [p for p, old_file in old_files.items() if old_file and old_file.exists()]
         if left_over:
@@ -123,4 +137,4 @@ class PartitionedFolder:
 
     def _any_file(self, partition: str) -> Location | None:
         folder = self.location / self._folder_name(partition)
-        return next((folder / name for name in folder.names()), None)
+        return next((folder / name for name in folder.data_names()), None)

@@ -3,41 +3,64 @@
 import json
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from daybook.functions.columns import quoted
+from daybook.operators.joins import lookup, matching
 from daybook.operators.schemas import column_types, conform, is_learnable, only_adds_fields, widen
+from daybook.sources.files import Location
 from daybook.sources.partitions import PartitionedFolder
-from daybook.sources.scratch import cached
+from daybook.sources.pending import PendingChange
+from daybook.sources.scratch import cached, stage
 
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table whose columns or types differ from theirs."""
 
 
+class ForeignTable(ValueError):
+    """A folder is kept under a transaction log, so its files alone do not tell its rows."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path} is kept under a transaction log; export it as plain Parquet")
+        self.path = path
+
+
+def plain_path(spark: SparkSession, path: str, location: Location | None = None) -> str:
+    """``path``, unless it holds a ``ForeignTable``, which must be neither read nor written."""
+    if ((location or Location(spark, path)) / "_delta_log").exists():
+        raise ForeignTable(path)
+    return path
+
+
 class PartitionedTable(PartitionedFolder):
     """A Parquet table divided by one text column, by default the delivery day.
 
     The table is created by its first write. Its schema is noted in ``_schema.json``, so that
     opening it reads no file footers and days from before a column was added read it as null.
-    Parquet data that another tool wrote can be read in any layout.
+    Parquet data that another tool wrote can be read in any layout, but any read or write of a
+    folder with a transaction log raises ``ForeignTable``.
     """
 
     def __init__(self, spark: SparkSession, path: str, column: str = "ingest_date"):
         super().__init__(spark, path, column, "parquet")
         self._schema_file = self.location / "_schema.json"
+        self._earlier_schemas_file = self.location / "_earlier_schemas.json"
+        self._pending = PendingChange(spark, f"{self.path}/_pending", self.location / "_pending")
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return self._schema_file.exists() or bool(self._data_names())
+        self._refuse_foreign()
+        return self._schema_file.exists() or bool(self.location.data_names())
 
     def schema(self) -> StructType:
         """The noted schema or, for a table that another tool wrote, that of its files."""
+        self._refuse_foreign()
         if noted := self._schema_file.read_text():
             return StructType.fromJson(json.loads(noted))
-        if not self._data_names():
+        if not self.location.data_names():
             raise FileNotFoundError(f"there is no table at {self.path}")
         files = self.spark.read.option("mergeSchema", True).parquet(self.path)
         return files.withColumn(self.column, F.col(self.column).cast(StringType())).schema
@@ -49,11 +72,15 @@ class PartitionedTable(PartitionedFolder):
         elif (offered := column_types(schema)) != (stored := column_types(self.schema())):
             raise SchemaMismatch(f"{self.path} has columns {stored}, but the rows have {offered}")
 
+    def partitions(self, among: Collection[str] | None = None) -> list[str]:
+        """The partitions that have a folder or are being rewritten, in ascending order."""
+        return sorted({*self._folders(among), *self._being_rewritten(among)})
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         schema = self.schema()
         if self._is_replaceable():
-            rows = self._load(schema, partitions)
+            rows = self._read_folders(schema, partitions)
         else:
             rows = self.spark.read.schema(schema).parquet(self.path)
             rows = rows if partitions is None else rows.where(F.col(self.column).isin(*partitions))
@@ -65,16 +92,25 @@ class PartitionedTable(PartitionedFolder):
         Unless the schema or layout changes, the old rows stay until the new ones are complete. A
         folder that holds anything but a table is refused, so a mistyped path destroys nothing.
         """
+        self.finish_rewrite()
         own = (f"{self.column}=", "part-")
-        if strangers := [name for name in self._data_names() if not name.startswith(own)]:
+        if strangers := [name for name in self.location.data_names() if not name.startswith(own)]:
             raise ValueError(f"{self.path} is not a table: it holds {strangers[0]}")
-        stored = self.partitions() if self._schema_file.exists() and self._is_replaceable() else []
+        stored = self._folders() if self._schema_file.exists() and self._is_replaceable() else []
         if stored and column_types(rows.schema) == column_types(self.schema()):
             self._save_over(rows, stored, clustered=False)
         else:
             self._save(rows, whole=True)
         self._note(rows.schema)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files of their partitions."""
+        self._prepare_for(rows)
+        if outdated := [p for _, partitions in self._earlier_schemas() for p in partitions]:
+            raise SchemaMismatch(f"{self.path} holds {min(outdated)} in an earlier schema")
+        writer = rows.hint("rebalance", self.column).write
+        writer.mode("append").partitionBy(self.column).parquet(self.path)
+
     def replace(
         self, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False
     ) -> None:
@@ -84,56 +120,143 @@ class PartitionedTable(PartitionedFolder):
         columns that differ from the table's, and then no row is changed. Pass ``clustered`` if each
         task holds rows of few partitions, to write without a shuffle.
         """
-        if not self._is_replaceable():
-            raise ValueError(f"{self.path} belongs to a stream or is not divided by {self.column}")
-        self.declare(rows.schema)
+        self._prepare_for(rows)
         self._replace(rows, partitions, clustered)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str], file_rows: int = 0) -> None:
+        """Like ``replace``, for ``rows`` that are read from the very partitions they replace.
+
+        A rerun could not make those again, so they stay in ``_pending`` until they are in place.
+        After a crash, reads take them from there and the next write completes the swap. With
+        ``file_rows``, each partition gets as few files as that limit allows.
+        """
+        if self._being_rewritten():
+            rows = stage(rows)
+        self._prepare_for(rows)
+        if not partitions:
+            return
+        if not self._folders(among=partitions) and not file_rows:
+            self._replace(rows, partitions, clustered=False)
+            return
+        checked = rows.withColumn(self.column, self._restricted_to(partitions))
+        clustered = checked.hint("rebalance", self.column).sortWithinPartitions(self.column)
+        self._pending.keep("rows", clustered)
+        self._pending.begin(partitions=sorted(partitions), file_rows=file_rows)
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Put the rows of an unfinished ``rewrite`` in place, if there is one."""
+        self._refuse_foreign()
+        if details := self._pending.details():
+            rows, file_rows = self._pending.kept("rows"), details["file_rows"]
+            rows = self._dealt_into_files(rows, file_rows) if file_rows else rows
+            self._save_over(rows, details["partitions"], clustered=True, file_rows=file_rows)
+            self._pending.end()
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> list[str]:
         """Remove every stored row that matches one of ``keys``, and add ``rows``.
 
-        Only the partitions that lose or gain a row are rewritten.
+        Only the partitions that lose or gain a row are rewritten, and they are returned.
         """
         self.declare(rows.schema)
-        if not self.partitions():
-            self._save(rows)
-            return
         with cached(rows):
             touched = self.partitions_touched(keys, rows)
             kept = self.read(touched).join(keys, keys.columns, "left_anti")
             # The left side's session runs the write, and a stateful stream's would not rebalance.
-            self.replace(kept.unionByName(rows), touched)
+            self.rewrite(kept.unionByName(rows), touched)
+        return touched
 
     def partitions_touched(self, keys: DataFrame, rows: DataFrame) -> list[str]:
         """The partitions that hold one of ``keys`` or would receive one of ``rows``.
 
-        Of the stored table, only the key columns are read.
+        Of the stored table only the key columns are read, and only likely matches are shuffled.
         """
-        holding = self.read().join(keys, keys.columns, "left_semi")
+        holding = matching(self.read(), keys)
         return self.partitions_of(holding.select(self.column).union(rows.select(self.column)))
 
     def widen_to_fit(self, schema: StructType) -> StructType:
         """Grow the table until it can hold rows of ``schema``, and return its schema.
 
-        New columns and nested fields cost nothing. If a stored type has to change, as from integer
-        to fraction, the stored rows are converted, since Parquet cannot read one as the other.
+        No stored file changes. Where a type does, as from integer to fraction, the stored
+        partitions are noted with their schema and are converted whenever they are read.
         """
         stored = self.schema() if self.exists() else StructType()
         wider = widen(stored, schema)
         retyped = [f for f in stored if not only_adds_fields(f.dataType, wider[f.name].dataType)]
         if declared := [field.name for field in retyped if not is_learnable(field.dataType)]:
             raise SchemaMismatch(f"{self.path} would lose the declared types of {declared}")
-        if retyped:
-            self._save(conform(self.read(), wider), clustered=True)
         if wider != stored:
+            self.finish_rewrite()
+            if retyped:
+                self._note_as_earlier(stored)
             self._note(wider)
         return wider
 
+    def _read_folders(self, schema: StructType, partitions: Collection[str] | None) -> DataFrame:
+        pending, earlier = self._being_rewritten(partitions), self._earlier_schemas(partitions)
+        if not (pending or earlier):
+            return self._load(schema, partitions)
+        settled = set(self._folders(partitions)) - pending
+        rows = self._load(schema, settled.difference(*(held for _, held in earlier)))
+        for own_schema, held in earlier:
+            rows = rows.unionByName(conform(self._load(own_schema, held & settled), schema))
+        if pending:
+            kept = self._pending.kept("rows")
+            rows = rows.unionByName(kept.where(F.col(self.column).isin(*pending)))
+        return rows
+
+    def _being_rewritten(self, among: Collection[str] | None = None) -> set[str]:
+        noted = (self._pending.details() or {}).get("partitions", [])
+        return {partition for partition in noted if among is None or partition in among}
+
     def _note(self, schema: StructType) -> None:
         self._schema_file.write_text(schema.toNullable().json())
 
-    def _data_names(self) -> list[str]:
-        return [name for name in self.location.names() if not name.startswith(("_", "."))]
+    def _note_as_earlier(self, schema: StructType) -> None:
+        """Name one file of each partition: once it is gone, the partition has been replaced."""
+        unlisted = set(self._folders()).difference(*(held for _, held in self._earlier_schemas()))
+        files = {partition: name for partition in unlisted for name in self.files(partition)[:1]}
+        noted = json.loads(self._earlier_schemas_file.read_text() or "[]")
+        noted.append({"schema": schema.jsonValue(), "files": files})
+        self._earlier_schemas_file.write_text(json.dumps(noted))
+
+    def _earlier_schemas(
+        self, among: Collection[str] | None = None
+    ) -> list[tuple[StructType, set[str]]]:
+        """Each superseded schema, with the partitions that still lie as they were written in it."""
+
+        def still_held(files: dict[str, str]) -> set[str]:
+            wanted = files if among is None else files.keys() & among
+            return {p for p in wanted if (self.location / self._folder_name(p) / files[p]).exists()}
+
+        noted = json.loads(self._earlier_schemas_file.read_text() or "[]")
+        return [(StructType.fromJson(old["schema"]), still_held(old["files"])) for old in noted]
+
+    def _dealt_into_files(self, stored: DataFrame, file_rows: int) -> DataFrame:
+        """Shuffle pending rows so that every task holds whole files of each partition.
+
+        Within a pending file a partition's rows are adjacent, so their positions number them.
+        """
+        source = F.col("_metadata.file_name").alias("_source")
+        rows = stored.select("*", source, F.col("_metadata.row_index").alias("_place"))
+        stretch = [self.column, "_source"]
+        stretches = rows.groupBy(*stretch).agg(
+            F.count("*").alias("rows"), F.max("_place").alias("last")
+        )
+        so_far = F.sum("rows").over(Window.partitionBy(self.column).orderBy("_source"))
+        shifts = stretches.select(*stretch, (so_far - 1 - F.col("last")).alias("_shift"))
+        file_no = F.floor((F.col("_place") + F.col("_shift")) / file_rows)
+        dealt = lookup(rows, stage(shifts), stretch).repartition(self.column, file_no)
+        return dealt.select(*map(quoted, stored.columns))
+
+    def _prepare_for(self, rows: DataFrame) -> None:
+        self.finish_rewrite()
+        if not self._is_replaceable():
+            raise ValueError(f"{self.path} belongs to a stream or is not divided by {self.column}")
+        self.declare(rows.schema)
+
+    def _refuse_foreign(self) -> None:
+        plain_path(self.spark, self.path, self.location)
 
     def _is_replaceable(self) -> bool:
         """Whether the partition folders are the whole truth.
@@ -143,5 +266,6 @@ class PartitionedTable(PartitionedFolder):
         """
         if (self.location / "_spark_metadata").exists():
             return False
-        prefix = f"{self.column}="
-        return self._schema_file.exists() or all(n.startswith(prefix) for n in self._data_names())
+        if self._schema_file.exists():
+            return True
+        return all(name.startswith(f"{self.column}=") for name in self.location.data_names())

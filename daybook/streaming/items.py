@@ -1,5 +1,7 @@
 """Streams of order items: without their repeats, and matched to their paid orders."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,25 +9,32 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.datasets import ITEMS
 from daybook.functions.columns import ColumnOrName
 from daybook.functions.status import PAID
-from daybook.functions.times import HOUR, MICROS_PER_SECOND
+from daybook.functions.times import HOUR, MICROS_PER_SECOND, utc_date
 from daybook.lake import Lake
-from daybook.operators.joins import band_join, in_bands, join_null_safe, lookup
+from daybook.operators.joins import band_join, in_bands, join_null_safe, likely_matching
 from daybook.operators.versions import identified
-from daybook.parallel import map_concurrently
+from daybook.parallel import map_concurrently, run_concurrently
+from daybook.plans.compaction import compact
+from daybook.sources.scratch import cached
+from daybook.sources.tables import PartitionedTable
 from daybook.streaming.runner import for_each_batch, one_side, side_by_side
 from daybook.streaming.state import BatchLog, first_occurrences
 
 MATCH_WITHIN_HOURS = 72
 
+_PAID_DAY = "paid_day"
+# A band is compacted once it has this many times the files that its rows need.
+_FILE_SURPLUS = 32
+
 
 def distinct_items_log(lake: Lake) -> BatchLog:
     """The output of ``deduplicate_items``."""
     return BatchLog(lake, "distinct_items")
 
 
-def paid_items_log(lake: Lake) -> BatchLog:
+def read_paid_items(lake: Lake) -> DataFrame:
     """The output of ``match_paid_items``."""
-    return BatchLog(lake, "paid_items")
+    return _paid_items_table(lake).read().drop(_PAID_DAY)
 
 
 def deduplicate_items(lake: Lake, items: DataFrame) -> DataStreamWriter:
@@ -48,29 +57,33 @@ def match_paid_items(
     """Pair each paid order row with the items of that order delivered within some hours of it.
 
     Either side may come first, by any margin, so neither can be forgotten. They are kept in tables
-    and not in a stream-to-stream join, whose state would hold a hot order in a single task.
+    and not in a stream-to-stream join, whose state would hold a hot order in a single task. The
+    sides are divided by bands of arrival time and the output by the day of payment, so a batch
+    opens only the parts that its rows can reach.
     """
     reach = within_hours * HOUR * MICROS_PER_SECOND
     payments = _arrivals(
         orders.where(F.col("status") == PAID), "customer_id", F.col("updated_ts").alias("paid_ts")
     )
     lines = _arrivals(identified(items, ITEMS), "order_item_id", "product_id", "qty")
-    output = paid_items_log(lake)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        paid, bought = map_concurrently(
-            lake.spark, lambda name: _Side(lake, name, batch, batch_id, reach), batch.columns
-        )
-        found = (
-            band_join(paid.new, bought.new.union(bought.earlier_near(paid)), "order_id", reach)
-            .union(band_join(paid.earlier_near(bought), bought.new, "order_id", reach))
-            .distinct()
-        )
-        active = paid.new.select("order_id").union(bought.new.select("order_id")).distinct()
-        known = lookup(output.before(batch_id), active, "order_id", "left_semi")
-        output.add(batch_id, join_null_safe(found, known, found.columns, "left_anti"))
-
-    output.create_for(payments.drop("arrival").join(lines.drop("arrival"), "order_id"))
+    output = _paid_items_table(lake)
+
+    def match(batch: DataFrame, _batch_id: int) -> None:
+        with ExitStack() as caches:
+
+            def side(name: str) -> _Side:
+                new = in_bands(one_side(batch, name), "arrival", reach)
+                return _Side(lake, name, caches.enter_context(cached(new)))
+
+            paid, bought = map_concurrently(lake.spark, side, batch.columns)
+            in_reach = bought.earlier_near(paid).union(bought.new)
+            of_new_payments = band_join(paid.new, in_reach, "order_id", reach)
+            of_new_items = band_join(paid.earlier_near(bought), bought.new, "order_id", reach)
+            _append_unknown(output, _by_paid_day(of_new_payments.union(of_new_items).distinct()))
+            run_concurrently(lake.spark, paid.remember, bought.remember)
+
+    pairs = payments.drop("arrival").join(lines.drop("arrival"), "order_id")
+    output.declare(_by_paid_day(pairs).schema)
     return for_each_batch(side_by_side(payments=payments, lines=lines), lake, "paid_items", match)
 
 
@@ -79,15 +92,42 @@ def _arrivals(rows: DataFrame, *content: ColumnOrName) -> DataFrame:
     return rows.select("order_id", *content, arrival).dropna(subset=["order_id", "arrival"])
 
 
+def _append_unknown(output: PartitionedTable, found: DataFrame) -> None:
+    """A repeated batch finds its matches known, and side rows stored twice make no new ones."""
+    with cached(found):
+        known = likely_matching(output.read(output.partitions_of(found)), found.select("order_id"))
+        output.append(join_null_safe(found, known, found.columns, "left_anti"))
+
+
+def _paid_items_table(lake: Lake) -> PartitionedTable:
+    return PartitionedTable(lake.spark, lake.path("silver", "paid_items"), _PAID_DAY)
+
+
+def _by_paid_day(matches: DataFrame) -> DataFrame:
+    day = F.coalesce(utc_date("paid_ts").cast("string"), F.lit("unknown"))
+    return matches.withColumn(_PAID_DAY, day)
+
+
 class _Side:
-    """One side of the match as a batch sees it. Its new rows are stored for the batches to come."""
+    """One side of the match as a batch sees it: its ``new`` rows, and a table of earlier ones."""
 
-    def __init__(self, lake: Lake, name: str, batch: DataFrame, batch_id: int, reach: int):
-        log = BatchLog(lake, f"paid_items_{name}")
-        self.new = log.add(batch_id, in_bands(one_side(batch, name), "arrival", reach))
-        self.bands_in_reach = self.new.agg(F.min("band") - 1, F.max("band") + 1).first()
-        self._earlier = log.before(batch_id)
+    def __init__(self, lake: Lake, name: str, new: DataFrame):
+        self.new = new
+        self._storable = new.withColumn("band", F.col("band").cast("string"))
+        path = lake.path("silver", f"paid_items_{name}")
+        self._table = PartitionedTable(lake.spark, path, "band")
+        self._table.declare(self._storable.schema)
+        self._bands = self._table.partitions_of(self._storable)
 
     def earlier_near(self, other: "_Side") -> DataFrame:
-        """The earlier rows that the other side's new ones could reach; the scan skips the rest."""
-        return self._earlier.where(F.col("band").between(*other.bands_in_reach))
+        """The earlier rows that the other side's new ones could reach."""
+        in_reach = {str(int(band) + step) for band in other._bands for step in (-1, 0, 1)}
+        earlier = self._table.read(in_reach).withColumn("band", F.col("band").cast("long"))
+        return likely_matching(earlier, other.new.select("order_id"))
+
+    def remember(self) -> None:
+        """Store the new rows for the batches to come, and compact bands of many small files."""
+        self._table.append(self._storable)
+        crowded = [band for band in self._bands if len(self._table.files(band)) > _FILE_SURPLUS]
+        if crowded:
+            compact(self._table, crowded, surplus=_FILE_SURPLUS)

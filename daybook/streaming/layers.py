@@ -34,7 +34,7 @@ def maintain_history(lake: Lake, rows: DataFrame, dataset: Dataset = ORDERS) ->
     def merge(batch: DataFrame, _batch_id: int) -> None:
         days = history.partitions_of(batch)
         versions = history.read(days).unionByName(stamp_load(batch))
-        history.replace(daily_versions(versions, dataset), days)
+        history.rewrite(daily_versions(versions, dataset), days)
 
     return for_each_batch(rows.drop(*dataset.dropped), lake, f"{dataset.name}_history", merge)
 

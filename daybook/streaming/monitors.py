@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from daybook.functions.columns import total
 from daybook.functions.status import CLOSED, CREATED, PAID, first_time_in
-from daybook.functions.times import HOUR, add_seconds, hour_start, month_label, utc_date, week_start
+from daybook.functions.times import HOUR, add_seconds, hour_start, month_label, utc_date
 from daybook.lake import Lake
 from daybook.sources.scratch import cached
 from daybook.sources.tables import PartitionedTable
@@ -47,7 +47,7 @@ def count_hourly_statuses(lake: Lake, orders: DataFrame) -> DataStreamWriter:
                 (total("events") + F.when(is_counted, 0).otherwise(total("added"))).alias("events"),
                 F.lit(batch_id).cast("long").alias("last_batch"),
             )
-            table.replace(summed, months)
+            table.rewrite(summed, months)
 
     return for_each_batch(first_occurrences(events), lake, _HOURLY, add)
 
@@ -82,8 +82,7 @@ def watch_unpaid_orders(
     def at_risk(changed: DataFrame) -> DataFrame:
         deadline, settled = F.col("deadline_ts"), F.col("settled_ts")
         late = changed.where(deadline.isNotNull() & (settled.isNull() | (settled > deadline)))
-        week = week_start(utc_date(deadline)).cast("string")
-        return late.drop("heard_at").withColumn(table.column, week)
+        return late.drop("heard_at").withColumn(table.column, utc_date(deadline).cast("string"))
 
     def review(changed: DataFrame, _batch_id: int) -> None:
         with cached(changed):
@@ -126,4 +125,4 @@ def _hourly_table(lake: Lake) -> PartitionedTable:
 
 
 def _alert_table(lake: Lake) -> PartitionedTable:
-    return PartitionedTable(lake.spark, lake.path("gold", _ALERTS), "deadline_week")
+    return PartitionedTable(lake.spark, lake.path("gold", _ALERTS), "deadline_day")

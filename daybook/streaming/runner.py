@@ -15,6 +15,7 @@ from daybook.datasets import Dataset
 from daybook.lake import Lake
 from daybook.session import apply_defaults
 from daybook.sources.landing import file_stream_options
+from daybook.sources.tables import plain_path
 
 FILES_PER_BATCH = 1000
 
@@ -35,7 +36,7 @@ def read_feed(
     # Spark moves a partition column last, and may find the first partition only after the start.
     day_last = StructType(sorted(dataset.schema, key=lambda field: field.name == "ingest_date"))
     reader = spark.readStream.schema(day_last).options(**file_stream_options(files_per_batch))
-    return reader.parquet(path).select(*dataset.schema.names)
+    return reader.parquet(plain_path(spark, path)).select(*dataset.schema.names)
 
 
 def start(job: DataStreamWriter) -> StreamingQuery:

@@ -37,15 +37,9 @@ class BatchLog:
         """Create the table empty, unless it exists, with the columns of ``rows``."""
         self.table.declare(self._labelled(rows, 0).schema)
 
-    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows."""
         self.table.replace(self._labelled(rows, batch_id), [str(batch_id)])
-        return self.table.read([str(batch_id)]).drop("batch_id")
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        earlier = [batch for batch in self.table.partitions() if int(batch) < batch_id]
-        return self.table.read(earlier).drop("batch_id")
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from daybook import ITEMS, ORDERS
+from daybook import ITEMS, ORDERS, RETURNS
 from tests.rows import at, line
 
 # Days on both sides of the cut-offs that the ready-made queries use.
@@ -79,6 +79,13 @@ def build(seed: int) -> dict[str, pa.Table]:
             ]
         ),
         "events": pa.Table.from_pylist([_event(chance) for _ in range(200)]),
+        "return_feed": _feed(chance, _return, RETURNS.schema),
+        "erasure_requests": pa.Table.from_pylist(
+            [
+                {"request_id": n, "customer_id": customer, "requested_at": at("08:00")}
+                for n, customer in enumerate([None, "", "c1", "nobody", "C5", *CUSTOMERS[9:16]])
+            ]
+        ),
     }
 
 
@@ -131,6 +138,16 @@ def _item(chance: random.Random, day: str) -> dict:
     }
 
 
+def _return(chance: random.Random, day: str) -> dict:
+    return {
+        "return_id": chance.randrange(300),
+        "order_item_id": _often(chance, "I7", [None, "i1", *[f"I{n}" for n in range(400)]]),
+        "qty": chance.choice([None, 0, -2, 1, 3, 2**31 - 1]),
+        "refunded_ts": _instant(chance, day),
+        **_lineage(chance, day),
+    }
+
+
 def _event(chance: random.Random) -> dict:
     instant = _instant(chance, chance.choice(FEED_DAYS[3:5]))
     return {

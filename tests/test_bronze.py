@@ -7,8 +7,9 @@ import pytest
 from daybook import ITEMS, ORDERS
 from daybook.operators.validation import DropRefused
 from daybook.plans.bronze import ingest_day, ingest_days
+from daybook.plans.history import build_history_day
 from daybook.sources.tables import SchemaMismatch
-from tests.rows import DAY_1, DAY_2, DAY_3, at, bag, files_in, item, land, order, records
+from tests.rows import DAY_1, DAY_2, DAY_3, at, bag, files_in, item, land, line, order, records
 
 INFERRED = replace(ORDERS, schema=None)
 EVOLVING = replace(ORDERS, schema=None, evolving=True)
@@ -113,10 +114,55 @@ def test_a_field_that_changes_type_widens_and_loses_no_value(lake):
     assert stored(lake, "fee", "note") == {(1.0, '{"to":"you"}'): 1, (2.5, "hello"): 1}
 
 
+def test_a_changed_type_rewrites_no_earlier_day(lake):
+    bronze, files = lake.bronze(ORDERS), set()
+    for day, fee in ((DAY_1, 0), (DAY_2, 4.5), (DAY_3, "free")):
+        land(lake, ORDERS, day, order("A", day=day, shipping={"fee": fee}))
+        ingest_day(lake, EVOLVING, day)
+        assert files < (files := files_in(bronze.path))
+    assert stored(lake, "shipping.fee") == {("0",): 1, ("4.5",): 1, ("free",): 1}
+    land(lake, ORDERS, DAY_1, order("A", shipping={"fee": "again"}))
+    ingest_day(lake, EVOLVING, DAY_1)
+    assert bag(bronze.read([DAY_1, DAY_2]), "shipping.fee") == {("again",): 1, ("4.5",): 1}
+
+
+@pytest.mark.parametrize("dataset", [INFERRED, EVOLVING])
+def test_a_line_that_is_not_kept_changes_no_stored_type(lake, dataset):
+    stray = order("S", day="2020-01-01", shipping="x")
+    land(lake, ORDERS, DAY_1, order("A"), stray)
+    land(lake, ORDERS, DAY_2, order("B", day=DAY_2, shipping={"fee": 1}))
+    land(lake, ORDERS, DAY_3, order("C", day=DAY_3), stray)
+    for day in (DAY_1, DAY_2, DAY_3):
+        assert "shipping" in ingest_day(lake, dataset, day).found
+        build_history_day(lake, dataset, day)
+    for table in (lake.bronze(ORDERS), lake.history(ORDERS)):
+        assert bag(table.read(), "shipping.fee") == {(None,): 2, (1,): 1}
+
+
+@pytest.mark.parametrize("dataset", [ORDERS, INFERRED, EVOLVING])
+def test_lines_that_repeat_a_name_are_loaded_with_its_last_value(lake, dataset):
+    def repeating(row, more):
+        return f"{line(row)[:-1]},{more}}}"
+
+    wider = repeating(order("B"), '"status":"PAID","shipping":{"fee":4.5}')
+    nested = repeating(order("C"), '"shipping":{"fee":"x","fee":2}')
+    land(lake, ORDERS, DAY_1, order("A", shipping={"fee": 1}), wider, nested)
+    land(lake, ORDERS, DAY_2, repeating(order("D", day=DAY_2), '"status":"PAID"'))
+    land(lake, ORDERS, DAY_3, repeating(order("E", day=DAY_3, coupon="A"), '"coupon":"B"'))
+    last_outcome = "new_columns" if dataset == INFERRED else "loaded"
+    assert [v.outcome for v in ingest_days(lake, dataset)] == ["loaded", "loaded", last_outcome]
+    statuses = bag(lake.bronze(ORDERS).read([DAY_1, DAY_2]), "order_id", "status")
+    assert statuses == dict.fromkeys(zip("ABCD", ["CREATED", "PAID"] * 2), 1)
+    if dataset == EVOLVING:
+        assert stored(lake, "shipping.fee") == {(1,): 1, (4.5,): 1, (2,): 1, (None,): 2}
+        assert ("B",) in stored(lake, "coupon")
+
+
 def test_awkward_field_names_and_values_become_columns(lake):
     extras = {"Status": "other", "INGEST_DATE": "no", "a.b c": 1, "`": 2, "none": {}, "list": []}
-    land(lake, ORDERS, DAY_1, {**order("A"), **extras})
+    land(lake, ORDERS, DAY_1, {**order("A"), **extras, "inner": {"a": 1, "A": [{"b": 2}]}})
     ingest_day(lake, EVOLVING, DAY_1)
     (row,) = records(lake.bronze(ORDERS).read())
     assert (row["status"], row["Status_"], row["ingest_date"]) == ("CREATED", "other", DAY_1)
     assert (row["a.b c"], row["`"], row["none"], row["list"]) == (1, 2, "{}", [])
+    assert row["inner"] == {"a": 1, "A_": [{"b": 2}]}

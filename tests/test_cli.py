@@ -7,14 +7,14 @@ from time import sleep
 
 import pytest
 
-from daybook import ITEMS, ORDERS, Dataset, Lake
+from daybook import ITEMS, ORDERS, RETURNS, Dataset, Lake
 from daybook.cli import main
-from daybook.plans import quality
-from daybook.plans.gold import read_daily_revenue, read_sales
+from daybook.plans import quarantine
+from daybook.plans.gold import read_daily_revenue, read_net_revenue, read_sales
 from daybook.plans.intervals import read_intervals
 from daybook.plans.summaries import read_id_sketches
 from daybook.streaming.layers import read_current
-from tests.rows import DAY_1, DAY_2, bag, files_in, item, land, order
+from tests.rows import DAY_1, DAY_2, at, bag, files_in, item, land, order
 
 
 @pytest.fixture
@@ -65,7 +65,7 @@ def test_refused_data_gives_exit_code_1(run, lake, capsys):
     assert lake.history(ITEMS).read().count() == 1
     assert run(f"load --dates {DAY_2}") == 1
     assert run("quarantine") == 0
-    assert bag(quality.rejected_table(lake, ORDERS).read(), "reason") == {("malformed",): 1}
+    assert bag(quarantine.rejected_table(lake, ORDERS).read(), "reason") == {("malformed",): 1}
 
 
 def test_one_stream_follows_another(run, lake):
@@ -103,15 +103,53 @@ def test_a_running_stream_picks_up_its_very_first_drop(spark, run, lake, tmp_pat
     assert bag(lake.bronze(ORDERS).read(), "order_id") == {("A",): 1}
 
 
-def test_tables_derived_from_a_loaded_lake(run, lake):
-    land(lake, ITEMS, DAY_1, item("1", product_id="P001"))
+def test_tables_derived_from_a_loaded_lake(run, lake, odd):
+    land(lake, ITEMS, DAY_1, item("1"))
     for day, status, time in ((DAY_1, "CREATED", "09:00"), (DAY_2, "PAID", "10:00")):
         land(lake, ORDERS, day, order("A", status, time, day))
         assert run("load") == run(f"intervals --dates {day}") == run("sketch") == 0
     assert bag(read_intervals(lake), "status", "is_current") == {("CREATED", 0): 1, ("PAID", 1): 1}
     assert bag(read_id_sketches(lake), "ingest_date") == {(DAY_1,): 1, (DAY_2,): 1}
-    assert run("gold") == run("sales") == 0
-    assert bag(read_sales(lake), "status", "category", "country") == {("PAID", "Gadgets", None): 1}
+    lists = f"--catalog {odd}/product_catalog.parquet --customers {odd}/customer_pool.parquet"
+    assert run("gold") == run(f"sales {lists}") == 0
+    assert bag(read_sales(lake), "status", "category", "country") == {("PAID", "Parts", "NA"): 1}
+    land(lake, RETURNS, DAY_2, {**item("1", day=DAY_2), "return_id": 7, "refunded_ts": at("09:00")})
+    assert run(f"ingest --dataset returns --process-date {DAY_2}") == run("net-revenue") == 0
+    assert bag(read_net_revenue(lake), "gross_revenue", "net_revenue") == {(10, 0): 1}
+
+
+def test_arrival_breaks_a_tie_on_the_chosen_ordering_column(run, lake, capsys):
+    later = order("A", customer_id="C1", ingested_at=at("23:30"))
+    land(lake, ORDERS, DAY_1, later, order("A", customer_id="C2", order_ts=at("08:30")))
+    day = f"--process-date {DAY_1} --storage-root {lake.storage_root}"
+    for env, column in ((lake.env, "updated_ts"), ("trial", "order_ts")):
+        assert main(f"ingest {day} --env {env}".split()) == 0
+        assert main(f"history {day} --env {env} --ordering-columns {column}".split()) == 0
+    assert bag(lake.history(ORDERS).read(), "customer_id") == {("C1",): 1}
+    assert run("compare --other-env trial") == 0
+    assert "[customer_id, ingested_at, order_ts]" in capsys.readouterr().out
+
+
+def test_the_commands_that_correct_a_lake(run, lake, odd, capsys):
+    kept, renamed = order("A"), order(None, day=DAY_2, orderId="B")
+    land(lake, ORDERS, DAY_1, kept, order("C", run_id="bad"), order("D", customer_id="C5"))
+    land(lake, ORDERS, DAY_2, renamed)
+    assert run("load") == 1
+    assert run("quarantine") == run("replay --rename orderId=order_id") == 0
+    assert run("roll-back --run-ids bad") == 0
+    assert run(f"erase --requests {odd}/erasure_requests.parquet") == 0
+    assert run(f"compact --start-date {DAY_1} --end-date {DAY_2}") == 0
+    assert bag(lake.history(ORDERS).read(), "order_id") == {("A",): 1, ("B",): 1}
+    Path(lake.history(ORDERS).path, "_delta_log").mkdir()
+    assert run(f"history --process-date {DAY_1}") == 1
+    assert lake.history(ORDERS).path in capsys.readouterr().err
+
+
+def test_a_reloaded_bronze_day_is_a_new_delivery_to_a_stream(run, lake):
+    land(lake, ORDERS, DAY_1, order("A"), order("A", "PAID", "10:00"))
+    for deliveries in (1, 2):
+        assert run(f"ingest --process-date {DAY_1}") == run("stream current") == 0
+        assert bag(read_current(lake), "status", "rows_seen") == {("PAID", 2 * deliveries): 1}
 
 
 def test_new_fields_reach_history_and_do_not_disturb_gold(run, lake):
@@ -145,6 +183,8 @@ def test_a_ready_made_query(spark, small, tmp_path):
     [
         f"ingest --process-date {DAY_1}",
         "ingest --storage-root lake",
+        "sales --storage-root lake",
+        "sales --storage-root lake --catalog products",
         "ingest --storage-root lake --process-date today",
         "query sales.nothing --tables exports",
     ],

@@ -6,7 +6,7 @@ from itertools import islice
 import pytest
 
 from daybook import ITEMS, ORDERS, Lake
-from daybook.plans import loads, quality
+from daybook.plans import loads, quality, quarantine
 from daybook.plans.current import item_table, order_table
 from daybook.plans.gold import follow_history, read_daily_revenue
 from daybook.reports.reconciliation import day_fingerprints, differing_days
@@ -103,9 +103,9 @@ def test_checks_are_appended_and_cover_a_day_without_a_drop(lake):
 
 def test_quarantining_a_day_again_doubles_nothing(lake):
     for days in ([DAY_1, DAY_2], [DAY_2], [DAY_1]):
-        quality.quarantine_lines(lake, ORDERS, lake.raw(ORDERS).read_lines(days), days)
-    assert quality.accepted_table(lake, ORDERS).read().count() == 3
-    assert bag(quality.rejected_table(lake, ORDERS).read()) == {
+        quarantine.quarantine_lines(lake, ORDERS, lake.raw(ORDERS).read_lines(days), days)
+    assert quarantine.accepted_table(lake, ORDERS).read().count() == 3
+    assert bag(quarantine.rejected_table(lake, ORDERS).read()) == {
         ("orders", DAY_2, "part.json", "junk", "malformed"): 1
     }
 

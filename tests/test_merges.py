@@ -3,10 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from daybook import ORDERS, Lake
 from daybook.plans import gold, intervals
 from daybook.plans.current import item_table, order_table
-from tests.rows import DAY_1, DAY_2, DAY_4, at, bag, files_in, item, items, order, orders
+from tests.faults import crash_in_swap, measured
+from tests.rows import DAY_1, DAY_2, DAY_3, DAY_4, at, bag, files_in, item, items, order, orders
 
 FIRST, LATER = date(2026, 1, 16), date(2026, 2, 1)
 
@@ -33,7 +36,7 @@ def test_a_merge_tells_its_actions_and_can_be_repeated(spark, lake):
         ]
 
 
-def test_a_merge_leaves_settled_weeks_alone(spark, lake):
+def test_a_merge_leaves_settled_days_alone(spark, lake):
     table = order_table(lake)
     table.merge(orders(spark, order("old")))
     settled = files_in(table.table.path)
@@ -88,15 +91,61 @@ def test_an_item_that_changes_order_restates_both_days(spark, lake_with_revenue)
     assert revenue(lake_with_revenue) == {(FIRST, 1, 4, 40): 1}
 
 
-def test_a_refresh_that_stopped_after_merging_still_restates_the_old_day(
-    spark, lake_with_revenue, monkeypatch
+@pytest.mark.parametrize("stop_in", ["silver/orders", "silver/order_items", "gold"])
+def test_a_refresh_that_died_in_a_swap_ends_like_an_uninterrupted_one(
+    spark, lake_with_revenue, stop_in
 ):
-    def stop(*_):
-        raise InterruptedError
-
+    lake = lake_with_revenue
     redated = orders(spark, order("B", updated="10:00", day=DAY_2))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(gold, "daily_revenue", stop)
-        gold.refresh_daily_revenue(lake_with_revenue, redated, items(spark))
-    gold.refresh_daily_revenue(lake_with_revenue, redated, items(spark))
-    assert revenue(lake_with_revenue) == {(FIRST, 2, 4, 40): 1}
+    corrected = items(spark, item("2", "B", qty=5, day=DAY_2))
+    with crash_in_swap(below=f"{lake.storage_root}/{lake.env}/{stop_in}"):
+        gold.refresh_daily_revenue(lake, redated, corrected)
+    gold.refresh_daily_revenue(lake, redated, corrected)
+    assert revenue(lake) == {(FIRST, 2, 6, 60): 1}
+    assert bag(order_table(lake).read(), "ingest_date") == {(DAY_1,): 1, (DAY_2,): 1}
+    assert bag(item_table(lake).read(), "qty") == {(1,): 1, (5,): 1}
+
+
+def test_a_refresh_costs_what_its_batch_costs(spark, tmp_path, set_conf):
+    """Ten times as many settled days, the same batch, and one row of it weeks late."""
+
+    def days_of(template, count):
+        number = F.explode(F.sequence(F.lit(0), F.lit(200 * count - 1)))
+        day = F.date_sub(F.lit(DAY_1), (F.col("n") / 200).cast("int") * 10).cast("string")
+        ids = {name: F.col("n").cast("string") for name in ("order_id", "order_item_id")}
+        rows = template.withColumn("n", number).withColumns({**ids, "ingest_date": day})
+        return rows.select(template.columns)
+
+    def work_with(settled_days):
+        lake = Lake(spark, f"with{settled_days}", str(tmp_path))
+        feeds = orders(spark, order("")), items(spark, item(""))
+        gold.rebuild_from_versions(lake, *(days_of(feed, settled_days) for feed in feeds))
+        cancelled = [order(name, "CANCELLED", "10:00", DAY_2) for name in ("1", "500")]
+        batch = orders(spark, *cancelled), items(spark, item("x", "2"))
+        with measured(spark, tmp_path / f"events{settled_days}") as work:
+            gold.refresh_daily_revenue(lake, *batch)
+        sold = 200 * settled_days - 2
+        assert revenue(lake) == {(FIRST, sold, sold + 1, 10 * (sold + 1)): 1}
+        opened = gold.revenue_of(lake, feeds[0].select("order_id"), [DAY_1]).inputFiles()
+        assert opened and all(DAY_1 in path for path in opened)
+        return work
+
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    few, many = work_with(3), work_with(30)
+    assert 0 < many["shuffled"] < 1.1 * few["shuffled"] and 0 < many["written"] == few["written"]
+
+
+def test_an_interval_merge_opens_only_the_bronze_days_of_its_orders(spark, lake):
+    bronze = lake.bronze(ORDERS)
+    versions = order("A"), order("B", day=DAY_2), order("A", "PAID", "11:00", DAY_3)
+    bronze.overwrite(orders(spark, *versions))
+    intervals.build_intervals(lake, bronze.read())
+    for unrelated in files_in(bronze.folder(DAY_2)):
+        unrelated.write_text("deliberately unreadable")
+    intervals.merge_intervals(lake, orders(spark, order("A", "CANCELLED", "10:00", DAY_4)))
+    assert sorted(bag(intervals.read_intervals(lake), "order_id", "version_no", "status")) == [
+        ("A", 1, "CREATED"),
+        ("A", 2, "CANCELLED"),
+        ("A", 3, "PAID"),
+        ("B", 1, "CREATED"),
+    ]

@@ -9,6 +9,8 @@ from daybook.operators.skew import HOT_KEY_ROWS
 from daybook.queries import (
     bronze,
     bronze_sql,
+    corrections,
+    corrections_sql,
     generation,
     generation_sql,
     gold,
@@ -36,10 +38,15 @@ SQL = {
     bronze.bronze_ingest_orders: bronze_sql.BRONZE_INGEST_ORDERS,
     bronze.bronze_replace_redelivered_day: bronze_sql.BRONZE_REPLACE_REDELIVERED_DAY,
     bronze.bronze_schema_evolution: bronze_sql.BRONZE_SCHEMA_EVOLUTION,
+    corrections.customer_erasure: corrections_sql.CUSTOMER_ERASURE,
+    corrections.history_rule_change_diff: corrections_sql.HISTORY_RULE_CHANGE_DIFF,
+    corrections.quarantine_replay: corrections_sql.QUARANTINE_REPLAY,
+    corrections.run_rollback: corrections_sql.RUN_ROLLBACK,
     generation.lookback_open_orders: generation_sql.LOOKBACK_OPEN_ORDERS,
     generation.lookback_update_candidates: generation_sql.LOOKBACK_UPDATE_CANDIDATES,
     gold.gold_daily_revenue: gold_sql.GOLD_DAILY_REVENUE,
     gold.gold_revenue_restatement: gold_sql.GOLD_REVENUE_RESTATEMENT,
+    gold.net_revenue_after_returns: gold_sql.NET_REVENUE_AFTER_RETURNS,
     gold.revenue_revisions: gold_sql.REVENUE_REVISIONS,
     gold.sales_fact: gold_sql.SALES_FACT,
     lifecycle.open_backlog_daily: lifecycle_sql.OPEN_BACKLOG_DAILY,
@@ -139,3 +146,13 @@ def test_odd_tables_with_the_plans_of_large_ones(spark, odd, set_conf, query):
 )
 def test_totals_calendars_and_pools_need_no_cross_join_or_python(spark, small, query):
     assert not re.findall("CartesianProduct|NestedLoopJoin|Python", plan_of(query(spark, small)))
+
+
+def test_fingerprints_cover_every_day_of_both_feeds(spark, small):
+    counts = """
+        SELECT 'orders' AS dataset, ingest_date, count(*) AS row_count FROM order_feed GROUP BY ALL
+        UNION ALL SELECT 'order_items', ingest_date, count(*) FROM item_feed GROUP BY ALL
+    """
+    result = quality.day_fingerprints(spark, small)
+    assert_matches_sql(result.drop("fingerprint"), small, counts)
+    assert result.select("fingerprint").distinct().count() == result.count()

@@ -8,8 +8,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from daybook import ORDERS, Lake
+from daybook.plans.generate import generate_day
+from daybook.sources.files import Location
 from daybook.sources.scratch import CHECKPOINT_DIR, shared_folder, stage
-from daybook.sources.tables import PartitionedTable, SchemaMismatch
+from daybook.sources.tables import ForeignTable, PartitionedTable, SchemaMismatch
+from daybook.streaming.runner import read_feed
+from tests.faults import crash_in_swap
 from tests.rows import DAY_1, DAY_2, DAY_3, bag, files_in, land, order, orders
 
 
@@ -102,6 +106,52 @@ def test_a_partitioned_table_of_another_tool_can_be_continued(spark, tmp_path):
     assert bag(foreign.read(), "order_id", "ingest_date") == {("A", DAY_1): 1, ("B", DAY_2): 1}
 
 
+def test_a_table_with_a_transaction_log_is_refused_and_left_untouched(spark, lake, table):
+    def snapshot():
+        return {path: path.stat().st_mtime_ns for path in Path(lake.storage_root).rglob("*")}
+
+    for path in (table.path, lake.run_log_path):
+        Path(path, "_delta_log").mkdir(parents=True)
+    rows, before = orders(spark, order("D")), snapshot()
+    for attempt in (
+        table.read,
+        lambda: table.append(rows),
+        lambda: table.replace(rows, [DAY_1]),
+        lambda: table.rewrite(rows, [DAY_1]),
+        lambda: table.overwrite(rows.drop("status")),
+        lambda: table.widen_to_fit(rows.schema),
+        lambda: read_feed(spark, table.path, ORDERS),
+    ):
+        with pytest.raises(ForeignTable, match=table.path):
+            attempt()
+    with pytest.raises(ForeignTable, match=lake.run_log_path):
+        generate_day(lake, DAY_1)
+    assert snapshot() == before
+
+
+def test_an_interrupted_rewrite_can_be_read_and_is_completed_by_the_next_write(spark, table):
+    with crash_in_swap():
+        table.rewrite(table.read().where("order_id != 'A'"), [DAY_1, DAY_2])
+    table = PartitionedTable(spark, table.path)
+    assert (ids(table), ids(table, [DAY_2])) == (["B", "C"], ["C"])
+    assert table.partitions() == [DAY_1, DAY_2]
+    table.rewrite(table.read([DAY_2]).withColumn("order_id", F.lower("order_id")), [DAY_2])
+    assert bag(spark.read.parquet(table.path), "order_id") == {("B",): 1, ("c",): 1}
+    assert not files_in(f"{table.path}/_pending")
+
+
+def test_a_note_is_replaced_by_renaming_on_any_file_system(spark, tmp_path, set_conf):
+    set_conf("fs.viewfs.mounttable.notes.link./mounted", tmp_path.as_uri())
+    for path in (f"{tmp_path}/local", "viewfs://notes/mounted/remote"):
+        note = Location(spark, path)
+        for text in ("first", "second"):
+            note.write_text(text)
+            assert note.read_text() == text
+    with (tmp_path / "local").open() as opened_before:
+        Location(spark, f"{tmp_path}/local").write_text("third")
+        assert opened_before.read() == "second"
+
+
 def test_a_flat_export_can_be_read_but_not_replaced_by_day(spark, tmp_path):
     export = PartitionedTable(spark, str(tmp_path / "export"))
     orders(spark, order("A"), order("B", day=DAY_2)).write.parquet(export.path)

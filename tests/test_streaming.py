@@ -16,7 +16,8 @@ from daybook.queries import streaming_sql as sql
 from daybook.streaming import items, layers, monitors
 from daybook.streaming.runner import read_feed, run_until_caught_up
 from tests.comparing import assert_matches_sql
-from tests.rows import DAY_1, DAY_2, DAY_3, at, bag, land, order, orders
+from tests.faults import crash_in_swap
+from tests.rows import DAY_1, DAY_2, DAY_3, at, bag, files_in, frame, item, land, order, orders
 
 BATCHES = 3
 
@@ -43,7 +44,7 @@ JOBS = {
     "paid items": (
         items.match_paid_items,
         [ORDERS, ITEMS],
-        lambda lake: items.paid_items_log(lake).read(),
+        items.read_paid_items,
         sql.STREAM_ORDER_ITEM_JOIN,
     ),
     "hourly counts": (
@@ -98,6 +99,41 @@ def test_arrival_order_and_a_repeated_batch_change_nothing(spark, lake, odd, tmp
     assert_matches_sql(read(lake), odd, expected)
 
 
+@pytest.mark.parametrize("name", ["history", "current", "hourly counts", "alerts"])
+def test_a_crash_during_a_swap_changes_nothing(spark, lake, odd, tmp_path, name):
+    job, datasets, read, expected = JOBS[name]
+    streams = [shuffled_stream(spark, odd, d, tmp_path / d.name) for d in datasets]
+    with crash_in_swap(1):
+        run_until_caught_up(job(lake, *streams))
+    run_until_caught_up(job(lake, *streams))
+    assert_matches_sql(read(lake), odd, expected)
+
+
+def test_a_late_item_is_matched_without_opening_unrelated_rows(spark, lake, monkeypatch):
+    def deliver(dataset, *rows):
+        lake.bronze(dataset).append(frame(spark, dataset.schema, rows))
+
+    def matches():
+        feeds = [read_feed(spark, lake.bronze(d).path, d) for d in (ORDERS, ITEMS)]
+        run_until_caught_up(items.match_paid_items(lake, *feeds))
+        return files_in(lake.path("silver", ""))
+
+    monkeypatch.setattr(items, "_FILE_SURPLUS", 1)
+    deliver(ORDERS, order("B", "PAID", "2026-03-01 09:00", "2026-03-01"))
+    deliver(ITEMS, item("1", "B", day="2026-03-01"))
+    unrelated = {path: path.read_bytes() for path in matches()}
+    for path in unrelated:
+        path.write_text("deliberately unreadable")
+    deliver(ORDERS, order("A", "PAID"))
+    for item_id in "23":
+        deliver(ITEMS, item(item_id, "A"))
+        matches()
+    for path, content in unrelated.items():
+        path.write_bytes(content)
+    assert bag(items.read_paid_items(lake), "order_item_id") == {("1",): 1, ("2",): 1, ("3",): 1}
+    assert len(files_in(lake.path("silver", "paid_items_lines"))) == 2
+
+
 def test_files_are_ingested_once_however_late_they_land(lake):
     def catch_up():
         run_until_caught_up(layers.ingest_bronze(lake, lake.raw(ORDERS).stream_lines(1)))
