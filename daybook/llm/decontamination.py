@@ -66,7 +66,7 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_contamination`` finds nothing."""
+    """The whole rows of ``docs`` in which ``find_contamination`` finds nothing."""
     return _with_matches(docs, benchmark, matching).where(F.size("spans") == 0).select("row.*")
 
 
@@ -132,7 +132,7 @@ def _merged(spans: Column) -> Column:
         closing = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))
         return F.arrays_zip(opening, closing).cast(_SPANS)
 
-    bounds = F.struct(F.sort_array(spans.start).alias("starts"), F.sort_array(spans.end).alias("ends"))
+    bounds = F.struct(*[F.sort_array(spans[side]).alias(f"{side}s") for side in ("start", "end")])
     # As the argument of a lambda, the bounds are sorted once and not once for each span.
     return F.transform(F.array(bounds), from_bounds)[0]
 

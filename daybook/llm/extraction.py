@@ -20,7 +20,7 @@ from daybook.llm.page_layouts import Layouts, labelled_by_markup
 
 
 def train_labeller(
-    pages: DataFrame, sample_pages: int = 200, sample_page_bytes: int = 200_000, layouts: int = 800
+    pages: DataFrame, sample_pages: int = 200, sample_page_bytes: int = 200_000, layouts: int = 1500
 ) -> SequenceLabeller:
     """Train on a sample of ``html`` and on ``layouts`` random pages made from its words.
 

@@ -80,9 +80,10 @@ class Element:
     parent: "Element | None" = None
     depth: int = 0
     tags: int = 0
+    names: int = 0
+    own_hints: int = 0
     hints: int = 0
     innermost_hints: int = 0
-    names: int = 0
 
     def child(self, tag: str, attributes: str) -> "Element":
         """The element that a start tag opens inside this one."""
@@ -94,8 +95,7 @@ class Element:
                 names |= 1 << zlib.crc32(word.lower().encode()) % _NAME_BUCKETS
             if _HIDING.search(attributes):
                 hints |= HINT_BITS["notice"]
-        tags, innermost = self.tags | TAG_BITS.get(tag, 0), hints or self.innermost_hints
-        return Element(tag, self, self.depth + 1, tags, self.hints | hints, innermost, names)
+        return Element(tag, self, self.depth + 1, self.tags | TAG_BITS.get(tag, 0), names, hints)
 
 
 @dataclass(slots=True)
@@ -111,7 +111,7 @@ class Block:
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks that hold text, with references decoded and white space made single spaces."""
     blocks, pieces, linked, in_link = [], [], 0, False
-    element, open_tags, shared_depth = Element(), Counter(), 0
+    element, elements, open_tags, shared_depth = Element(), [], Counter(), 0
     parts = _MARKUP.split(page) + [None, "", "hr", ""]
     for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
@@ -137,7 +137,9 @@ def leaf_blocks(page: str) -> list[Block]:
         shared_depth = min(shared_depth, element.depth)
         if not is_end and not attributes.endswith("/"):
             element = element.child(tag, attributes)
+            elements.append(element)
             open_tags[tag] += 1
+    _hand_down_hints(elements, min((block.shared_depth for block in blocks[1:]), default=0))
     return blocks
 
 
@@ -153,13 +155,21 @@ def block_vectors(pages: list[list[Block]]) -> np.ndarray:
     words = Words(pa.array([block.text for block in blocks], pa.large_string()), AT_PUNCTUATION)
     buckets = (words.hashes % _WORD_BUCKETS).view(np.int64)
     columns = [
-        *(bits[:, None] >> np.arange(n, dtype=np.int8) & 1 for bits, n in zip(bit_sets, _PATH_WIDTHS)),
+        *(bits[:, None] >> np.int8(range(n)) & 1 for bits, n in zip(bit_sets, _PATH_WIDTHS)),
         measures,
         shares(buckets, words.counts, _WORD_BUCKETS),
     ]
     return np.concatenate(columns, axis=1, dtype=np.float32)
 
 
+def _hand_down_hints(elements: list[Element], frame_depth: int) -> None:
+    """Elements around all of a page's text are no sidebar or form, whatever they are called."""
+    for element in elements:
+        own = element.own_hints & (HINT_BITS["content"] if element.depth <= frame_depth else -1)
+        element.hints = own | element.parent.hints
+        element.innermost_hints = own or element.parent.innermost_hints
+
+
 def _decoded(text: str) -> str:
     if "&" not in text:
         return text

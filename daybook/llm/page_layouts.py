@@ -8,6 +8,7 @@ names or by nothing at all.
 import html
 import random
 from collections.abc import Sequence
+from itertools import compress
 
 from daybook.llm.html_blocks import HINT_BITS, HINTS, TAG_BITS, Block, Element, leaf_blocks
 
@@ -34,16 +35,21 @@ _ELEMENTS = {
     "sidebar": ["aside"],
     "form": ["form"],
 }
+_MIN_ARTICLE_SHARE = 0.3
 # A private-use character that follows article text through the parser.
-_ARTICLE_MARK = ""
+_ARTICLE_MARK = "\ue000"
 
 
 def labelled_by_markup(page: str) -> Example | None:
-    """The page's blocks with the labels that its ``article`` or ``main`` element implies, if any."""
+    """The page's blocks with the labels that an ``article`` or ``main`` element implies.
+
+    An element that holds little of the page's text is more likely a teaser, and implies nothing.
+    """
     blocks = leaf_blocks(page)
+    sizes = [len(block.text) * (1 - block.link_share) for block in blocks]
     for tag in ("article", "main"):
         labels = [_lies_plainly_in(block.element, tag) for block in blocks]
-        if any(labels):
+        if sum(compress(sizes, labels)) > _MIN_ARTICLE_SHARE * sum(sizes):
             return blocks, labels
     return None
 
@@ -80,7 +86,9 @@ class Layouts:
         self._random.shuffle(middle)
         top = self._some(0.7, "header", "menu") + self._some(0.3, "notice", "advert", "form")
         bottom = self._some(0.85, "footer") + self._some(0.2, "notice")
-        return f"<html><body>{self._wrapped(top + self._wrapped(''.join(middle)) + bottom)}"
+        body = self._wrapped(top + self._wrapped("".join(middle)) + bottom)
+        # Some sites put everything into one form.
+        return f"<html><body>{self._maybe(0.03, '<form>')}{body}"
 
     def _article(self) -> str:
         paragraph = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>"])
@@ -105,18 +113,19 @@ class Layouts:
 
         match self._random.randrange(24):
             case 0 | 1:
-                return self._random.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"]).format(own(8))
+                return self._heading(own(8))
             case 2:
                 return self._random.choice(["<ul>{}</ul>", "<ol>{}</ol>"]).format(several("li", 40))
             case 3:
-                return f"<blockquote>{self._random.choice([own(80), several('p', 60)])}</blockquote>"
+                quotation = self._random.choice([own(80), several("p", 60)])
+                return f"<blockquote>{quotation}</blockquote>"
             case 4:
                 return f"<table><tr>{several(self._random.choice(['td', 'td', 'th']), 20)}</table>"
             case 5:
                 return f"<section>{several('p', 120)}</section>"
             case 6:
-                frames = ["<pre>{}</pre>", "<figure><figcaption>{}</figure>", "<dl><dt>{0}<dd>{0}</dl>"]
-                return self._random.choice(frames).format(own(40))
+                frames = ["<pre>{}</pre>", "<figure><figcaption>{}</figure>"]
+                return self._random.choice([*frames, "<dl><dt>{0}<dd>{0}</dl>"]).format(own(40))
         link = self._maybe(0.2, f' <a href="/">{self._text(5)}</a> {self._text(40)}')
         return paragraph.format(own(150) + self._maybe(0.6, f" {self._text(90)}") + link)
 
@@ -142,11 +151,11 @@ class Layouts:
             texts = [lead + self._wrapped(text) + link for text in texts]
             return "".join(f"<{tag}>{t}</{tag}>" if tag else self._box(purpose, t) for t in texts)
 
-        level = self._random.randint(2, 4)
-        heading = self._maybe(0.6, f"<h{level}>{saying(4)}</h{level}>")
+        heading = self._maybe(0.6, self._heading(saying(4)))
         match purpose:
             case "header":
-                inner = self._maybe(0.4, f"<h1>{saying(4)}</h1>") + line(10) + self._some(0.4, "menu")
+                inner = self._maybe(0.4, f"<h1>{saying(4)}</h1>") + line(10)
+                inner += self._some(0.4, "menu")
             case "menu":
                 inner = links(3)
             case "sidebar":
@@ -182,6 +191,10 @@ class Layouts:
             names += ["content", "content", "main", "content-sidebar-wrap"]
         return f'<div class="{self._random.choice(names)}">{inner}</div>'
 
+    def _heading(self, text: str) -> str:
+        level = self._random.randint(2, 4)
+        return f"<h{level}>{text}</h{level}>"
+
     def _some(self, chance: float, *purposes: str) -> str:
         chosen = [purpose for purpose in purposes if self._random.random() < chance]
         return "".join(map(self._furniture, self._random.sample(chosen, len(chosen))))
@@ -194,7 +207,8 @@ class Layouts:
 
     def _text(self, most_words: int) -> str:
         start = self._random.randrange(len(self._words) - most_words)
-        return " ".join(self._words[start : start + self._count(most_words)]) + self._maybe(0.5, ".")
+        words = self._words[start : start + self._count(most_words)]
+        return " ".join(words) + self._maybe(0.5, ".")
 
     def _nonsense(self) -> str:
         return "".join(self._random.choices("bcdfghjklmnpqrstvwxz", k=5))

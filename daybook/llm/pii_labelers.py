@@ -83,22 +83,22 @@ KINDS = {
 # Gazetteers: common given names and surnames in English, German, French and Spanish; words for
 # streets; mail domains; how keys and card numbers begin; and words that no person is called.
 _GIVEN_NAMES = frozenset(
-    "alice ana anna antonio barbara bob carlos carmen claire daniel david elizabeth emma hans james "
-    "jane jean jennifer john josé juan julia klaus laura linda luis maria marie maría mary michael "
-    "paul peter pierre robert sarah sophie susan thomas william".split()
+    "alice ana anna antonio barbara bob carlos carmen claire daniel david elizabeth emma hans "
+    "james jane jean jennifer john josé juan julia klaus laura linda luis maria marie maría mary "
+    "michael paul peter pierre robert sarah sophie susan thomas william".split()
 )
 _SURNAMES = frozenset(
-    "bernard brown davis doe dubois dupont fernández fischer garcia garcía gonzález johnson jones "
-    "lópez martin martínez meyer miller moreau müller rodríguez schmidt schneider smith taylor "
-    "weber williams wilson".split()
+    "bernard brown davis doe dubois dupont fernández fischer garcia garcía gonzález johnson "
+    "jones lópez martin martínez meyer miller moreau müller rodríguez schmidt schneider smith "
+    "taylor weber williams wilson".split()
 )
 _STREETS = frozenset("ave avenida avenue boulevard calle drive lane rd road rue st street".split())
 _MAIL_DOMAINS = frozenset("com de edu es fr gov info io net org uk".split())
 _KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "glpat-", "sk-", "sk_", "xox")
 _CARD_PREFIXES = ("34", "37", "4", "51", "52", "53", "54", "55", "6011")
 _IMPERSONAL = frozenset(
-    "and bank city college company das de der des die el for general hospital inc la le les license "
-    "los new of public saint san street the this und united university".split()
+    "and bank city college company das de der des die el for general hospital inc la le les "
+    "license los new of public saint san street the this und united university".split()
 )
 _COUNTER_CUES = frozenset(
     "build checksum commit hash invoice isbn order page release serial sha sku version".split()
@@ -133,7 +133,9 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         for match in _CARD.finditer(text):
             if 16 <= len(digits := _digits(match[0])) <= 19 and _passes_luhn(digits):
                 spans.append(("card", *match.span()))
-        spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
+        for match in _PHONE.finditer(text):
+            if 8 <= len(_digits(match[0])) <= 15:
+                spans.append(("phone", *match.span()))
     return spans
 
 

@@ -54,11 +54,16 @@ class QualityModel:
     cut: float = 0.0
 
     def strength(self, text: ColumnOrName = "text") -> Column:
-        """The Bradley-Terry strength of a whole text of any length. Null counts as empty."""
+        """The Bradley-Terry strength of a whole text of any length.
+
+        Null, empty and blank texts have the least strength there is, and never pass.
+        """
         weights = self.weights
 
         def weigh(texts: pa.Array) -> pa.Array:
-            strengths = (text_features(texts) * weights).sum(axis=1)
+            features = text_features(texts)
+            has_words = features[:, -_WORD_BUCKETS:].any(axis=1)
+            strengths = np.where(has_words, (features * weights).sum(axis=1), -np.inf)
             return pa.array(np.clip(strengths, -_MAX_STRENGTH, _MAX_STRENGTH))
 
         return text_function(weigh, "double")(text_or_empty(text))
@@ -79,7 +84,7 @@ def train_classifier(
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1), and cut where they are met best.
 
     Labels with a null, an unknown id or another value are ignored, and repeated ones count once.
-    Without both a good and a bad example, all texts get the same score and pass.
+    Without both a good and a bad example, all texts with words get the same score and pass.
     """
     marks = labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), "quality")
     marks = marks.where(F.col("quality").isin(0, 1)).distinct()
@@ -162,7 +167,7 @@ def cut_at_quantile(
         margins = np.diff(steps, prepend=steps[0], append=steps[-1])
         reject_share = rejected[best[np.argmax(margins[best])]]
     cut = cuts[np.searchsorted(rejected, reject_share, "right") - 1]
-    return QualityModel(model.weights, float(cut) / _STEPS_PER_UNIT)
+    return QualityModel(model.weights, max(float(cut) / _STEPS_PER_UNIT, 1 - _MAX_STRENGTH))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:

@@ -40,11 +40,12 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every web page, without menus, adverts, comments and other furniture."""
     extracted = extract_main_text(Inputs(spark, sf_dir).table("pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's spans of personal data, with counts and a digest of those in base formats."""
+    """Every document's spans of personal data, with counts and a digest of the base ones."""
 
     def count(kind: str) -> Column:
         spans = F.filter("base_spans", lambda span: span.kind == kind)

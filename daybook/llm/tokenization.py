@@ -71,7 +71,7 @@ class Tokenizer:
         return F.make_valid_utf8(decoded.cast("string"))
 
     def encode_and_verify(self, text: ColumnOrName = "text") -> Column:
-        """The ``token_ids`` of ``encode``, and as ``round_trip`` whether they decode to the text."""
+        """The ``token_ids`` of ``encode``, and as ``round_trip`` whether they restore the text."""
         encoder, decoder = self._encoder, self._decoder
 
         def there_and_back(texts: pa.Array) -> pa.Array:

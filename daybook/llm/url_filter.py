@@ -43,7 +43,7 @@ def filter_urls(
     max_bad_share: float = 0.3,
     z_score: float = 1.645,
 ) -> DataFrame:
-    """Judge the ``url`` of every row of ``pages``, given labelled ``outcomes`` (``url``, ``is_bad``).
+    """Judge the ``url`` of every row of ``pages``, given some ``outcomes`` (``url``, ``is_bad``).
 
     The longest fitting rule decides, and of equally long ones the first. Without one, a URL is
     blocked if the lower bound on its host's share of bad pages exceeds ``max_bad_share``.

@@ -29,7 +29,8 @@ def test_sorted_keys_find_exactly_their_members(keys, others):
     keys = sorted(keys)
     probes = others + keys
     found, places = SortedKeys(np.array(keys, np.uint64)).find(np.array(probes, np.uint64))
-    assert list(zip(found, places)) == [(i, keys.index(p)) for i, p in enumerate(probes) if p in keys]
+    expected = [(i, keys.index(probe)) for i, probe in enumerate(probes) if probe in keys]
+    assert list(zip(found, places)) == expected
 
 
 @quick

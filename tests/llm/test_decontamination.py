@@ -62,7 +62,8 @@ def test_a_tiny_vocabulary_with_short_and_overlapping_items(spark, matching):
         return "".join(draw.choice(["a", "A", "é"]) + draw.choice(" ,_\n") for _ in range(count))
 
     items = list(enumerate(babble(count) for count in [*range(6, 24), 0]))
-    items += [(30, "rare"), (31, "Two words"), (32, items[8][1]), items[9], (None, "x y z"), (33, None)]
+    items += [(30, "rare"), (31, "Two words"), (32, items[8][1]), items[9]]
+    items += [(None, "x y z"), (33, None)]
     texts = [babble(count) for count in range(60)] + ["so RARE!", "two", "words two words", "x-y-z"]
     texts += [None, "", babble(100_000)]
     benchmark = with_clashing_columns(table(spark, items, ITEMS))
@@ -72,7 +73,8 @@ def test_a_tiny_vocabulary_with_short_and_overlapping_items(spark, matching):
 
 def test_partial_containment_finds_an_edited_window(spark):
     item = prose("item", 10)
-    docs = documents(spark, [f"start {edited(item, seed, 1)} end" for seed in range(20)] + ["start"])
+    quoting = [f"start {edited(item, seed, 1)} end" for seed in range(20)]
+    docs = documents(spark, [*quoting, "start"])
     benchmark = table(spark, [(7, item)], ITEMS)
     assert drop_contaminated(docs, benchmark).count() == 21
     lenient = findings(find_contamination(docs, benchmark, Matching(containment=0.6)))

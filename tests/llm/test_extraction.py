@@ -19,16 +19,18 @@ MENU = "<ul>" + '<li><a href="/x">Section</a>' * 5 + "</ul>"
 LAYOUTS = {
     "semantic": f"""<header><h1>The Site</h1><nav>{MENU}</nav></header>
         <div id="cookie-banner"><p>{{2}}</p><button>OK</button></div>
-        <main><article><header><h1>{{0}}</h1></header>{{1}}<div class="ad-slot">{{3}}</div></article>
+        <main><article><header><h1>{{0}}</h1></header>{{1}}
+        <div class="ad-slot">{{3}}</div></article>
         <section id="comments"><h2>2 comments</h2><article><p>{{3}}</p></article>
         <article><p>{{4}}</p></article></section></main><aside><p>{{4}}</p></aside>
         <form><p>{{2}}</p><input></form><footer><p>{{2}}</p></footer>""",
     "named": f"""<body class="has-sidebar"><div id="page"><div class="topNav">{MENU}</div>
         <div class="row"><div class="col sidebar"><h3>More</h3><p>{{2}}</p>{MENU}</div>
         <div class="col"><div class="post"><h1>{{0}}</h1><div class="post-body">{{1}}</div></div>
-        <div class="comment-list"><div class="item"><b>Reader</b><p>{{3}}</p></div></div></div></div>
-        <div class="site-footer">{{4}}</div></div>""",
-    "bare": f"""<div class="x1">{MENU}</div><div class="x2"><div class="x3"><h1>{{0}}</h1>{{1}}</div>
+        <div class="comment-list"><div class="item"><b>Reader</b><p>{{3}}</p></div></div>
+        </div></div><div class="site-footer">{{4}}</div></div>""",
+    "bare": f"""<div class="x1">{MENU}</div><div class="x2">
+        <div class="x3"><h1>{{0}}</h1>{{1}}</div>
         <div class="x4"><h3>More</h3>{MENU}</div></div><div class="x5">&copy; {{2}}</div>""",
 }
 

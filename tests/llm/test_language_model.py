@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from operator import mul
 
 import numpy as np
 import pytest
@@ -25,7 +26,8 @@ def trigrams_of(text):
 
 
 def brute_force(training, texts, weights):
-    grams = Counter(gram[skip:] for text in training for gram in trigrams_of(text) for skip in range(3))
+    trigrams = [gram for text in training for gram in trigrams_of(text)]
+    grams = Counter(gram[skip:] for gram in trigrams for skip in range(3))
     contexts = Counter()
     for gram, count in grams.items():
         contexts[gram[:-1]] += count
@@ -36,7 +38,7 @@ def brute_force(training, texts, weights):
             seen = [gram[skip:] for skip in (2, 1, 0) if contexts[gram[skip:-1]]]
             level = contexts[seen[-1][:-1]].bit_length() if len(seen) > 1 else 0
             estimates = [1 / (vocabulary + 1), *(grams[g] / contexts[g[:-1]] for g in seen)]
-            score += math.log10(sum(w * p for w, p in zip(weights[64 * len(seen) + level], estimates)))
+            score += math.log10(sum(map(mul, weights[64 * len(seen) + level], estimates)))
         base = sum(math.log10((count + 1) / (tokens + vocabulary + 1)) for count in counts)
         yield len(counts), np.count_nonzero(counts), tokens, base, score
 
@@ -102,4 +104,5 @@ def test_expectation_maximisation_recovers_a_mixture():
 
 def test_nothing_to_learn_from_or_to_score(spark):
     assert score_texts(documents(spark, []), F.lit(True)).count() == 0
-    assert score_texts(documents(spark, ["a b"]), F.lit(False)).collect() == [(0, False, 3, 0, 0, 0, 0)]
+    untrained = score_texts(documents(spark, ["a b"]), F.lit(False))
+    assert untrained.collect() == [(0, False, 3, 0, 0, 0, 0)]

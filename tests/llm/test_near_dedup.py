@@ -47,7 +47,11 @@ def signatures(texts, size, width=5):
 
 @pytest.mark.parametrize(
     "one, other",
-    [("a " * 9 + "b", "a " * 3 + "b b c"), (prose(1, 400), edited(prose(1, 400), 1, 60)), ("a", "b")],
+    [
+        ("a " * 9 + "b", "a " * 3 + "b b c"),
+        (prose(1, 400), edited(prose(1, 400), 1, 60)),
+        ("a", "b"),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_similarity(one, other):
     first, second = signatures([one, other], 4000, width=1)

@@ -29,7 +29,8 @@ def recall_of(result, points, query_ids):
 
 def clustered(count, seed=0):
     draw = np.random.default_rng(seed)
-    return draw.normal(size=(40, 24))[draw.integers(40, size=count)] + draw.normal(0, 0.5, (count, 24))
+    centres = draw.normal(size=(40, 24))
+    return centres[draw.integers(40, size=count)] + draw.normal(0, 0.5, (count, 24))
 
 
 def test_the_query_reaches_its_recall(spark, medium):
@@ -45,7 +46,8 @@ def test_a_sampled_index_reads_few_lists_and_spreads_a_hot_vector(spark):
     index = PostingIndex(vectors, IndexSettings(3000, sample_rows_per_list=16, tile_rows=1000))
     assert index.postings.select("vec_id").distinct().count() == 9000 < index.list_sizes.sum()
     assert index.reach(10, 0.97)[0] < len(index.list_sizes) / 4
-    assert recall_of(index.search(vectors.where("vec_id % 50 = 0")), points, range(0, 9000, 50)) > 0.95
+    found = index.search(vectors.where("vec_id % 50 = 0"))
+    assert recall_of(found, points, range(0, 9000, 50)) > 0.95
 
 
 def test_reading_every_list_is_exact_also_with_ties_and_many_queries(spark):
@@ -65,7 +67,8 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest():
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, 1.0, 1.0]]
+    unusable += [[1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (2, [9.0, 9.0]), (3, [1.0, 0.0])]
     rows += [(None, [1.0, 0.0]), *enumerate(unusable, start=10)]
     vectors = with_clashing_columns(table(spark, rows, VECTORS))

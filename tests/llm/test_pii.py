@@ -40,7 +40,8 @@ def brute_force(text):
     ]
 
 
-FRAGMENTS = [*"aé_@.-+( \n1٣", "a@b.c", "1.2.3", "256", "007", "4111 1111 1111 1111", "+49 30 1234"]
+FRAGMENTS = [*"aé_@.-+( \n1٣", "a@b.c", "1.2.3", "256", "007"]
+FRAGMENTS += ["4111 1111 1111 1111", "+49 30 1234"]
 
 
 @settings(deadline=None, database=None, max_examples=1000)
@@ -77,7 +78,8 @@ def test_the_classifier_adds_what_the_base_formats_miss(spark):
         ("\U0001f600 {}", "email", "ann@example.org"),
     ]
     harmless = ["on 2024-01-15 it cost 1234567.89", "version 300.1.2.3", "order 1234567890123456"]
-    harmless += ["commit 0f1e2d3c4b5a69788796a5b4c3d2e1f0", "The General Public License", "Ba Ba Ba"]
+    harmless += ["commit 0f1e2d3c4b5a69788796a5b4c3d2e1f0"]
+    harmless += ["The General Public License", "Ba Ba Ba"]
     texts = [f"{prose(n, 9)} {frame.format(span)}" for n, (frame, _, span) in enumerate(personal)]
     texts += [f"{prose(n, 9)} {text}" for n, text in enumerate(harmless)]
     rows = sorted(find_personal_data(documents(spark, texts)).collect())

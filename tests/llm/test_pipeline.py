@@ -4,7 +4,7 @@ import pytest
 
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
 from daybook.sources.scratch import stage
-from tests.llm.corpora import edited, prose, stored, table, with_clashing_columns
+from tests.llm.corpora import documents, edited, prose, stored, table, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose("item", 25)
@@ -24,7 +24,10 @@ def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     labels = table(spark, [(i, int(i < 10)) for i in range(20)], "doc_id bigint, quality int")
     labels.write.parquet(f"{path}/labels.parquet")
-    table(spark, [(0, ITEM)], "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")
+    labelled = documents(spark, [clean(i) if i < 10 else junk(i) for i in range(20)])
+    labelled.write.parquet(f"{path}/documents.parquet")
+    benchmark = table(spark, [(0, ITEM)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -53,7 +56,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
 def test_null_texts_and_empty_tables(spark, folder, name, apply):
     docs = table(spark, [(100, None, None, None, None), (101, "", "en", "web", 0)], DOCUMENTS)
     kept = sorted(row.doc_id for row in apply(spark, docs, folder).collect())
-    assert kept == ([100] if name == "near_dedup" else [100, 101])
+    assert kept == {"quality_classifier": [], "near_dedup": [100]}.get(name, [100, 101])
     assert apply(spark, table(spark, [], DOCUMENTS), folder).count() == 0
 
 

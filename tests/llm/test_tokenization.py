@@ -13,8 +13,8 @@ from daybook.llm.tokenization import DEFAULT_MODEL, Tokenizer, encode_documents
 from tests.comparing import plan_of
 from tests.llm.corpora import documents, prose, stored, table, with_clashing_columns
 
-AWKWARD = ["", " ", "  a  b\n c\td ", " " * 70 + "x", "a\x00b\r\n", "Ａ① 梦\U0001f9ff", "<s><0x41>"]
-AWKWARD += ["-" * 333, "a" * 5001, "ababab" * 50, prose("long", 100_000)]
+AWKWARD = ["", " ", "  a  b\n c\td ", " " * 70 + "x", "a\x00b\r\n", "Ａ① 梦\U0001f9ff"]
+AWKWARD += ["<s><0x41>", "-" * 333, "a" * 5001, "ababab" * 50, prose("long", 100_000)]
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +35,8 @@ def tokenizer():
 def jumbles(library, count):
     """Pieces glued together at random, which makes merges compete across their borders."""
     draw = random.Random(0)
-    ids = [[draw.randrange(259, draw.choice([600, 32_000])) for _ in range(20)] for _ in range(count)]
-    return library.decode(ids)
+    limits = [draw.choices([600, 32_000], k=20) for _ in range(count)]
+    return library.decode([[draw.randrange(259, limit) for limit in own] for own in limits])
 
 
 def test_the_query_gives_the_librarys_ids_without_a_shuffle(spark, medium, library):
@@ -78,7 +78,7 @@ def test_decoding_odd_ids(spark, tokenizer, library):
 
 def test_odd_rows(spark, tokenizer):
     docs = with_clashing_columns(documents(spark, [(None, None), (1, "a"), (1, "a"), (2, "a▁a")]))
-    expected = [(None, 0, [], True), (1, 1, [264], True), (1, 1, [264], True), (2, 2, [264] * 2, False)]
+    expected = [(None, 0, [], True), *[(1, 1, [264], True)] * 2, (2, 2, [264] * 2, False)]
     assert list(map(tuple, encode_documents(docs, tokenizer).collect())) == expected
     assert encode_documents(documents(spark, []), tokenizer).count() == 0
     assert encode_documents(documents(spark, [""]), tokenizer).first().token_ids == []

@@ -35,7 +35,7 @@ def test_odd_urls(spark):
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
         ("example.org/es/", "", "", None, "allow"),
-        ("HTTP://Éx.Example.ORG/es/A?q=://x#y", "Éx.example.org", "/es/A", "example.org/es/", "block"),
+        ("FTP://É.Example.ORG/es/A?://x#y", "É.example.org", "/es/A", "example.org/es/", "block"),
         ("http://example.org", "example.org", "", None, "allow"),
         ("http://example.org?/es/", "example.org", "", None, "allow"),
         ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
@@ -53,7 +53,8 @@ def test_odd_urls(spark):
 def test_hosts_borrow_from_their_domain_until_they_have_a_record(spark):
     records = {f"{host}.site{n}.co.uk": (1, 20) for host in "abc" for n in range(10)}
     records |= {f"host{n}.farm.co.uk": (19, 20) for n in range(20)}
-    records |= {"honest.farm.co.uk": (2, 60), "hacked.site1.co.uk": (55, 60), "new.site2.co.uk": (1, 1)}
+    records |= {"honest.farm.co.uk": (2, 60), "hacked.site1.co.uk": (55, 60)}
+    records["new.site2.co.uk"] = (1, 1)
     outcomes = [(f"http://{h}/", i < bad) for h, (bad, n) in records.items() for i in range(n)]
     expected = {
         "unseen.farm.co.uk": "block",
