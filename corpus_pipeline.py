@@ -22,9 +22,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a ranker, trained on the labelled ones, puts below its cut."""
-    docs = docs.select(DOCUMENT_COLUMNS)
-    return train_classifier(docs, training_labels(spark, sf_dir)).keep_passing(docs)
+    """Drop the documents that fall below the cut of a ranker trained on the labelled corpus."""
+    corpus = Inputs(spark, sf_dir).table("documents")
+    model = train_classifier(corpus, training_labels(spark, sf_dir))
+    return model.keep_passing(docs.select(DOCUMENT_COLUMNS))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
