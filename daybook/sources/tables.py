@@ -59,7 +59,10 @@ class PartitionedTable(PartitionedFolder):
         """The noted schema or, for a table that another tool wrote, that of its files."""
         self._refuse_foreign()
         if noted := self._schema_file.read_text():
-            return StructType.fromJson(json.loads(noted))
+            schema = StructType.fromJson(json.loads(noted))
+            if self.column not in schema.names:
+                raise SchemaMismatch(f"{self.path} is not divided by {self.column}")
+            return schema
         if not self.location.data_names():
             raise FileNotFoundError(f"there is no table at {self.path}")
         files = self.spark.read.option("mergeSchema", True).parquet(self.path)
