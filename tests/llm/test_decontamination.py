@@ -9,6 +9,8 @@ import pytest
 
 from daybook.llm.decontamination import Matching, drop_contaminated, find_contamination
 from daybook.llm.queries import benchmark_contamination
+from daybook.llm.queries_sql import BENCHMARK_CONTAMINATION
+from tests.comparing import assert_matches_sql
 from tests.llm.corpora import documents, edited, prose, stored, table, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -54,6 +56,10 @@ def test_the_query_matches_brute_force(spark, medium):
     assert any(row[-1] for row in expected)
 
 
+def test_the_query_matches_its_sql(spark, small):
+    assert_matches_sql(benchmark_contamination(spark, small), small, BENCHMARK_CONTAMINATION)
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=3000, shingle_words=1)])
 def test_a_tiny_vocabulary_with_short_and_overlapping_items(spark, matching):
     draw = random.Random(3)
