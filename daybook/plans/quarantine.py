@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import Dataset
 from daybook.lake import Lake
-from daybook.operators.joins import likely_matching
+from daybook.operators.joins import join_null_safe, likely_matching
 from daybook.operators.lines import MALFORMED, kept_rows, parse_repaired, repaired_rows
 from daybook.operators.validation import Verdict
 from daybook.parallel import run_concurrently
@@ -62,7 +62,8 @@ def replay_quarantine(
         # Bronze is owed the accepted and the recovered rows, copy for copy; it gets what it lacks.
         accepted = likely_matching(accepted_table(lake, dataset).read(days), recovered)
         stored = likely_matching(bronze.read(days), recovered).select(*recovered.columns)
-        bronze.append(recovered.unionByName(accepted).exceptAll(stored))
+        lacking = recovered.unionByName(accepted).exceptAll(stored)
+        bronze.append(join_null_safe(lacking, recovered, recovered.columns, "left_semi"))
         build_history_days(lake, dataset, days)
         quarantine.rewrite(quarantine.read(days).where(F.col("reason") == MALFORMED), days)
     return recovered
