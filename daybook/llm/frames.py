@@ -15,7 +15,7 @@ from daybook.session import apply_defaults
 BROADCAST_ROWS = "spark.daybook.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 # What a text costs besides its bytes, so that a slice of empty texts is bounded too.
 ROW_BYTES = 256

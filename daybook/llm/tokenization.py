@@ -16,7 +16,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from daybook.functions.columns import ColumnOrName, as_column
 from daybook.llm.arrays import as_binary, as_lists, flat_bytes, offsets_of, ranges
-from daybook.llm.frames import ARROW_BATCH_BYTES, text_function, text_or_empty
+from daybook.llm.frames import text_function, text_or_empty
 from daybook.llm.viterbi import UNKNOWN, Lattice, code_points
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -24,6 +24,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # The character by which SentencePiece writes a space.
 _SPACE_MARK = "▁"
 _Piece = ModelProto.SentencePiece
+# Larger slices repeat fewer words, but each takes about forty times its size in memory.
+_SLICE_BYTES = 2 << 20
 
 
 class Tokenizer:
@@ -53,7 +55,7 @@ class Tokenizer:
 
         As in SentencePiece, U+2581 reads as a space, and invalid UTF-8 as U+FFFD.
         """
-        encode = text_function(self._encoder, "array<int>", ARROW_BATCH_BYTES)
+        encode = text_function(self._encoder, "array<int>", _SLICE_BYTES)
         return encode(F.make_valid_utf8(text_or_empty(text)))
 
     def decode(self, token_ids: ColumnOrName = "token_ids") -> Column:
@@ -80,7 +82,7 @@ class Tokenizer:
             return pa.StructArray.from_arrays([ids, is_restored], ["token_ids", "round_trip"])
 
         result_type = "token_ids array<int>, round_trip boolean"
-        encode = text_function(there_and_back, result_type, ARROW_BATCH_BYTES)
+        encode = text_function(there_and_back, result_type, _SLICE_BYTES)
         return encode(F.make_valid_utf8(text_or_empty(text)))
 
 
