@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     row = F.lit(None).cast(schema).alias("row")
-    return spark.range(0).select(row).select("row.*").limit(0)
+    return spark.range(1).select(row).select("row.*").limit(0)
 
 
 def text_rows(spark: SparkSession, rows: Iterable[Sequence[str]], *names: str) -> DataFrame:
