@@ -5,12 +5,13 @@ shingles, it contains one of the n - c + 1 rarest: the window's prefix. Rarity i
 whole corpus, so frequent phrases make no candidates. Only prefixes are joined with the documents'
 shingles, and candidates that pass the length and position bounds are verified by their bytes.
 
-The join is map-side: the items go to the tasks in blocks of bounded size, and no text is shuffled.
+The join is map-side: the items go to the tasks in blocks of bounded size, and only matches move.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,16 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import total
 from daybook.llm.arrays import SortedKeys, as_lists, batches, offsets_of, owners_of, ranges
-from daybook.llm.frames import ROW_BYTES, text_function, text_or_empty, text_slices
+from daybook.llm.frames import (
+    ROW_BYTES,
+    join_counted,
+    text_function,
+    text_id,
+    text_or_empty,
+    text_slices,
+)
 from daybook.llm.words import AT_PUNCTUATION, Words, ngram_hashes
+from daybook.operators.joins import lookup
 from daybook.sources.scratch import stage
 
 _CANDIDATES_AT_ONCE = 100_000
@@ -42,7 +51,7 @@ class Matching:
     window_words: int = 10
     shingle_words: int = 3
     containment: float = 1.0
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
 
     def __post_init__(self):
         if not (0 < self.containment <= 1 and 1 <= self.shingle_words <= self.window_words):
@@ -59,38 +68,50 @@ def find_contamination(
     words, on either side. An item with a null id makes spans but is not listed. Null or repeated
     document ids play no part, texts may have any length, and other columns are not read.
     """
-    found = _with_matches(docs.select("doc_id", "text"), benchmark, matching)
-    return found.select("row.doc_id", "n_words", "spans", "item_ids")
+    search, further = _searches(docs, benchmark, matching)
+    rows = docs.select("doc_id", text_id(), search.alias("found")).select("*", "found.*")
+    if further is not None:
+        others = further.groupBy("text_id").agg(F.collect_list("found").alias("others"))
+        found = F.concat(F.array("found"), F.coalesce("others", F.array()))
+        rows = lookup(rows, others, "text_id", "left").withColumns(
+            {"spans": _merged(F.flatten(found.spans)), "item_ids": F.flatten(found.item_ids)}
+        )
+    item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
+    return rows.select("doc_id", "n_words", "spans", item_ids.alias("item_ids"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The whole rows of ``docs`` in which ``find_contamination`` finds nothing."""
-    return _with_matches(docs, benchmark, matching).where(F.size("spans") == 0).select("row.*")
-
-
-def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    search, further = _searches(docs, benchmark, matching)
+    clean = docs.where(F.size(search.spans) == 0)
+    if further is None:
+        return clean
+    rows, hit = clean.select(text_id(), F.struct("*").alias("row")), further.select("text_id")
+    return join_counted(rows, hit, hit.count(), "text_id", "left_anti").select("row.*")
+
+
+def _searches(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching
+) -> tuple[Column, DataFrame | None]:
+    """The search for the first block of items, and what any others ``found``, by ``text_id``."""
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     result_type = f"n_words bigint, spans {_SPANS}, item_ids array<{id_type}>"
-    rows = docs.select(F.struct("*").alias("row"))
-    for number, items in enumerate(_item_blocks(benchmark, matching.block_bytes)):
+
+    def search_for(items: pa.Table) -> Column:
         index = _WindowIndex(items, matching)
         index.choose_prefixes(_corpus_frequencies(docs, index))
         # Being marked as nondeterministic keeps Spark from searching again below a filter.
-        search = text_function(index.search, result_type).asNondeterministic()
-        found = search(text_or_empty(F.col("row.text"))).alias("found")
-        if number == 0:
-            rows = rows.select("row", found).select("row", "found.*")
-        else:
-            rows = stage(rows).select("*", found)
-            rows = rows.withColumns(
-                {
-                    "spans": _merged(F.concat("spans", "found.spans")),
-                    "item_ids": F.concat("item_ids", "found.item_ids"),
-                }
-            ).drop("found")
-    return rows.withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids"))))
+        return text_function(index.search, result_type).asNondeterministic()(text_or_empty())
+
+    def matches_of(search: Column) -> DataFrame:
+        matches = docs.select(text_id(), search.alias("found")).where(F.size("found.spans") > 0)
+        return stage(matches.dropDuplicates(["text_id"]))
+
+    searches = map(search_for, _item_blocks(benchmark, matching.block_bytes))
+    first, further = next(searches), list(map(matches_of, searches))
+    return first, reduce(DataFrame.union, further) if further else None
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -162,8 +183,8 @@ class _WindowIndex:
         self._needed = np.ceil(np.round(matching.containment * self._sizes, 9)).astype(np.int64)
         last_words = ranges(self._starts + self._widths - 1, self._sizes)
         hashes = grams[np.repeat(self._widths - 1, self._sizes), last_words]
-        keys, self._shingle_numbers = np.unique(hashes, return_inverse=True)
-        self.shingles = SortedKeys(keys)
+        keys, numbers = np.unique(hashes, return_inverse=True)
+        self.shingles, self._shingle_numbers = SortedKeys(keys), numbers.astype(np.int32)
 
     def choose_prefixes(self, frequencies: np.ndarray) -> None:
         """Post each window under as many of its rarest shingles as a match cannot all avoid."""

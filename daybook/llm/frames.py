@@ -76,3 +76,8 @@ def fold_of(identifier: ColumnOrName, folds: int) -> Column:
 def text_or_empty(text: ColumnOrName = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(as_column(text).cast("string"), F.lit(""))
+
+
+def text_id() -> Column:
+    """A 128-bit digest that identifies a row's ``text``, whatever its id. Null equals empty."""
+    return F.unhex(F.md5(text_or_empty())).alias("text_id")

@@ -87,11 +87,12 @@ def test_partial_containment_finds_an_edited_window(spark):
     assert lenient == [(12, list(range(1, 11)), [7])] * 20 + [(1, [], [])]
 
 
-def test_dropping_keeps_whole_clean_rows(spark):
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=200)])
+def test_dropping_keeps_whole_clean_rows(spark, matching):
     item = prose("item", 30)
     rows = [(None, item), (None, "clean"), (1, "clean"), (1, "clean"), (1, f"x {item}"), (2, None)]
     docs = with_clashing_columns(documents(spark, rows))
-    kept = drop_contaminated(docs, table(spark, [(1, item)], ITEMS))
+    kept = drop_contaminated(docs, table(spark, [(1, item), (2, "other")], ITEMS), matching)
     assert kept.collect() == [row for row in docs.collect() if item not in (row.text or "")]
 
 

@@ -8,6 +8,7 @@ from operator import mul
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from daybook.llm import language_model
@@ -80,6 +81,18 @@ def test_odd_rows_in_many_blocks_and_shards(spark, fitted):
     np.testing.assert_allclose([r[2:] for r in result], [expected[r.doc_id] for r in result], 1e-9)
 
 
+def test_tasks_that_fail_and_run_again_change_no_score(spark):
+    @F.udf("boolean")
+    def survives(doc_id):
+        if doc_id % 25 == 24 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor was lost")
+        return True
+
+    docs = documents(spark, [prose(seed, 60) for seed in range(100)])
+    shaky = score_texts(docs.where(survives("doc_id")), F.lit(True), block_bytes=2000)
+    assert sorted(shaky.collect()) == sorted(score_texts(docs, F.lit(True)).collect())
+
+
 def test_longer_contexts_are_used_where_they_help(spark):
     def recurrence(seed):
         words = random.Random(seed).choices(range(11), k=2)
