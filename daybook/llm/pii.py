@@ -13,7 +13,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import sigmoid
@@ -37,13 +37,15 @@ _FINDINGS = (
 )
 
 
-def find_personal_data(docs: DataFrame, examples_per_pattern: int = 200) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, examples_per_pattern: int = 200, max_examples: int = 20_000
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``base_spans`` and all ``spans``.
 
     A span has a ``kind``, a ``start`` and an ``end`` in code points, the end excluded. Spans are
     sorted by kind, base kinds first, and then by start; an added one overlaps no other. The
-    classifier learns from at most ``examples_per_pattern`` distinct candidates of each kind and
-    pattern of votes.
+    classifier learns from about ``examples_per_pattern`` distinct candidates of each kind and
+    pattern of votes, and from at most ``max_examples`` in all.
 
     Null and empty texts have no spans, and texts may have any length. Equal texts get equal spans,
     null or repeated ids play no part, and other columns are not read.
@@ -53,11 +55,13 @@ def find_personal_data(docs: DataFrame, examples_per_pattern: int = 200) -> Data
     # A span that is repeated with its surroundings, as in copies, is one piece of evidence.
     voted = stage(found.select(F.inline("found.candidates")).drop("start", "end").distinct())
 
-    patterns = sorted(voted.groupBy("votes").count().collect())
-    reliabilities = estimate_reliabilities(_votes(patterns), np.array([n for _, n in patterns]))
-    draw = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"))
-    drawn = voted.select("votes", "features", F.row_number().over(draw).alias("number"))
-    examples = sorted(drawn.where(F.col("number") <= examples_per_pattern).collect())
+    # There are only so many kinds and patterns of votes, whatever the size of the corpus.
+    tallies = stage(voted.groupBy("kind", "votes").agg(F.count("*").alias("spans")))
+    patterns = sorted(tallies.collect())
+    reliabilities = estimate_reliabilities(_votes(patterns), np.array([p.spans for p in patterns]))
+    is_drawn = F.pmod(F.xxhash64("features"), F.col("spans")) < examples_per_pattern
+    drawn = voted.join(F.broadcast(tallies), ["kind", "votes"]).where(is_drawn)
+    examples = drawn.orderBy(F.xxhash64("features"), "votes").take(max_examples)
     features = [row.features for row in examples]
     weights = train_span_classifier(_votes(examples), features, reliabilities)
 
