@@ -21,6 +21,7 @@ from daybook.llm.frames import bounded_sample, limit_arrow_batches
 from daybook.sources.scratch import stage
 
 _MIN_PROBES = 8
+_MIN_TILE_ROWS = 512
 _TRIAL_QUERIES = 400
 _QUERIES_AT_ONCE = 256
 _NUMBERS_AT_ONCE = 1 << 23
@@ -32,8 +33,8 @@ class IndexSettings:
 
     At most ``sample_rows`` vectors are drawn. Half of them are clustered, into lists of at most
     ``sample_rows_per_list``, and the other half shows how many lists a query needs. A vector is
-    posted to up to ``replicas`` lists within ``boundary_ratio`` of its nearest. A task holds about
-    ``tile_rows`` postings and as many queries.
+    posted to up to ``replicas`` lists within ``boundary_ratio`` of its nearest. A task holds up to
+    about ``tile_rows`` postings and as many queries, and fewer where that keeps more tasks busy.
     """
 
     sample_rows: int = 32_768
@@ -82,7 +83,9 @@ class PostingIndex:
         distance in double precision. Ties go to the smaller id. As many lists are read as it takes
         to find the share ``recall`` of the sample's true neighbours.
         """
-        tile_rows = self._settings.tile_rows
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        even_share = max(self.list_sizes.sum() // tasks, _MIN_TILE_ROWS)
+        tile_rows = min(self._settings.tile_rows, even_share)
         # Small lists share a shelf, and the shelf of a large list is cut into several tiles.
         shelves = list(batches(self.list_sizes, tile_rows))
         shelf_of = np.repeat(np.arange(len(shelves)), [s.stop - s.start for s in shelves])
