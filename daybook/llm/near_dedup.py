@@ -6,22 +6,25 @@ candidates therefore meet in a circle, where they are compared exactly, in tiles
 
 1. A circle is cut into slices, and each slice is linked up together with the leader.
 2. Two texts that have both reached the leader need no comparison. Only the others, the strays,
-   visit the remaining slices of their circle.
+   visit the rest of their circle, and only where their count of unshared shingles leaves hope.
 
-A large group of near copies thus costs in proportion to its size, no pairs are listed, and yet no
-candidate is left out. Tiles return spanning forests, whose connected components are the classes.
+A large group of near copies, or of texts that merely share a template, thus costs in proportion to
+its size. No pairs are listed, and yet no link is lost. Tiles return spanning forests, whose
+connected components are the classes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import matrix_rows
+from daybook.llm.arrays import as_lists, matrix_rows, offsets_of, owners_of, runs
 from daybook.llm.darts import Similarities, band_keys, dart_signatures, shingle_cells
-from daybook.llm.frames import join_counted, text_function, text_or_empty
+from daybook.llm.frames import join_counted, text_function, text_id, text_or_empty
 from daybook.operators.components import component_roots
 from daybook.operators.joins import lookup
 from daybook.sources.scratch import stage
@@ -70,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     fates = stage(
         grouped.groupBy("text_id", "class_id").agg(F.count_if("is_kept").alias("kept_rows"))
     )
-    rows = docs.select(_text_id(), F.struct("*").alias("row"))
+    rows = docs.select(text_id(), F.struct("*").alias("row"))
     is_named = F.col("row.doc_id").eqNullSafe(F.col("class_id"))
     kept = join_counted(rows, fates, fates.count(), "text_id", "left").where(
         F.col("kept_rows").isNull() | (is_named & (F.col("kept_rows") == 1))
@@ -83,10 +86,6 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     return kept.select("row.*")
 
 
-def _text_id() -> Column:
-    return F.unhex(F.md5(text_or_empty())).alias("text_id")
-
-
 def _classified(docs: DataFrame, nearness: Nearness) -> DataFrame:
     """Each row's ``doc_id`` and ``text_id`` with its class, and whether it ``is_kept``."""
     sketches = stage(_sketches(docs, nearness))
@@ -111,7 +110,7 @@ def _sketches(docs: DataFrame, nearness: Nearness) -> DataFrame:
         return pa.StructArray.from_arrays([weights, buckets], ["weight", "buckets"])
 
     sketched = text_function(sketch, "weight bigint, buckets array<bigint>", _SLICE_BYTES)
-    rows = docs.select("doc_id", _text_id(), sketched(text_or_empty()).alias("sketch"))
+    rows = docs.select("doc_id", text_id(), sketched(text_or_empty()).alias("sketch"))
     return rows.select("doc_id", "text_id", "sketch.*")
 
 
@@ -128,13 +127,14 @@ def _seats(sketches: DataFrame, nearness: Nearness) -> DataFrame:
         F.max(F.struct("company", "text_id")).text_id.alias("leader")
     )
     seats = lookup(places, leaders, "bucket").select("leader", "text_id", "weight").distinct()
-    return lookup(seats, seats.groupBy("leader").agg(_parts(nearness).alias("slices")), "leader")
+    circles = seats.groupBy("leader").agg(_parts(nearness, F.lit(True)).alias("slices"))
+    return lookup(seats, circles, "leader")
 
 
-def _parts(nearness: Nearness) -> Column:
-    """Aggregate: into how many parts the texts must be cut for each part to fit a tile."""
-    needed = F.ceil(F.sum(F.col("weight") + _SEAT_WEIGHT) / nearness.tile_weight)
-    return F.least(needed, F.count("*"))
+def _parts(nearness: Nearness, is_counted: Column) -> Column:
+    """Aggregate: into how many parts the counted texts must be cut for each to fit a tile."""
+    weight = F.sum(F.when(is_counted, F.col("weight") + _SEAT_WEIGHT))
+    return F.least(F.ceil(weight / nearness.tile_weight), F.count_if(is_counted))
 
 
 def _own_part(parts: str) -> Column:
@@ -147,45 +147,87 @@ def _every_part(parts: str) -> Column:
 
 def _links(docs: DataFrame, seats: DataFrame, nearness: Nearness) -> DataFrame:
     """Verified links between texts: enough of them to connect every pair of near candidates."""
-    texts = docs.select(_text_id(), text_or_empty().alias("text"))
+    texts = docs.select(text_id(), text_or_empty().alias("text"))
     wanted = join_counted(texts, seats.select("text_id"), seats.count(), "text_id", "left_semi")
     texts = stage(wanted.dropDuplicates(["text_id"]))
 
     is_leader = F.col("text_id") == F.col("leader")
     slices = F.when(is_leader, _every_part("slices")).otherwise(F.array(_own_part("slices")))
-    at_home = seats.select(
-        "leader", "text_id", F.explode(slices).alias("slice"), F.lit(0).alias("party")
-    )
+    at_home = seats.select("leader", "text_id", F.explode(slices).alias("tile"))
     forest = stage(_link_tiles(at_home.withColumn("asks", F.lit(True)), texts, nearness))
     links = forest.select("text_id", "root")
 
-    apart = forest.where(F.col("root") != F.col("leader"))
-    strays = seats.where(F.col("slices") > 1).join(apart, ["leader", "text_id"], "left_semi")
-    strays = stage(strays)
+    apart = forest.where(F.col("root") != F.col("leader")).select("leader", "text_id")
+    strays = stage(apart.join(seats.where(F.col("slices") > 1), apart.columns, "left_semi"))
     if strays.isEmpty():
         return links
-    visits = _link_tiles(_visits(strays, seats, nearness), texts, nearness)
+    unsettled = lookup(seats.where(~is_leader), strays.select("leader").distinct(), "leader")
+    members = stage(_hopeful(stage(unsettled), texts, nearness))
+    guests = members.join(strays, strays.columns, "left_semi")
+    visits = _link_tiles(_visits(guests, members, nearness), texts, nearness)
     return links.union(visits.select("text_id", "root"))
 
 
-def _visits(strays: DataFrame, seats: DataFrame, nearness: Nearness) -> DataFrame:
-    """Tiles in which each party of a circle's strays meets each of its slices."""
-    parties = strays.groupBy("leader").agg(_parts(nearness).alias("parties"))
-    guests = lookup(strays, parties, "leader").select(
-        "leader",
-        "text_id",
-        F.explode(_every_part("slices")).alias("slice"),
-        _own_part("parties").alias("party"),
-        F.lit(True).alias("asks"),
+def _hopeful(seats: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
+    """The seats whose text shares enough with the others to be near one, and if it ``is_typical``.
+
+    At threshold t, two near texts differ in at most (1 - t) / (1 + t) of their joint weight. So in
+    one of them at least, the shingles that no other text has make up no more than that share.
+    """
+    (shards,) = seats.agg(_parts(nearness, F.lit(True))).first()
+    shards = max(shards, int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    unshared = _unshared_weights(texts.join(seats, "text_id", "left_semi"), shards, nearness)
+    # Half a shingle less keeps rounding from deciding a text that lies exactly on a limit.
+    share, t = (F.coalesce("unshared", F.lit(0)) - 0.5) / F.col("weight"), nearness.threshold
+    hopeful = seats.join(unshared, "text_id", "left").where(share <= 1 - t)
+    is_typical = (share <= (1 - t) / (1 + t)).alias("is_typical")
+    return hopeful.select("leader", "text_id", "weight", is_typical)
+
+
+def _unshared_weights(texts: DataFrame, shards: int, nearness: Nearness) -> DataFrame:
+    """Per ``text_id``, the weight of the shingles that none of the other ``texts`` has.
+
+    A batch sends each of its distinct cells once, with the text that holds it if only one does.
+    """
+
+    def deal_out(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in partition:
+            cells, weights = shingle_cells(batch["text"], nearness.shingle_words)
+            cells, firsts, counts = np.unique(cells, return_index=True, return_counts=True)
+            holders = batch["text_id"].take(pa.array(owners_of(weights)[firsts], mask=counts > 1))
+            shard_of = (cells >> 32).view(np.int64) * shards >> 32
+            starts, lengths = runs(shard_of)
+            lists = [as_lists(own, offsets_of(lengths)) for own in (cells.view(np.int64), holders)]
+            yield pa.record_batch([shard_of[starts], *lists], ["shard", "cells", "holders"])
+
+    def count_lone(shard: pa.Table) -> pa.Table:
+        cells = pc.list_flatten(shard["cells"]).to_numpy()
+        _, firsts, counts = np.unique(cells, return_index=True, return_counts=True)
+        lone = pc.list_flatten(shard["holders"]).take(firsts[counts == 1]).drop_null()
+        return pa.table(lone.value_counts().flatten(), ["text_id", "unshared"])
+
+    dealt = texts.mapInArrow(deal_out, "shard bigint, cells array<bigint>, holders array<binary>")
+    counted = dealt.groupBy("shard").applyInArrow(count_lone, "text_id binary, unshared bigint")
+    return counted.groupBy("text_id").agg(F.sum("unshared").alias("unshared"))
+
+
+def _visits(guests: DataFrame, members: DataFrame, nearness: Nearness) -> DataFrame:
+    """Tiles in which typical guests meet all members of their circle, and others the typical."""
+    meeting, asks = ["leader", "is_typical"], F.col("asks")
+    welcomed = F.when(F.col("is_typical"), F.lit([True, False])).otherwise(F.lit([True]))
+    hosts = members.withColumn("is_typical", F.explode(welcomed)).withColumn("asks", F.lit(False))
+    both = guests.withColumn("asks", F.lit(True)).unionByName(hosts)
+    sizes = both.groupBy(meeting).agg(
+        _parts(nearness, asks).alias("parties"), _parts(nearness, ~asks).alias("slices")
     )
-    hosts = lookup(seats, parties, "leader").select(
-        "leader",
-        "text_id",
-        _own_part("slices").alias("slice"),
-        F.explode(_every_part("parties")).alias("party"),
-        F.lit(False).alias("asks"),
+    slices = F.when(asks, _every_part("slices")).otherwise(F.array(_own_part("slices")))
+    parties = F.when(asks, F.array(_own_part("parties"))).otherwise(_every_part("parties"))
+    return (
+        lookup(both, sizes.where(F.least("parties", "slices") > 0), meeting)
+        .withColumn("slice", F.explode(slices))
+        .withColumn("party", F.explode(parties))
+        .select("leader", "text_id", F.struct("is_typical", "slice", "party").alias("tile"), asks)
     )
-    return guests.unionByName(hosts)
 
 
 def _link_tiles(tiles: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
@@ -209,5 +251,5 @@ def _link_tiles(tiles: DataFrame, texts: DataFrame, nearness: Nearness) -> DataF
             roots[roots == roots[leader]] = leader
         return tile.select(["leader", "text_id"]).append_column("root", tile["text_id"].take(roots))
 
-    grouped = lookup(tiles, texts, "text_id").groupBy("leader", "slice", "party")
+    grouped = lookup(tiles, texts, "text_id").groupBy("leader", "tile")
     return grouped.applyInArrow(link, "leader binary, text_id binary, root binary")

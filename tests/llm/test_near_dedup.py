@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from daybook.llm import near_dedup
 from daybook.llm.darts import dart_signatures, shingle_cells
 from daybook.llm.frames import BROADCAST_ROWS
 from daybook.llm.near_dedup import Nearness, drop_near_duplicates, near_duplicate_classes
@@ -85,6 +86,22 @@ def test_large_groups_lose_no_link_when_cut_into_many_tiles(spark, set_conf):
     assert 5 < len(set(expected.values())) < 70
 
 
+def test_texts_that_merely_share_a_template_are_not_all_compared(spark, monkeypatch):
+    template, seatings, link_tiles = prose("template", 170), [], near_dedup._link_tiles
+    texts = [f"{template} {prose(seed, 30)}" for seed in range(300)]
+    texts += [edited(text, 1, 1) for text in texts[:3]]
+
+    def counting(tiles, *others):
+        seatings.append(tiles.count())
+        return link_tiles(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_link_tiles", counting)
+    result = near_duplicate_classes(documents(spark, texts), Nearness(tile_weight=8000))
+    assert classes_of(result) == {doc_id: doc_id % 300 for doc_id in range(303)}
+    at_home, on_visits = seatings
+    assert on_visits < 4 * at_home
+
+
 def test_odd_rows(spark):
     long, short = prose("long", 150_000), prose("short", 60)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  WORDS"), (6, "two others")]
