@@ -52,6 +52,8 @@ def local_session(
             # Opening and listing local files is cheap: split small inputs, and list without a job.
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+            # A checksum file beside every data file would double the files to create and rename.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             **(settings or {}),
         }
     )

@@ -140,7 +140,10 @@ def test_an_interrupted_rewrite_can_be_read_and_is_completed_by_the_next_write(s
     assert not files_in(f"{table.path}/_pending")
 
 
-def test_a_note_is_replaced_by_renaming_on_any_file_system(spark, tmp_path, set_conf):
+@pytest.mark.parametrize("local", ["LocalFileSystem", "RawLocalFileSystem"])
+def test_a_note_is_replaced_by_renaming_on_any_file_system(spark, tmp_path, set_conf, local):
+    set_conf("fs.file.impl", f"org.apache.hadoop.fs.{local}")
+    set_conf("fs.file.impl.disable.cache", "true")
     set_conf("fs.viewfs.mounttable.notes.link./mounted", tmp_path.as_uri())
     for path in (f"{tmp_path}/local", "viewfs://notes/mounted/remote"):
         note = Location(spark, path)
