@@ -39,6 +39,9 @@ def text_function(
     limit_arrow_batches(SparkSession.active())
 
     def over_texts(texts: pa.Array) -> pa.Array:
+        # Workers are reused, and their allocators would hold on to what any earlier stage needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         return pa.concat_arrays([work(some) for some in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(over_texts, result_type)
