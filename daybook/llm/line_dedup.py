@@ -1,27 +1,36 @@
-"""Removing multi-line passages that repeat anywhere in a corpus, with built-in functions only.
+"""Removing passages of lines that repeat anywhere in a corpus, with built-in functions only.
 
 A text is cut into chunks of lines where a rolling hash over its line hashes has a local minimum.
 A cut depends on a few neighbouring lines alone, so a passage is cut alike wherever it stands. Chunk
 hashes name the suspects, and only those are compared by their bytes.
+
+A passage seldom begins and ends at a cut, so its outer lines share their chunks with other text.
+Where the passage is long, these offcuts are compared and removed as small chunks of their own.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.frames import join_counted
 from daybook.operators.joins import lookup
 from daybook.sources.scratch import stage
 
+_PLACE = ["document", "start", "length"]
+
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, min_lines: int = 2, passage_words: int | None = 50
+) -> DataFrame:
     """``docs`` with every chunk but its first occurrence cut out of ``text``.
 
     The rolling hash covers ``window`` lines. Chunks hold at least ``min_lines`` lines and about
-    ``2 * min_lines - 1`` on average; one with fewer lines that are not blank always stays. The
-    first occurrence is the earliest in the document with the least ``doc_id``. Null ids come
-    first, and different texts under one id are ordered by their hash.
+    ``2 * min_lines - 1`` on average; one with fewer lines that are not blank is not compared. A
+    repeated run of lines with more than ``passage_words`` words goes whole, wherever the cuts fall
+    and even if it is one line; with None, its offcuts stay. The first occurrence is the earliest in
+    the document with the least ``doc_id``. Null ids come first, and different texts under one id
+    are ordered by their hash.
 
     Every row is returned, with ``n_lines`` (before) and ``removed_lines`` added in place of any
     columns of those names. Null and empty texts stay as they are and have no lines. Rows with the
@@ -33,22 +42,23 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_lines: int = 2)
     rows = docs.select(identity.alias("document"), F.struct("*").alias("row"))
     texts = rows.select("document", F.col("row.text").alias("text"))
 
-    chunks = stage(line_chunks(texts, window, min_lines))
-    repeated = chunks.groupBy("chunk_hash").count().where(F.col("count") > 1).drop("count")
-    suspects = stage(lookup(chunks, repeated, "chunk_hash", "left_semi").drop("chunk_hash"))
+    repeats = stage(_repeats(line_chunks(texts, window, min_lines)))
+    if passage_words is not None:
+        repeats = repeats.unionByName(_offcuts(texts, repeats, passage_words))
+    suspects = stage(repeats.select(F.inline(F.array(F.struct(*_PLACE), "first"))).distinct())
     firsts = _first_occurrences(_with_chunks(texts, suspects, "inner"))
-    removals = stage(suspects.join(firsts, ["document", "start"], "left_anti"))
+    removals = stage(suspects.join(firsts, _PLACE, "left_anti"))
 
+    removed = F.array_distinct(F.flatten(F.transform("chunks", _line_numbers))).alias("removed")
     cut = _with_chunks(rows, removals, "left").select(
-        "row", "chunks", _lines(F.col("row.text")).alias("lines")
+        "row", removed, _lines(F.col("row.text")).alias("lines")
     )
-    text = F.when(F.col("chunks").isNull(), F.col("row.text")).otherwise(_remaining_text())
-    removed = F.aggregate("chunks.length", F.lit(0), lambda total, length: total + length)
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(_remaining_text())
     row = (
         F.col("row")
         .withField("text", text)
         .withField("n_lines", F.when(F.col("row.text") != "", F.size("lines")).otherwise(0))
-        .withField("removed_lines", F.coalesce(removed, F.lit(0)))
+        .withField("removed_lines", F.coalesce(F.array_size("removed"), F.lit(0)))
     )
     return cut.select(F.inline(F.array(row)))
 
@@ -92,10 +102,72 @@ def line_chunks(texts: DataFrame, window: int, min_lines: int) -> DataFrame:
     )
 
 
+def _repeats(chunks: DataFrame) -> DataFrame:
+    """The chunks whose hash has stood in an earlier place, with the ``first`` such place."""
+    chunks, place = stage(chunks), F.struct(*_PLACE)
+    hashes = chunks.groupBy("chunk_hash").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    shared = lookup(chunks, hashes.where(F.col("n") > 1), "chunk_hash")
+    return shared.where(place != F.col("first")).drop("chunk_hash", "n")
+
+
+def _offcuts(texts: DataFrame, repeats: DataFrame, passage_words: int) -> DataFrame:
+    """The small chunks of long repeated passages that reach beyond the chunks in ``repeats``.
+
+    A passage runs on for as long as each line and the next have stood together before.
+    """
+    # These windows hold two rows per line of one document at most.
+    in_text_order = Window.partitionBy("document", "length").orderBy("start")
+    passage = Window.partitionBy("document", "length", "passage")
+    words = F.min_by("own_words", "start").over(passage) + F.sum("next_words").over(passage)
+    line = F.explode(_line_numbers(F.struct("start", "length"))).alias("line")
+    return (
+        _repeats(_small_chunks(texts, passage_words))
+        .distinct()
+        .withColumn("passage", F.col("start") - F.row_number().over(in_text_order))
+        .withColumn("words", words)
+        .where(F.col("words") > passage_words)
+        .select(*repeats.columns, line)
+        .join(repeats.select("document", line), ["document", "line"], "left_anti")
+        .drop("line")
+    )
+
+
+def _small_chunks(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Every line together with the next, and also alone if it is a passage by itself."""
+
+    def measured(line: Column) -> Column:
+        words = F.regexp_count(line, F.lit(r"\S+"))
+        return F.struct(F.xxhash64(line).alias("hash"), words.alias("words"))
+
+    def chunk(next_words: Column, *hashes: str) -> Column:
+        length, chunk_hash = F.lit(len(hashes)), F.xxhash64(*hashes)
+        return F.struct(
+            length.alias("length"), chunk_hash.alias("chunk_hash"), next_words.alias("next_words")
+        )
+
+    def with_next(line: Column, start: Column) -> Column:
+        following = F.get("lines", start + 1)
+        return F.struct(start.alias("start"), line.alias("own"), following.alias("next"))
+
+    together = F.when(F.isnotnull("next"), chunk(F.col("next.words"), "own.hash", "next.hash"))
+    alone = F.when(F.col("own.words") > passage_words, chunk(F.lit(0), "own.hash"))
+    own_words = F.col("own.words").alias("own_words")
+    return (
+        texts.select("document", F.transform(_lines(F.col("text")), measured).alias("lines"))
+        .select("document", F.inline_outer(F.transform("lines", with_next)))
+        .select("document", "start", own_words, F.inline(F.array(together, alone)))
+        .where(F.isnotnull("length"))
+    )
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _line_numbers(chunk: Column) -> Column:
+    return F.sequence(chunk.start, chunk.start + chunk.length - 1)
+
+
 def _with_chunks(rows: DataFrame, chunks: DataFrame, how: str) -> DataFrame:
     """Give each document the list of its ``chunks``, in text order."""
     listed = F.sort_array(F.collect_set(F.struct("start", "length"))).alias("chunks")
@@ -108,21 +180,18 @@ def _first_occurrences(texts: DataFrame) -> DataFrame:
 
     def cut_out(chunk: Column) -> Column:
         content = F.array_join(F.slice("lines", chunk.start + 1, chunk.length), "\n")
-        return F.struct(chunk.start.alias("start"), content.cast("binary").alias("content"))
+        return chunk.withField("content", content.cast("binary"))
 
     # Unfolding an array of one splits a text once, and not once for each of its chunks.
     lines = F.explode(F.array(_lines(F.col("text")))).alias("lines")
     contents = texts.select("document", "chunks", lines).select(
         "document", F.inline_outer(F.transform("chunks", cut_out))
     )
-    first = F.min(F.struct("document", "start")).alias("first")
+    first = F.min(F.struct(*_PLACE)).alias("first")
     return contents.groupBy("content").agg(first).select("first.*")
 
 
 def _remaining_text() -> Column:
-    """The ``lines`` before, between and after the listed ``chunks``."""
-    chunk_ends = F.transform("chunks", lambda chunk: chunk.start + chunk.length)
-    starts = F.concat(F.array(F.lit(0)), chunk_ends)
-    ends = F.concat("chunks.start", F.array(F.size("lines")))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.slice("lines", start + 1, end - start))
-    return F.array_join(F.flatten(gaps), "\n")
+    """The ``lines`` whose numbers are not among the ``removed``."""
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    return F.array_join(F.transform(F.sort_array(kept), lambda line: F.get("lines", line)), "\n")

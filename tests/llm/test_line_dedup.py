@@ -23,16 +23,38 @@ def chunks_of(docs):
     return sorted(chunks.select("document", "start", "length").collect())
 
 
-def brute_force(docs):
+def long_passages(texts):
+    """The lines of all runs of over 50 words in which every line and its neighbour met before."""
+    seen = set()
+    for doc_id, text in sorted(texts.items()):
+        runs = []
+        for number, line in enumerate(text):
+            pair = tuple(text[max(number - 1, 0) : number + 1])
+            if number and pair in seen:
+                runs[-1].append(number)
+            else:
+                runs.append([number])
+            if line in seen and len(line.encode().split()) > 50:
+                yield doc_id, number
+            seen |= {pair, line}
+        for run in runs:
+            if len(run) > 1 and sum(len(text[number].encode().split()) for number in run) > 50:
+                yield from ((doc_id, number) for number in run)
+
+
+def brute_force(docs, with_passages=True):
     """Walk through the chunks in order, and remember every one."""
     texts = {row.doc_id: row.text.split("\n") for row in docs.collect()}
-    seen = set()
+    seen, removed = set(), set(long_passages(texts) if with_passages else ())
     for doc_id, start, length in chunks_of(docs):
         chunk = tuple(texts[doc_id][start : start + length])
         if chunk in seen:
-            texts[doc_id][start : start + length] = [None] * length
+            removed |= {(doc_id, number) for number in range(start, start + length)}
         seen.add(chunk)
-    return {i: "\n".join(line for line in text if line is not None) for i, text in texts.items()}
+    return {
+        doc_id: "\n".join(line for n, line in enumerate(text) if (doc_id, n) not in removed)
+        for doc_id, text in texts.items()
+    }
 
 
 def texts_of(result):
@@ -55,9 +77,31 @@ def test_a_passage_is_found_wherever_it_is_shifted(spark, set_conf, broadcast_ro
     result = texts_of(remove_repeated_chunks(docs))
     assert result[0].split("\n") == passage + own[0][1]
     for number, (before, after) in list(enumerate(own))[1:]:
-        remaining = result[number].split("\n")
-        assert [line for line in remaining if line not in passage] == before + after
-        assert len(set(remaining) & set(passage)) <= 10
+        assert result[number].split("\n") == before + after
+
+
+def test_a_long_passage_goes_whole_however_few_lines_it_has(spark):
+    texts, expected = [], []
+    for shape in ([51], [26, 25], [1, 49, 1], [200, 3], [17, 17, 17], [3] * 17):
+        passage = [prose(f"{shape}/{number}", words) for number, words in enumerate(shape)]
+        for copy in range(6):
+            before, after = lines(f"{shape}<{copy}", copy), lines(f"{shape}>{copy}", 5 - copy)
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy else texts[-1])
+    assert texts_of(remove_repeated_chunks(documents(spark, texts))) == dict(enumerate(expected))
+
+
+def test_common_lines_are_no_passage(spark):
+    common, fifty = lines("common", 12), prose("fifty", 50)
+    texts = ["\n".join(common), "\n".join(reversed(common)), f"a\n{fifty}", f"{fifty}\nb"]
+    assert texts_of(remove_repeated_chunks(documents(spark, texts))) == dict(enumerate(texts))
+
+
+def test_offcuts_can_be_left(spark):
+    passage = lines("passage", 30)
+    docs = documents(spark, ["\n".join(lines(n, n) + passage + [str(n)]) for n in range(6)])
+    result = texts_of(remove_repeated_chunks(docs, passage_words=None))
+    assert result == brute_force(docs, with_passages=False) != brute_force(docs)
 
 
 def test_chunks_tile_a_text_and_hold_several_lines(spark):

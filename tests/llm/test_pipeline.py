@@ -36,6 +36,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     texts = {i: clean(i) if i < 10 else junk(i) for i in range(21)}
     texts |= {30: clean(0), 31: f"{clean(31)}\n{passage}", 32: f"{passage}\n{clean(32)}"}
     texts |= {40: one_line, 41: edited(one_line, 1, 2), 42: one_line, 50: f"{clean(50)} {ITEM}"}
+    texts |= {43: prose("short line", 50), 44: prose("short line", 50)}
     texts |= {None: clean("unnamed"), 60: prose("long", 50_000)}
     rows = [(i, text, None, None, len(text)) for i, text in texts.items()]
     docs, removed = table(spark, [*rows, rows[1]], DOCUMENTS), []
@@ -45,7 +46,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
         assert docs.columns == DOCUMENT_COLUMNS
         after = [row.doc_id for row in docs.collect()]
         removed.append({i for i in before if after.count(i) < before.count(i)})
-    assert removed == [set(range(10, 21)), {30}, {1, 41, 42}, {50}]
+    assert removed == [set(range(10, 21)), {30, 42}, {1, 41, 44}, {50}]
     assert [row.doc_id for row in docs.collect() if row.text != texts[row.doc_id]] == [32]
     assert all(row.n_chars == len(row.text) for row in docs.collect())
     encoded = STAGES[-1][1](spark, with_clashing_columns(docs), folder).collect()
