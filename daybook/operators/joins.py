@@ -43,7 +43,12 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def likely_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that equal one of ``keys``, null matching null, and a few that do not.
+    """All rows that equal one of ``keys``, null matching null, and a few that do not."""
+    return split_likely(rows, keys)[0]
+
+
+def split_likely(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``likely_matching`` rows and all the others, neither of them shuffled.
 
     The keys are folded into a Bloom filter that sets three bits of one 64-bit word for each. It is
     broadcast, and has at most ``spark.daybook.keyFilterWords`` words however many keys there are;
@@ -55,7 +60,8 @@ def likely_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {n}) & 63))" for n in (0, 6, 12))
     bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     has_all_bits = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(bloom), has_all_bits, "left_semi")
+    bloom = F.broadcast(bloom)
+    return rows.join(bloom, has_all_bits, "left_semi"), rows.join(bloom, has_all_bits, "left_anti")
 
 
 def join_null_safe(
@@ -67,7 +73,7 @@ def join_null_safe(
         return side.withColumn("_keys", F.struct(*keys)).drop(*keys)
 
     joined = lookup(packed(left), packed(right), "_keys", how)
-    return joined.select("_keys.*", *joined.columns[1:])
+    return joined.select("_keys.*", *map(quoted, joined.columns[1:]))
 
 
 def in_bands(rows: DataFrame, position: str, reach: int) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.lake import Lake
 from daybook.operators.joins import join_null_safe, matching
+from daybook.operators.layout import reunited, split_repeated
+from daybook.operators.lineage import LOAD_COLUMNS
 from daybook.operators.merging import UNTOUCHED, Combiner, merge_versions
-from daybook.operators.versions import current_versions
+from daybook.operators.versions import current_versions, identified
 from daybook.sources.files import Location
 from daybook.sources.scratch import cached, stage
 from daybook.sources.tables import PartitionedTable, plain_path
@@ -27,12 +29,14 @@ class Tally:
 
     ``of_batch`` aggregates one batch, and ``combine`` joins that with what is stored. A tally that
     ``is_day`` names a delivery day and has to be worked out again when that day is replaced.
+    ``of_row`` gives ``of_batch`` for a record of a single row, which then need not be shuffled.
     """
 
     name: str
     of_batch: Column
     combine: Combiner
     is_day: bool = False
+    of_row: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -76,7 +80,8 @@ class CurrentTable:
 
     def rebuild(self, versions: DataFrame) -> None:
         """Replace the whole table from bronze or history rows."""
-        self.table.overwrite(self._reduce(versions))
+        reduced, *sole = self._reduce_apart(versions)
+        self.table.overwrite(reunited(reduced, sole, _HOME), clustered=True)
 
     def merge(self, versions: DataFrame, action_log: str | None = None) -> None:
         """Merge bronze or history rows in. A stale or repeated version changes nothing.
@@ -144,6 +149,15 @@ class CurrentTable:
         latest = current_versions(versions, self.dataset, *tallies)
         return latest.withColumn(_HOME, F.col("ingest_date"))
 
+    def _reduce_apart(self, versions: DataFrame) -> list[DataFrame]:
+        """Like ``_reduce``, with the records of a single row split off and not shuffled."""
+        if any(tally.of_row is None for tally in self.tallies):
+            return [self._reduce(versions)]
+        versions = identified(versions, self.dataset).drop(*self.dataset.dropped, *LOAD_COLUMNS)
+        rivals, *sole = split_repeated(versions, self.dataset.keys)
+        added = {tally.name: tally.of_row for tally in self.tallies} | {_HOME: F.col("ingest_date")}
+        return [self._reduce(rivals), *[part.withColumns(added) for part in sole]]
+
     def _rests_on(self, days: Collection[str]) -> Column:
         if not days:
             return F.lit(False)
@@ -163,5 +177,6 @@ def item_table(lake: Lake) -> CurrentTable:
         F.min("ingest_date"),
         lambda stored, incoming: F.least(stored.first_ingest_date, incoming.first_ingest_date),
         is_day=True,
+        of_row=F.col("ingest_date"),
     )
     return CurrentTable(lake, ITEMS, [first_arrival])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daybook.datasets import Dataset
 from daybook.days import Day, day_range, iso_day
 from daybook.lake import Lake
+from daybook.operators.layout import reunited, split_repeated
 from daybook.operators.lineage import stamp_load
 from daybook.operators.schemas import conform
 from daybook.operators.versions import daily_versions, latest_per_key
@@ -24,6 +25,13 @@ def history_rows(bronze_rows: DataFrame, dataset: Dataset) -> DataFrame:
     return stamp_load(daily_versions(bronze_rows, dataset))
 
 
+def clustered_history(bronze_rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """The ``history_rows``, clustered by day. A key's only row of a day need not be shuffled."""
+    versions = bronze_rows.drop(*dataset.dropped)
+    rivals, *sole = split_repeated(versions, (*dataset.keys, "ingest_date"))
+    return reunited(history_rows(rivals, dataset), [*map(stamp_load, sole)], "ingest_date")
+
+
 def build_history_day(
     lake: Lake, dataset: Dataset, process_date: Day, bronze: DataFrame | None = None
 ) -> None:
@@ -45,12 +53,12 @@ def build_history_days(
     days = [iso_day(day) for day in days]
     history = lake.history(dataset)
     if bronze is None:
-        rows = history_rows(lake.bronze(dataset).read(days), dataset)
+        rows = clustered_history(lake.bronze(dataset).read(days), dataset)
     else:
-        rows = history_rows(bronze.where(F.col("ingest_date").isin(days)), dataset)
+        rows = clustered_history(bronze.where(F.col("ingest_date").isin(days)), dataset)
     if dataset.learns_columns:
         rows = conform(rows, history.widen_to_fit(rows.schema))
-    history.replace(rows, days)
+    history.replace(rows, days, clustered=True)
 
 
 def rebuild_history(
@@ -69,7 +77,9 @@ def rebuild_history(
     if Location(spark, history_path).contains(Location(spark, bronze_path)):
         raise ValueError(f"overwriting {history_path} would destroy its source {bronze_path}")
     bronze = PartitionedTable(spark, bronze_path).read(day_range(start_date, end_date))
-    PartitionedTable(spark, history_path).overwrite(daily_versions(bronze, dataset))
+    rivals, *sole = split_repeated(bronze.drop(*dataset.dropped), (*dataset.keys, "ingest_date"))
+    versions = reunited(daily_versions(rivals, dataset), sole, "ingest_date")
+    PartitionedTable(spark, history_path).overwrite(versions, clustered=True)
 
 
 def thin_history(lake: Lake, dataset: Dataset, keep_from: Day) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.lake import Lake
-from daybook.operators.joins import join_null_safe, lookup, matching
+from daybook.operators.joins import join_null_safe, likely_matching, lookup, matching, split_likely
 from daybook.operators.versions import identified
 from daybook.plans.current import CurrentTable, item_table, order_table
 from daybook.plans.gold import restate_orders
@@ -60,7 +60,17 @@ def erasure_keys(lake: Lake, requests: DataFrame) -> dict[str, list[DataFrame]]:
 
 
 def without(rows: DataFrame, withdrawn: Sequence[DataFrame]) -> DataFrame:
-    """The rows that match none of the tables of keys."""
+    """The rows that match none of the tables of keys. Only likely matches are shuffled."""
+    suspects = []
+    for keys in withdrawn:
+        likely, rows = split_likely(rows, keys)
+        suspects.append(likely)
+    if not suspects:
+        return rows
+    return rows.unionByName(_spared(reduce(DataFrame.union, suspects), withdrawn))
+
+
+def _spared(rows: DataFrame, withdrawn: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda rest, keys: lookup(rest, keys, keys.columns, "left_anti"), withdrawn, rows)
 
 
@@ -75,15 +85,20 @@ def _withdraw(lake: Lake, dataset: Dataset, withdrawn: Sequence[DataFrame]) -> l
     gone = stage(gone.drop(*dataset.dropped).distinct())
     if not (days := sorted(bronze.partitions_of(gone))):
         return []
+    records = stage(gone.select(*dataset.keys).distinct())
+    remaining = _spared(likely_matching(bronze.read(), records), withdrawn).drop(*dataset.dropped)
+    remaining = stage(join_null_safe(remaining, records, dataset.keys, "left_semi"))
 
     if history.exists():
-        fallen = join_null_safe(history.read(days), gone, gone.columns, "left_semi")
-        changed = history.partitions_of(fallen)
-        history.rewrite(history_rows(without(bronze.read(changed), withdrawn), dataset), changed)
+        suspects = likely_matching(history.read(days), records)
+        changed = history.partitions_of(join_null_safe(suspects, gone, gone.columns, "left_semi"))
+        fresh = history_rows(remaining.where(F.col("ingest_date").isin(changed)), dataset)
+        history.declare(fresh.schema)
+        others = partial(join_null_safe, right=records, keys=dataset.keys, how="left_anti")
+        history.revise(changed, records, lambda rows: others(rows).unionByName(fresh))
     if not current.is_new():
-        keys = stage(identified(gone, dataset).select(*dataset.keys).distinct())
-        _rework(lake, current, keys, stage(without(matching(bronze.read(), keys), withdrawn)))
-    bronze.rewrite(without(bronze.read(days), withdrawn), days)
+        _rework(lake, current, identified(records, dataset), identified(remaining, dataset))
+    bronze.revise(days, records, lambda rows: _spared(rows, withdrawn))
     return days
 
 

@@ -14,7 +14,7 @@ from daybook.parallel import map_concurrently, run_concurrently
 from daybook.plans import loads, quarantine, withdrawals
 from daybook.plans.current import CurrentTable, item_table, order_table
 from daybook.plans.history import build_history_days, history_rows
-from daybook.queries.support import fresh_lake
+from daybook.queries.support import fresh_lake, store_feed
 from daybook.reports.reconciliation import differing_records, rows_per_day
 from daybook.sources.scratch import stage
 
@@ -128,12 +128,9 @@ def history_rule_change_diff(
 
 def _store_layers(inputs: Inputs, lake: Lake, *currents: CurrentTable) -> None:
     """Write the bronze, history and current table of each dataset from its feed."""
-    writes = []
-    for current in currents:
-        dataset, feed = current.dataset, inputs.feed(current.dataset)
-        writes += [
-            partial(lake.bronze(dataset).overwrite, feed),
-            partial(lake.history(dataset).overwrite, history_rows(feed, dataset)),
-            partial(current.rebuild, feed),
-        ]
-    run_concurrently(lake.spark, *writes)
+
+    def store(current: CurrentTable) -> None:
+        store_feed(inputs, lake, current.dataset)
+        current.rebuild(lake.bronze(current.dataset).read())
+
+    map_concurrently(lake.spark, store, currents)

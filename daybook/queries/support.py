@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.inputs import Inputs
 from daybook.lake import Lake
+from daybook.operators.layout import arranged
 from daybook.operators.versions import current_versions
+from daybook.plans.history import clustered_history
 from daybook.sources.scratch import scratch_folder
 
 PROCESS_DATE = "2026-03-30"
@@ -26,6 +28,13 @@ def lake_with_drops(inputs: Inputs, dataset: Dataset) -> Lake:
     return lake
 
 
+def store_feed(inputs: Inputs, lake: Lake, dataset: Dataset) -> None:
+    """Write a dataset's feed as its bronze table, and the history of that."""
+    bronze = lake.bronze(dataset)
+    bronze.overwrite(arranged(inputs.feed(dataset), bronze.column), clustered=True)
+    lake.history(dataset).overwrite(clustered_history(bronze.read(), dataset), clustered=True)
+
+
 def current_orders(inputs: Inputs) -> DataFrame:
     """The latest version of every order in the feed."""
     return current_versions(inputs.orders(), ORDERS)

@@ -36,6 +36,13 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return left_open
 
 
+def parquet_options(spark: SparkSession) -> dict[str, str]:
+    """How tables are compressed: with fast Zstandard, unless the session has chosen a codec."""
+    if spark.conf.get("spark.sql.parquet.compression.codec", None):
+        return {}
+    return {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+
 def local_session(
     cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.parallel import map_concurrently
+from daybook.session import apply_defaults, parquet_options
 from daybook.sources.files import Location
 from daybook.sources.literals import no_rows
 
 _PARTITIONS_LISTED_AT_ONCE = 64
+# A task that holds few partitions keeps a file open for each, instead of sorting all its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 _log = logging.getLogger(__name__)
 
@@ -92,13 +95,18 @@ class PartitionedFolder:
         Rows that are not already ``clustered`` by partition are rebalanced, which keeps each task
         from writing a sliver of every partition and splits partitions that are large.
         """
-        if not clustered:
+        if clustered:
+            apply_defaults(rows.sparkSession, _OPEN_FILES)
+        else:
             rows = rows.hint("rebalance", self.column)
+        options = {"maxRecordsPerFile": file_rows} if file_rows else {}
+        if self.file_format == "parquet":
+            options |= parquet_options(self.spark)
         (
             rows.write.format(self.file_format)
             .mode("overwrite")
             .option("partitionOverwriteMode", "static" if whole else "dynamic")
-            .options(**({"maxRecordsPerFile": file_rows} if file_rows else {}))
+            .options(**options)
             .partitionBy(self.column)
             .save(self.path)
         )

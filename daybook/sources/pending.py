@@ -5,6 +5,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from daybook.session import parquet_options
 from daybook.sources.files import Location
 
 
@@ -23,7 +24,8 @@ class PendingChange:
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows under a name, and return them as stored."""
-        rows.write.mode("overwrite").parquet(f"{self._path}/{name}")
+        writer = rows.write.options(**parquet_options(self._spark))
+        writer.mode("overwrite").parquet(f"{self._path}/{name}")
         self._written[name] = rows.schema.jsonValue()
         return self.kept(name)
 

@@ -1,7 +1,7 @@
 """Partitioned Parquet tables with a checked schema."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from pyspark.sql.types import StringType, StructType
 
 from daybook.functions.columns import quoted
 from daybook.operators.joins import lookup, matching
+from daybook.operators.layout import reunited, split_affected
 from daybook.operators.schemas import column_types, conform, is_learnable, only_adds_fields, widen
+from daybook.session import parquet_options
 from daybook.sources.files import Location
 from daybook.sources.partitions import PartitionedFolder
 from daybook.sources.pending import PendingChange
@@ -89,11 +91,12 @@ class PartitionedTable(PartitionedFolder):
             rows = rows if partitions is None else rows.where(F.col(self.column).isin(*partitions))
         return rows.select(*map(quoted, schema.names))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the whole table, rows and schema. ``rows`` must not be read from it.
 
         Unless the schema or layout changes, the old rows stay until the new ones are complete. A
         folder that holds anything but a table is refused, so a mistyped path destroys nothing.
+        For ``clustered``, see ``replace``.
         """
         self.finish_rewrite()
         own = (f"{self.column}=", "part-")
@@ -101,9 +104,9 @@ class PartitionedTable(PartitionedFolder):
             raise ValueError(f"{self.path} is not a table: it holds {strangers[0]}")
         stored = self._folders() if self._schema_file.exists() and self._is_replaceable() else []
         if stored and column_types(rows.schema) == column_types(self.schema()):
-            self._save_over(rows, stored, clustered=False)
+            self._save_over(rows, stored, clustered)
         else:
-            self._save(rows, whole=True)
+            self._save(rows, whole=True, clustered=clustered)
         self._note(rows.schema)
 
     def append(self, rows: DataFrame) -> None:
@@ -111,7 +114,7 @@ class PartitionedTable(PartitionedFolder):
         self._prepare_for(rows)
         if outdated := [p for _, partitions in self._earlier_schemas() for p in partitions]:
             raise SchemaMismatch(f"{self.path} holds {min(outdated)} in an earlier schema")
-        writer = rows.hint("rebalance", self.column).write
+        writer = rows.hint("rebalance", self.column).write.options(**parquet_options(self.spark))
         writer.mode("append").partitionBy(self.column).parquet(self.path)
 
     def replace(
@@ -126,7 +129,14 @@ class PartitionedTable(PartitionedFolder):
         self._prepare_for(rows)
         self._replace(rows, partitions, clustered)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str], file_rows: int = 0) -> None:
+    def rewrite(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        file_rows: int = 0,
+        *,
+        clustered: bool = False,
+    ) -> None:
         """Like ``replace``, for ``rows`` that are read from the very partitions they replace.
 
         A rerun could not make those again, so they stay in ``_pending`` until they are in place.
@@ -139,14 +149,26 @@ class PartitionedTable(PartitionedFolder):
         if not partitions:
             return
         if not self._folders(among=partitions) and not file_rows:
-            self._replace(rows, partitions, clustered=False)
+            self._replace(rows, partitions, clustered)
             return
         checked = rows.withColumn(self.column, self._restricted_to(partitions))
-        clustered = checked.hint("rebalance", self.column).sortWithinPartitions(self.column)
-        self._pending.keep("rows", clustered)
+        if file_rows or not clustered:
+            checked = checked.hint("rebalance", self.column).sortWithinPartitions(self.column)
+        self._pending.keep("rows", checked)
         self._pending.begin(partitions=sorted(partitions), file_rows=file_rows)
         self.finish_rewrite()
 
+    def revise(
+        self, partitions: Collection[str], keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite ``partitions`` with what ``change`` makes of their rows.
+
+        It must hand back every row that matches none of ``keys``. Most of those never reach it, and
+        are copied without a shuffle.
+        """
+        affected, *others = split_affected(self.read(partitions), keys)
+        self.rewrite(reunited(change(affected), others, self.column), partitions, clustered=True)
+
     def finish_rewrite(self) -> None:
         """Put the rows of an unfinished ``rewrite`` in place, if there is one."""
         self._refuse_foreign()
@@ -161,12 +183,15 @@ class PartitionedTable(PartitionedFolder):
 
         Only the partitions that lose or gain a row are rewritten, and they are returned.
         """
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            # The left side's session runs the write, and a stateful stream's would not rebalance.
+            return stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+
         self.declare(rows.schema)
         with cached(rows):
             touched = self.partitions_touched(keys, rows)
-            kept = self.read(touched).join(keys, keys.columns, "left_anti")
-            # The left side's session runs the write, and a stateful stream's would not rebalance.
-            self.rewrite(kept.unionByName(rows), touched)
+            self.revise(touched, keys, replaced)
         return touched
 
     def partitions_touched(self, keys: DataFrame, rows: DataFrame) -> list[str]:
