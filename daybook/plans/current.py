@@ -1,7 +1,7 @@
 """Silver tables that hold the current version of every record."""
 
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.lake import Lake
 from daybook.operators.joins import join_null_safe, matching
-from daybook.operators.layout import reunited, split_repeated
+from daybook.operators.layout import reunited, split_affected, split_repeated
 from daybook.operators.lineage import LOAD_COLUMNS
 from daybook.operators.merging import UNTOUCHED, Combiner, merge_versions
 from daybook.operators.versions import current_versions, identified
@@ -41,11 +41,16 @@ class Tally:
 
 @dataclass(frozen=True)
 class Batch:
-    """One row per incoming record, and the partitions that merging them will rewrite."""
+    """One row per incoming record, and the partitions that merging them will rewrite.
+
+    ``parts`` are the same ``records`` as they were split, and ``known`` the keys already stored.
+    """
 
     records: DataFrame
     replaced_days: Collection[str]
     homes: list[str]
+    parts: Sequence[DataFrame]
+    known: DataFrame
 
 
 class CurrentTable:
@@ -102,31 +107,41 @@ class CurrentTable:
         Records that rest on one of ``replaced_days`` will be forgotten first, so ``versions`` must
         hold all that remains of them.
         """
-        with cached(self._reduce(versions)) as records:
+        with ExitStack() as caches:
+            parts = [caches.enter_context(cached(part)) for part in self._reduce_apart(versions)]
+            records, keys = reduce(DataFrame.unionByName, parts), self.dataset.keys
             self.table.declare(records.schema)
             forgotten = self.table.read(None if replaced_days else [])
             moving = records.unionByName(forgotten.where(self._rests_on(replaced_days)))
-            homes = self.table.partitions_touched(records.select(*self.dataset.keys), moving)
-            yield Batch(records, replaced_days, homes)
+            known = stage(matching(self.table.read().select(*keys, _HOME), records.select(*keys)))
+            homes = self.table.partitions_of(known.select(_HOME).union(moving.select(_HOME)))
+            yield Batch(records, replaced_days, homes, parts, known.drop(_HOME))
 
     def involved_in(self, batch: Batch) -> DataFrame:
         """The records of a batch, and the stored ones that it may replace or remove."""
         stored = self.read(batch.homes)
-        rivals = matching(stored, batch.records.select(*self.dataset.keys))
+        rivals = matching(stored, batch.known)
         forgotten = stored.where(self._rests_on(batch.replaced_days))
         return rivals.unionByName(forgotten).unionByName(batch.records.drop(_HOME))
 
     def merge_batch(self, batch: Batch, action_log: str | None = None) -> None:
-        """Merge a ``batch`` in, rewriting only its homes."""
+        """Merge a ``batch`` in, rewriting only its homes.
+
+        Unless an action log is due, only records that are both stored and incoming need be joined.
+        """
         combiners = {tally.name: tally.combine for tally in self.tallies}
         combiners[_HOME] = lambda stored, _: stored[_HOME]
         remembered = self.table.read(batch.homes).where(~self._rests_on(batch.replaced_days))
-        merged = merge_versions(remembered, batch.records, self.dataset, combiners)
         spark = self.table.spark
         if action_log is None or Location(spark, f"{action_log}/_SUCCESS").exists():
-            self.table.rewrite(merged.drop("action"), batch.homes)
+            splits = [split_affected(rows, batch.known) for rows in (remembered, *batch.parts)]
+            old, *new = [split[0] for split in splits]
+            unmet = [part for split in splits for part in split[1:]]
+            met = merge_versions(old, reduce(DataFrame.unionByName, new), self.dataset, combiners)
+            rows = reunited(met.drop("action"), unmet, _HOME)
+            self.table.rewrite(rows, batch.homes, clustered=True)
             return
-        with cached(merged):
+        with cached(merge_versions(remembered, batch.records, self.dataset, combiners)) as merged:
             incoming = merged.where(F.col("action") != UNTOUCHED)
             actions = incoming.select(*self.dataset.keys, "action")
             actions.write.mode("append").parquet(plain_path(spark, action_log))

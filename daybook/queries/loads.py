@@ -11,7 +11,7 @@ from daybook.parallel import run_concurrently
 from daybook.plans import loads
 from daybook.plans.gold import follow_history, read_daily_revenue
 from daybook.plans.history import history_rows
-from daybook.queries.support import for_both_datasets, fresh_lake, lake_with_drops
+from daybook.queries.support import for_both_datasets, fresh_lake, lake_with_drops, store_feed
 from daybook.reports.reconciliation import load_report
 
 
@@ -59,11 +59,9 @@ def _lake_in_service(inputs: Inputs) -> Lake:
     lake = fresh_lake(inputs.spark)
     writes = []
     for dataset in (ORDERS, ITEMS):
-        feed = inputs.feed(dataset)
         writes += [
             partial(lake.raw(dataset).write_lines, inputs.drops(dataset)),
-            partial(lake.bronze(dataset).overwrite, feed),
-            partial(lake.history(dataset).overwrite, history_rows(feed, dataset)),
+            partial(store_feed, inputs, lake, dataset),
         ]
     run_concurrently(inputs.spark, *writes)
     return lake

@@ -8,7 +8,7 @@ from daybook.operators import layout
 from daybook.operators.versions import daily_versions
 from daybook.plans import gold, history, withdrawals
 from daybook.plans.current import item_table, order_table
-from daybook.queries import corrections, corrections_sql
+from daybook.queries import corrections, corrections_sql, loads, loads_sql
 from tests.comparing import assert_matches_sql
 from tests.faults import measured
 from tests.rows import DAY_1, DAY_2, bag, frame, item, order
@@ -62,3 +62,18 @@ def test_only_rows_that_would_make_slivers_are_shuffled_for_a_write(spark):
 def test_splitting_changes_nothing_in_an_erasure(spark, odd):
     erased = corrections.customer_erasure(spark, odd)
     assert_matches_sql(erased, odd, corrections_sql.CUSTOMER_ERASURE)
+
+
+def test_a_merge_shuffles_only_the_records_that_meet(spark, lake, tmp_path):
+    current = item_table(lake)
+    current.rebuild(numbered(spark, ITEMS))
+    with current.batch(numbered(spark, ITEMS, SIZE - 10, 2 * SIZE, qty=2)) as batch:
+        with measured(spark, tmp_path / "events") as work:
+            current.merge_batch(batch)
+    assert bag(current.read(), "qty") == {(1,): SIZE - 10, (2,): SIZE + 10}
+    assert work["shuffled"] < SIZE / 10
+
+
+def test_splitting_changes_nothing_in_a_revenue_update(spark, odd):
+    updated = loads.gold_incremental_update(spark, odd)
+    assert_matches_sql(updated, odd, loads_sql.GOLD_INCREMENTAL_UPDATE)
