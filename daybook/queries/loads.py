@@ -60,7 +60,7 @@ def _lake_in_service(inputs: Inputs) -> Lake:
     writes = []
     for dataset in (ORDERS, ITEMS):
         writes += [
-            partial(lake.raw(dataset).write_lines, inputs.drops(dataset)),
+            partial(lake.raw(dataset).write_lines, inputs.drops(dataset), codec="gzip"),
             partial(store_feed, inputs, lake, dataset),
         ]
     run_concurrently(inputs.spark, *writes)

@@ -88,7 +88,13 @@ class PartitionedFolder:
         return reader.option("basePath", self.path).load([self.folder(p) for p in present])
 
     def _save(
-        self, rows: DataFrame, *, whole: bool = False, clustered: bool = False, file_rows: int = 0
+        self,
+        rows: DataFrame,
+        *,
+        whole: bool = False,
+        clustered: bool = False,
+        file_rows: int = 0,
+        codec: str | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` hold, or the ``whole`` folder.
 
@@ -102,6 +108,8 @@ class PartitionedFolder:
         options = {"maxRecordsPerFile": file_rows} if file_rows else {}
         if self.file_format == "parquet":
             options |= parquet_options(self.spark)
+        if codec:
+            options["compression"] = codec
         (
             rows.write.format(self.file_format)
             .mode("overwrite")

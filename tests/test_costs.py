@@ -11,7 +11,7 @@ from daybook.plans.current import item_table, order_table
 from daybook.queries import corrections, corrections_sql, loads, loads_sql
 from tests.comparing import assert_matches_sql
 from tests.faults import measured
-from tests.rows import DAY_1, DAY_2, bag, frame, item, order
+from tests.rows import DAY_1, DAY_2, bag, files_in, frame, item, line, order
 
 SIZE = 6000
 
@@ -77,3 +77,20 @@ def test_a_merge_shuffles_only_the_records_that_meet(spark, lake, tmp_path):
 def test_splitting_changes_nothing_in_a_revenue_update(spark, odd):
     updated = loads.gold_incremental_update(spark, odd)
     assert_matches_sql(updated, odd, loads_sql.GOLD_INCREMENTAL_UPDATE)
+
+
+def test_a_rebuild_shuffles_only_a_hash_of_items_that_came_once(spark, lake, tmp_path):
+    versions = numbered(spark, ITEMS).union(numbered(spark, ITEMS, end=10, qty=2))
+    with measured(spark, tmp_path / "events") as work:
+        item_table(lake).rebuild(versions)
+    expected = {(2, DAY_1): 10, (1, DAY_1): SIZE / 2 - 10, (1, DAY_2): SIZE / 2}
+    assert bag(item_table(lake).read(), "qty", "first_ingest_date") == expected
+    assert work["shuffled"] < 1.1 * SIZE
+
+
+def test_compressed_drops_are_smaller_and_hold_the_same_lines(spark, lake):
+    raw, texts = lake.raw(ORDERS), [line(order(str(number))) for number in range(500)]
+    lines = frame(spark, "folder_date string, line_text string", [(DAY_1, t) for t in texts])
+    raw.write_lines(lines, codec="gzip")
+    assert bag(raw.read_lines(), *lines.columns) == bag(lines)
+    assert sum(path.stat().st_size for path in files_in(raw.path)) < sum(map(len, texts)) / 4
