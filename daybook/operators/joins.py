@@ -10,6 +10,9 @@ from daybook.functions.columns import quoted
 KEY_FILTER_WORDS = "spark.daybook.keyFilterWords"
 DEFAULT_KEY_FILTER_WORDS = 1 << 22
 
+_KEYS_PER_WORD = 8
+_LEAST_WORDS = 1 << 12
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -51,10 +54,11 @@ def split_likely(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame
     """The ``likely_matching`` rows and all the others, neither of them shuffled.
 
     The keys are folded into a Bloom filter that sets three bits of one 64-bit word for each. It is
-    broadcast, and has at most ``spark.daybook.keyFilterWords`` words however many keys there are;
-    with ten keys to a word, one stranger in twenty passes.
+    broadcast through the driver, so the keys are counted and share a word by eights, which lets one
+    stranger in twenty-five pass. It never has more than ``spark.daybook.keyFilterWords`` words.
     """
-    words = int(rows.sparkSession.conf.get(KEY_FILTER_WORDS, str(DEFAULT_KEY_FILTER_WORDS)))
+    most = int(rows.sparkSession.conf.get(KEY_FILTER_WORDS, str(DEFAULT_KEY_FILTER_WORDS)))
+    words = min(most, max(_LEAST_WORDS, keys.count() // _KEYS_PER_WORD))
     key_hash = f"xxhash64({', '.join(map(quoted, keys.columns))})"
     word = f"pmod(shiftright({key_hash}, 18), {words})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {n}) & 63))" for n in (0, 6, 12))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.datasets import Dataset
 from daybook.lake import Lake
 from daybook.parallel import map_concurrently
+from daybook.session import parquet_options
 from daybook.streaming.runner import read_feed, run_until_caught_up
 
 FeedJob = Callable[..., DataStreamWriter]
@@ -27,7 +28,7 @@ def replay_feeds(lake: Lake, job: FeedJob, *feeds: tuple[Dataset, DataFrame]) ->
     def deliver(dataset: Dataset, pieces: Sequence[DataFrame]) -> DataFrame:
         inbox = lake.path("inbox", dataset.name)
         for piece in pieces:
-            piece.write.mode("append").parquet(inbox)
+            piece.write.mode("append").options(**parquet_options(spark)).parquet(inbox)
         delivered = spark.read.schema(dataset.schema).parquet(inbox)
         return read_feed(spark, inbox, dataset, _half_the_files(delivered))
 

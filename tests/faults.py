@@ -38,7 +38,10 @@ def crash_in_swap(number: int = 0, below: str = ""):
 
 @contextmanager
 def measured(spark, folder: Path):
-    """Afterwards, the rows ``shuffled`` and ``written`` in the block, by Spark's event log."""
+    """Afterwards, the rows ``shuffled`` and ``written`` in the block, by Spark's event log.
+
+    ``collected`` are the bytes of all task results.
+    """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
     settings = context.conf().clone().set("spark.eventLog.compress", "false")
@@ -60,3 +63,4 @@ def measured(spark, folder: Path):
         if metrics := event.get("Task Metrics"):
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["written"] += metrics["Output Metrics"]["Records Written"]
+            work["collected"] += metrics["Result Size"]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook import ITEMS, ORDERS
 from daybook.operators import layout
+from daybook.operators.joins import likely_matching
 from daybook.operators.versions import daily_versions
 from daybook.plans import gold, history, withdrawals
 from daybook.plans.current import item_table, order_table
@@ -94,3 +95,12 @@ def test_compressed_drops_are_smaller_and_hold_the_same_lines(spark, lake):
     raw.write_lines(lines, codec="gzip")
     assert bag(raw.read_lines(), *lines.columns) == bag(lines)
     assert sum(path.stat().st_size for path in files_in(raw.path)) < sum(map(len, texts)) / 4
+
+
+def test_a_key_filter_takes_few_bytes_a_key(spark, tmp_path):
+    keys = 400_000
+    with measured(spark, tmp_path / "events") as work:
+        likely = likely_matching(spark.range(2 * keys), spark.range(keys))
+        passed = dict(likely.groupBy(F.col("id") < keys).count().collect())
+    assert passed[True] == keys and passed[False] < keys / 20
+    assert work["collected"] < 3 * keys
