@@ -104,3 +104,24 @@ def test_a_key_filter_takes_few_bytes_a_key(spark, tmp_path):
         passed = dict(likely.groupBy(F.col("id") < keys).count().collect())
     assert passed[True] == keys and passed[False] < keys / 20
     assert work["collected"] < 3 * keys
+
+
+def test_a_rollback_shuffles_only_the_orders_of_its_runs(spark, lake, tmp_path):
+    def keyless_first(rows):
+        return rows.withColumn("order_id", F.nullif("order_id", F.lit("0")))
+
+    good = keyless_first(numbered(spark, ORDERS))
+    bad = keyless_first(numbered(spark, ORDERS, end=5, status="PAID", updated="10:00", run_id="x"))
+    store(lake, ORDERS, good.union(bad))
+    order_table(lake).rebuild(lake.bronze(ORDERS).read())
+    with measured(spark, tmp_path / "events") as work:
+        assert withdrawals.roll_back_runs(lake, ["x"]) == [DAY_1]
+    expected = daily_versions(good, ORDERS)
+    assert bag(lake.bronze(ORDERS).read()) == bag(good)
+    assert bag(lake.history(ORDERS).read(), *expected.columns) == bag(expected)
+    assert bag(order_table(lake).read()) == bag(expected.dropna(subset="order_id"))
+    assert work["shuffled"] < SIZE / 4
+
+
+def test_splitting_changes_nothing_in_a_rollback(spark, odd):
+    assert_matches_sql(corrections.run_rollback(spark, odd), odd, corrections_sql.RUN_ROLLBACK)
