@@ -1,6 +1,7 @@
 """Streams of order items: without their repeats, and matched to their paid orders."""
 
 from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from daybook.functions.status import PAID
 from daybook.functions.times import HOUR, MICROS_PER_SECOND, utc_date
 from daybook.lake import Lake
 from daybook.operators.joins import band_join, in_bands, join_null_safe, likely_matching
+from daybook.operators.layout import split_affected, split_repeated
 from daybook.operators.versions import identified
 from daybook.parallel import map_concurrently, run_concurrently
 from daybook.plans.compaction import compact
@@ -78,8 +80,13 @@ def match_paid_items(
             paid, bought = map_concurrently(lake.spark, side, batch.columns)
             in_reach = bought.earlier_near(paid).union(bought.new)
             of_new_payments = band_join(paid.new, in_reach, "order_id", reach)
-            of_new_items = band_join(paid.earlier_near(bought), bought.new, "order_id", reach)
-            _append_unknown(output, _by_paid_day(of_new_payments.union(of_new_items).distinct()))
+            waiting = caches.enter_context(cached(paid.earlier_near(bought)))
+            awaited = split_affected(bought.new, waiting.select("order_id"))[0]
+            of_new_items = band_join(waiting, awaited, "order_id", reach)
+            found = caches.enter_context(cached(of_new_payments.union(of_new_items)))
+            repeated, *sole = split_repeated(found, found.columns)
+            distinct = reduce(DataFrame.union, sole, repeated.distinct())
+            _append_unknown(output, _by_paid_day(distinct))
             run_concurrently(lake.spark, paid.remember, bought.remember)
 
     pairs = payments.drop("arrival").join(lines.drop("arrival"), "order_id")
@@ -96,7 +103,10 @@ def _append_unknown(output: PartitionedTable, found: DataFrame) -> None:
     """A repeated batch finds its matches known, and side rows stored twice make no new ones."""
     with cached(found):
         known = likely_matching(output.read(output.partitions_of(found)), found.select("order_id"))
-        output.append(join_null_safe(found, known, found.columns, "left_anti"))
+        with cached(known):
+            doubtful, *fresh = split_affected(found, known.select(*found.columns))
+            unknown = join_null_safe(doubtful, known, found.columns, "left_anti")
+            output.append(reduce(DataFrame.unionByName, fresh, unknown))
 
 
 def _paid_items_table(lake: Lake) -> PartitionedTable:

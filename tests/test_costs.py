@@ -9,7 +9,9 @@ from daybook.operators.joins import likely_matching
 from daybook.operators.versions import daily_versions
 from daybook.plans import gold, history, withdrawals
 from daybook.plans.current import item_table, order_table
-from daybook.queries import corrections, corrections_sql, loads, loads_sql
+from daybook.queries import corrections, corrections_sql, loads, loads_sql, streaming, streaming_sql
+from daybook.streaming.items import match_paid_items, read_paid_items
+from daybook.streaming.runner import read_feed, run_until_caught_up
 from tests.comparing import assert_matches_sql
 from tests.faults import measured
 from tests.rows import DAY_1, DAY_2, bag, files_in, frame, item, line, order
@@ -125,3 +127,28 @@ def test_a_rollback_shuffles_only_the_orders_of_its_runs(spark, lake, tmp_path):
 
 def test_splitting_changes_nothing_in_a_rollback(spark, odd):
     assert_matches_sql(corrections.run_rollback(spark, odd), odd, corrections_sql.RUN_ROLLBACK)
+
+
+def test_new_items_and_matches_stay_out_of_the_joins_with_earlier_ones(spark, lake, tmp_path):
+    def catch_up():
+        feeds = [read_feed(spark, lake.bronze(d).path, d) for d in (ORDERS, ITEMS)]
+        run_until_caught_up(match_paid_items(lake, *feeds))
+
+    def deliver(start, end):
+        bought = numbered(spark, ITEMS, max(0, 100 * start - 10), 100 * end - 5)
+        of_order = F.floor(F.col("order_id").cast("int") / 100).cast("string")
+        lake.bronze(ORDERS).append(numbered(spark, ORDERS, start, end, status="PAID"))
+        lake.bronze(ITEMS).append(bought.withColumn("order_id", of_order))
+
+    deliver(0, 1)
+    catch_up()
+    deliver(1, SIZE // 100)
+    with measured(spark, tmp_path / "events") as work:
+        catch_up()
+    assert bag(read_paid_items(lake), "order_item_id") == {(str(n),): 1 for n in range(SIZE - 5)}
+    assert work["shuffled"] < 5.5 * SIZE
+
+
+def test_splitting_changes_nothing_in_the_matches(spark, odd):
+    matches = streaming.stream_order_item_join(spark, odd)
+    assert_matches_sql(matches, odd, streaming_sql.STREAM_ORDER_ITEM_JOIN)
