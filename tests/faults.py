@@ -40,7 +40,7 @@ def crash_in_swap(number: int = 0, below: str = ""):
 def measured(spark, folder: Path):
     """Afterwards, the rows ``shuffled`` and ``written`` in the block, by Spark's event log.
 
-    ``collected`` are the bytes of all task results.
+    ``collected`` are the bytes of all task results, and ``most_written`` the rows of one task.
     """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
@@ -64,3 +64,4 @@ def measured(spark, folder: Path):
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["written"] += metrics["Output Metrics"]["Records Written"]
             work["collected"] += metrics["Result Size"]
+            work |= Counter(most_written=metrics["Output Metrics"]["Records Written"])
