@@ -152,3 +152,18 @@ def test_new_items_and_matches_stay_out_of_the_joins_with_earlier_ones(spark, la
 def test_splitting_changes_nothing_in_the_matches(spark, odd):
     matches = streaming.stream_order_item_join(spark, odd)
     assert_matches_sql(matches, odd, streaming_sql.STREAM_ORDER_ITEM_JOIN)
+
+
+def test_history_shuffles_only_a_hash_of_keys_that_came_once_a_day(spark, lake, tmp_path):
+    paid = numbered(spark, ORDERS, end=10, status="PAID", updated="10:00")
+    lake.bronze(ORDERS).overwrite(numbered(spark, ORDERS).union(paid).union(paid))
+    with measured(spark, tmp_path / "events") as work:
+        history.build_history_days(lake, ORDERS, [DAY_1, DAY_2])
+    expected = daily_versions(lake.bronze(ORDERS).read(), ORDERS)
+    assert bag(lake.history(ORDERS).read(), *expected.columns) == bag(expected)
+    assert work["shuffled"] < 1.1 * SIZE
+
+
+def test_splitting_changes_nothing_in_a_nightly_load(spark, odd):
+    report = loads.daily_load_end_to_end(spark, odd)
+    assert_matches_sql(report, odd, loads_sql.DAILY_LOAD_END_TO_END)
