@@ -1,6 +1,7 @@
 """Repeatable samples of an exact size, and repeatable picks from a pool."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import quoted
 from daybook.functions.draws import Draws
 from daybook.operators.joins import lookup
+from daybook.operators.layout import split_repeated
 from daybook.operators.ranking import number_rows
 from daybook.sources.scratch import stage
 
@@ -66,10 +68,11 @@ def number_copies(rows: DataFrame, output: str) -> DataFrame:
     """Tell exact copies apart by numbering them from 0, so that each can have its own draw.
 
     Copies are counted before the shuffle and unfolded after it. A very large group is unfolded in
-    blocks that are spread over all tasks.
+    blocks that are spread over all tasks. Of a row without copies, only a hash is held in memory.
     """
     columns = [quoted(name) for name in rows.columns]
-    counted = rows.groupBy(*columns).agg((F.count("*") - 1).alias("_last"))
+    repeated, *sole = split_repeated(rows, rows.columns)
+    counted = repeated.groupBy(*columns).agg((F.count("*") - 1).alias("_last"))
     is_large = F.col("_last") >= _COPIES_PER_BLOCK
     starts = F.sequence(F.lit(0).cast("long"), F.col("_last"), F.lit(_COPIES_PER_BLOCK))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
@@ -77,7 +80,9 @@ def number_copies(rows: DataFrame, output: str) -> DataFrame:
     large = counted.where(is_large).withColumn("_start", F.explode(starts))
     blocks = small.unionByName(large.repartition(tasks, "_start", *columns))
     end = F.least(F.col("_start") + _COPIES_PER_BLOCK - 1, F.col("_last"))
-    return blocks.select(*columns, F.explode(F.sequence("_start", end)).alias(output))
+    copies = blocks.select(*columns, F.explode(F.sequence("_start", end)).alias(output))
+    firsts = [part.select(*columns, F.lit(0).cast("long")) for part in sole]
+    return reduce(DataFrame.union, firsts, copies)
 
 
 class Pool:

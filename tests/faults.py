@@ -41,6 +41,7 @@ def measured(spark, folder: Path):
     """Afterwards, the rows ``shuffled`` and ``written`` in the block, by Spark's event log.
 
     ``collected`` are the bytes of all task results, and ``most_written`` the rows of one task.
+    ``most_memory`` are the bytes that one task held for its sorts and aggregates.
     """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
@@ -65,3 +66,4 @@ def measured(spark, folder: Path):
             work["written"] += metrics["Output Metrics"]["Records Written"]
             work["collected"] += metrics["Result Size"]
             work |= Counter(most_written=metrics["Output Metrics"]["Records Written"])
+            work |= Counter(most_memory=metrics["Peak Execution Memory"])

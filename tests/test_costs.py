@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook import ITEMS, ORDERS
 from daybook.operators import layout
+from daybook.operators.faults import inject_duplicates
 from daybook.operators.joins import likely_matching
 from daybook.operators.versions import daily_versions
 from daybook.plans import gold, history, withdrawals
@@ -167,3 +168,14 @@ def test_history_shuffles_only_a_hash_of_keys_that_came_once_a_day(spark, lake,
 def test_splitting_changes_nothing_in_a_nightly_load(spark, odd):
     report = loads.daily_load_end_to_end(spark, odd)
     assert_matches_sql(report, odd, loads_sql.DAILY_LOAD_END_TO_END)
+
+
+def test_injecting_copies_does_not_hold_the_rows_in_memory(spark, tmp_path, set_conf):
+    wide = F.repeat(F.md5(F.hex("id")), 64).alias("payload")
+    rows = spark.range(20_000, numPartitions=1).union(spark.range(50)).select("id", wide)
+    with measured(spark, tmp_path / "events") as work:
+        injected = bag(inject_duplicates(rows, 0.02, seed=1), "id")
+    assert injected.total() == 20_050 + 401
+    assert work["most_memory"] < 20_000 * 2048 / 2
+    set_conf(layout.FEW_ROWS, "1000000")
+    assert bag(inject_duplicates(rows, 0.02, seed=1), "id") == injected
