@@ -7,11 +7,12 @@ computed more than once here, so they should come from storage or a cache.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from daybook.functions.columns import quoted
-from daybook.operators.joins import split_likely
+from daybook.operators.joins import likely_matching, split_likely
 from daybook.sources.scratch import stage
 
 FEW_ROWS = "spark.daybook.fewRows"
@@ -19,6 +20,8 @@ DEFAULT_FEW_ROWS = 500_000
 
 # Rows in the order of their partitions make at most one file per task and one per partition.
 _FILE_SURPLUS = 4
+# Files of this many rows on average are worth keeping, however many of them there are.
+_FILE_ROWS = 10_000
 # A short hash makes a small shuffle. Among ten billion keys, one in a hundred collides.
 _HASH_BITS = 40
 
@@ -35,21 +38,47 @@ def split_repeated(rows: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """
     if (size := rows.count()) <= _few(rows):
         return [rows]
-    record_hash = F.shiftrightunsigned(F.xxhash64(*map(quoted, keys)), 64 - _HASH_BITS)
-    hashed = rows.withColumn("_record_hash", record_hash)
+    hashed = rows.withColumn("_record_hash", _record_hash(keys))
+    if 2 * hashed.agg(F.approx_count_distinct("_record_hash")).first()[0] < size:
+        return [rows]
     repeated = stage(hashed.groupBy("_record_hash").count().where(F.col("count") > 1))
     if 2 * (repeated.agg(F.sum("count")).first()[0] or 0) > size:
         return [rows]
     return [part.drop("_record_hash") for part in split_likely(hashed, repeated.drop("count"))]
 
 
+def without_twins(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Both tables, less most of the keys that have one and the same row in each.
+
+    Only a hash of each key and a 64-bit checksum of its row are shuffled.
+    """
+    if (size := left.count() + right.count()) <= _few(left):
+        return [left, right]
+    sides = [rows.withColumn("_record_hash", _record_hash(keys)) for rows in (left, right)]
+    sums = [
+        rows.select("_record_hash", _checksum(rows.schema).alias("sum"), F.lit(side).alias("side"))
+        for side, rows in enumerate(sides)
+    ]
+    twins = (F.count("*") == 2) & (F.sum("side") == 1) & (F.bit_xor("sum") == 0)
+    records = DataFrame.union(*sums).groupBy("_record_hash")
+    unlike = stage(records.agg(F.count("*").alias("rows"), twins.alias("twins")).where("NOT twins"))
+    if 2 * (unlike.agg(F.sum("rows")).first()[0] or 0) > size:
+        return [left, right]
+    suspects = unlike.select("_record_hash")
+    return [likely_matching(rows, suspects).drop("_record_hash") for rows in sides]
+
+
 def arranged(rows: DataFrame, column: str) -> DataFrame:
-    """The rows clustered for a write by ``column``. Many that already are stay in their tasks."""
+    """The rows clustered for a write by ``column``.
+
+    Many rows stay in their tasks, unless that would make files that are both numerous and small.
+    """
     pieces = rows.groupBy(F.spark_partition_id().alias("_task"), column).count()
     size, files, last_task, partitions = pieces.agg(
         F.sum("count"), F.count("*"), F.max("_task"), F.size(F.collect_set(column))
     ).first()
-    if files and size > _few(rows) and files <= _FILE_SURPLUS * (last_task + partitions):
+    is_large = files and size > _few(rows)
+    if is_large and files <= max(_FILE_SURPLUS * (last_task + partitions), size // _FILE_ROWS):
         return rows
     return rows.hint("rebalance", column)
 
@@ -60,6 +89,17 @@ def reunited(worked_on: DataFrame, others: Sequence[DataFrame], column: str) ->
     return reduce(DataFrame.unionByName, parts)
 
 
+def _record_hash(keys: Sequence[str]) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*map(quoted, keys)), 64 - _HASH_BITS)
+
+
+def _checksum(schema: StructType) -> Column:
+    """The hash skips nulls, so their places are hashed too, inside nested values by their text."""
+    values = [quoted(name) for name in schema.names]
+    nested = [quoted(f.name) for f in schema if isinstance(f.dataType, ArrayType | StructType)]
+    return F.xxhash64(*values, *map(F.isnull, values), *map(F.to_json, nested))
+
+
 def _few(rows: DataFrame) -> int:
     """Up to this many rows are shuffled faster than they are examined."""
     return int(rows.sparkSession.conf.get(FEW_ROWS, str(DEFAULT_FEW_ROWS)))

@@ -98,7 +98,8 @@ def _withdraw(lake: Lake, dataset: Dataset, withdrawn: Sequence[DataFrame]) -> l
         history.revise(changed, records, lambda rows: others(rows).unionByName(fresh))
     if not current.is_new():
         _rework(lake, current, identified(records, dataset), identified(remaining, dataset))
-    bronze.revise(days, records, lambda rows: _spared(rows, withdrawn))
+    marks = withdrawn[0] if len(withdrawn) == 1 else records
+    bronze.revise(days, marks, lambda rows: _spared(rows, withdrawn))
     return days
 
 

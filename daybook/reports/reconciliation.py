@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from daybook.datasets import Dataset
 from daybook.functions.columns import hash_first, quoted, total
 from daybook.operators.joins import join_null_safe
+from daybook.operators.layout import without_twins
 from daybook.operators.validation import Verdict
 from daybook.sources.literals import text_rows
 
@@ -90,9 +91,12 @@ def differing_records(
     """The keys on which two tables of one row per key differ. Null equals null, also as a key.
 
     ``left`` and ``right`` hold each table's other values, or are null where it lacks the key.
-    ``changed_columns`` lists the columns that differ, in name order.
+    ``changed_columns`` lists the columns that differ, in name order. Large tables are first
+    compared by a 64-bit checksum of each row, so that rows which agree need not be shuffled.
     """
     values = [name for name in left.columns if name not in (*keys, *ignored)]
+    compared = [rows.select(*keys, *map(quoted, values)) for rows in (left, right)]
+    left, right = without_twins(*compared, keys)
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*keys, F.struct(*map(quoted, values)).alias(name))

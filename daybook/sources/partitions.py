@@ -15,7 +15,7 @@ from daybook.sources.literals import no_rows
 
 _PARTITIONS_LISTED_AT_ONCE = 64
 # A task that holds few partitions keeps a file open for each, instead of sorting all its rows.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 _log = logging.getLogger(__name__)
 

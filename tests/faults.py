@@ -41,7 +41,8 @@ def measured(spark, folder: Path):
     """Afterwards, the rows ``shuffled`` and ``written`` in the block, by Spark's event log.
 
     ``collected`` are the bytes of all task results, and ``most_written`` the rows of one task.
-    ``most_memory`` are the bytes that one task held for its sorts and aggregates.
+    ``most_memory`` are the bytes that one task held for its sorts and aggregates, and
+    ``shuffled_bytes`` the size of all shuffle files.
     """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     folder.mkdir()
@@ -63,6 +64,7 @@ def measured(spark, folder: Path):
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
         if metrics := event.get("Task Metrics"):
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             work["written"] += metrics["Output Metrics"]["Records Written"]
             work["collected"] += metrics["Result Size"]
             work |= Counter(most_written=metrics["Output Metrics"]["Records Written"])

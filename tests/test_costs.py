@@ -11,6 +11,7 @@ from daybook.operators.versions import daily_versions
 from daybook.plans import gold, history, withdrawals
 from daybook.plans.current import item_table, order_table
 from daybook.queries import corrections, corrections_sql, loads, loads_sql, streaming, streaming_sql
+from daybook.reports.reconciliation import differing_records
 from daybook.streaming.items import match_paid_items, read_paid_items
 from daybook.streaming.runner import read_feed, run_until_caught_up
 from tests.comparing import assert_matches_sql
@@ -179,3 +180,43 @@ def test_injecting_copies_does_not_hold_the_rows_in_memory(spark, tmp_path, set_
     assert work["most_memory"] < 20_000 * 2048 / 2
     set_conf(layout.FEW_ROWS, "1000000")
     assert bag(inject_duplicates(rows, 0.02, seed=1), "id") == injected
+
+
+def test_rows_that_fill_their_files_are_neither_shuffled_nor_sorted(spark, lake, tmp_path):
+    tasks, days, file_rows = 5, 20, 10_000
+    numbers = spark.range(tasks * days * file_rows, numPartitions=tasks)
+    rows = numbers.withColumn("ingest_date", (F.col("id") % days).cast("string"))
+    rows, table = layout.arranged(rows, "ingest_date"), lake.bronze(ORDERS)
+    with measured(spark, tmp_path / "events") as work:
+        table.overwrite(rows, clustered=True)
+    stored = table.read().groupBy("ingest_date").agg(F.count_distinct("id"), F.count("*"))
+    assert bag(stored) == {(str(day), *[tasks * file_rows] * 2): 1 for day in range(days)}
+    assert work["shuffled"] == work["most_memory"] == 0
+
+
+def test_keys_that_mostly_repeat_are_not_shuffled_to_find_that_out(spark, tmp_path):
+    rows = spark.range(SIZE, numPartitions=2).select((F.col("id") % (SIZE // 3)).alias("key"))
+    with measured(spark, tmp_path / "events") as work:
+        (whole,) = layout.split_repeated(rows, ["key"])
+    assert bag(whole) == bag(rows)
+    assert work["shuffled"] < 10
+
+
+def test_a_comparison_does_not_shuffle_the_rows_that_agree(spark, tmp_path):
+    wide = F.concat(*[F.sha2(F.hex(F.col("id") + n * SIZE), 512) for n in range(4)])
+    left = spark.range(SIZE).withColumn("payload", wide)
+    right = spark.range(1, SIZE + 1).withColumn("payload", F.when(F.col("id") != 7, wide))
+    with measured(spark, tmp_path / "events") as work:
+        assert bag(differing_records(left, right, ["id"]), "id") == {(0,): 1, (7,): 1, (SIZE,): 1}
+    assert work["shuffled_bytes"] < SIZE * 512 / 4
+
+
+def test_a_comparison_sees_moved_nulls_null_keys_and_copies(spark):
+    schema = "key string, a int, b int, nested struct<a: int, b: int>"
+    alike = [(str(number), 1, None, (1, None)) for number in range(50)]
+    left = [("flat", 1, None, None), ("inner", 1, 1, (1, None)), (None, 1, 1, None)]
+    right = [("flat", None, 1, None), ("inner", 1, 1, (None, 1)), (None, 1, 2, None)]
+    left += [("twice", 1, 1, None)] * 2
+    tables = [spark.createDataFrame(alike + rows, schema) for rows in (left, right)]
+    found = bag(differing_records(*tables, ["key"]), "key")
+    assert found == {("flat",): 1, ("inner",): 1, (None,): 1, ("twice",): 2}
