@@ -4,9 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.datasets import ITEMS, ORDERS
+from daybook.datasets import ITEMS, ORDERS, Dataset
 from daybook.inputs import Inputs
 from daybook.lake import Lake
+from daybook.operators.layout import arranged
 from daybook.parallel import run_concurrently
 from daybook.plans import loads
 from daybook.plans.gold import follow_history, read_daily_revenue
@@ -57,11 +58,13 @@ def load_restart_after_stop(
 def _lake_in_service(inputs: Inputs) -> Lake:
     """A lake with both feeds in bronze and history, and their next drops waiting."""
     lake = fresh_lake(inputs.spark)
+
+    def land(dataset: Dataset) -> None:
+        lines = arranged(inputs.drops(dataset), "folder_date")
+        lake.raw(dataset).write_lines(lines, codec="gzip", clustered=True)
+
     writes = []
     for dataset in (ORDERS, ITEMS):
-        writes += [
-            partial(lake.raw(dataset).write_lines, inputs.drops(dataset), codec="gzip"),
-            partial(store_feed, inputs, lake, dataset),
-        ]
+        writes += [partial(land, dataset), partial(store_feed, inputs, lake, dataset)]
     run_concurrently(inputs.spark, *writes)
     return lake

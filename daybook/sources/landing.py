@@ -38,12 +38,16 @@ class LandingZone(PartitionedFolder):
         reader = self.spark.readStream.schema(_TEXT_FILES)
         return _as_lines(reader.options(**file_stream_options(files_per_batch)).text(self.path))
 
-    def write_lines(self, lines: DataFrame, codec: str | None = None) -> None:
+    def write_lines(
+        self, lines: DataFrame, codec: str | None = None, *, clustered: bool = False
+    ) -> None:
         """Replace the folder of each ``folder_date`` in ``lines`` with its ``line_text``.
 
-        Files that are compressed with a ``codec``, such as gzip, are read like plain ones.
+        Files that are compressed with a ``codec``, such as gzip, are read like plain ones. Pass
+        ``clustered`` if each task holds lines of few days, to write without a shuffle.
         """
-        self._save(lines.select("line_text", "folder_date").toDF(*_TEXT_FILES.names), codec=codec)
+        text = lines.select("line_text", "folder_date").toDF(*_TEXT_FILES.names)
+        self._save(text, clustered=clustered, codec=codec)
 
     def write_rows(self, rows: DataFrame, day: str | None = None) -> None:
         """Replace the folder of each ``ingest_date`` in ``rows`` with one JSON object per row.

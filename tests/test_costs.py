@@ -220,3 +220,15 @@ def test_a_comparison_sees_moved_nulls_null_keys_and_copies(spark):
     tables = [spark.createDataFrame(alike + rows, schema) for rows in (left, right)]
     found = bag(differing_records(*tables, ["key"]), "key")
     assert found == {("flat",): 1, ("inner",): 1, (None,): 1, ("twice",): 2}
+
+
+def test_a_nightly_load_shuffles_only_a_hash_of_each_waiting_line(spark, tmp_path):
+    for prefix, dataset in (("order", ORDERS), ("item", ITEMS)):
+        lines = numbered(spark, dataset).select("ingest_date", F.to_json(F.struct("*")))
+        lines.toDF("folder_date", "line_text").write.parquet(f"{tmp_path}/{prefix}_drops.parquet")
+        numbered(spark, dataset, end=10).write.parquet(f"{tmp_path}/{prefix}_feed.parquet")
+    with measured(spark, tmp_path / "events") as work:
+        report = loads.daily_load_end_to_end(spark, str(tmp_path))
+    expected = {("loaded", SIZE / 2, SIZE / 2): 4}
+    assert bag(report, "outcome", "bronze_rows", "history_rows") == expected
+    assert work["shuffled"] < 1.1 * 2 * SIZE
