@@ -36,6 +36,11 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return left_open
 
 
+def keep_files_open(spark: SparkSession) -> None:
+    """Let a task that holds few partitions keep a file open for each, and not sort its rows."""
+    apply_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": "64"})
+
+
 def parquet_options(spark: SparkSession) -> dict[str, str]:
     """How tables are compressed: with fast Zstandard, unless the session has chosen a codec."""
     if spark.conf.get("spark.sql.parquet.compression.codec", None):

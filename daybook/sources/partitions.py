@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.parallel import map_concurrently
-from daybook.session import apply_defaults, parquet_options
+from daybook.session import keep_files_open, parquet_options
 from daybook.sources.files import Location
 from daybook.sources.literals import no_rows
 
 _PARTITIONS_LISTED_AT_ONCE = 64
-# A task that holds few partitions keeps a file open for each, instead of sorting all its rows.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 _log = logging.getLogger(__name__)
 
@@ -102,7 +100,7 @@ class PartitionedFolder:
         from writing a sliver of every partition and splits partitions that are large.
         """
         if clustered:
-            apply_defaults(rows.sparkSession, _OPEN_FILES)
+            keep_files_open(rows.sparkSession)
         else:
             rows = rows.hint("rebalance", self.column)
         options = {"maxRecordsPerFile": file_rows} if file_rows else {}

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from daybook.session import parquet_options
+from daybook.session import keep_files_open, parquet_options
 from daybook.sources.files import Location
 
 
@@ -22,9 +22,15 @@ class PendingChange:
         self._note = self._folder / "note.json"
         self._written: dict[str, dict] = {}
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows under a name, and return them as stored."""
+    def keep(self, name: str, rows: DataFrame, divided_by: str | None = None) -> DataFrame:
+        """Store rows under a name, and return them as stored.
+
+        If they are ``divided_by`` a column, each file holds one value of it.
+        """
         writer = rows.write.options(**parquet_options(self._spark))
+        if divided_by:
+            keep_files_open(rows.sparkSession)
+            writer = writer.partitionBy(divided_by)
         writer.mode("overwrite").parquet(f"{self._path}/{name}")
         self._written[name] = rows.schema.jsonValue()
         return self.kept(name)

@@ -153,8 +153,8 @@ class PartitionedTable(PartitionedFolder):
             return
         checked = rows.withColumn(self.column, self._restricted_to(partitions))
         if file_rows or not clustered:
-            checked = checked.hint("rebalance", self.column).sortWithinPartitions(self.column)
-        self._pending.keep("rows", checked)
+            checked = checked.hint("rebalance", self.column)
+        self._pending.keep("rows", checked, divided_by=self.column if file_rows else None)
         self._pending.begin(partitions=sorted(partitions), file_rows=file_rows)
         self.finish_rewrite()
 
