@@ -4,7 +4,7 @@ A split returns the rows that have to be worked on and then, if it pays, the oth
 computed more than once here, so they should come from storage or a cache.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from daybook.functions.columns import quoted
 from daybook.operators.joins import likely_matching, split_likely
+from daybook.operators.skew import has_hot_key
 from daybook.sources.scratch import stage
 
 FEW_ROWS = "spark.daybook.fewRows"
@@ -24,6 +25,8 @@ _FILE_SURPLUS = 4
 _FILE_ROWS = 10_000
 # A short hash makes a small shuffle. Among ten billion keys, one in a hundred collides.
 _HASH_BITS = 40
+# A task can sort this many rows of a feed in memory.
+_TASK_ROWS = 1_000_000
 
 
 def split_affected(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
@@ -31,17 +34,26 @@ def split_affected(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
     return [rows] if rows.count() <= _few(rows) else list(split_likely(rows, keys))
 
 
-def split_repeated(rows: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+def split_repeated(
+    rows: DataFrame, keys: Sequence[str], is_hot: Column | None = None
+) -> list[DataFrame]:
     """Split off rows that are sure to be the only one of their key, unless most rows are not.
 
     Only a hash of each key is shuffled. Keys whose hashes collide stay among the repeated ones.
+    Once ``is_hot`` marks the keys that would crowd a task, all others are counted only after the
+    shuffle, so no task holds a hash of every row that it reads.
     """
     if (size := rows.count()) <= _few(rows):
         return [rows]
     hashed = rows.withColumn("_record_hash", _record_hash(keys))
     if 2 * hashed.agg(F.approx_count_distinct("_record_hash")).first()[0] < size:
         return [rows]
-    repeated = stage(hashed.groupBy("_record_hash").count().where(F.col("count") > 1))
+    parts = [hashed]
+    if is_hot is not None:
+        ordinary = hashed.where(~is_hot).select("_record_hash")
+        parts = [hashed.where(is_hot), ordinary.repartition(_tasks(rows, size), "_record_hash")]
+    counts = reduce(DataFrame.union, [part.groupBy("_record_hash").count() for part in parts])
+    repeated = stage(counts.where(F.col("count") > 1))
     if 2 * (repeated.agg(F.sum("count")).first()[0] or 0) > size:
         return [rows]
     return [part.drop("_record_hash") for part in split_likely(hashed, repeated.drop("count"))]
@@ -89,6 +101,24 @@ def reunited(worked_on: DataFrame, others: Sequence[DataFrame], column: str) ->
     return reduce(DataFrame.unionByName, parts)
 
 
+def one_per_key(
+    rows: DataFrame, keys: Sequence[str], column: str, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The row that ``choose`` keeps per key and value of ``column``, clustered for a write by it.
+
+    A key's only row need not reach it. The others are shuffled once, into ranges of a bounded size
+    that serve both the choice and the write, so no task sorts all that it reads. A hot key would
+    not fit into a range, and is left for ``choose`` to reduce where its rows lie.
+    """
+    if (size := rows.count()) <= _few(rows):
+        return reunited(choose(rows), [], column)
+    order = [quoted(name) for name in (column, *keys)]
+    is_hot = has_hot_key(rows, *order)
+    rivals, *sole = split_repeated(rows, (*keys, column), is_hot)
+    ranges = rivals.where(~is_hot).repartitionByRange(_tasks(rows, size), *order)
+    return reunited(choose(rivals.where(is_hot)), sole, column).unionByName(choose(ranges))
+
+
 def _record_hash(keys: Sequence[str]) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*map(quoted, keys)), 64 - _HASH_BITS)
 
@@ -100,6 +130,11 @@ def _checksum(schema: StructType) -> Column:
     return F.xxhash64(*values, *map(F.isnull, values), *map(F.to_json, nested))
 
 
+def _tasks(rows: DataFrame, size: int) -> int:
+    """Enough tasks to keep every core busy, and to sort ``size`` rows in memory."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, size // _TASK_ROWS + 1)
+
+
 def _few(rows: DataFrame) -> int:
     """Up to this many rows are shuffled faster than they are examined."""
     return int(rows.sparkSession.conf.get(FEW_ROWS, str(DEFAULT_FEW_ROWS)))

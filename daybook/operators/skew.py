@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.daybook.hotKeyRows"
@@ -26,16 +26,29 @@ def route_hot_keys(
     estimate and affects speed only. If too many keys are hot to list, all are treated as hot.
     """
     key_hash = F.xxhash64(key)
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    share = min(1.0, _PROBES_PER_HOT_KEY / max(threshold, 1))
-    probes = rows.select(key_hash.alias("key_hash")).sample(share, seed=0)
-    counts = probes.groupBy("key_hash").count()
-    hot = counts.where(F.col("count") > threshold * share).take(MAX_LISTED_KEYS + 1)
+    hot = _hot_hashes(rows, key_hash)
     if not hot:
         return work(rows.repartition(key), False)
     _log.info("spreading %d hot values of %s over tasks", len(hot), key)
     if len(hot) > MAX_LISTED_KEYS:
         return work(rows, True)
-    is_hot = key_hash.isin([row.key_hash for row in hot])
+    is_hot = key_hash.isin(hot)
     ordinary = work(rows.where(~is_hot).repartition(key), False)
     return ordinary.unionByName(work(rows.where(is_hot), True))
+
+
+def has_hot_key(rows: DataFrame, *keys: str) -> Column:
+    """Whether a row's key counts as hot, by the same estimate as in ``route_hot_keys``."""
+    key_hash = F.xxhash64(*keys)
+    hot = _hot_hashes(rows, key_hash)
+    return key_hash.isin(hot) if 0 < len(hot) <= MAX_LISTED_KEYS else F.lit(bool(hot))
+
+
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the hot keys, or one more of them than can be listed."""
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    share = min(1.0, _PROBES_PER_HOT_KEY / max(threshold, 1))
+    probes = rows.select(key_hash.alias("key_hash")).sample(share, seed=0)
+    counts = probes.groupBy("key_hash").count()
+    hot = counts.where(F.col("count") > threshold * share).take(MAX_LISTED_KEYS + 1)
+    return [row.key_hash for row in hot]

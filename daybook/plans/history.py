@@ -5,6 +5,7 @@ table or an export. Either way they ask only for the days that they replace.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook.datasets import Dataset
 from daybook.days import Day, day_range, iso_day
 from daybook.lake import Lake
-from daybook.operators.layout import reunited, split_repeated
+from daybook.operators.layout import one_per_key
 from daybook.operators.lineage import stamp_load
 from daybook.operators.schemas import conform
 from daybook.operators.versions import daily_versions, latest_per_key
@@ -27,9 +28,7 @@ def history_rows(bronze_rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 def clustered_history(bronze_rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The ``history_rows``, clustered by day. A key's only row of a day need not be shuffled."""
-    versions = bronze_rows.drop(*dataset.dropped)
-    rivals, *sole = split_repeated(versions, (*dataset.keys, "ingest_date"))
-    return reunited(history_rows(rivals, dataset), [*map(stamp_load, sole)], "ingest_date")
+    return stamp_load(_clustered_versions(bronze_rows, dataset))
 
 
 def build_history_day(
@@ -77,8 +76,7 @@ def rebuild_history(
     if Location(spark, history_path).contains(Location(spark, bronze_path)):
         raise ValueError(f"overwriting {history_path} would destroy its source {bronze_path}")
     bronze = PartitionedTable(spark, bronze_path).read(day_range(start_date, end_date))
-    rivals, *sole = split_repeated(bronze.drop(*dataset.dropped), (*dataset.keys, "ingest_date"))
-    versions = reunited(daily_versions(rivals, dataset), sole, "ingest_date")
+    versions = _clustered_versions(bronze, dataset)
     PartitionedTable(spark, history_path).overwrite(versions, clustered=True)
 
 
@@ -91,3 +89,8 @@ def thin_history(lake: Lake, dataset: Dataset, keep_from: Day) -> None:
     if old_days := [day for day in history.partitions() if day < iso_day(keep_from)]:
         survivors = latest_per_key(history.read(old_days), dataset.keys, dataset.ordering)
         history.rewrite(survivors, old_days)
+
+
+def _clustered_versions(bronze_rows: DataFrame, dataset: Dataset) -> DataFrame:
+    rows = bronze_rows.drop(*dataset.dropped)
+    return one_per_key(rows, dataset.keys, "ingest_date", partial(daily_versions, dataset=dataset))

@@ -7,6 +7,7 @@ from daybook import ITEMS, ORDERS
 from daybook.operators import layout
 from daybook.operators.faults import inject_duplicates
 from daybook.operators.joins import likely_matching
+from daybook.operators.skew import HOT_KEY_ROWS
 from daybook.operators.versions import daily_versions
 from daybook.plans import gold, history, withdrawals
 from daybook.plans.current import item_table, order_table
@@ -232,3 +233,52 @@ def test_a_nightly_load_shuffles_only_a_hash_of_each_waiting_line(spark, tmp_pat
     expected = {("loaded", SIZE / 2, SIZE / 2): 4}
     assert bag(report, "outcome", "bronze_rows", "history_rows") == expected
     assert work["shuffled"] < 1.1 * 2 * SIZE
+
+
+def test_history_shuffles_rival_versions_once_and_writes_few_files(spark, lake, tmp_path):
+    paid = numbered(spark, ORDERS, status="PAID", updated="10:00")
+    bronze = numbered(spark, ORDERS).union(paid).union(paid)
+    with measured(spark, tmp_path / "events") as work:
+        history.build_history_days(lake, ORDERS, [DAY_1, DAY_2], bronze)
+    table = lake.history(ORDERS)
+    assert bag(table.read(), "order_id", "status") == bag(paid, "order_id", "status")
+    assert work["shuffled"] < 1.1 * 3 * SIZE
+    assert len(table.files(DAY_1) + table.files(DAY_2)) <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_no_task_of_a_history_job_sorts_all_that_it_reads(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "_TASK_ROWS", SIZE // 20, raising=False)
+    width = 10_000
+    twice_and_wide = {
+        "order_id": F.floor(F.col("order_id").cast("int") / 2).cast("string"),
+        "customer_id": F.rpad("customer_id", width, "x"),
+    }
+    path = str(tmp_path / "bronze")
+    numbered(spark, ORDERS).withColumns(twice_and_wide).coalesce(1).write.parquet(path)
+    with measured(spark, tmp_path / "events") as work:
+        history.build_history_days(lake, ORDERS, [DAY_1, DAY_2], spark.read.parquet(path))
+    assert bag(lake.history(ORDERS).read(), "order_id") == {(str(n),): 1 for n in range(SIZE // 2)}
+    assert work["most_memory"] < SIZE * width / 5
+
+
+def test_history_reduces_a_hot_key_before_it_is_shuffled(spark, lake, tmp_path, set_conf):
+    set_conf(HOT_KEY_ROWS, str(SIZE))
+    resent = numbered(spark, ORDERS, SIZE, 11 * SIZE)
+    null_or_first = F.when(F.col("order_id").cast("int") % 2 == 0, "0")
+    bronze = numbered(spark, ORDERS).union(resent.withColumn("order_id", null_or_first))
+    with measured(spark, tmp_path / "events") as work:
+        history.build_history_days(lake, ORDERS, [DAY_1, DAY_2], bronze)
+    expected = daily_versions(bronze, ORDERS)
+    assert bag(lake.history(ORDERS).read(), *expected.columns) == bag(expected)
+    assert work["shuffled"] < 1.1 * SIZE
+
+
+@pytest.mark.parametrize("listed", [1, 100])
+def test_history_is_the_same_for_hot_repeated_and_sole_keys(spark, set_conf, monkeypatch, listed):
+    monkeypatch.setattr("daybook.operators.skew.MAX_LISTED_KEYS", listed)
+    set_conf(HOT_KEY_ROWS, "10")
+    paid = numbered(spark, ORDERS, end=100, status="PAID", updated="10:00")
+    hot = paid.withColumn("order_id", F.when(F.col("order_id").cast("int") < 50, "0"))
+    bronze = numbered(spark, ORDERS).union(paid).union(hot)
+    expected = daily_versions(bronze, ORDERS)
+    assert bag(history.clustered_history(bronze, ORDERS), *expected.columns) == bag(expected)
